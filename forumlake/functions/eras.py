@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forumlake.functions.times import within
+from forumlake.functions.times import timestamp, within
 
 NO_ERA = "none"
 
@@ -78,7 +78,11 @@ class Eras:
 
     def value_of(self, column: str, value: Callable[[Era], Any]) -> Column:
         """``value`` of the era that holds the time in ``column``, or null if none does."""
-        return F.coalesce(*(F.when(era.holds(column), value(era)) for era in self))
+        moment = F.col(column)
+        choice = F.when(moment < timestamp(datetime(self.years[0], 1, 1)), None)
+        for era in self:
+            choice = choice.when(moment < timestamp(era.end), value(era))
+        return choice
 
     def name_of(self, column: str) -> Column:
         return self.value_of(column, lambda era: era.name)

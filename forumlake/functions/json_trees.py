@@ -1,84 +1,88 @@
-"""Flattening trees that are stored as JSON text, in one pass and without leaving the JVM."""
+"""Flattening trees that are stored as JSON text."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-_END_MARK = "end of document"
+_PLACE = [
+    ("node_path", pa.string()),
+    ("parent_path", pa.string()),
+    ("node_level", pa.int32()),
+    ("child_count", pa.int32()),
+]
+
+# For each field type, its Arrow type and how a JSON value is read. Anything else becomes null.
+_READERS = {
+    str: (pa.string(), lambda v: v.encode(errors="replace") if type(v) is str else None),
+    float: (pa.float64(), lambda v: float(v) if type(v) in (float, int) and abs(v) < 1e308 else None),
+    int: (pa.int64(), lambda v: int(v) if type(v) in (int, float) and abs(v) < 2**63 else None),
+}
 
 
 class NodeField(NamedTuple):
-    """A node's JSON ``key``, read as SQL type ``data_type`` into the field ``name``."""
+    """A node's JSON ``key``, read as a ``str``, ``int`` or ``float`` into the field ``name``."""
 
     key: str
     name: str
-    data_type: str
+    kind: type
 
 
 def tree_nodes(
-    document: Column, root_key: str, children_key: str, fields: Sequence[NodeField]
+    document: Column,
+    root_key: str,
+    children_key: str,
+    fields: Sequence[NodeField],
+    where: tuple[str, Collection[str]] | None = None,
 ) -> Column:
-    """The array of all nodes of a document, or null if it is not a well-formed JSON array.
+    """The array of a document's nodes, or null if it has none or is no well-formed JSON array.
 
-    Each element of the array has a root under ``root_key``, and each node its children in the
-    array ``children_key``. A node is a struct of ``node_path`` (zero-based positions joined by
-    dots), ``parent_path``, ``node_level``, ``child_count`` and its own ``fields``.
+    Each element of the document has a root object under ``root_key``, and each node its children
+    in the array ``children_key``. A node is a struct of ``node_path`` (zero-based positions joined
+    by dots), ``parent_path``, ``node_level``, ``child_count`` and its own ``fields``. With
+    ``where``, only the nodes are listed that have one of those values under that key.
 
-    The text is parsed once and then unfolded level by level inside the row. Spark's parser takes
-    repeated keys, and nesting beyond 1,000 brackets, to be malformed.
+    Spark's JSON functions would re-encode every subtree at each level and stop at 500 levels, so
+    this is an Arrow UDF. It refers to nothing of this package, which executors need not have.
     """
-    own_types = "".join(f"`{field.key}`: {field.data_type}, " for field in fields)
-    node_type = f"struct<{own_types}`{children_key}`: array<variant>>"
-
-    def read(values: Column, json_path: str, parent: Column) -> Column:
-        nodes = F.transform(
-            values,
-            lambda value, position: F.struct(
-                F.concat_ws(".", parent, position.cast("string")).alias("path"),
-                parent.alias("parent"),
-                F.try_variant_get(value, json_path, node_type).alias("own"),
-            ),
-        )
-        return F.filter(nodes, lambda node: node["own"].isNotNull())
-
-    def children(node: Column) -> Column:
-        return read(F.coalesce(node["own"][children_key], F.array()), "$", node["path"])
-
-    def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        below = F.array(F.flatten(F.transform(deepest, children)))
-        return F.when(F.size(deepest) > 0, F.concat(levels, below)).otherwise(levels)
-
-    def describe(level: Column, depth: Column) -> Column:
-        return F.transform(
-            level,
-            lambda node: F.struct(
-                node["path"].alias("node_path"),
-                node["parent"].alias("parent_path"),
-                depth.alias("node_level"),
-                F.coalesce(F.array_size(node["own"][children_key]), F.lit(0)).alias("child_count"),
-                *(node["own"][field.key].alias(field.name) for field in fields),
-            ),
-        )
-
-    roots = read(_elements(document), f'$["{root_key}"]', F.lit(None).cast("string"))
-    # Every level opens an array, so the number of brackets bounds the depth.
-    brackets = F.octet_length(document) - F.octet_length(F.replace(document, F.lit("[")))
-    levels = F.aggregate(F.array_repeat(F.lit(0), brackets), F.array(roots), descend)
-    return F.flatten(F.transform(levels, describe))
-
-
-def _elements(document: Column) -> Column:
-    """A JSON array's elements. The parser ignores trailing text, so a mark checks for any."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f', "{_END_MARK}"]')))
-
-    def unwrap(value: Column) -> Column:
-        is_whole = F.try_variant_get(value, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(value, "$[0]", "array<variant>"))
-
-    # Going through a lambda parses once, although the value is used twice.
-    return F.get(F.transform(F.array(wrapped), unwrap), 0)
+    readers = [(field.key, _READERS[field.kind][1]) for field in fields]
+    own = [(field.name, _READERS[field.kind][0]) for field in fields]
+    result_type = pa.list_(pa.struct(_PLACE + own))
+    filter_key, wanted = (where[0], tuple(where[1])) if where else (None, ())
+
+    def roots_of(text: str | None) -> list[tuple]:
+        try:
+            elements = json.loads(text or "")
+        except (ValueError, RecursionError):
+            return []
+        return [
+            (str(position), None, 0, element[root_key])
+            for position, element in enumerate(elements if type(elements) is list else ())
+            if type(element) is dict and type(element.get(root_key)) is dict
+        ]
+
+    def nodes_of(text: str | None) -> list[tuple] | None:
+        pending, nodes = roots_of(text), []
+        if not pending:
+            return None
+        while pending:
+            path, parent, level, node = pending.pop()
+            children = node[children_key] if type(node.get(children_key)) is list else ()
+            if filter_key is None or node.get(filter_key) in wanted:
+                values = [read(node.get(key)) for key, read in readers]
+                nodes.append((path, parent, level, len(children), *values))
+            for position, child in enumerate(children):
+                if type(child) is dict:
+                    pending.append((f"{path}.{position}", path, level + 1, child))
+        return nodes
+
+    def flatten(documents: pa.Array) -> pa.Array:
+        return pa.array([nodes_of(text) for text in documents.to_pylist()], result_type)
+
+    return F.arrow_udf(flatten, from_arrow_type(result_type))(document)

@@ -12,7 +12,7 @@ ONE_DAY = timedelta(days=1)
 
 def timestamp(value: datetime) -> Column:
     """A zone-free literal; ``lit(value)`` would be shifted by the machine's zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def start_of(day: date) -> datetime:
@@ -29,11 +29,12 @@ def last_day_before(midnight: datetime) -> date:
 
 def within(column: str, start: datetime | None, end: datetime | None) -> Column:
     """Whether the time is in ``[start, end)``. A missing bound is open; a null time is outside."""
-    inside = F.col(column).isNotNull()
+    moment = F.col(column)
+    inside = moment.isNotNull()
     if start is not None:
-        inside &= F.col(column) >= timestamp(start)
+        inside &= moment >= timestamp(start)
     if end is not None:
-        inside &= F.col(column) < timestamp(end)
+        inside &= moment < timestamp(end)
     return inside
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
 from forumlake.operators.frames import literal_rows, union_all
 from forumlake.operators.integrity import Tables, orphan_rows, require_none, require_unique_keys
+from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.forum import CORE_TABLES, KEYS_TO_USERS
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store, Table
@@ -60,10 +61,6 @@ def place(tables: Tables, eras: Eras = FIVE_YEAR_ERAS) -> dict[str, DataFrame]:
     return {**children, "posts": posts.withColumn("era", eras.name_of("lastactivitydate"))}
 
 
-def era_or_none() -> Column:
-    return F.coalesce("era", F.lit(NO_ERA))
-
-
 def require_children_with_posts(tables: Tables) -> None:
     """Raise ``IntegrityError`` unless each child row's post is stored in the same era."""
     keys = [
@@ -114,20 +111,15 @@ class Archive:
         """
         archived, set_aside = self._write(tables)
         stored = {name: self.store.read(table) for name, table in archived.items()}
-        require_unique_keys(stored)
-        require_children_with_posts(stored)
-
         user_keys = [key for key in KEYS_TO_USERS if key.table in stored]
-        reports = self.store.write_all(
-            {
-                "summary": self._summarize(archived, set_aside),
-                "missing_users": orphan_rows(stored, user_keys),
-            }
+        counts, orphans, *_ = run_concurrently(
+            self.store.spark,
+            lambda: self._write_counts(archived, set_aside),
+            lambda: self.store.write_all({"missing_users": orphan_rows(stored, user_keys)}),
+            lambda: require_unique_keys(stored),
+            lambda: require_children_with_posts(stored),
         )
-        next_id = (F.zeroifnull(F.max("max_id")) + 1).alias("next_id")
-        next_ids = self.store.read(reports["summary"]).groupBy("table_name").agg(next_id)
-        reports["next_ids"] = self.store.write("next_ids", next_ids)
-        self.publish(archived | set_aside | reports)
+        self.publish(archived | set_aside | counts | orphans)
         return self.store.read("summary")
 
     def contents(self) -> DataFrame:
@@ -160,17 +152,21 @@ class Archive:
         return expected.join(rows.groupBy(expected.columns).agg(*measures), expected.columns, "left")
 
     def _write(self, tables: Tables) -> tuple[dict[str, Table], dict[str, Table]]:
-        placed = {
-            name: rows.withColumn("era", era_or_none())
-            for name, rows in place(tables, self.eras).items()
-        }
-        divided = self.store.write_all(placed, ["era"])
-        archived = self.store.write_all({n: rows for n, rows in tables.items() if n not in placed})
-        archived |= {name: table.without("era", NO_ERA) for name, table in divided.items()}
-        set_aside = {n + SET_ASIDE_SUFFIX: table.only("era", NO_ERA) for n, table in divided.items()}
+        placed = place(tables, self.eras)
+
+        def write(name: str) -> Table:
+            if name not in placed:
+                return self.store.write(name, tables[name])
+            return self.store.write(name, placed[name].fillna(NO_ERA, "era"), ["era"])
+
+        written = map_concurrently(self.store.spark, write, tables)
+        archived = written | {name: written[name].without("era", NO_ERA) for name in placed}
+        set_aside = {name + SET_ASIDE_SUFFIX: written[name].only("era", NO_ERA) for name in placed}
         return archived, set_aside
 
-    def _summarize(self, archived: Mapping[str, Table], set_aside: Mapping[str, Table]):
+    def _write_counts(
+        self, archived: Mapping[str, Table], set_aside: Mapping[str, Table]
+    ) -> dict[str, Table]:
         tables = {}
         for name, table in archived.items():
             if name in DIVIDED_TABLES:
@@ -179,10 +175,14 @@ class Archive:
                 tables[name] = rows.select("id", "era", placed_at.alias("placed_at"))
             else:
                 tables[name] = self.store.read(table).select("id")
-        return self.per_era(
+        counts = self.per_era(
             tables,
             F.count("*").alias("row_count"),
             F.max("id").alias("max_id"),
             F.max("placed_at").alias("last_activity"),
             with_none=True,
-        ).fillna(0, "row_count")
+        )
+        summary = self.store.write("summary", counts.fillna(0, "row_count"))
+        next_id = (F.zeroifnull(F.max("max_id")) + 1).alias("next_id")
+        next_ids = self.store.read(summary).groupBy("table_name").agg(next_id)
+        return {"summary": summary, "next_ids": self.store.write("next_ids", next_ids)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumlake.operators.frames import join_hot_keys, union_all
 from forumlake.operators.integrity import Tables, key_value, parent_named_by, require_unreferenced
 from forumlake.operators.key_graph import hops_to
+from forumlake.session import run_concurrently
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store, Table
@@ -119,8 +120,12 @@ class Cascade:
 
     def apply(self, store: Store) -> DataFrame:
         """Publish the surviving tables and ``removal_report`` in one step; return the report."""
-        written = self.write_survivors(store)
-        store.publish({**written, "removal_report": store.write("removal_report", self.report())})
+        written, report = run_concurrently(
+            store.spark,
+            lambda: self.write_survivors(store),
+            lambda: store.write("removal_report", self.report()),
+        )
+        store.publish({**written, "removal_report": report})
         return store.read("removal_report")
 
     def _record(self, table: str, marked: DataFrame) -> None:

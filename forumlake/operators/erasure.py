@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,9 @@ from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
 
 
-def is_dormant(before: datetime) -> Column:
-    """Whether a user's last visit is known, and lies before that time."""
-    return within("lastaccessdate", None, before)
-
-
 def dormant_users(users: DataFrame, before: datetime) -> DataFrame:
-    return users.where(is_dormant(before)).select("id")
+    """The ``id`` of each user whose last visit is known, and lies before that time."""
+    return users.where(within("lastaccessdate", None, before)).select("id")
 
 
 def erasure_rows(
@@ -66,37 +63,36 @@ def removals_per_subject(tables: Tables, keys: Sequence[ForeignKey], root: str)
     hops = hops_to(root, keys)
     for table in list(hops)[1:]:
         outgoing = [key for key in keys if key.table == table and key.parent in hops]
+        named = [parent_named_by(key) for key in outgoing if key.parent == root]
         columns = [column for key in outgoing for column in key.columns]
         alike = tables[table].groupBy(*columns).agg(F.count("*").alias("removed"))
-        counts.append(
-            _with_subjects(alike, outgoing, root, parents)
-            .select(F.explode("subjects").alias("subject_id"), "named", "removed")
-            .select(
-                "subject_id",
-                F.lit(table).alias("table_name"),
-                "removed",
-                F.array_contains("named", F.col("subject_id")).alias("is_own"),
+        rows, inherited = _join_parents(alike, outgoing, parents)
+        subjects = [*named, *inherited]
+        reached = [
+            F.struct(
+                reduce(F.nullif, subjects[:place], subject).alias("subject_id"),
+                F.lit(place < len(named)).alias("is_own"),
             )
+            for place, subject in enumerate(subjects)
+        ]
+        counts.append(
+            rows.select(F.lit(table).alias("table_name"), "removed", F.inline(F.array(*reached)))
         )
-        parents[table] = _with_subjects(tables[table], outgoing, root, parents).select(
-            F.col("id").alias("_parent"), F.col("subjects").alias("_inherited")
-        )
-    return union_all(counts)
-
-
-def _with_subjects(
-    rows: DataFrame, keys: Sequence[ForeignKey], root: str, parents: Tables
-) -> DataFrame:
-    """Add the subjects that each row has ``named``, and all ``subjects`` that it depends on."""
-    direct = [parent_named_by(key) for key in keys if key.parent == root]
-    named = F.array_except(F.array(*direct), F.array(F.lit(None).cast("bigint")))
-    rows = rows.withColumns({"named": named, "subjects": named})
-    for key in keys:
-        if key.parent != root:
-            both = F.coalesce(F.array_union("subjects", "_inherited"), "subjects")
-            rows = (
-                rows.join(parents[key.parent], parent_named_by(key) == F.col("_parent"), "left")
-                .withColumn("subjects", both)
-                .drop("_parent", "_inherited")
-            )
-    return rows
+        if any(key.parent == table for key in keys):
+            rows, inherited = _join_parents(tables[table], outgoing, parents)
+            parents[table] = rows.select("id", *named, *inherited)
+    return union_all(counts).dropna(subset="subject_id")
+
+
+def _join_parents(
+    rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables
+) -> tuple[DataFrame, list[Column]]:
+    """Join rows to ``parents``, each an id and its subjects; also return those subject columns."""
+    inherited = []
+    for number, key in enumerate(keys):
+        if key.parent in parents:
+            names = [f"_key{number}_{place}" for place in range(len(parents[key.parent].columns))]
+            is_parent = parent_named_by(key) == F.col(names[0])
+            rows = rows.join(parents[key.parent].toDF(*names), is_parent, "left")
+            inherited += map(F.col, names[1:])
+    return rows, inherited

@@ -9,7 +9,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import join_hot_keys, union_all
 from forumlake.operators.ordering import number_rows
 from forumlake.sources.specs import ForeignKey
 
@@ -79,7 +79,7 @@ def orphan_rows(
 ) -> DataFrame:
     """The ``references`` whose parent row does not exist."""
     return union_all(
-        references(tables, group, carry).join(parent_ids, _same_parent(), "left_anti")
+        join_hot_keys(references(tables, group, carry), parent_ids, ["parent_id"], "left_anti")
         for group, parent_ids in _per_parent(keys, tables)
     )
 
@@ -89,7 +89,7 @@ def references_to(
 ) -> DataFrame:
     """The ``references`` that name one of the given rows of their parent table."""
     return union_all(
-        references(tables, group, carry).join(parent_ids, _same_parent(), "left_semi")
+        join_hot_keys(references(tables, group, carry), parent_ids, ["parent_id"], "left_semi")
         for group, parent_ids in _per_parent(keys, parents)
     )
 
@@ -105,12 +105,10 @@ def require_unreferenced(tables: Tables, keys: Iterable[ForeignKey], removed: Ta
 
 def delete_blockers(tables: Tables, keys: Iterable[ForeignKey], candidates: Tables) -> DataFrame:
     """For each candidate row and key, how many rows still point at it and the first of them."""
-    return union_all(
-        references(tables, group)
+    return (
+        references_to(tables, keys, candidates)
         .groupBy("parent_table", "parent_id", "table_name", "via")
         .agg(F.count("*").alias("blocking_rows"), F.min("id").alias("first_id"))
-        .join(parent_ids, _same_parent(), "left_semi")
-        for group, parent_ids in _per_parent(keys, candidates)
     )
 
 
@@ -120,18 +118,14 @@ def assign_ids(new_rows: DataFrame, used_ids: DataFrame, order: Sequence[str]) -
     return number_rows(new_rows, order, "new_id").withColumn("new_id", F.col("new_id") + highest)
 
 
-def _same_parent() -> Column:
-    return F.col("parent_id") == F.col("parent_key")
-
-
 def _per_parent(
     keys: Iterable[ForeignKey], parents: Tables
 ) -> list[tuple[list[ForeignKey], DataFrame]]:
-    """The keys grouped by what they point at, each group with its parent's ``parent_key`` values."""
+    """The keys grouped by what they point at, each group with its parent's ``parent_id`` values."""
     groups: dict[tuple[str, tuple[str, ...]], list[ForeignKey]] = {}
     for key in keys:
         groups.setdefault((key.parent, key.parent_columns), []).append(key)
     return [
-        (group, parents[parent].select(key_value(columns).alias("parent_key")))
+        (group, parents[parent].select(key_value(columns).alias("parent_id")))
         for (parent, columns), group in groups.items()
     ]

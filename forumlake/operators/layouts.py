@@ -37,17 +37,18 @@ class Layout(ABC):
     def leaf_of(self, era: Column, key: Column) -> Column:
         """The leaf that holds ``key`` within the era of that name."""
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``era``, which is ``none`` for a null or out-of-range time, and ``leaf``."""
+    def arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        """Add ``era`` (``none`` for a null or out-of-range time) and ``leaf``, and sort by key.
+
+        ``rebalance`` shuffles the leaves into evenly sized files, splitting the large ones. Rows
+        that have just been shuffled come in large enough tasks to do without.
+        """
         era = F.coalesce(self.eras.name_of(self.time_column), F.lit(NO_ERA))
         leaf = self.leaf_of(F.col("era"), F.col(self.key_column))
-        return rows.withColumn("era", era).withColumn("leaf", leaf)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather assigned rows into evenly sized files, splitting large leaves, sorted by key."""
-        return rows.hint("rebalance", *LEVELS).sortWithinPartitions(
-            *LEVELS, self.key_column, self.time_column
-        )
+        rows = rows.withColumn("era", era).withColumn("leaf", leaf)
+        if rebalance:
+            rows = rows.hint("rebalance", *LEVELS)
+        return rows.sortWithinPartitions(*LEVELS, self.key_column, self.time_column)
 
     def as_property(self, name: str) -> dict[str, Any]:
         """The store property that records this layout for table ``name``."""
@@ -108,13 +109,19 @@ def split_set_aside(name: str, written: Table) -> dict[str, Table]:
 
 
 def write_layout(
-    store: Store, name: str, rows: DataFrame, layout: Layout, unique: Sequence[str] = ()
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    layout: Layout,
+    *,
+    unique: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> None:
     """Publish ``rows`` in a layout, replacing an earlier table and its definition.
 
     If two stored rows agree in all ``unique`` columns, raises ``IntegrityError`` instead.
     """
-    tables = split_set_aside(name, store.write(name, layout.arrange(layout.assign(rows)), LEVELS))
+    tables = split_set_aside(name, store.write(name, layout.arrange(rows, rebalance), LEVELS))
     if unique:
         repeats = store.read(tables[name]).groupBy(*unique).count().where(F.col("count") > 1)
         require_none(repeats, f"repeated keys in {name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.frames import join_hot_keys
 from forumlake.operators.segments import PAIR
+from forumlake.session import shuffle_partitions
 
 # A sketch keeps 2**14 hashes: exact up to that many members, within about 1% beyond.
 SKETCH_PRECISION = 14
@@ -77,16 +78,18 @@ def _matrix_cells(summaries: DataFrame) -> DataFrame:
     The matrix is cut into tiles that are joined by their coordinates, so that it is built in
     parallel, and nothing is broadcast, for any number of segments.
     """
-    bands = isqrt(int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    tasks = shuffle_partitions(summaries.sparkSession)
+    bands, tile = isqrt(tasks) + 1, ["band_a", "band_b"]
 
     def tiled(side: str, other: str) -> DataFrame:
         return (
             _as_side(summaries, side)
             .withColumn(f"band_{side}", F.pmod(F.hash(f"segment_{side}"), F.lit(bands)))
             .withColumn(f"band_{other}", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+            .repartition(tasks, *tile)
         )
 
-    return tiled("a", "b").join(tiled("b", "a"), ["band_a", "band_b"])
+    return tiled("a", "b").join(tiled("b", "a"), tile)
 
 
 def _as_side(summaries: DataFrame, side: str) -> DataFrame:

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import join_hot_keys
+from forumlake.session import shuffle_partitions
 from forumlake.sources.scratch import stage
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
-MIN_SLICE_ROWS = 512
+
+# A group below this size is sorted faster than it could be cut.
+MIN_SLICE_ROWS = 32_768
 
 # A table is cut about this often at most, whatever its size, which bounds both broadcasts.
 MAX_SLICES = 16_384
@@ -36,45 +39,36 @@ def running(
 ) -> DataFrame:
     """Add running values to each group of ``keys``, walking it in ``order``.
 
-    ``sums`` become totals up to and including the row. ``previous`` become the last non-null
+    The non-null ``sums`` become totals up to and including the row. ``previous`` become the last non-null
     value before the row. ``order`` ascends with nulls first and must be unique within a group.
     ``rows`` is read several times, so it should be a stored or staged table.
     """
     sums, previous = sums or {}, previous or {}
-    sliced, large_groups = _slice(rows, keys, order)
-
-    position = F.struct(*order)
-    earlier_slices = _rows_up_to(keys, [_SLICE], -1)
-    carried = (
-        large_groups.groupBy(*keys, _SLICE)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(
-                F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
-                for name, value in previous.items()
-            ),
-        )
-        .select(
-            *keys,
-            _SLICE,
-            *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in sums),
-            *(F.last(n, True).over(earlier_slices).alias(f"_carried_{n}") for n in previous),
-        )
-    )
+    cuts = _cut_points(rows, keys, order)
+    if cuts is None:
+        return _within_groups(rows, keys, order, sums, previous)
 
-    through_row = _rows_up_to([*keys, _SLICE], order, Window.currentRow)
-    before_row = _rows_up_to([*keys, _SLICE], order, -1)
-    return join_hot_keys(sliced, F.broadcast(carried), [*keys, _SLICE], "left").select(
-        *rows.columns,
-        *(
-            (F.sum(value).over(through_row) + F.zeroifnull(f"_carried_{name}")).alias(name)
-            for name, value in sums.items()
-        ),
+    totals = _with_slice(rows, cuts, keys, order, "inner").groupBy(*keys, _SLICE).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
         *(
-            F.coalesce(F.last(value, True).over(before_row), f"_carried_{name}").alias(name)
+            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
             for name, value in previous.items()
         ),
     )
+    earlier = _rows_up_to(keys, [_SLICE], -1)
+    carried = totals.select(
+        *keys,
+        _SLICE,
+        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
+        *(F.last(name, True).over(earlier).alias(f"_carried_{name}") for name in previous),
+    )
+    sliced = _with_slice(rows, cuts, keys, order, "left")
+    local = _within_groups(sliced, [*keys, _SLICE], order, sums, previous)
+    return join_hot_keys(local, F.broadcast(carried), [*keys, _SLICE], "left").select(
+        *rows.columns,
+        *((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
+        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -97,41 +91,53 @@ def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: st
     return numbered.drop(*missing)
 
 
-def _rows_up_to(keys: Sequence[str], order: Sequence[str], last: int):
+def _rows_up_to(keys: Sequence[str], order: Sequence[str], last: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """All rows, and those of the groups that were cut, with the number of their slice."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    cuts = _cut_points(rows, keys, order, max(rows.count() // slices, MIN_SLICE_ROWS))
+def _within_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    through_row = _rows_up_to(keys, order, Window.currentRow)
+    before_row = through_row.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.sum(value).over(through_row) for name, value in sums.items()}
+        | {name: F.last(value, True).over(before_row) for name, value in previous.items()}
+    )
 
-    def locate(how: str) -> DataFrame:
-        """Count the cuts at or before each row by binary search."""
-        located = join_hot_keys(rows, F.broadcast(cuts), keys, how).withColumn(_SLICE, F.lit(0))
-        for power in reversed(range(slices.bit_length())):
-            further = F.col(_SLICE) + 2**power
-            passed = F.get(_CUTS, further - 1) <= F.struct(*order)
-            located = located.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return located.drop(_CUTS)
 
-    return locate("left"), locate("inner")
+def _slice_count(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """For each group of about ``slice_rows`` or more, the sorted rows at which slices start."""
-    # Sampling by hash gives the same cuts whenever a lost task is run again.
-    sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows // SAMPLES_PER_SLICE)) == 0
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """For each group that outgrows a slice, the sorted rows at which slices start, if any does."""
+    count = rows.count()
+    if count <= MIN_SLICE_ROWS:
+        return None
+    stride = max(count // _slice_count(rows), MIN_SLICE_ROWS) // SAMPLES_PER_SLICE
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        rows.where(sampled)
+    cuts = stage(
+        rows.sample(1 / stride, seed=0)
         .select(*keys, F.struct(*order).alias("_position"), place.alias("_place"))
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_position")).alias(_CUTS))
     )
+    return None if cuts.isEmpty() else cuts
+
+
+def _with_slice(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], how: str
+) -> DataFrame:
+    """Add each row's slice: the number of cuts at or before it, found by binary search."""
+    position, number = F.struct(*order), F.col(_SLICE)
+    rows = join_hot_keys(rows, F.broadcast(cuts), keys, how).withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(_slice_count(rows).bit_length())):
+        passed = F.get(_CUTS, number + (2**power - 1)) <= position
+        rows = rows.withColumn(_SLICE, F.when(passed, number + 2**power).otherwise(number))
+    return rows.drop(_CUTS)

@@ -15,23 +15,25 @@ ESTIMATED, ACTUAL = "estimated", "actual"
 ROOT_KEY, CHILDREN_KEY = "Plan", "Plans"
 FULL_SORT, INCREMENTAL_SORT = "Sort", "Incremental Sort"
 ON_DISK = "Disk"
+NODE_TYPE = NodeField("Node Type", "node_type", str)
 SIZE_FIELDS = (
-    NodeField("Node Type", "node_type", "string"),
-    NodeField("Plan Rows", "plan_rows", "bigint"),
-    NodeField("Plan Width", "plan_width", "bigint"),
+    NODE_TYPE,
+    NodeField("Plan Rows", "plan_rows", int),
+    NodeField("Plan Width", "plan_width", int),
 )
 COST_FIELDS = (
-    NodeField("Startup Cost", "startup_cost", "double"),
-    NodeField("Total Cost", "total_cost", "double"),
+    NodeField("Startup Cost", "startup_cost", float),
+    NodeField("Total Cost", "total_cost", float),
 )
-SORT_METHOD = NodeField("Sort Method", "sort_method", "string")
-SPACE_TYPE = NodeField("Sort Space Type", "sort_space_type", "string")
-SPACE_USED = NodeField("Sort Space Used", "sort_space_used", "double")
+SORT_METHOD = NodeField("Sort Method", "sort_method", str)
+SPACE_TYPE = NodeField("Sort Space Type", "sort_space_type", str)
+SPACE_USED = NodeField("Sort Space Used", "sort_space_used", float)
 
 
-def flatten_plans(entries: DataFrame, *fields: NodeField) -> DataFrame:
-    """One row per node: the entry's columns, the node's place, its sizes and ``fields``."""
-    return _without_plan(entries, F.inline(_nodes(*fields)))
+def flatten_plans(entries: DataFrame) -> DataFrame:
+    """One row per node: the entry's columns, and the node's place, type, sizes and costs."""
+    nodes = tree_nodes(F.col("plan"), ROOT_KEY, CHILDREN_KEY, SIZE_FIELDS + COST_FIELDS)
+    return _without_plan(entries, F.inline(nodes))
 
 
 def sort_sizes(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFrame:
@@ -61,7 +63,7 @@ def spill_boundaries(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFra
     """Per trial, the lowest batch label with a predicted spill and the lowest with a real one."""
 
     def first_label(plan_type: str, condition: Column) -> Column:
-        qualifies = (F.col("plan_type") == plan_type) & _is_sort() & condition
+        qualifies = (F.col("plan_type") == plan_type) & condition
         return F.min(F.when(qualifies, F.col("batch_label")))
 
     predicted, observed = F.col("first_predicted"), F.col("first_observed")
@@ -72,7 +74,7 @@ def spill_boundaries(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFra
     )
     trials = entries.where(F.col("runid").isNotNull())
     return (
-        _without_plan(trials, F.inline_outer(_nodes(SPACE_TYPE)))
+        _without_plan(trials, F.inline_outer(_sort_nodes(SPACE_TYPE)))
         .groupBy("runid")
         .agg(
             first_label(ESTIMATED, _exceeds(budget)).alias("first_predicted"),
@@ -85,19 +87,20 @@ def spill_boundaries(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFra
 def daily_spill_counts(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFrame:
     """Per day of actual plans: entries, unreadable ones, sorts, and predicted and real spills."""
     dated = entries.where((F.col("plan_type") == ACTUAL) & F.col("creationdate").isNotNull())
-    nodes = _without_plan(dated, F.posexplode_outer(_nodes(SPACE_TYPE)).alias("place", "node"))
-    unreadable = F.col("place").isNull()
+    parsed = _without_plan(dated, _sort_nodes(SPACE_TYPE).alias("nodes"))
     predicted = F.coalesce(_exceeds(budget), F.lit(False))
     return (
-        nodes.select(F.col("creationdate").cast("date").alias("log_day"), "place", "node.*")
-        .groupBy("log_day")
+        parsed.withColumn("is_unreadable", F.col("nodes").isNull())
+        .select("*", F.posexplode_outer("nodes").alias("place", "node"))
+        .select("creationdate", "is_unreadable", "place", "node.*")
+        .groupBy(F.col("creationdate").cast("date").alias("log_day"))
         .agg(
-            F.count_if(unreadable | (F.col("place") == 0)).alias("entries"),
-            F.count_if(unreadable).alias("unreadable"),
-            F.count_if(_is_sort()).alias("sorts"),
-            F.count_if(_is_sort() & predicted).alias("predicted"),
-            F.count_if(_is_sort() & _spilled()).alias("spilled"),
-            F.count_if(_is_sort() & _spilled() & ~predicted).alias("missed"),
+            F.count_if(F.zeroifnull("place") == 0).alias("entries"),
+            F.count_if("is_unreadable").alias("unreadable"),
+            F.count("place").alias("sorts"),
+            F.count_if(predicted).alias("predicted"),
+            F.count_if(_spilled()).alias("spilled"),
+            F.count_if(_spilled() & ~predicted).alias("missed"),
         )
     )
 
@@ -113,8 +116,9 @@ def measured_sorts(entries: DataFrame) -> DataFrame:
     ).withColumn("spilled", _spilled())
 
 
-def _nodes(*fields: NodeField) -> Column:
-    return tree_nodes(F.col("plan"), ROOT_KEY, CHILDREN_KEY, [*SIZE_FIELDS, *fields])
+def _sort_nodes(*fields: NodeField) -> Column:
+    is_sort = NODE_TYPE.key, (FULL_SORT, INCREMENTAL_SORT)
+    return tree_nodes(F.col("plan"), ROOT_KEY, CHILDREN_KEY, SIZE_FIELDS + fields, is_sort)
 
 
 def _without_plan(entries: DataFrame, nodes: Column) -> DataFrame:
@@ -123,8 +127,9 @@ def _without_plan(entries: DataFrame, nodes: Column) -> DataFrame:
 
 
 def _sorts(entries: DataFrame, plan_type: str, *fields: NodeField) -> DataFrame:
-    nodes = flatten_plans(entries.where(F.col("plan_type") == plan_type), *fields)
-    return nodes.where(_is_sort()).withColumn("sort_bytes", F.try_multiply("plan_rows", "plan_width"))
+    of_type = entries.where(F.col("plan_type") == plan_type)
+    sorts = _without_plan(of_type, F.inline(_sort_nodes(*fields)))
+    return sorts.withColumn("sort_bytes", F.try_multiply("plan_rows", "plan_width"))
 
 
 def _sort_report(sorts: DataFrame, *details: Column | str) -> DataFrame:
@@ -133,10 +138,6 @@ def _sort_report(sorts: DataFrame, *details: Column | str) -> DataFrame:
     return sorts.select(*place, *sizes, "sort_bytes", *details, *costs)
 
 
-def _is_sort() -> Column:
-    return F.col("node_type").isin(FULL_SORT, INCREMENTAL_SORT)
-
-
 def _spilled() -> Column:
     return F.col(SPACE_TYPE.name) == ON_DISK
 

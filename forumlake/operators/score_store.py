@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlake.functions.times import ONE_DAY, last_day_before, start_of, within
 from forumlake.operators.activity import STANDARD_RULES, Rules, weighted_events
-from forumlake.operators.frames import join_hot_keys
 from forumlake.operators.integrity import Tables
 from forumlake.operators.scoring import (
     IDLE,
@@ -23,6 +23,7 @@ from forumlake.operators.scoring import (
     stage_events,
     with_day,
 )
+from forumlake.sources.scratch import stage
 from forumlake.sources.store import Store, Table
 
 SCORES = "scores"
@@ -73,8 +74,8 @@ class ScoreStore:
         if days is not None:
             first_day, last_day = days
             seeds = Seeds(self.tail(start).withColumn("rwn", F.lit(0)), first_day - ONE_DAY)
-            scored = Ledger.of(events, last_day, seeds, self.rules).staged().score_rows(events)
-            new_rows = self._new_days(scored, start, end).withColumn("run_no", F.lit(run_no))
+            ledger = Ledger.of(events, last_day, seeds, self.rules)
+            new_rows = self._new_days(ledger, events, start).withColumn("run_no", F.lit(run_no))
             table += self.store.write(SCORES, with_month(new_rows), ["month"])
             spans.append(_Span(start.date(), first_day, last_day))
         saved_spans = [[day.isoformat() for day in span] for span in spans]
@@ -119,12 +120,31 @@ class ScoreStore:
                 last_days.append(min(span.last_day, before - ONE_DAY))
         return start_of(min(last_days, default=before))
 
-    def _new_days(self, scored: DataFrame, start: datetime, end: datetime) -> DataFrame:
-        """The rows of user-days that the store lacks altogether."""
-        if not any(s.first_day < end.date() and s.last_day >= start.date() for s in self._spans()):
-            return scored
-        stored = with_day(self._read(start, end)).select(USER_DAY).distinct()
-        return join_hot_keys(with_day(scored), stored, USER_DAY, "left_anti").drop("activity_day")
+    def _new_days(self, ledger: Ledger, events: DataFrame, start: datetime) -> DataFrame:
+        """The score rows of the user-days that the store lacks altogether.
+
+        After a run, none of a user's days is missing between the first and the last that it
+        stored. So stretches are compared, and ledger lines inside one are never spelled out.
+        """
+        if not any(s.first_day <= ledger.last_day and s.last_day >= start.date() for s in self._spans()):
+            return ledger.staged().score_rows(events)
+        stretches = stage(
+            with_day(self._read(start, start_of(ledger.last_day + ONE_DAY)))
+            .groupBy(F.col("user_id").alias("stored_user"), "run_no")
+            .agg(F.min("activity_day").alias("stored_from"), F.max("activity_day").alias("stored_to"))
+        )
+
+        def outside_stretches(rows: DataFrame, last_day: Column) -> DataFrame:
+            inside = [
+                F.col("user_id") == F.col("stored_user"),
+                F.col("activity_day") >= F.col("stored_from"),
+                last_day <= F.col("stored_to"),
+            ]
+            return rows.join(stretches, inside, "left_anti")
+
+        lines = outside_stretches(ledger.lines, F.date_add("activity_day", "gap"))
+        rows = with_day(replace(ledger, lines=lines).staged().score_rows(events))
+        return outside_stretches(rows, F.col("activity_day")).drop("activity_day")
 
     def _read(self, start: datetime | None, end: datetime | None) -> DataFrame:
         first = start.date().replace(day=1) if start else date.min

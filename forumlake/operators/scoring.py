@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.activity import STANDARD_RULES, Rules
 from forumlake.operators.ordering import running
+from forumlake.session import shuffle_partitions
 from forumlake.sources.scratch import stage
 
 IDLE = "idle"
@@ -209,7 +210,7 @@ class Ledger:
     def _days_after(self, first: int) -> DataFrame:
         """Each line once for every ``elapsed`` day from ``first`` to the end of its gap."""
         # A line becomes dozens of rows, so tasks that are sized by their input would be too few.
-        tasks = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.lines.sparkSession)
         lines = self.lines.where(F.col("gap") >= first).repartition(tasks, "user_id")
         return lines.withColumn("elapsed", F.explode(F.sequence(F.lit(first), "gap")))
 

@@ -13,6 +13,7 @@ from forumlake.functions.eras import FIVE_YEAR_ERAS
 from forumlake.operators import profiles
 from forumlake.operators.frames import literal_rows, union_all
 from forumlake.operators.layouts import HISTORY_LAYOUT, POSTS_LAYOUT, read_layout, write_layout
+from forumlake.session import map_concurrently
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table
 
@@ -68,12 +69,14 @@ def approx_heavy_keys(
     percent: float = 1.0,
 ) -> DataFrame:
     """Find the dominant values of candidate layout keys without counting every value."""
-    found = []
-    for name in columns:
+
+    def heavy_keys(name: str) -> DataFrame:
         table, column = name.split(".")
         heavy = profiles.heavy_keys(read_table(spark, data_dir, table), column, percent)
-        found.append(heavy.select(F.lit(name).alias("key_column"), "*"))
-    return union_all(found).withColumnRenamed("cnt", "cnt_est")
+        return heavy.select(F.lit(name).alias("key_column"), "*")
+
+    found = map_concurrently(spark, heavy_keys, columns)
+    return union_all(found.values()).withColumnRenamed("cnt", "cnt_est")
 
 
 def history_layout_build(
@@ -146,4 +149,4 @@ def posts_layout_read(
 def _write_history(store: Store, data_dir: str) -> None:
     history = read_table(store.spark, data_dir, "posthistory").distinct()
     key = ["creationdate", "posthistorytypeid", "id"]
-    write_layout(store, "posthistory", history, HISTORY_LAYOUT, unique=key)
+    write_layout(store, "posthistory", history, HISTORY_LAYOUT, unique=key, rebalance=False)

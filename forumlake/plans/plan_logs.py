@@ -15,7 +15,7 @@ from forumlake.sources.tables import read_table
 def plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every logged plan into one row per node."""
     entries = read_table(spark, data_dir, "exec_plans").select("id", "plan")
-    return plan_logs.flatten_plans(entries, *plan_logs.COST_FIELDS)
+    return plan_logs.flatten_plans(entries)
 
 
 def sort_size_report(spark: SparkSession, data_dir: str, *, budget: int = MEMORY_BUDGET) -> DataFrame:

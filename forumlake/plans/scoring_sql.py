@@ -88,9 +88,11 @@ def _standings(run_events: str) -> str:
 
 
 _YEAR_EVENTS = events(_START, _END, _START)
-_ALL_EVENTS = events(_EVER, _END, _EVER)
+_PAST_EVENTS = events(_EVER, _END, _EVER)
 _FIRST_HALF_ROWS = _score_rows(events(_START, _MIDDLE, _START))
 
+ALL_EVENTS = events(_EVER, "DATE 'infinity'", _EVER)
+
 WEIGHTED_EVENTS = events(_MIDDLE, _END, _START)
 
 YEAR_SCORE_ROWS = _score_rows(_YEAR_EVENTS)
@@ -114,7 +116,7 @@ SELECT user_id, day AS activity_day,
 FROM walk w LEFT JOIN days USING (user_id, day) WHERE NOT is_seed
 """
 
-ALL_TIME_STANDINGS = f"SELECT * EXCLUDE (event_count) FROM ({_standings(_ALL_EVENTS)})"
+ALL_TIME_STANDINGS = f"SELECT * EXCLUDE (event_count) FROM ({_standings(_PAST_EVENTS)})"
 
 IDLE_STREAKS = f"""
 SELECT user_id, day + 1 AS first_day, coalesce(next_day, {_END}) - 1 AS last_day,
@@ -123,7 +125,7 @@ SELECT user_id, day + 1 AS first_day, coalesce(next_day, {_END}) - 1 AS last_day
 FROM (
     SELECT user_id, creationdate::DATE AS day,
         lead(day) OVER (PARTITION BY user_id ORDER BY day) AS next_day
-    FROM ({_ALL_EVENTS})
+    FROM ({_PAST_EVENTS})
 ) WHERE idle_days >= 30
 """
 
@@ -165,3 +167,12 @@ FROM ({_standings(_YEAR_EVENTS)}) b LEFT JOIN (
 ) a USING (user_id)
 WHERE user_id <> 9 AND tot_before <> tot_after
 """
+
+
+def idle_candidates(cutoff: str) -> str:
+    """The users active in the 90 days before a date, and whether 30 idle days followed."""
+    return f"""
+    SELECT user_id, count(*) FILTER (creationdate < '{cutoff}') AS recent_events,
+        max(creationdate) < '{cutoff}' AS went_idle
+    FROM ({events(f"DATE '{cutoff}' - 90", f"DATE '{cutoff}' + 30", _EVER)})
+    GROUP BY user_id HAVING recent_events > 0"""

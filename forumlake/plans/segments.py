@@ -15,6 +15,7 @@ from forumlake.operators import engagement, memberships, percentiles
 from forumlake.operators import segments as sets
 from forumlake.operators.frames import union_all
 from forumlake.plans.defaults import COHORT_AS_OF
+from forumlake.session import run_concurrently
 from forumlake.sources.scratch import stage
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
@@ -131,7 +132,10 @@ def _checked_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     segments = segments or engagement.engagement_segments()
     answers = stage(engagement_tiers(spark, data_dir, as_of=as_of))
-    pairs = stage(sets.segment_pairs(answers, "answerid", segments))
-    sizes = stage(sets.segment_sizes(answers, "answerid", segments))
+    pairs, sizes = run_concurrently(
+        spark,
+        lambda: stage(sets.segment_pairs(answers, "answerid", segments)),
+        lambda: stage(sets.segment_sizes(answers, "answerid", segments)),
+    )
     sets.require_set_identities(pairs, sizes)
     return pairs, sizes

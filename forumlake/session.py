@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +36,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session was given for its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -43,3 +50,8 @@ def map_concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of different actions that are run at once."""
+    return list(map_concurrently(spark, lambda action: action(), actions).values())

@@ -1,16 +1,16 @@
 """CSV dumps, one folder of files per table.
 
-The format is RFC 4180 without a header, with columns in declared order and lines ended by a
-line feed. An empty field is null and a quoted empty field is the empty string.
+The format is RFC 4180 with a header, columns in declared order, and lines ended by a line feed.
+An empty field is null, and a quoted empty field is the empty string.
 """
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from forumlake.sources.specs import TableSpec
 
@@ -19,30 +19,30 @@ UNREADABLE = "unreadable_line"
 # Quoted line breaks keep a file from being split, so one task reads a whole file.
 ROWS_PER_FILE = 500_000
 
+# Left at its default, the last option would drop a NUL that stands next to a quote.
+_DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_dump(rows: DataFrame, folder: str) -> None:
-    """Export a table, losing no value. Spark's CSV writer would drop some NUL characters."""
-    line = F.concat_ws(",", *(_csv_field(field) for field in rows.schema))
-    rows.select(line).write.option("maxRecordsPerFile", ROWS_PER_FILE).text(folder)
+    """Export a table to a new folder, losing no value."""
+    # A cast keeps the microseconds that the writer's own time format would cut off.
+    texts = rows.select([F.col(name).cast("string") for name in rows.columns])
+    texts.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(
+        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def read_dump(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """A dump under the declared schema, plus ``UNREADABLE``: the line, if it doesn't fit."""
-    return spark.read.csv(
+    """A dump under the declared schema, plus ``UNREADABLE``: the line, if it doesn't fit.
+
+    A header that names other columns fails the read.
+    """
+    return spark.read.options(**_DIALECT).csv(
         folder,
         schema=spec.schema.add(UNREADABLE, StringType()),
+        enforceSchema=False,
         columnNameOfCorruptRecord=UNREADABLE,
         multiLine=any(column.data_type == StringType() for column in spec.columns),
-        lineSep="\n",
-        escape='"',
         # The default marker is the empty string, which would turn quoted empty text into null.
         nullValue=uuid4().hex,
     )
-
-
-def _csv_field(field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
-    if field.dataType == StringType():
-        quote = F.lit('"')
-        text = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.coalesce(text, F.lit(""))

@@ -36,6 +36,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scratch = Files(spark, f"{shared_folder(spark)}/forumlake/scratch")
     folder = uuid4().hex
-    rows.write.parquet(scratch.url(folder))
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(scratch.url(folder))
     scratch.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(scratch.url(folder))

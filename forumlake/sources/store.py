@@ -155,7 +155,8 @@ class Store:
             replaced = [f for n in tables if n in self.tables for f in self.tables[n].folders]
             self.version, self.tables, self.properties = version, all_tables, all_properties
             removable = self._own_folders - self._used_folders()
-            self._own_retired_folders += [folder for folder in replaced if folder in removable]
+            retired = dict.fromkeys(self._own_retired_folders + replaced)
+            self._own_retired_folders = [folder for folder in retired if folder in removable]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of any earlier table of that name, and read them back."""

@@ -24,7 +24,7 @@ class LayoutIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> Changes:
         rows = self.first_arrivals(batch, "id", self.name, self.name + SET_ASIDE_SUFFIX)
-        written = self.store.write(self.name, self.layout.arrange(self.layout.assign(rows)), LEVELS)
+        written = self.store.write(self.name, self.layout.arrange(rows, rebalance=False), LEVELS)
         return Changes(
             split_set_aside(self.name, written), properties=self.layout.as_property(self.name)
         )

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from forumlake.operators import ordering
 from forumlake.session import build_session
 from forumlake.sources.store import Store
 from tests.awkward_forum import write_awkward_forum, write_order_book
@@ -56,3 +57,9 @@ def any_data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Cut even small groups into slices, so that test data takes the path of large data."""
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", ordering.SAMPLES_PER_SLICE)

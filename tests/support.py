@@ -6,17 +6,21 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forumlake.sources.forum import SPECS
+from forumlake.sources.store import Store
 
 Records = Iterable[Mapping[str, Any]]
 
@@ -95,3 +99,17 @@ def settings(spark: SparkSession, values: Mapping[str, Any]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_publishing(after: int = 0):
+    """Expect the block to fail, as if killed, when it has published ``after`` times."""
+    calls, publish = count(), Store.publish
+
+    def failing(*arguments):
+        if next(calls) >= after:
+            raise RuntimeError("stopped by the test")
+        publish(*arguments)
+
+    with patch.object(Store, "publish", failing), pytest.raises(Exception, match="stopped by the test"):
+        yield

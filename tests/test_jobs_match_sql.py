@@ -107,7 +107,15 @@ STATEMENTS = {
     streams.stream_archive_children: streams_sql.CHILD_STATUSES,
 }
 
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, job, any_data_dir):
-    assert_matches_sql(job(spark, any_data_dir), STATEMENTS[job], any_data_dir)
+
+@each_job
+def test_on_sample_data(spark, job, sample_dir):
+    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+
+
+@each_job
+@pytest.mark.usefixtures("small_slices")
+def test_on_awkward_data(spark, job, awkward_dir):
+    assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
