@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.times import within
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables
+from forumlake.operators.frames import Tables, union_all
 
 # The actions, and the points that each earns.
 ASKED = "asked"
@@ -27,7 +26,7 @@ SKETCH_PRECISION = 14
 
 @dataclass(frozen=True)
 class Rules:
-    """Each action earns ``points``; every ``idle_days`` days in a row without one cost ``penalty``."""
+    """Actions earn ``points``; every ``idle_days`` days in a row without one cost ``penalty``."""
 
     points: Mapping[str, int] = field(default_factory=POINTS.copy)
     idle_days: int = 30

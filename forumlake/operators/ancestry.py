@@ -10,7 +10,7 @@ from forumlake.sources.scratch import stage
 
 
 def descendants(nodes: DataFrame) -> DataFrame:
-    """The seed rows and all rows under them: ``id``, ``depth`` below the nearest seed, its ``seed``.
+    """The seeds and all rows under them: ``id``, ``depth`` below the nearest seed, its ``seed``.
 
     ``nodes`` has a unique ``id``, a nullable ``parent_id``, and any non-null ``seed`` on seeds.
 

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
-from forumlake.operators.frames import literal_rows, union_all
-from forumlake.operators.integrity import Tables, orphan_rows, require_none, require_unique_keys
+from forumlake.operators.frames import Tables, literal_rows, union_labelled
+from forumlake.operators.integrity import orphan_rows, require_none, require_unique_keys
 from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.forum import CORE_TABLES, KEYS_TO_USERS
 from forumlake.sources.specs import ForeignKey
-from forumlake.sources.store import Store, Table
+from forumlake.sources.store import QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX, Store, Table
 
 # For each child table, the column naming the post whose era its rows follow.
 PLACED_BY = {
@@ -30,7 +30,6 @@ DIVIDED_TABLES = (*PLACED_BY, "posts")
 
 POST_TIME = "posts_lastactivitydate"
 WHOLE_TABLE = "all"
-SET_ASIDE_SUFFIX = "_set_aside"
 
 
 def placing_post(table: str) -> str:
@@ -89,6 +88,13 @@ class Archive:
         """The archived tables that are divided by era, children before posts."""
         return [name for name in DIVIDED_TABLES if name in self.names]
 
+    @property
+    def side_tables(self) -> dict[str, str]:
+        """The stored tables of set-aside and quarantined rows, each with the table it is for."""
+        suffixes = SET_ASIDE_SUFFIX, QUARANTINE_SUFFIX
+        possible = {name + suffix: name for name in DIVIDED_TABLES for suffix in suffixes}
+        return {side: name for side, name in possible.items() if side in self.store.tables}
+
     def read_all(self, changed: Mapping[str, Table] | None = None) -> dict[str, DataFrame]:
         """The archived tables, as they would be once ``changed`` is published."""
         tables = {name: self.store.tables[name] for name in self.names} | dict(changed or {})
@@ -124,15 +130,12 @@ class Archive:
 
     def contents(self) -> DataFrame:
         """Every row of the divided tables: ``table_name``, ``id``, ``era``, ``activity_time``."""
-        return union_all(
-            self.store.read(name).select(
-                F.lit(name).alias("table_name"),
-                "id",
-                "era",
-                F.col(placing_time(name)).alias("activity_time"),
-            )
+        parts = {
+            name: self.store.read(name).select("id", "era", placing_time(name))
             for name in self.divided_names
-        )
+        }
+        columns = ["id", "era", "activity_time"]
+        return union_labelled({name: rows.toDF(*columns) for name, rows in parts.items()})
 
     def per_era(self, tables: Tables, *measures: Column, with_none: bool = False) -> DataFrame:
         """``measures`` for every table and era, null where it has no rows."""
@@ -142,14 +145,10 @@ class Archive:
             for name in tables
             for era in (divided if name in DIVIDED_TABLES else [WHOLE_TABLE])
         ]
-        rows = union_all(
-            rows.withColumn("table_name", F.lit(name)).withColumn(
-                "era", F.col("era") if name in DIVIDED_TABLES else F.lit(WHOLE_TABLE)
-            )
-            for name, rows in tables.items()
-        )
+        rows = union_labelled(tables).fillna(WHOLE_TABLE, "era")
         expected = literal_rows(self.store.spark, lines, "table_name string, era string")
-        return expected.join(rows.groupBy(expected.columns).agg(*measures), expected.columns, "left")
+        measured = rows.groupBy(expected.columns).agg(*measures)
+        return expected.join(measured, expected.columns, "left")
 
     def _write(self, tables: Tables) -> tuple[dict[str, Table], dict[str, Table]]:
         placed = place(tables, self.eras)

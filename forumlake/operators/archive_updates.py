@@ -6,10 +6,12 @@ Each change rewrites only the eras that it touches and is published in one step.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forumlake.operators.archive import (
     DIVIDED_TABLES,
@@ -19,9 +21,9 @@ from forumlake.operators.archive import (
     require_children_with_posts,
 )
 from forumlake.operators.cascade import REMOVED_BY, Cascade
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables, require_none
-from forumlake.session import map_concurrently
+from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.integrity import require_none
+from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store, Table
@@ -45,24 +47,25 @@ def append_loads(archive: Archive, name: str, rows: DataFrame, load: str) -> Dat
     usable = F.col("id").isNotNull() & F.col("era").isNotNull()
     claims = stage(_claims(rows.where(usable), before, load))
 
-    accepted: list[Any] = []
-    for candidate, rivals in _candidate_loads(claims, load):
-        if rivals.isdisjoint(accepted):
+    accepted: dict[Any, int] = {}
+    for candidate, size, rivals in _candidate_loads(claims, load):
+        if accepted.keys().isdisjoint(rivals):
             added = rows.where(usable & (F.col(load) == candidate)).select(before.columns)
             archive.publish({name: store.tables[name] + store.write(name, added, ["era"])})
-            accepted.append(candidate)
+            accepted[candidate] = size
+    accepted_loads = F.lit(list(accepted)).cast(ArrayType(rows.schema[load].dataType))
 
     repeated = F.col("copies") > 1
-    present = F.col("was_archived") | F.exists("earlier_loads", lambda other: other.isin(accepted))
+    present = F.col("was_archived") | F.arrays_overlap("earlier_loads", accepted_loads)
     refused = claims.where(repeated | present).select(
         load, "id", repeated.alias("is_repeated"), present.alias("is_present")
     )
     store.publish(store.write_all({REFUSED_IDS: refused, "load_set_aside": rows.where(~usable)}))
 
-    sizes = rows.groupBy(load).agg(
-        F.count("*").alias("offered"), F.count_if(~usable).alias("set_aside")
-    )
-    return _load_report(sizes, store.read(REFUSED_IDS), before, load)
+    totals = F.lit(list(accumulate(accepted.values(), initial=before.count())))
+    accepted_by_then = F.size(F.filter(accepted_loads, lambda other: other <= F.col(load)))
+    report = _load_report(rows, usable, store.read(REFUSED_IDS), load)
+    return report.withColumn("archive_rows", totals[accepted_by_then].cast("bigint"))
 
 
 def append_unique(archive: Archive, name: str, rows: DataFrame) -> None:
@@ -124,19 +127,23 @@ def erase_from_archive(
 ) -> DataFrame:
     """Erase the subjects and all archived rows that depend on them, in every era.
 
-    Returns per table and era: ``rows_before``, ``removed`` and, as stored, ``rows_after``.
+    Their set-aside and quarantined rows go too, but are not counted. Returns per table and era:
+    ``rows_before``, ``removed`` and, as stored, ``rows_after``.
     """
-    cascade = Cascade.of_subjects(archive.read_all(), keys, root, subjects)
-    losses = stage(
-        archive.per_era(
-            _era_columns(cascade.marked, REMOVED_BY),
-            F.count("*").alias("rows_before"),
-            F.count(REMOVED_BY).alias("removed"),
-        )
+    cascade = Cascade(archive.read_all(), keys, root, subjects)
+    counts = archive.per_era(
+        _era_columns(cascade.marked, REMOVED_BY),
+        F.count("*").alias("rows_before"),
+        F.count(REMOVED_BY).alias("removed"),
+    )
+    losses, side_tables = run_concurrently(
+        archive.store.spark,
+        lambda: stage(counts),
+        lambda: _erase_from_side_tables(archive, cascade),
     )
     touched = _eras_by_table(losses.where(F.col("removed") > 0), "era")
     survivors = {name: cascade.survivors(name) for name in touched}
-    archive.publish(_rewrite_eras(archive.store, survivors, touched, "era"))
+    archive.publish(_rewrite_eras(archive.store, survivors, touched, "era") | side_tables)
     archive.store.purge()
 
     after = archive.per_era(_era_columns(archive.read_all()), F.count("*").alias("rows_after"))
@@ -155,35 +162,50 @@ def _claims(rows: DataFrame, archived: DataFrame, load: str) -> DataFrame:
     )
 
 
-def _candidate_loads(claims: DataFrame, load: str) -> list[tuple[Any, set[Any]]]:
-    """The loads that are sound by themselves, in order, with the earlier loads they overlap."""
-    candidates = (
-        claims.withColumn("rival", F.explode_outer("earlier_loads"))
+def _candidate_loads(claims: DataFrame, load: str) -> list[Row]:
+    """The loads that are sound by themselves, in order, with their size and earlier rivals."""
+    return sorted(
+        claims.select("*", F.posexplode_outer("earlier_loads").alias("place", "rival"))
         .groupBy(load)
         .agg(
+            F.count_if(F.zeroifnull("place") == 0),
+            F.collect_set("rival"),
             F.bool_or((F.col("copies") > 1) | F.col("was_archived")).alias("is_refused"),
-            F.collect_set("rival").alias("rivals"),
         )
         .where(~F.col("is_refused"))
+        .drop("is_refused")
+        .collect()
     )
-    return sorted((row[load], set(row.rivals)) for row in candidates.collect())
 
 
-def _load_report(sizes: DataFrame, refused: DataFrame, before: DataFrame, load: str) -> DataFrame:
+def _load_report(rows: DataFrame, usable: Column, refused: DataFrame, load: str) -> DataFrame:
     offences = refused.groupBy(load).agg(
         F.count_if("is_repeated").alias("ids_repeated"),
         F.count_if("is_present").alias("ids_present"),
     )
-    added = F.when(F.col("accepted"), F.col("offered") - F.col("set_aside")).otherwise(0)
-    so_far = Window.orderBy(load).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sizes.join(offences, load, "left")
+        rows.groupBy(load)
+        .agg(F.count("*").alias("offered"), F.count_if(~usable).alias("set_aside"))
+        .join(offences, load, "left")
         .fillna(0, ["ids_repeated", "ids_present"])
         .withColumn("accepted", F.col("ids_repeated") + F.col("ids_present") == 0)
-        .withColumn("archive_rows", F.sum(added).over(so_far) + before.count())
     )
 
 
+def _erase_from_side_tables(archive: Archive, cascade: Cascade) -> dict[str, Table]:
+    """Those of the archive's side tables that lose rows, written without them."""
+
+    def erase(side: str) -> Table | None:
+        marked = cascade.mark(archive.side_tables[side], archive.store.read(side))
+        if marked.where(F.col(REMOVED_BY).isNotNull()).isEmpty():
+            return None
+        survivors = marked.where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)
+        return archive.store.write(side, survivors, ["era"])
+
+    written = map_concurrently(archive.store.spark, erase, archive.side_tables)
+    return {side: table for side, table in written.items() if table is not None}
+
+
 def _era_columns(tables: Tables, *others: str) -> dict[str, DataFrame]:
     return {
         name: rows.select("era", *others) if name in DIVIDED_TABLES else rows.select(*others)

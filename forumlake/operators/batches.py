@@ -19,13 +19,13 @@ BATCH_DIVISORS = {"G1": 300_000, "G2": 30_000, "G3": 3_000, "G4": 300, "G5": 150
 def deal_families(families: DataFrame, divisors: Mapping[str, int] = BATCH_DIVISORS) -> DataFrame:
     """One row per distinct ``parentid`` and ``batch_label``, with its ``batch_no`` from 1."""
     place = F.col("rank") - 1
-    batch_numbers = {label: (place % divisor + 1).cast("int") for label, divisor in divisors.items()}
+    batch_numbers = {label: (place % count + 1).cast("int") for label, count in divisors.items()}
     ranked = number_rows(families, ["parentid"], "rank")
     return ranked.select("parentid", stacked(batch_numbers, "batch_label", "batch_no"))
 
 
 def largest_batches(dealt: DataFrame) -> DataFrame:
-    """The rows of each label's largest batch. Dealing starts at 1, so no batch outgrows that one."""
+    """The rows of each label's largest batch. Dealing starts at 1, so no batch outgrows that."""
     return dealt.where(F.col("batch_no") == 1)
 
 

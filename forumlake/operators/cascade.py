@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import join_hot_keys, union_all
-from forumlake.operators.integrity import Tables, key_value, parent_named_by, require_unreferenced
+from forumlake.operators.frames import Tables, join_hot_keys, union_all
+from forumlake.operators.integrity import key_value, parent_named_by, require_unreferenced
 from forumlake.operators.key_graph import hops_to
 from forumlake.session import run_concurrently
 from forumlake.sources.scratch import stage
@@ -18,7 +18,7 @@ from forumlake.sources.store import Store, Table
 
 REMOVED_BY = "removed_by_step"
 
-_SELECTED = "_selected"
+_IS_REMOVED = "_is_removed"
 _MATCH = "_match"
 
 
@@ -38,16 +38,34 @@ def step_level(hops: Column) -> Column:
     return F.when(hops == 0, 1).otherwise(hops + 2)
 
 
+def derive_steps(
+    keys: Sequence[ForeignKey], root: str, via: str, declared_order: bool = False
+) -> list[Step]:
+    """One step per foreign key that leads to ``root``, and a last one, named ``via``, for itself.
+
+    Steps go deepest first, and then by table and column or, with ``declared_order``, as given.
+    """
+    hops = hops_to(root, keys)
+    keys = [key for key in keys if key.parent in hops]
+    if not declared_order:
+        keys.sort(key=lambda key: (key.table, key.via))
+    keys.sort(key=lambda key: -hops[key.parent])
+    steps = [
+        Step(number, hops[key.parent] + 1, key.table, key.via, key)
+        for number, key in enumerate(keys, 1)
+    ]
+    return [*steps, Step(len(steps) + 1, 0, root, via, None)]
+
+
 class Cascade:
     """The removal of the ``selected`` rows of table ``root`` and of all that depends on them.
 
-    There is one step per foreign key that leads to the root, and a last one, named ``via``, for
-    the root. Steps go deepest first, and then by table and column unless ``declared_order``.
-    A row counts in the first step that reaches it. Null and dangling references reach nothing.
+    ``selected`` is a condition, or a table of key values under the root's column names. A row
+    counts in the first step that reaches it. Null and dangling references reach nothing.
 
-    Only the keys of removed parent rows are staged. Every table is then joined to them, by
-    broadcast if Spark finds them small and by a shuffle if not, so any number can be selected.
-    A ``dry_run`` doesn't write even those keys.
+    Only the keys of removed parent rows are staged, and in a ``dry_run`` not even those. Every
+    table is joined to them, by broadcast if Spark finds them small and by a shuffle if not, so
+    any number of rows can be selected.
 
     ``owned_only`` maps a table to a column that holds a root's ``via`` key: its rows go only if
     that root is selected too. Writing fails if a row spared in this way would be left dangling.
@@ -58,44 +76,40 @@ class Cascade:
         tables: Tables,
         keys: Sequence[ForeignKey],
         root: str,
-        selected: Column,
-        via: str,
+        selected: Column | DataFrame,
+        via: str = "id",
         *,
         declared_order: bool = False,
         owned_only: Mapping[str, str] | None = None,
         dry_run: bool = False,
     ) -> None:
-        self.dry_run = dry_run
-        self.hops = hops_to(root, keys)
-        self.keys = [key for key in keys if key.parent in self.hops]
-        if not declared_order:
-            self.keys.sort(key=lambda key: (key.table, key.via))
-        self.keys.sort(key=lambda key: -self.hops[key.parent])
-        self.steps = [
-            Step(number, self.hops[key.parent] + 1, key.table, key.via, key)
-            for number, key in enumerate(self.keys, 1)
-        ] + [Step(len(self.keys) + 1, 0, root, via, None)]
-
+        self.steps = derive_steps(keys, root, via, declared_order)
         self.marked: dict[str, DataFrame] = {}
-        self.removed_parents: dict[str, DataFrame] = {}
-        roots = tables[root].withColumn(REMOVED_BY, F.when(selected, len(self.steps)))
-        self._record(root, roots.drop(_SELECTED))
-        for table in list(self.hops)[1:]:
-            rows = self._mark_dependents(table, tables[table])
+        self._hops = hops_to(root, keys)
+        self._keys = [step.key for step in self.steps if step.key]
+        self._removed_keys: dict[str, DataFrame] = {}
+
+        for table in self._hops:
+            if table == root:
+                rows = self._mark_roots(tables[root], selected)
+            else:
+                rows = self.mark(table, tables[table])
             if owned_only and table in owned_only:
                 owner = ForeignKey(table, (owned_only[table],), root, (via,))
                 rows = self._match(rows, owner, if_removed=F.col(REMOVED_BY), otherwise=F.lit(None))
-            self._record(table, rows)
-
-    @classmethod
-    def of_subjects(
-        cls, tables: Tables, keys: Sequence[ForeignKey], root: str, subjects: DataFrame, **options
-    ) -> Cascade:
-        """Remove the root rows that match a row of ``subjects`` in all of its columns."""
-        wanted = subjects.distinct().withColumn(_SELECTED, F.lit(True))
-        flagged = {**tables, root: tables[root].join(wanted, subjects.columns, "left")}
-        flagged[root] = flagged[root].select(*tables[root].columns, _SELECTED)
-        return cls(flagged, keys, root, F.col(_SELECTED), ",".join(subjects.columns), **options)
+            self.marked[table] = rows
+            if named := {c for k in self._keys if k.parent == table for c in k.parent_columns}:
+                removed = self.removed(table).select(*sorted(named)).distinct()
+                self._removed_keys[table] = removed if dry_run else stage(removed)
+
+    def mark(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add the step that removes each row, or null, to rows shaped like a dependent table."""
+        rows = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
+        for step in self.steps:
+            if step.table == table:
+                first_step = F.coalesce(REMOVED_BY, F.lit(step.number))
+                rows = self._match(rows, step.key, first_step, otherwise=F.col(REMOVED_BY))
+        return rows
 
     def survivors(self, table: str) -> DataFrame:
         return self.marked[table].where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)
@@ -110,12 +124,12 @@ class Cascade:
     def write_survivors(self, store: Store) -> dict[str, Table]:
         """Write, children before parents, and check the surviving tables, ready to publish."""
         written: dict[str, Table] = {}
-        for depth in sorted(set(self.hops.values()), reverse=True):
-            names = [table for table, hops in self.hops.items() if hops == depth]
+        for depth in sorted(set(self._hops.values()), reverse=True):
+            names = [table for table, hops in self._hops.items() if hops == depth]
             written |= store.write_all({name: self.survivors(name) for name in names})
-        if self.keys:
+        if self._keys:
             stored = {name: store.read(table) for name, table in written.items()}
-            require_unreferenced(stored, self.keys, self.removed_parents)
+            require_unreferenced(stored, self._keys, self._removed_keys)
         return written
 
     def apply(self, store: Store) -> DataFrame:
@@ -128,34 +142,26 @@ class Cascade:
         store.publish({**written, "removal_report": report})
         return store.read("removal_report")
 
-    def _record(self, table: str, marked: DataFrame) -> None:
-        self.marked[table] = marked
-        named = {c for key in self.keys if key.parent == table for c in key.parent_columns}
-        if named:
-            removed = self.removed(table).select(*named).distinct()
-            self.removed_parents[table] = removed if self.dry_run else stage(removed)
-
-    def _mark_dependents(self, table: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
-        for step in self.steps:
-            if step.table == table:
-                first_step = F.coalesce(REMOVED_BY, F.lit(step.number))
-                rows = self._match(rows, step.key, first_step, otherwise=F.col(REMOVED_BY))
-        return rows
+    def _mark_roots(self, rows: DataFrame, selected: Column | DataFrame) -> DataFrame:
+        last_step = F.lit(len(self.steps))
+        if isinstance(selected, Column):
+            return rows.withColumn(REMOVED_BY, F.when(selected, last_step))
+        wanted = selected.distinct().withColumn(REMOVED_BY, last_step)
+        return rows.join(wanted, selected.columns, "left").select(*rows.columns, REMOVED_BY)
 
     def _match(
         self, rows: DataFrame, key: ForeignKey, if_removed: Column, otherwise: Column
     ) -> DataFrame:
         """Set each row's step according to whether the parent that it names is removed."""
-        removed = self.removed_parents[key.parent]
+        removed = self._removed_keys[key.parent]
         parents = removed.select(key_value(key.parent_columns).alias(_MATCH))
         if len(key.parent_columns) < len(removed.columns):
             parents = parents.distinct()
-        parents = parents.dropna().withColumn(_SELECTED, F.lit(True))
+        parents = parents.dropna().withColumn(_IS_REMOVED, F.lit(True))
         rows = rows.withColumn(_MATCH, parent_named_by(key))
-        step = F.when(F.col(_SELECTED), if_removed).otherwise(otherwise)
+        step = F.when(F.col(_IS_REMOVED), if_removed).otherwise(otherwise)
         matched = join_hot_keys(rows, parents, [_MATCH], "left")
-        return matched.withColumn(REMOVED_BY, step).drop(_MATCH, _SELECTED)
+        return matched.withColumn(REMOVED_BY, step).drop(_MATCH, _IS_REMOVED)
 
     def _report_table(self, table: str) -> DataFrame:
         removed_by = F.col(REMOVED_BY)

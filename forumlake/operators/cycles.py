@@ -12,6 +12,7 @@ from forumlake.functions.posts import (
     has_history_type,
     is_question,
 )
+from forumlake.operators.frames import join_hot_keys
 from forumlake.operators.ordering import running
 from forumlake.sources.scratch import stage
 
@@ -29,7 +30,7 @@ def closed_spells(history: DataFrame, posts: DataFrame) -> DataFrame:
     )
     questions = posts.where(is_question()).select(F.col("id").alias("postid"))
     ever_closed = entries.where(closes).select("postid").distinct().join(questions, "postid")
-    entries = stage(entries.join(stage(ever_closed), "postid", "left_semi").distinct())
+    entries = stage(join_hot_keys(entries, stage(ever_closed), ["postid"], "left_semi").distinct())
 
     # Whether or not it had an effect, the last close or reopen tells the state.
     leaves_closed = F.when(closes | reopens, closes)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.posts import is_question
 from forumlake.functions.times import timestamp, years_before
+from forumlake.operators.frames import Tables
 from forumlake.operators.percentiles import Tiers, assign_tiers
 from forumlake.sources.scratch import stage
 
@@ -51,7 +52,7 @@ def cohort_answers(posts: DataFrame, as_of: datetime, lookback_years: int = 1) -
 
 
 def reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
-    """Votes and comments, of tables or streams, as rows that ``sum_reactions`` adds up."""
+    """Votes and comments, of tables or streams, as counts of one to be summed by ``answerid``."""
 
     def as_counts(rows: DataFrame, vote_count: int, comment_count: int) -> DataFrame:
         return rows.where(F.col("postid") > 0).select(
@@ -64,37 +65,29 @@ def reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
     return as_counts(votes, 1, 0).unionByName(as_counts(comments, 0, 1))
 
 
-def sum_reactions(counts: DataFrame) -> DataFrame:
-    """One row per ``answerid``, from single reactions or from earlier sums."""
-    return counts.groupBy("answerid").agg(
-        F.sum("votes_cnt").alias("votes_cnt"),
-        F.sum("comments_cnt").alias("comments_cnt"),
-        F.max("last_time").alias("last_time"),
-    )
-
-
-def engagement_counts(answers: DataFrame, votes: DataFrame, comments: DataFrame) -> DataFrame:
+def engagement_counts(answers: DataFrame, tables: Tables) -> DataFrame:
     """Add ``votes_cnt`` and ``comments_cnt``. Counting before the join flattens hot posts."""
-    counts = sum_reactions(reactions(votes, comments)).drop("last_time")
-    return answers.join(counts, "answerid", "left").fillna(0, ["votes_cnt", "comments_cnt"])
+    names = ["votes_cnt", "comments_cnt"]
+    singles = reactions(tables["votes"], tables["postcomments"])
+    counts = singles.groupBy("answerid").agg(*(F.sum(n).alias(n) for n in names))
+    return answers.join(counts, "answerid", "left").fillna(0, names)
 
 
-def tiered_cohort(
-    posts: DataFrame, votes: DataFrame, comments: DataFrame, as_of: datetime
-) -> DataFrame:
+def tiered_cohort(tables: Tables, as_of: datetime) -> DataFrame:
     """The answers accepted for the year up to ``as_of``, with their counts and their two tiers."""
-    counts = stage(engagement_counts(cohort_answers(posts, as_of), votes, comments))
+    counts = stage(engagement_counts(cohort_answers(tables["posts"], as_of), tables))
     return assign_tiers(counts, [VOTE_TIERS, COMMENT_TIERS])
 
 
-def tier_totals_by_year(posts: DataFrame, votes: DataFrame, comments: DataFrame) -> DataFrame:
+def tier_totals_by_year(tables: Tables) -> DataFrame:
     """Answers, votes and comments per calendar year and pair of tiers, by each year's own cuts."""
-    answers = _acceptances(posts).select(F.year("creationdate").alias("cohort_year"), "answerid")
+    year = F.year("creationdate").alias("cohort_year")
+    answers = _acceptances(tables["posts"]).select(year, "answerid")
     tiers = [
         replace(VOTE_TIERS, name="vote_tier", labels=Tiers.labels),
         replace(COMMENT_TIERS, name="comment_tier", labels=Tiers.labels),
     ]
-    counts = stage(engagement_counts(answers.distinct(), votes, comments))
+    counts = stage(engagement_counts(answers.distinct(), tables))
     return (
         assign_tiers(counts, tiers, by=["cohort_year"])
         .groupBy("cohort_year", "vote_tier", "comment_tier")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.times import within
 from forumlake.operators.cascade import step_level
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables, parent_named_by, references
+from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.integrity import parent_named_by, references
 from forumlake.operators.key_graph import hops_to
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey

@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Tables = Mapping[str, DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def union_labelled(frames: Tables, label: str = "table_name") -> DataFrame:
+    """``union_all``, with the name of each row's frame in a first column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
     """A few constant rows, such as the lines that a report must have even when they count 0."""
     schema = StructType.fromDDL(columns)

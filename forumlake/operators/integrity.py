@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import join_hot_keys, union_all
+from forumlake.operators.frames import Tables, join_hot_keys, union_all, union_labelled
 from forumlake.operators.ordering import number_rows
 from forumlake.sources.specs import ForeignKey
 
-Tables = Mapping[str, DataFrame]
-
 
 class IntegrityError(Exception):
     """Rows break a rule that must hold before anything is published."""
@@ -47,11 +45,9 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique_keys(tables: Tables, key: Sequence[str] = ("id",)) -> None:
-    violations = (
-        key_violations(rows, key).withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
-    require_none(union_all(violations), "null or repeated keys")
+    """Raise ``IntegrityError`` if ``key`` has any ``key_violations`` in any of the tables."""
+    violations = {name: key_violations(rows, key) for name, rows in tables.items()}
+    require_none(union_labelled(violations), "null or repeated keys")
 
 
 def references(

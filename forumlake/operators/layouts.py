@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
 from forumlake.functions.times import within
-from forumlake.operators.archive import SET_ASIDE_SUFFIX
 from forumlake.operators.integrity import require_none
-from forumlake.sources.store import Store, Table
+from forumlake.sources.store import SET_ASIDE_SUFFIX, Store, Table
 
 LEVELS = ("era", "leaf")
 DEFAULT_LEAF = "def"

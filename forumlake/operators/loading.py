@@ -13,9 +13,7 @@ from forumlake.operators.frames import union_all
 from forumlake.operators.integrity import key_violations, require_none
 from forumlake.sources.dump import UNREADABLE, read_dump
 from forumlake.sources.specs import ColumnSpec, TableSpec
-from forumlake.sources.store import Store, Table
-
-QUARANTINE_SUFFIX = "_quarantine"
+from forumlake.sources.store import QUARANTINE_SUFFIX, Store, Table
 
 
 def conform_table(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:

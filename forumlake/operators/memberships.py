@@ -30,7 +30,8 @@ def overlapping_segments(members: DataFrame, segments: Column) -> DataFrame:
 
 def membership_matrix(rows: DataFrame, member: str, segment: str) -> DataFrame:
     """Exact counts for every ordered pair of segments. Nulls and repeated rows are ignored."""
-    held = rows.dropna(subset=[member, segment]).groupBy(member).agg(F.collect_set(segment).alias("held"))
+    memberships = rows.dropna(subset=[member, segment])
+    held = memberships.groupBy(member).agg(F.collect_set(segment).alias("held"))
     combinations = _combinations(held, F.sort_array("held"))
     cells = _matrix_cells(_sizes(combinations)).join(_shared_members(combinations), PAIR, "left")
     return _set_counts(cells.fillna(0, "intersect_cnt"))

@@ -23,7 +23,7 @@ GAP_DAYS = 90
 def milestones(
     events: DataFrame, gap_days: int = GAP_DAYS, ties: Literal["fork", "latest"] = "fork"
 ) -> DataFrame:
-    """The ``family_events`` that are milestones, with a ``reason``, of families with a creation row.
+    """The ``family_events`` that are milestones, with a ``reason``, if the family has a start.
 
     A family's instants are walked in order, null last, each dated by its nearest midnight. The
     first shows the question's creation rows (``start``) and sets the milestone day. Later ones

@@ -39,7 +39,8 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-    model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    model = regression.fit(vectors)
     terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -50,12 +51,14 @@ def predict_spills(entries: DataFrame, split: datetime, budget: int = MEMORY_BUD
     Only what the planner knew beforehand is used: the estimated rows and their width.
     """
     columns = ["plan_id", "node_path", "spilled"]
-    sorts = stage(measured_sorts(entries).select(*columns, "creationdate", "plan_rows", "plan_width"))
+    known_beforehand = ["creationdate", "plan_rows", "plan_width"]
+    sorts = stage(measured_sorts(entries).select(*columns, *known_beforehand))
     log_width = F.log("plan_width")
     log_load = F.log(F.col("plan_rows") / budget) + log_width
     # Far from the budget the size hardly matters any more; near it, it decides.
     features = [log_load, F.tanh(log_load), log_width]
-    probability = fit_probability(sorts.where(within("creationdate", None, split)), "spilled", features)
+    earlier = sorts.where(within("creationdate", None, split))
+    probability = fit_probability(earlier, "spilled", features)
     later = sorts.where(within("creationdate", split, None))
     return later.select(*columns, probability.alias("probability"))
 
@@ -69,7 +72,7 @@ def fit_sort_space(entries: DataFrame) -> DataFrame:
     examples = stage(
         measured_sorts(entries)
         .where(F.col("sort_space_used") > 0)
-        .select("sort_space_type", F.log("plan_rows"), F.log("plan_width"), F.log("sort_space_used"))
+        .select("sort_space_type", *map(F.log, ["plan_rows", "plan_width", "sort_space_used"]))
         .toDF("sort_space_type", "r", "w", "y")
     )
     rr, rw, ww, ry, wy = (F.covar_pop(a, b) for a, b in ("rr", "rw", "ww", "ry", "wy"))

@@ -39,16 +39,17 @@ def running(
 ) -> DataFrame:
     """Add running values to each group of ``keys``, walking it in ``order``.
 
-    The non-null ``sums`` become totals up to and including the row. ``previous`` become the last non-null
-    value before the row. ``order`` ascends with nulls first and must be unique within a group.
-    ``rows`` is read several times, so it should be a stored or staged table.
+    The non-null ``sums`` become totals up to and including the row. ``previous`` become the last
+    non-null value before the row. ``order`` ascends with nulls first, and must be unique within
+    a group. ``rows`` is read several times, so it should be a stored or staged table.
     """
     sums, previous = sums or {}, previous or {}
     cuts = _cut_points(rows, keys, order)
     if cuts is None:
         return _within_groups(rows, keys, order, sums, previous)
 
-    totals = _with_slice(rows, cuts, keys, order, "inner").groupBy(*keys, _SLICE).agg(
+    large_groups = _with_slice(rows, cuts, keys, order, "inner")
+    totals = large_groups.groupBy(*keys, _SLICE).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(
             F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)

@@ -10,8 +10,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from forumlake.functions.eras import Eras
 from forumlake.functions.times import timestamp
-from forumlake.operators.frames import literal_rows, stacked, union_all
-from forumlake.operators.integrity import Tables
+from forumlake.operators.frames import Tables, literal_rows, stacked, union_all
 from forumlake.operators.layouts import DEFAULT_LEAF
 from forumlake.sources.scratch import stage
 

@@ -55,7 +55,8 @@ def latest_per_key(
     if keys is not None:
         rows = join_hot_keys(rows, keys.select(key), [key], "left_semi")
     values = F.struct(*(column for column in rows.columns if column != key))
-    return rows.groupBy(key).agg(F.max_by(values, F.struct(*order)).alias("row")).select(key, "row.*")
+    latest = F.max_by(values, F.struct(*order)).alias("latest")
+    return rows.groupBy(key).agg(latest).select(key, "latest.*")
 
 
 def merge_versions(

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.ancestry import descendants
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables, parent_named_by
+from forumlake.operators.frames import Tables, union_labelled
+from forumlake.operators.integrity import parent_named_by
 from forumlake.operators.key_graph import parents_first
-from forumlake.operators.loading import QUARANTINE_SUFFIX
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
-from forumlake.sources.store import Store
+from forumlake.sources.store import QUARANTINE_SUFFIX, Store
 
 _BREAK = "_break"
 
@@ -63,12 +62,8 @@ def repair_tables(store: Store, tables: Tables, keys: Sequence[ForeignKey]) -> D
         repaired[name] = written.only("is_sound", "true").select(*tables[name].columns)
         repaired[name + QUARANTINE_SUFFIX] = written.only("is_sound", "false")
     store.publish(repaired)
-    return union_all(
-        store.read(name + QUARANTINE_SUFFIX).select(
-            F.lit(name).alias("table_name"), "id", "round_no", "via"
-        )
-        for name in tables
-    )
+    removed = {name: store.read(name + QUARANTINE_SUFFIX) for name in tables}
+    return union_labelled({n: rows.select("id", "round_no", "via") for n, rows in removed.items()})
 
 
 def _break(sweep: Column, via: str) -> Column:

@@ -13,8 +13,8 @@ from forumlake.functions.eras import Era, Eras
 from forumlake.functions.times import within
 from forumlake.operators.archive import Archive, place
 from forumlake.operators.cascade import REMOVED_BY, Cascade
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables, references, require_none
+from forumlake.operators.frames import Tables, union_all, union_labelled
+from forumlake.operators.integrity import references, require_none
 from forumlake.sources.forum import KEYS_TO_POSTS
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
@@ -83,26 +83,22 @@ def compare_methods(tables: Tables, eras: Eras, era: Era) -> DataFrame:
     """The rows that exactly one of dropping and deleting keeps, and which one that is."""
     deletion = delete_range(place(tables, eras), era.start, era.end)
     kept_by_drop = F.col("era").isNotNull() & (F.col("era") != era.name)
-    return union_all(
-        rows.where(kept_by_drop != F.col(REMOVED_BY).isNull()).select(
-            F.lit(name).alias("table_name"),
-            "id",
-            F.when(kept_by_drop, "drop").otherwise("delete").alias("kept_by"),
-            "era",
-        )
-        for name, rows in deletion.marked.items()
-    )
+    kept_by = F.when(kept_by_drop, "drop").otherwise("delete").alias("kept_by")
+    rows = {n: marked.select("id", "era", REMOVED_BY) for n, marked in deletion.marked.items()}
+    disputed = union_labelled(rows).where(kept_by_drop != F.col(REMOVED_BY).isNull())
+    return disputed.select("table_name", "id", kept_by, "era")
 
 
 def cross_era_references(tables: Tables, keys: Sequence[ForeignKey], eras: Eras) -> DataFrame:
     """The positive values of ``keys``, in archived rows, that name no post of the same era."""
     placed = {n: rows.where(F.col("era").isNotNull()) for n, rows in place(tables, eras).items()}
-    targets = placed["posts"].select(F.col("id").alias("parent_id"), F.col("era").alias("target_era"))
+    targets = placed["posts"].select("id", "era").toDF("target_id", "target_era")
     return (
         references(placed, [replace(key, positive_only=True) for key in keys], ("id", "era"))
-        .join(targets, "parent_id", "left")
+        .withColumnRenamed("parent_id", "target_id")
+        .join(targets, "target_id", "left")
         .where(~F.col("era").eqNullSafe(F.col("target_era")))
-        .select("table_name", "id", "via", "era", F.col("parent_id").alias("target_id"), "target_era")
+        .select("table_name", "id", "via", "era", "target_id", "target_era")
     )
 
 

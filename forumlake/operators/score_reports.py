@@ -25,7 +25,7 @@ def month_ends(first_day: date, last_day: date) -> list[date]:
 
 
 def leaders(ledger: Ledger, days: Sequence[date], places: int) -> DataFrame:
-    """The top ``places`` totals on each ``day``, ties to the lowest id, with the ``gain`` since the last.
+    """Each ``day``'s top totals, ties to the lowest id, with the ``gain`` since the one before.
 
     Spark applies the rank limit in every task before the shuffle, so no day's users meet in one.
     """

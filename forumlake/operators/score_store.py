@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from forumlake.functions.times import ONE_DAY, last_day_before, start_of, within
 from forumlake.operators.activity import STANDARD_RULES, Rules, weighted_events
-from forumlake.operators.integrity import Tables
+from forumlake.operators.frames import Tables
 from forumlake.operators.scoring import (
     IDLE,
     SCORE_SCHEMA,
@@ -38,6 +38,9 @@ class _Span(NamedTuple):
     first_day: date
     last_day: date
 
+    def overlaps(self, first_day: date, last_day: date) -> bool:
+        return max(self.first_day, first_day) <= min(self.last_day, last_day)
+
 
 def with_month(rows: DataFrame) -> DataFrame:
     """Add the column by which score rows are partitioned."""
@@ -90,7 +93,10 @@ class ScoreStore:
         return (
             with_day(self._read(None, None))
             .groupBy(*USER_DAY, "run_no")
-            .agg(F.count("*").alias("row_count"), F.bool_or(F.col("action") == IDLE).alias("is_idle"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.bool_or(F.col("action") == IDLE).alias("is_idle"),
+            )
         )
 
     def tail(self, before: datetime) -> DataFrame:
@@ -115,7 +121,7 @@ class ScoreStore:
         """
         last_days: list[date] = []
         for span in self._spans():
-            if span.first_day < before and span.first_day <= span.last_day:
+            if span.overlaps(date.min, before - ONE_DAY):
                 last_days = [day for day in last_days if day >= span.start]
                 last_days.append(min(span.last_day, before - ONE_DAY))
         return start_of(min(last_days, default=before))
@@ -126,19 +132,19 @@ class ScoreStore:
         After a run, none of a user's days is missing between the first and the last that it
         stored. So stretches are compared, and ledger lines inside one are never spelled out.
         """
-        if not any(s.first_day <= ledger.last_day and s.last_day >= start.date() for s in self._spans()):
+        if not any(span.overlaps(start.date(), ledger.last_day) for span in self._spans()):
             return ledger.staged().score_rows(events)
         stretches = stage(
             with_day(self._read(start, start_of(ledger.last_day + ONE_DAY)))
             .groupBy(F.col("user_id").alias("stored_user"), "run_no")
-            .agg(F.min("activity_day").alias("stored_from"), F.max("activity_day").alias("stored_to"))
+            .agg(F.min("activity_day").alias("from_day"), F.max("activity_day").alias("to_day"))
         )
 
         def outside_stretches(rows: DataFrame, last_day: Column) -> DataFrame:
             inside = [
                 F.col("user_id") == F.col("stored_user"),
-                F.col("activity_day") >= F.col("stored_from"),
-                last_day <= F.col("stored_to"),
+                F.col("activity_day") >= F.col("from_day"),
+                last_day <= F.col("to_day"),
             ]
             return rows.join(stretches, inside, "left_anti")
 

@@ -26,6 +26,9 @@ SCORE_SCHEMA = (
     "tot bigint, idle_score int, tot_idle_score int, rwn bigint"
 )
 
+# A ledger line becomes dozens of rows, so tasks that are sized by their input would be too few.
+LINES_PER_TASK = 5_000
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("activity_day", F.col("creationdate").cast("date"))
@@ -47,7 +50,7 @@ def activity_days(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Seeds:
-    """Where users stood at the end of ``day``: ``user_id``, ``tot``, ``tot_idle_score``, ``rwn``."""
+    """Where users stood after ``day``: ``user_id``, ``tot``, ``tot_idle_score`` and ``rwn``."""
 
     standings: DataFrame
     day: date
@@ -112,15 +115,17 @@ class Ledger:
         return cls(lines.drop("gain", "rows", "balance"), last_day, rules)
 
     def staged(self) -> Ledger:
-        """The same ledger, computed once, for a caller that uses it more than once."""
-        return replace(self, lines=stage(self.lines))
+        """The same ledger, computed once, and spread over enough tasks to spell out its days."""
+        lines = stage(self.lines)
+        tasks = min(lines.count() // LINES_PER_TASK + 1, shuffle_partitions(lines.sparkSession))
+        return replace(self, lines=lines.repartition(tasks, *USER_DAY))
 
     def score_rows(self, events: DataFrame) -> DataFrame:
         """One row per event and idle day. ``events`` and the ledger should both be staged."""
         return self.event_rows(events).unionByName(self.idle_rows())
 
     def event_rows(self, events: DataFrame) -> DataFrame:
-        """The events from ``stage_events``, numbered by time, post and action, with their totals."""
+        """The events from ``stage_events``, numbered by time, post and action, with totals."""
         within_day = running(
             with_day(events),
             USER_DAY,
@@ -173,7 +178,7 @@ class Ledger:
         )
 
     def totals_on(self, days: Sequence[date]) -> DataFrame:
-        """``user_id``, ``day`` and closing ``tot`` for each of ``days`` by which a user was seen."""
+        """``user_id``, ``day`` and closing ``tot`` on those ``days`` by which a user was seen."""
         elapsed = F.datediff("day", "activity_day")
         return (
             self.lines.withColumn("day", F.explode(F.lit(list(days)).cast("array<date>")))
@@ -182,7 +187,7 @@ class Ledger:
         )
 
     def standings(self) -> DataFrame:
-        """Each user's state after the last day, which can seed a later ledger, and lifetime sums."""
+        """Each user's state after the last day, which can seed a later ledger, and their sums."""
         gap = F.col("gap")
         return self.lines.groupBy("user_id").agg(
             F.min("first_time").alias("first_seen"),
@@ -209,9 +214,7 @@ class Ledger:
 
     def _days_after(self, first: int) -> DataFrame:
         """Each line once for every ``elapsed`` day from ``first`` to the end of its gap."""
-        # A line becomes dozens of rows, so tasks that are sized by their input would be too few.
-        tasks = shuffle_partitions(self.lines.sparkSession)
-        lines = self.lines.where(F.col("gap") >= first).repartition(tasks, "user_id")
+        lines = self.lines.where(F.col("gap") >= first)
         return lines.withColumn("elapsed", F.explode(F.sequence(F.lit(first), "gap")))
 
     def _total_after(self, idle_days: Column) -> Column:

@@ -62,7 +62,7 @@ def archive_erase_users(
     user_ids: DataFrame | None = None,
     dormant_before: datetime = DORMANT_BEFORE,
 ) -> DataFrame:
-    """Erase the users in a table of ids, or else the dormant ones, from every era of the archive."""
+    """Erase the users in a table of ids, or else the dormant ones, from every archived era."""
     archive = _open_archive(spark, data_dir, out_dir, forum.CORE_TABLES)
     if user_ids is None:
         user_ids = dormant_users(archive.store.read("users"), dormant_before)

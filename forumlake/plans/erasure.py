@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators import ancestry, erasure, integrity
 from forumlake.operators.cascade import Cascade, step_level
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import union_all, union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, ERASED_USER
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, UNDECLARED_LINKS
 from forumlake.sources.specs import ForeignKey
@@ -50,7 +50,7 @@ def erase_user(
     The surviving tables go to the store. A dry run only reports.
     """
     tables = read_tables(spark, data_dir, CORE_TABLES)
-    cascade = Cascade(tables, FOREIGN_KEYS, "users", F.col("id") == user_id, "id", dry_run=dry_run)
+    cascade = Cascade(tables, FOREIGN_KEYS, "users", F.col("id") == user_id, dry_run=dry_run)
     report = cascade.report() if dry_run else cascade.apply(Store.open(spark, out_dir, "erased"))
     level = step_level(F.col("hops")).alias("step_level")
     return report.select("step", level, "table_name", "via", "removed", "remaining")
@@ -72,8 +72,8 @@ def erase_users_bulk(
     if user_ids is None:
         user_ids = erasure.dormant_users(tables["users"], dormant_before)
     store = Store.open(spark, out_dir, "erased")
-    Cascade.of_subjects(tables, FOREIGN_KEYS, "users", user_ids.select("id")).apply(store)
-    return union_all(store.read(name).select(F.lit(name).alias("table_name"), "id") for name in tables)
+    Cascade(tables, FOREIGN_KEYS, "users", user_ids.select("id")).apply(store)
+    return union_labelled({name: store.read(name).select("id") for name in tables})
 
 
 def erasure_manifest(
@@ -94,7 +94,7 @@ def erasure_dry_run_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
         erasure.removals_per_subject(tables, FOREIGN_KEYS, "users")
         .groupBy(F.col("subject_id").alias("user_id"))
         .agg(
-            *(F.sum(F.when(table == t, removed)).alias(name) for t, name in REMOVED_COLUMNS.items()),
+            *(F.sum(F.when(table == t, removed)).alias(c) for t, c in REMOVED_COLUMNS.items()),
             F.sum(removed).alias("total_removed"),
             F.sum(F.when(by_others, removed)).alias("others_removed"),
         )
@@ -129,10 +129,11 @@ def erasure_thread_closure(
     parent = F.when(F.col("parentid") > 0, F.col("parentid"))
     erased = ancestry.descendants(nodes.withColumn("parent_id", parent))
 
+    history = read_table(spark, data_dir, "posthistory")
     dependents = {
         "comments_removed": read_table(spark, data_dir, "postcomments"),
         "votes_removed": read_table(spark, data_dir, "votes"),
-        "history_removed": read_table(spark, data_dir, "posthistory").select("id", "postid").distinct(),
+        "history_removed": history.select("id", "postid").distinct(),
     }
     counts = (
         union_all(rows.select("postid", F.lit(1).alias(name)) for name, rows in dependents.items())
@@ -159,5 +160,5 @@ def erasure_declared_graph(
     if subjects is None:
         first_column = tables[root].columns[0]
         subjects = tables[root].agg(F.min(first_column).alias(first_column))
-    cascade = Cascade.of_subjects(tables, keys, root, subjects)
+    cascade = Cascade(tables, keys, root, subjects, via=",".join(subjects.columns))
     return cascade.apply(Store.open(spark, out_dir, "erased"))

@@ -6,12 +6,11 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS
 from forumlake.operators import integrity, repair
 from forumlake.operators.erasure import dormant_users
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, EXPIRED_ERA
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, PARENT_LINK
 from forumlake.sources.store import Store
@@ -21,17 +20,17 @@ from forumlake.sources.tables import read_table, read_tables
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated or null values of three candidate keys: single, per era and composite."""
     feed = read_table(spark, data_dir, "post_feed")
-    in_eras = feed.withColumn("era", FIVE_YEAR_ERAS.name_of("lastactivitydate")).dropna(subset="era")
+    era = FIVE_YEAR_ERAS.name_of("lastactivitydate")
+    in_eras = feed.withColumn("era", era).dropna(subset="era")
     history = read_table(spark, data_dir, "posthistory")
     checks = {
         "feed_id": (feed, ["id"]),
         "feed_id_per_era": (in_eras, ["id", "era"]),
         "history_key": (history, ["id", "creationdate", "posthistorytypeid"]),
     }
-    return union_all(
-        integrity.key_violations(rows, key).withColumn("check_name", F.lit(name))
-        for name, (rows, key) in checks.items()
-    ).select("check_name", "id", "era", "creationdate", "posthistorytypeid", "cnt")
+    found = {name: integrity.key_violations(rows, key) for name, (rows, key) in checks.items()}
+    key_columns = ["id", "era", "creationdate", "posthistorytypeid"]
+    return union_labelled(found, "check_name").select("check_name", *key_columns, "cnt")
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS
 from forumlake.operators import profiles
-from forumlake.operators.frames import literal_rows, union_all
+from forumlake.operators.frames import literal_rows, union_labelled
 from forumlake.operators.layouts import HISTORY_LAYOUT, POSTS_LAYOUT, read_layout, write_layout
 from forumlake.session import map_concurrently
 from forumlake.sources.store import Store
@@ -43,7 +43,8 @@ def history_major_minor_counts(
 
 def posts_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count posts per era of creation, zeros included, to size each era's second level."""
-    return profiles.range_counts(read_table(spark, data_dir, "posts"), "creationdate", FIVE_YEAR_ERAS)
+    posts = read_table(spark, data_dir, "posts")
+    return profiles.range_counts(posts, "creationdate", FIVE_YEAR_ERAS)
 
 
 def posts_leaf_advice(
@@ -72,11 +73,10 @@ def approx_heavy_keys(
 
     def heavy_keys(name: str) -> DataFrame:
         table, column = name.split(".")
-        heavy = profiles.heavy_keys(read_table(spark, data_dir, table), column, percent)
-        return heavy.select(F.lit(name).alias("key_column"), "*")
+        return profiles.heavy_keys(read_table(spark, data_dir, table), column, percent)
 
     found = map_concurrently(spark, heavy_keys, columns)
-    return union_all(found.values()).withColumnRenamed("cnt", "cnt_est")
+    return union_labelled(found, "key_column").withColumnRenamed("cnt", "cnt_est")
 
 
 def history_layout_build(

@@ -18,7 +18,9 @@ def plan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_logs.flatten_plans(entries)
 
 
-def sort_size_report(spark: SparkSession, data_dir: str, *, budget: int = MEMORY_BUDGET) -> DataFrame:
+def sort_size_report(
+    spark: SparkSession, data_dir: str, *, budget: int = MEMORY_BUDGET
+) -> DataFrame:
     """List the sorts of estimated plans, and flag those whose size exceeds the memory budget."""
     return plan_logs.sort_sizes(read_table(spark, data_dir, "exec_plans"), budget)
 
@@ -37,7 +39,9 @@ def spill_boundary_per_run(
     return plan_logs.spill_boundaries(read_table(spark, data_dir, "exec_plans"), budget)
 
 
-def spill_classifier(spark: SparkSession, data_dir: str, *, split: datetime = MODEL_SPLIT) -> DataFrame:
+def spill_classifier(
+    spark: SparkSession, data_dir: str, *, split: datetime = MODEL_SPLIT
+) -> DataFrame:
     """Learn from earlier plans to predict, from planner estimates alone, which sorts spill."""
     return models.predict_spills(read_table(spark, data_dir, "exec_plans"), split)
 

@@ -41,7 +41,9 @@ def latest_version_per_post(
     return recency.latest_per_key(versions, "id", order, ids)
 
 
-def backfill_bound_audit(spark: SparkSession, data_dir: str, *, lookback_years: int = 1) -> DataFrame:
+def backfill_bound_audit(
+    spark: SparkSession, data_dir: str, *, lookback_years: int = 1
+) -> DataFrame:
     """Test, per owner, whether the cheap lookups find the true latest activity time."""
     owned = read_table(spark, data_dir, "posts").where(F.col("owneruserid") > 0)
     return recency.audit_lookback(

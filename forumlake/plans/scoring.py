@@ -1,4 +1,4 @@
-"""Jobs that score users by their activity. A window is ``[start, end)``, from midnight to midnight."""
+"""Jobs that score users by their activity. A window ``[start, end)`` covers whole days."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.times import last_day_before
 from forumlake.operators import activity, models, score_reports
 from forumlake.operators.cascade import Cascade
-from forumlake.operators.frames import literal_rows
-from forumlake.operators.integrity import Tables
+from forumlake.operators.frames import Tables, literal_rows
 from forumlake.operators.score_store import Calendar, ScoreStore
 from forumlake.operators.scoring import Ledger
 from forumlake.plans.defaults import (
@@ -62,7 +61,7 @@ def scores_incremental(
     *,
     bounds: Sequence[datetime] = (SCORING_START, SCORING_MIDDLE, SCORING_END),
 ) -> DataFrame:
-    """Score the windows between consecutive bounds one after another, and return the store's rows."""
+    """Score the windows between consecutive bounds in turn, and return the store's rows."""
     scores = ScoreStore(Store.open(spark, out_dir, "scores"))
     for start, end in pairwise(bounds):
         scores.update(_tables(spark, data_dir), start, end)
@@ -84,20 +83,27 @@ def score_tail(
 
 
 def scores_daily_snapshot(
-    spark: SparkSession, data_dir: str, *, start: datetime = SCORING_MIDDLE, end: datetime = SCORING_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = SCORING_MIDDLE,
+    end: datetime = SCORING_END,
 ) -> DataFrame:
     """Build the user-by-day calendar of a window, with each day's activity and closing total."""
     return _ledger(_tables(spark, data_dir), start, end).user_calendar()
 
 
-def scores_all_time(spark: SparkSession, data_dir: str, *, end: datetime = SCORING_END) -> DataFrame:
+def scores_all_time(
+    spark: SparkSession, data_dir: str, *, end: datetime = SCORING_END
+) -> DataFrame:
     """Compute every user's total and idle counter over the whole history."""
     return _ledger(_tables(spark, data_dir), None, end).standings().drop("rwn", "event_count")
 
 
 def idle_streaks(spark: SparkSession, data_dir: str, *, end: datetime = SCORING_END) -> DataFrame:
     """List every stretch of inactivity that is long enough to cost a penalty."""
-    unweighted = activity.user_actions(_tables(spark, data_dir), None, end).withColumn("score", F.lit(0))
+    actions = activity.user_actions(_tables(spark, data_dir), None, end)
+    unweighted = actions.withColumn("score", F.lit(0))
     return Ledger.of(unweighted, last_day_before(end)).idle_streaks()
 
 
@@ -140,9 +146,10 @@ def scores_after_erasure(
     tables = _tables(spark, data_dir)
     subject = {"users": literal_rows(spark, [(user_id,)], "id bigint")}
     keys = [key for key in FOREIGN_KEYS if key.table in tables]
-    cascade = Cascade({**tables, **subject}, keys, "users", F.lit(True), "id")
+    cascade = Cascade({**tables, **subject}, keys, "users", F.lit(True), dry_run=True)
     survivors = {name: cascade.survivors(name) for name in tables}
-    changed = score_reports.changed_totals(_ledger(tables, start, end), _ledger(survivors, start, end))
+    before, after = _ledger(tables, start, end), _ledger(survivors, start, end)
+    changed = score_reports.changed_totals(before, after)
     return changed.where(F.col("user_id") != user_id)
 
 
@@ -163,4 +170,5 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _ledger(tables: Tables, start: datetime | None, end: datetime) -> Ledger:
-    return Ledger.of(activity.weighted_events(tables, start, end, horizon=start), last_day_before(end))
+    events = activity.weighted_events(tables, start, end, horizon=start)
+    return Ledger.of(events, last_day_before(end))

@@ -1,10 +1,10 @@
-"""What the scoring jobs return, in DuckDB SQL. Totals are folded step by step, not in closed form."""
+"""What the scoring jobs return, in DuckDB SQL. Totals go step by step, not in closed form."""
 
 from forumlake.plans.segments_sql import tier
 
 _START, _MIDDLE, _END = "DATE '2021-07-01'", "DATE '2022-01-01'", "DATE '2022-07-01'"
 _EVER = "DATE '0001-01-01'"
-_NO_ROWS = "(SELECT 0 AS user_id, NULL::DATE AS creationdate, 0 AS tot, 0 AS tot_idle_score LIMIT 0)"
+_NO_ROWS = "(SELECT 0 AS user_id, 0 AS tot, 0 AS tot_idle_score WHERE false)"
 
 
 def events(start: str, end: str, horizon: str) -> str:

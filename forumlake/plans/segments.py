@@ -13,28 +13,27 @@ from forumlake.functions.text import tag_set
 from forumlake.functions.times import micros_between
 from forumlake.operators import engagement, memberships, percentiles
 from forumlake.operators import segments as sets
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import COHORT_AS_OF
 from forumlake.session import run_concurrently
+from forumlake.sources.forum import ACTIVITY_TABLES
 from forumlake.sources.scratch import stage
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
 
 POST_METRICS = ("score", "viewcount", "lifetime_us")
 
-_ENGAGEMENT_TABLES = ("posts", "votes", "postcomments")
-
 
 def engagement_tiers(
     spark: SparkSession, data_dir: str, *, as_of: datetime = COHORT_AS_OF
 ) -> DataFrame:
     """Count the votes and comments of a year's accepted answers, and give each its two tiers."""
-    return engagement.tiered_cohort(*read_tables(spark, data_dir, _ENGAGEMENT_TABLES).values(), as_of)
+    return engagement.tiered_cohort(read_tables(spark, data_dir, ACTIVITY_TABLES), as_of)
 
 
 def engagement_tiers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier each calendar year's accepted answers by that year's own cuts, and sum up the tiers."""
-    return engagement.tier_totals_by_year(*read_tables(spark, data_dir, _ENGAGEMENT_TABLES).values())
+    return engagement.tier_totals_by_year(read_tables(spark, data_dir, ACTIVITY_TABLES))
 
 
 def percentile_cuts(
@@ -51,7 +50,9 @@ def approx_percentile_cuts(
     return percentiles.estimated_cuts(_post_metrics(spark, data_dir), POST_METRICS, percents)
 
 
-def segment_sizes(spark: SparkSession, data_dir: str, *, as_of: datetime = COHORT_AS_OF) -> DataFrame:
+def segment_sizes(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = COHORT_AS_OF
+) -> DataFrame:
     """Count the accepted answers in each of the twelve engagement segments, as one row."""
     answers = engagement_tiers(spark, data_dir, as_of=as_of)
     return sets.segment_sizes(answers, "answerid", engagement.engagement_segments())
@@ -75,9 +76,7 @@ def segment_matrices(
     matrices = {name: sets.pivot_matrix(pairs, op, sizes.columns) for op, name in tables.items()}
     store = Store.open(spark, out_dir, "matrices")
     store.publish(store.write_all({**matrices, "segment_totals": sizes}))
-    return union_all(
-        store.read(name).select(F.lit(op).alias("operation"), "*") for op, name in tables.items()
-    )
+    return union_labelled({op: store.read(name) for op, name in tables.items()}, "operation")
 
 
 def segment_relations(

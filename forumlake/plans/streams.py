@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.operators.archive import Archive
 from forumlake.operators.engagement import cohort_answers
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import union_labelled
 from forumlake.operators.layouts import HISTORY_LAYOUT
 from forumlake.plans.defaults import COHORT_AS_OF, SCORING_END, SCORING_START
 from forumlake.session import map_concurrently
@@ -91,7 +91,8 @@ def stream_reopened_families(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Track which families have been reopened, how often, and whether they are closed now."""
-    history, posts = stream_table(spark, data_dir, "posthistory"), read_table(spark, data_dir, "posts")
+    history = stream_table(spark, data_dir, "posthistory")
+    posts = read_table(spark, data_dir, "posts")
     store = Store.open(spark, out_dir, "families")
     return rollups.maintain_reopened_families(store, history, posts, interval)
 
@@ -110,7 +111,7 @@ def stream_history_layout(
     """Ingest the change log into the era-and-type layout, storing each row once."""
     job = LayoutIngest(Store.open(spark, out_dir, "layout"), "posthistory", HISTORY_LAYOUT)
     job.run(stream_table(spark, data_dir, "posthistory"), interval)
-    return job.read("posthistory").select("id", "postid", "creationdate", "era", "leaf")
+    return job.store.read("posthistory").select("id", "postid", "creationdate", "era", "leaf")
 
 
 def stream_archive_children(
@@ -125,4 +126,4 @@ def stream_archive_children(
         job.run(stream_table(spark, data_dir, name), interval)
         return job.outcomes()
 
-    return union_all(map_concurrently(spark, ingest, ["postcomments", "votes"]).values())
+    return union_labelled(map_concurrently(spark, ingest, ["postcomments", "votes"]))

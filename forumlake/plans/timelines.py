@@ -70,7 +70,8 @@ def batch_ranked_history(
 ) -> DataFrame:
     """Store the distinct families, and rank by time the history of each size's largest batch."""
     history, posts = _history_and_posts(spark, data_dir)
-    stored = Store.open(spark, out_dir, "families").save("families", families.distinct_families(posts))
+    store = Store.open(spark, out_dir, "families")
+    stored = store.save("families", families.distinct_families(posts))
     largest = batches.largest_batches(batches.deal_families(stored))
     return batches.ranked_history_for(history, posts, largest)
 

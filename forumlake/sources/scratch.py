@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.sources.files import Files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,5 +43,16 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = uuid4().hex
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(scratch.url(folder))
-    scratch.remove_at_exit(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.remove, folder)
+    else:
+        scratch.remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(scratch.url(folder))
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the tables staged inside the block as soon as it ends, for jobs that never do."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -9,8 +9,9 @@ one step, across tables. A store has one writing application at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -23,14 +24,36 @@ from forumlake.session import map_concurrently
 from forumlake.sources.files import Files
 from forumlake.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
+# Beside a table lie its rows that fit no partition, and its rows that failed a check.
+SET_ASIDE_SUFFIX = "_set_aside"
+QUARANTINE_SUFFIX = "_quarantine"
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows with the same ``key`` become one: an SQL aggregate for each other column."""
+
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        columns = (F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items())
+        return rows.groupBy(*self.key).agg(*columns)
+
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie: for each write, oldest first, its partition folders."""
+    """Where a table's rows lie: for each write, oldest first, its partition folders.
+
+    With ``merge``, each write has one row per key and is an upsert into those before it.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     writes: tuple[tuple[str, ...], ...] = ()
+    merge: Merge | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -60,13 +83,14 @@ class Table:
     def __add__(self, newer: Table) -> Table:
         if self._shape() != newer._shape():
             raise ValueError(f"cannot append {newer._shape()} to {self._shape()}")
-        return replace(self, writes=self.writes + newer.writes)
+        return replace(self, writes=self.writes + newer.writes, merge=self.merge or newer.merge)
 
     def to_json(self) -> dict[str, Any]:
         return {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
             "writes": self.writes,
+            "merge": self.merge and asdict(self.merge),
         }
 
     @classmethod
@@ -75,6 +99,7 @@ class Table:
             StructType.fromJson(saved["schema"]),
             tuple(saved["partition_by"]),
             tuple(tuple(write) for write in saved["writes"]),
+            saved["merge"] and Merge(**saved["merge"]),
         )
 
     def _shape(self) -> tuple[list[str], tuple[str, ...]]:
@@ -90,7 +115,7 @@ class Store:
         self.version = 0
         self.tables: dict[str, Table] = {}
         self.properties: dict[str, Any] = {}
-        self._own_folders: set[str] = set()
+        self._own_writes: dict[str, set[str]] = {}
         self._own_retired_folders: list[str] = []
         self._lock = Lock()
         if manifests := self.files.matching("manifests/*.json"):
@@ -102,7 +127,10 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, label: str) -> Store:
         """The store at ``root`` or, without one, an empty store in the shared folder."""
-        return cls(spark, root or new_folder(spark, label))
+        if root is None:
+            root = new_folder(spark, label)
+            logger.info("no output folder was given; writing to %s", root)
+        return cls(spark, root)
 
     def read(self, table: str | Table) -> DataFrame:
         """The rows of a published table, or of any written table or part of one."""
@@ -111,12 +139,14 @@ class Store:
         if not table.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
             return self.spark.range(1).select(nulls).where(F.lit(False))
-        return (
+        rows = (
             self.spark.read.schema(table.schema)
             .option("basePath", self.files.url("data"))
             .parquet(*map(self.files.url, table.folders))
-            .select(table.schema.names)
         )
+        if table.merge and len(table.writes) > 1:
+            rows = table.merge.apply(rows)
+        return rows.select(table.schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Write rows to a new folder. No reader sees them before they are published."""
@@ -124,7 +154,7 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(self.files.url(folder))
         folders = self.files.matching("/".join([folder, *(f"{c}=*" for c in partition_by)]))
         with self._lock:
-            self._own_folders.update(folders)
+            self._own_writes[folder] = set(folders)
         return Table(rows.schema, tuple(partition_by), (tuple(folders),))
 
     def write_all(
@@ -154,7 +184,7 @@ class Store:
             self.files.create_text(f"manifests/{version:012d}.json", json.dumps(manifest))
             replaced = [f for n in tables if n in self.tables for f in self.tables[n].folders]
             self.version, self.tables, self.properties = version, all_tables, all_properties
-            removable = self._own_folders - self._used_folders()
+            removable = set().union(*self._own_writes.values()) - self._used_folders()
             retired = dict.fromkeys(self._own_retired_folders + replaced)
             self._own_retired_folders = [folder for folder in retired if folder in removable]
 
@@ -168,7 +198,11 @@ class Store:
         with self._lock:
             for folder in self._own_retired_folders:
                 self.files.remove(folder)
-            self._own_folders.difference_update(self._own_retired_folders)
+            for write, folders in list(self._own_writes.items()):
+                folders.difference_update(self._own_retired_folders)
+                if not folders:
+                    self.files.remove(write)
+                    del self._own_writes[write]
             self._own_retired_folders = []
 
     def unused_folders(self) -> list[str]:

@@ -1,4 +1,7 @@
-"""Reading a data folder, in which each table is a Parquet file or folder ``<name>.parquet``."""
+"""Reading a data folder, in which each table is a Parquet file or folder ``<name>.parquet``.
+
+Batch jobs also take a store as their data folder, so that one job's output feeds the next.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,30 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.sources.forum import SPECS
+from forumlake.sources.store import Store
 
 # Keeps a long backlog from becoming one micro-batch that has to succeed as a whole.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A forum table under its declared schema, or any other table under the schema it stores."""
-    reader = spark.read.schema(SPECS[name].schema) if name in SPECS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+# By default a file that is moved in with a time stamp over a week old would be skipped.
+MAX_FILE_AGE = "36500d"
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    """Forum tables under their declared schema, and any others under the schema they store."""
+    store = Store(spark, data_dir)
+
+    def read(name: str) -> DataFrame:
+        if name in store.tables:
+            return store.read(name).select(SPECS[name].names if name in SPECS else "*")
+        reader = spark.read.schema(SPECS[name].schema) if name in SPECS else spark.read
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+
+    return {name: read(name) for name in names}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, [name])[name]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +43,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (
         spark.readStream.schema(SPECS[name].schema)
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(pattern)
     )
 

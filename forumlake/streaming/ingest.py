@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.eras import NO_ERA
-from forumlake.operators.archive import PLACED_BY, POST_TIME, SET_ASIDE_SUFFIX, Archive
+from forumlake.operators.archive import PLACED_BY, POST_TIME, Archive
 from forumlake.operators.layouts import LEVELS, Layout, split_set_aside, stored_layout
-from forumlake.operators.loading import QUARANTINE_SUFFIX
-from forumlake.sources.store import Store
+from forumlake.sources.store import QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX, Store
 from forumlake.streaming.job import Changes, StreamJob
 
 ARCHIVED = "archived"
 
 
 class LayoutIngest(StreamJob):
-    """Stores each arriving ``id`` once in table ``name``. An existing table keeps its own layout."""
+    """Stores each arriving ``id`` once in table ``name``. An existing table keeps its layout."""
 
     def __init__(self, store: Store, name: str, layout: Layout) -> None:
         super().__init__(store, name)
@@ -65,7 +64,7 @@ class ArchiveIngest(StreamJob):
 
     def outcomes(self) -> DataFrame:
         """The ``status`` of every stored row, with the era and post time of those archived."""
-        archived = self.read(self.name).select("id", F.lit(ARCHIVED).alias("status"), "era", POST_TIME)
-        rejected = self.read(self.name + QUARANTINE_SUFFIX).select("id", "status")
-        rows = archived.unionByName(rejected, allowMissingColumns=True)
-        return rows.select(F.lit(self.name).alias("table_name"), "*")
+        status = F.lit(ARCHIVED).alias("status")
+        archived = self.store.read(self.name).select("id", status, "era", POST_TIME)
+        rejected = self.store.read(self.name + QUARANTINE_SUFFIX).select("id", "status")
+        return archived.unionByName(rejected, allowMissingColumns=True)

@@ -8,7 +8,7 @@ combined before the shuffle or split by adaptive execution.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlake.operators.frames import join_hot_keys
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import short_lived_scratch, stage
 from forumlake.sources.store import Store, Table
 
-Merge = Callable[[DataFrame], DataFrame]
-
 # Every 8 batches are folded into one write, every 8 of those again, and so on. After n batches
 # a table has O(log n) writes, and each row has been rewritten O(log n) times.
 FOLD_FAN_IN = 8
@@ -41,13 +39,12 @@ class StreamJob(ABC):
 
     The changes are published together with the batch's number, so a batch that Spark delivers
     again after a stop is either skipped or had no effect yet. A batch never rewrites a whole
-    table: it appends rows, and ``merges`` tells for a table how those of one key combine.
+    table: it appends rows, and the table's ``Merge`` tells how those of one key combine.
     """
 
-    def __init__(self, store: Store, name: str, merges: Mapping[str, Merge] | None = None) -> None:
+    def __init__(self, store: Store, name: str) -> None:
         self.store = store
         self.name = name
-        self.merges = merges or {}
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> Changes:
@@ -69,15 +66,13 @@ class StreamJob(ABC):
         if self._progress_key not in self.store.properties:
             self.publish_batch(self.store.read(Table(stream.schema)), -1)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of one of the job's tables."""
-        return self._merged(name, self.store.tables[name])
-
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply and publish a batch, unless that has been done."""
         published = self.store.properties.get(self._progress_key)
         if published is not None and batch_id <= published:
             return
-        changes = self.apply(batch)
+        with short_lived_scratch():
+            changes = self.apply(batch)
         tables = {
             name: self._folded(name, self.store.appended(name, written), batch_id + 1)
             for name, written in changes.appended.items()
@@ -104,10 +99,6 @@ class StreamJob(ABC):
     def _progress_key(self) -> str:
         return f"last_batch.{self.name}"
 
-    def _merged(self, name: str, table: Table) -> DataFrame:
-        rows = self.store.read(table)
-        return self.merges[name](rows) if name in self.merges and len(table.writes) > 1 else rows
-
     def _folded(self, name: str, table: Table, batch_count: int) -> Table:
         newest = 1
         while batch_count > 0 and batch_count % FOLD_FAN_IN == 0:
@@ -115,7 +106,7 @@ class StreamJob(ABC):
             newest += FOLD_FAN_IN - 1
         if newest == 1:
             return table
-        rows = self._merged(name, replace(table, writes=table.writes[-newest:]))
+        rows = self.store.read(replace(table, writes=table.writes[-newest:]))
         rows = rows.hint("rebalance", *table.partition_by)
         older = replace(table, writes=table.writes[:-newest])
         return older + self.store.write(name, rows, table.partition_by)

@@ -2,31 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import CLOSE_TYPE, CREATION_TYPES, REOPEN_TYPE, has_history_type
 from forumlake.operators.activity import COMMENTED, STANDARD_RULES, VOTED, user_actions
-from forumlake.operators.engagement import reactions, sum_reactions
+from forumlake.operators.engagement import reactions
 from forumlake.operators.families import family_events, family_members
 from forumlake.operators.plan_logs import daily_spill_counts
 from forumlake.operators.scoring import USER_DAY, with_day
 from forumlake.sources.scratch import stage
-from forumlake.sources.store import Store
-from forumlake.streaming.job import Changes, Merge, StreamJob
+from forumlake.sources.store import Merge, Store
+from forumlake.streaming.job import Changes, StreamJob
+
+
+def _sums(*columns: str) -> dict[str, str]:
+    return {column: f"sum({column})" for column in columns}
+
+
+VERSION_COLUMNS = ("feedid", "lastactivitydate", "owneruserid", "title")
+
+DAILY_ACTIVITY = Merge(
+    USER_DAY, _sums("comments_cnt", "votes_cnt", "points") | {"first_time": "min(first_time)"}
+)
+ANSWER_ENGAGEMENT = Merge(
+    ["answerid"], _sums("votes_cnt", "comments_cnt") | {"last_time": "max(last_time)"}
+)
+LATEST_VERSIONS = Merge(
+    ["id"],
+    {column: f"max_by({column}, struct(lastactivitydate, feedid))" for column in VERSION_COLUMNS}
+    | _sums("versions"),
+)
+FAMILY_STATES = Merge(
+    ["parentid"],
+    {"started_at": "min(started_at)"}
+    | _sums("closes", "reopens")
+    | {"last_reopened_at": "max(last_reopened_at)", "last_turn": "max(last_turn)"},
+)
+SPILL_COUNTS = Merge(
+    ["log_day"], _sums("entries", "unreadable", "sorts", "predicted", "spilled", "missed")
+)
 
 
 class Rollup(StreamJob):
-    """Keeps table ``name`` by appending each batch's summary; ``merge`` combines summaries.
+    """Upserts each batch into table ``name``: as one row per key, combined by ``merge``.
 
-    With ``once_by``, a row counts only the first time that its value of that column arrives.
+    ``summarize`` reduces a batch to those rows, if ``merge`` alone doesn't. With ``once_by``, a
+    row counts only the first time that its value of that column arrives.
     """
 
     def __init__(
-        self, store: Store, name: str, summarize: Merge, merge: Merge, once_by: str | None = None
+        self,
+        store: Store,
+        name: str,
+        merge: Merge,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
+        once_by: str | None = None,
     ) -> None:
-        super().__init__(store, name, {name: merge})
-        self.summarize = summarize
+        super().__init__(store, name)
+        self.merge = merge
+        self.summarize = summarize or merge.apply
         self.once_by = once_by
 
     def apply(self, batch: DataFrame) -> Changes:
@@ -35,22 +73,19 @@ class Rollup(StreamJob):
             seen = f"{self.name}_seen"
             batch = stage(self.first_arrivals(batch, self.once_by, seen))
             tables[seen] = batch.select(self.once_by).dropna()
-        return Changes(self.store.write_all({**tables, self.name: self.summarize(batch)}))
+        written = self.store.write_all({**tables, self.name: self.summarize(batch)})
+        return Changes({**written, self.name: replace(written[self.name], merge=self.merge)})
 
     def maintain(self, stream: DataFrame, interval: str | None) -> DataFrame:
+        """``run``, and return the table."""
         self.run(stream, interval)
-        return self.read(self.name)
+        return self.store.read(self.name)
 
 
 def maintain_daily_activity(
     store: Store, comments: DataFrame, votes: DataFrame, interval: str | None = None
 ) -> DataFrame:
     """Each user's comments, votes, points and first time per day."""
-
-    def merge(days: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("comments_cnt", "votes_cnt", "points"))
-        return days.groupBy(USER_DAY).agg(*sums, F.min("first_time").alias("first_time"))
-
     action = F.col("action")
     singles = with_day(user_actions({"postcomments": comments, "votes": votes})).select(
         *USER_DAY,
@@ -59,7 +94,7 @@ def maintain_daily_activity(
         STANDARD_RULES.score_of(action).alias("points"),
         F.col("creationdate").alias("first_time"),
     )
-    return Rollup(store, "daily_activity", merge, merge).maintain(singles, interval)
+    return Rollup(store, "daily_activity", DAILY_ACTIVITY).maintain(singles, interval)
 
 
 def maintain_answer_engagement(
@@ -78,26 +113,18 @@ def maintain_answer_engagement(
         store.publish({cohort: written.select("answerid"), name: written})
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return sum_reactions(batch).join(store.read(cohort), "answerid")
+        return ANSWER_ENGAGEMENT.apply(batch).join(store.read(cohort), "answerid")
 
-    job = Rollup(store, name, summarize, sum_reactions)
+    job = Rollup(store, name, ANSWER_ENGAGEMENT, summarize)
     return job.maintain(reactions(votes, comments), interval)
 
 
-def maintain_latest_versions(store: Store, feed: DataFrame, interval: str | None = None) -> DataFrame:
+def maintain_latest_versions(
+    store: Store, feed: DataFrame, interval: str | None = None
+) -> DataFrame:
     """Each post's version with the latest time, null earliest, and its number of ``versions``."""
-    version = ["feedid", "lastactivitydate", "owneruserid", "title"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*version), F.struct("lastactivitydate", "feedid"))
-        return (
-            rows.groupBy("id")
-            .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
-            .select("id", "latest.*", "versions")
-        )
-
-    deliveries = feed.dropna(subset="id").select("id", *version, F.lit(1).alias("versions"))
-    job = Rollup(store, "latest_versions", merge, merge, once_by="feedid")
+    deliveries = feed.dropna(subset="id").select("id", *VERSION_COLUMNS, F.lit(1).alias("versions"))
+    job = Rollup(store, "latest_versions", LATEST_VERSIONS, once_by="feedid")
     return job.maintain(deliveries, interval)
 
 
@@ -112,42 +139,30 @@ def maintain_reopened_families(
     closes, reopens = has_history_type(CLOSE_TYPE), has_history_type(REOPEN_TYPE)
     time = F.col("creationdate")
 
-    def merge(families: DataFrame) -> DataFrame:
-        return families.groupBy("parentid").agg(
-            F.min("started_at").alias("started_at"),
-            F.sum("closes").alias("closes"),
-            F.sum("reopens").alias("reopens"),
-            F.max("last_reopened_at").alias("last_reopened_at"),
-            F.max("last_turn").alias("last_turn"),
-        )
-
     def summarize(batch: DataFrame) -> DataFrame:
         turn = F.struct(time, "history_id", closes.alias("is_closed"))
-        return merge(
-            family_events(batch, family_members(posts, ())).select(
-                "parentid",
-                F.when(starts, time).alias("started_at"),
-                closes.cast("int").alias("closes"),
-                reopens.cast("int").alias("reopens"),
-                F.when(reopens, time).alias("last_reopened_at"),
-                F.when(~starts, turn).alias("last_turn"),
-            )
+        singles = family_events(batch, family_members(posts, ())).select(
+            "parentid",
+            F.when(starts, time).alias("started_at"),
+            closes.cast("int").alias("closes"),
+            reopens.cast("int").alias("reopens"),
+            F.when(reopens, time).alias("last_reopened_at"),
+            F.when(~starts, turn).alias("last_turn"),
         )
+        return FAMILY_STATES.apply(singles)
 
     # A repeated creation row can't change a minimum, so only the other ids are remembered.
     entries = history.where(time.isNotNull() & (starts | closes | reopens)).select(
         F.when(~starts, F.col("id")).alias("id"), time, "postid", "posthistorytypeid"
     )
-    families = Rollup(store, "families", summarize, merge, once_by="id").maintain(entries, interval)
-    reopened = families.where(F.col("reopens") > 0)
+    job = Rollup(store, "families", FAMILY_STATES, summarize, once_by="id")
+    reopened = job.maintain(entries, interval).where(F.col("reopens") > 0)
     return reopened.select("*", "last_turn.is_closed").drop("last_turn")
 
 
-def maintain_spill_counts(store: Store, entries: DataFrame, interval: str | None = None) -> DataFrame:
+def maintain_spill_counts(
+    store: Store, entries: DataFrame, interval: str | None = None
+) -> DataFrame:
     """The ``daily_spill_counts`` of a plan log."""
-
-    def merge(days: DataFrame) -> DataFrame:
-        counts = (name for name in days.columns if name != "log_day")
-        return days.groupBy("log_day").agg(*(F.sum(name).alias(name) for name in counts))
-
-    return Rollup(store, "spill_counts", daily_spill_counts, merge).maintain(entries, interval)
+    job = Rollup(store, "spill_counts", SPILL_COUNTS, daily_spill_counts)
+    return job.maintain(entries, interval)

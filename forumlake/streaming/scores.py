@@ -18,13 +18,12 @@ from forumlake.operators.activity import (
     user_actions,
     weigh,
 )
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import Tables
+from forumlake.operators.frames import Tables, union_all
 from forumlake.operators.score_store import SCORES, with_month
 from forumlake.operators.scoring import SCORE_SCHEMA, Ledger, Seeds, stage_events, with_day
 from forumlake.sources.scratch import stage
-from forumlake.sources.store import Store, Table
-from forumlake.streaming.job import Changes, Merge, StreamJob
+from forumlake.sources.store import Merge, Store, Table
+from forumlake.streaming.job import Changes, StreamJob
 
 ACTIONS = "actions"
 ACCEPTED_ANSWERS = "accepted_answers"
@@ -32,18 +31,23 @@ STANDINGS = "standings"
 PENDING = "pending_events"
 LATE = "late_events"
 
+# A user's revised rows are never fewer than those they replace, so none has to be deleted.
+REVISION_KEYS = {SCORES: ["user_id", "rwn"], STANDINGS: ["user_id"]}
+
 _STANDING_SCHEMA = "user_id bigint, tot bigint, tot_idle_score int, rwn bigint"
 
 
 def score_arrivals(streams: Tables, start: datetime, end: datetime) -> DataFrame:
-    """One stream of the window's ``user_actions`` and, as rows without an action, of acceptances."""
+    """One stream of a window's ``user_actions`` and, as rows without an action, acceptances."""
     return union_all([user_actions(streams, start, end), accepted_answers(streams["posts"], start)])
 
 
 class _ScoreStream(StreamJob):
-    """Keeps ``scores``, and ``standings`` with each user's state at the end of ``scored_through``."""
+    """Keeps ``scores``, and ``standings`` with each user's state after ``scored_through``."""
 
-    rules: Rules
+    def __init__(self, store: Store, name: str, rules: Rules) -> None:
+        super().__init__(store, name)
+        self.rules = rules
 
     @property
     def scored_through(self) -> date | None:
@@ -64,8 +68,7 @@ class _ScoreStream(StreamJob):
 
     def _read_or_empty(self, name: str, columns: str) -> DataFrame:
         schema = StructType.fromDDL(columns)
-        rows = self.read(name) if name in self.store.tables else self.store.read(Table(schema))
-        return rows.select(schema.names)
+        return self.store.read(self.store.tables.get(name, Table(schema))).select(schema.names)
 
     def rows(self) -> DataFrame:
         """The current event and idle rows."""
@@ -85,10 +88,7 @@ class RevisingScores(_ScoreStream):
     """
 
     def __init__(self, store: Store, rules: Rules = STANDARD_RULES) -> None:
-        # A revision never has fewer rows than it replaces, so none has to be deleted.
-        merges = {SCORES: _latest_revision("user_id", "rwn"), STANDINGS: _latest_revision("user_id")}
-        super().__init__(store, "revising_scores", merges)
-        self.rules = rules
+        super().__init__(store, "revising_scores", rules)
 
     def apply(self, batch: DataFrame) -> Changes:
         arrived, accepted = self._receive(batch)
@@ -106,13 +106,17 @@ class RevisingScores(_ScoreStream):
         revision = self.store.properties.get("score_revision", 0) + 1
         standings = ledger.standings().select(self.standings().columns)
         outputs = {SCORES: ledger.score_rows(events), STANDINGS: standings}
-        written = self.store.write_all(
-            {name: rows.withColumn("revision", F.lit(revision)) for name, rows in outputs.items()}
-        )
+        revised = {n: rows.withColumn("revision", F.lit(revision)) for n, rows in outputs.items()}
+        written = {
+            name: _as_revision(table, REVISION_KEYS[name])
+            for name, table in self.store.write_all(revised).items()
+        }
         progress = {"scored_through": last_day.isoformat(), "score_revision": revision}
         return Changes({**received, **written}, properties=progress)
 
-    def _revise(self, arrived: DataFrame, accepted: Table, last_day: date) -> tuple[DataFrame, Ledger]:
+    def _revise(
+        self, arrived: DataFrame, accepted: Table, last_day: date
+    ) -> tuple[DataFrame, Ledger]:
         """The events of the users who changed, and the ledger lines that have to be written."""
         earlier = self.store.read(ACTIONS)
         answers = earlier.where(F.col("action") == ANSWERED)
@@ -148,15 +152,15 @@ class ClosingScores(_ScoreStream):
     def __init__(self, store: Store, lateness: timedelta, rules: Rules = STANDARD_RULES) -> None:
         if lateness < timedelta(0):
             raise ValueError("lateness can't be negative")
-        super().__init__(store, "closing_scores")
+        super().__init__(store, "closing_scores", rules)
         self.lateness = lateness
-        self.rules = rules
 
     def apply(self, batch: DataFrame) -> Changes:
         arrived, accepted = self._receive(batch)
         closed = self.scored_through
         was_open = within("creationdate", start_of(closed + ONE_DAY) if closed else None, None)
-        written = self.store.write_all({LATE: arrived.where(~was_open), PENDING: arrived.where(was_open)})
+        sorted_out = {LATE: arrived.where(~was_open), PENDING: arrived.where(was_open)}
+        written = self.store.write_all(sorted_out)
         received = {**written, ACCEPTED_ANSWERS: accepted}
 
         latest = arrived.agg(F.max("creationdate")).first()[0]
@@ -169,22 +173,23 @@ class ClosingScores(_ScoreStream):
         events = self._events(waiting.where(~stays_open), accepted)
         seeds = Seeds(self.standings(), closed) if closed else None
         ledger = Ledger.of(events, closing, seeds, self.rules).staged()
-        received[SCORES] = self.store.write(SCORES, with_month(ledger.score_rows(events)), ["month"])
+        scores = with_month(ledger.score_rows(events))
+        received[SCORES] = self.store.write(SCORES, scores, ["month"])
         state = {
             STANDINGS: ledger.standings().select(self.standings().columns),
             PENDING: waiting.where(stays_open),
         }
-        return Changes(received, self.store.write_all(state), {"scored_through": closing.isoformat()})
+        progress = {"scored_through": closing.isoformat()}
+        return Changes(received, self.store.write_all(state), progress)
 
     def outcomes(self) -> DataFrame:
-        """All score rows and unscored events, with ``status`` ``scored``, ``pending`` or ``late``."""
-        parts = {"scored": self.rows(), "pending": self.read(PENDING), "late": self.read(LATE)}
+        """Score rows and unscored events, with ``status`` ``scored``, ``pending`` or ``late``."""
+        pending, late = self.store.read(PENDING), self.store.read(LATE)
+        parts = {"scored": self.rows(), "pending": pending, "late": late}
         return union_all(rows.withColumn("status", F.lit(status)) for status, rows in parts.items())
 
 
-def _latest_revision(*key: str) -> Merge:
-    def merge(rows: DataFrame) -> DataFrame:
-        values = (F.max_by(name, "revision").alias(name) for name in rows.columns if name not in key)
-        return rows.groupBy(*key).agg(*values).select(rows.columns)
-
-    return merge
+def _as_revision(written: Table, key: list[str]) -> Table:
+    """A write whose rows replace the earlier ones with the same ``key``."""
+    others = (name for name in written.schema.names if name not in key)
+    return replace(written, merge=Merge(key, {n: f"max_by({n}, revision)" for n in others}))

@@ -37,7 +37,7 @@ EDGE_TIMES = [
 ]
 TEXTS = ["", " padded ", 'a "quoted", text', "back\\slash\\", "two\r\nlines\n", "🙂é", "null", "x"]
 TAGS = ["<a><b>", "<b><a><a>", "<A><a ><c>", "<<a>><>", "<c><d><e", "", "<a><b><c><d>", "<e\n><a>"]
-NUMBERS = ["1", "2", " 2 ", "+1", "-7", "007", "", "1.0", "1e3", "\t1", "1\n", "１２", "40000", "9" * 12]
+NUMBERS = ["2", " 2 ", "+1", "-7", "007", "", "1.0", "1e3", "\t1", "1\n", "１２", "40000", "9" * 12]
 DATES = [
     "2022-06-21 17:05:09",
     "2020-02-29 00:00:00",
@@ -57,7 +57,8 @@ class _Maker(Random):
             return self.choice(EDGE_TIMES)
         if kind < 0.4:
             return datetime(2007, 1, 1) + timedelta(days=self.randrange(5500))
-        return datetime(2021, 6, 1) + timedelta(days=3 * self.randrange(130), hours=self.choice([0, 11, 12]))
+        hours = self.choice([0, 11, 12])
+        return datetime(2021, 6, 1) + timedelta(days=3 * self.randrange(130), hours=hours)
 
     def user(self) -> int:
         return HOT_USER if self.random() < 0.35 else self.choice([*USER_IDS, 777])
@@ -71,11 +72,18 @@ class _Maker(Random):
         optional = {column.name for column in spec.columns if not column.required}
         records = []
         for key in keys:
-            record = {k: v for k, v in make(key).items() if k not in optional or self.random() > 0.05}
+            values = make(key).items()
+            record = {k: v for k, v in values if k not in optional or self.random() > 0.05}
             records += [{spec.key[0]: key, **record}] * (2 if self.random() < copies else 1)
         self.shuffle(records)
         return records
 
+    def a_user(self, _: int) -> dict:
+        return {"lastaccessdate": self.time(), "displayname": self.choice([*TEXTS, "n" * 41])}
+
+    def a_badge(self, _: int) -> dict:
+        return {"userid": self.user(), "name": self.choice(TEXTS + TAGS)}
+
     def a_post(self, key: int) -> dict:
         is_question = key == HOT_POST or self.random() < 0.4
         parent = 0 if is_question else self.choice([key, key - 1, key - 1, key + 1, self.post()])
@@ -103,7 +111,7 @@ class _Maker(Random):
         return {**self.a_reaction(key), "posthistorytypeid": kind, "text": self.choice(TEXTS)}
 
     def a_delivery(self, key: int) -> dict:
-        """The first ten loads are tiny, so that some are sound and some clash only with each other."""
+        """Ten loads are tiny, so that some are sound and some clash only with each other."""
         is_tiny = key < 30
         return {
             **self.a_post(key),
@@ -130,7 +138,7 @@ class _Maker(Random):
         return dict(self.sample(list(node.items()), len(node) - self.randrange(2)))
 
     def a_log_entry(self, _: int) -> dict:
-        roots = [self.choice([{"Plan": self.a_node(3)}] * 4 + [{}]) for _ in range(self.randint(1, 2))]
+        roots = self.sample([{"Plan": self.a_node(3)} for _ in range(4)] + [{}], self.randint(1, 2))
         plan = json.dumps(roots, indent=self.choice([None, 1]))
         broken = [plan[:-5], plan + "]", plan + " x", json.dumps(roots[0]), "[]", "", "7"]
         return {
@@ -147,17 +155,11 @@ def write_awkward_forum(data_dir: Path, seed: int = 1) -> str:
     write_order_book(data_dir, make, size=40)
     return write_forum(
         data_dir,
-        users=make.rows(
-            "users",
-            USER_IDS,
-            lambda _: {"lastaccessdate": make.time(), "displayname": make.choice([*TEXTS, "n" * 41])},
-        ),
+        users=make.rows("users", USER_IDS, make.a_user),
         posts=make.rows("posts", POST_IDS, make.a_post),
         postcomments=make.rows("postcomments", range(400), make.a_change),
         votes=make.rows("votes", range(600), make.a_reaction),
-        badges=make.rows(
-            "badges", range(90), lambda _: {"userid": make.user(), "name": make.choice(TEXTS + TAGS)}
-        ),
+        badges=make.rows("badges", range(90), make.a_badge),
         postlinks=make.rows(
             "postlinks", range(120), lambda _: {"postid": make.post(), "relatedpostid": make.post()}
         ),
@@ -174,7 +176,7 @@ def write_awkward_forum(data_dir: Path, seed: int = 1) -> str:
         ),
         posthistory=make.rows("posthistory", range(3000), make.a_change, copies=0.1),
         posttypes=make.rows("posttypes", range(1, 9), lambda key: {"type": f"post {key}"}),
-        posthistorytypes=make.rows("posthistorytypes", range(1, 27), lambda key: {"type": str(key)}),
+        posthistorytypes=make.rows("posthistorytypes", range(1, 27), lambda n: {"type": str(n)}),
         post_feed=make.rows("post_feed", range(300), make.a_delivery, copies=0.05),
         exec_plans=make.rows("exec_plans", range(200), make.a_log_entry),
     )

@@ -111,5 +111,6 @@ def stop_before_publishing(after: int = 0):
             raise RuntimeError("stopped by the test")
         publish(*arguments)
 
-    with patch.object(Store, "publish", failing), pytest.raises(Exception, match="stopped by the test"):
+    stop = pytest.raises(Exception, match="stopped by the test")
+    with patch.object(Store, "publish", failing), stop:
         yield

@@ -19,7 +19,8 @@ from tests.support import bag, day, frame, ids, stop_before_publishing, write_fo
 
 def post(number, year, **columns):
     active = year and day(0, year)
-    return {"id": number, "posttypeid": 1, "creationdate": day(0), "lastactivitydate": active, **columns}
+    times = {"creationdate": day(0), "lastactivitydate": active}
+    return {"id": number, "posttypeid": 1, **times, **columns}
 
 
 def delivery(number, load, post_id, year):
@@ -36,7 +37,7 @@ def data_dir(tmp_path_factory):
             post(1, 2008, owneruserid=1),
             post(2, 2012, owneruserid=2),
             post(3, 2020, owneruserid=404),
-            post(4, 2025),
+            post(4, 2025, owneruserid=1),
             post(5, None),
         ],
         votes=[{"id": n, "postid": n, "creationdate": day(0)} for n in range(1, 7)],
@@ -103,7 +104,8 @@ def test_dropping_an_era_runs_no_job_and_touches_no_other_file(spark, archive):
         drop_era(archive, "2005to2010")
 
     assert max(tracker.getJobIdsForGroup()) == last_job
-    assert data_files(archive.store) == {p: t for p, t in before.items() if "2005to2010" not in str(p)}
+    other_eras = {path: time for path, time in before.items() if "2005to2010" not in str(path)}
+    assert data_files(archive.store) == other_eras
     assert ids(archive.store.read("posts")) == [2, 3]
     assert ids(archive.store.read("postlinks")) == [1]
 
@@ -144,6 +146,7 @@ def test_erasure_leaves_eras_without_losses_untouched(spark, archive):
     assert all(after.get(p) == t for p, t in before.items() if "2020to2025" in str(p))
     assert not any("2005to2010" in str(path) for path in after)
     assert ids(archive.store.read("postlinks")) == []
+    assert ids(archive.store.read("posts_set_aside")) == [5]
 
     again = erase_from_archive(archive, FOREIGN_KEYS, "users", subjects)
     assert set(ids(again, "removed")) == {0}

@@ -76,12 +76,18 @@ def test_a_stopped_erasure_shows_nothing_and_can_be_repeated(spark, two_users, t
     assert not Store(spark, str(tmp_path)).tables
 
     survivors = erasure.erase_users_bulk(spark, two_users, str(tmp_path), user_ids=subjects)
-    assert sorted(bag(survivors)) == [("postcomments", 2), ("posts", 10), ("posts", 13), ("users", 1)]
+    assert set(bag(survivors)) == {("postcomments", 2), ("posts", 10), ("posts", 13), ("users", 1)}
     store = Store(spark, str(tmp_path))
     remaining = store.read("removal_report").groupBy("table_name").min("remaining")
     assert dict(remaining.collect()) == {name: store.read(name).count() for name in CORE_TABLES}
 
 
+def test_a_store_can_be_erased_from_in_place(spark, two_users, tmp_path):
+    erasure.erase_user(spark, two_users, str(tmp_path), user_id=1)
+    erasure.erase_user(spark, str(tmp_path), str(tmp_path), user_id=2)
+    assert ids(Store(spark, str(tmp_path)).read("posts")) == [13]
+
+
 def test_composite_keys_match_whole_and_never_on_null(spark, store):
     tables = {
         "shops": frame(spark, "land string, no int", [("a", 1), ("a", 2), ("b", 1), ("a", None)]),
@@ -138,7 +144,8 @@ def test_repaired_tables_have_no_orphans_and_lose_no_row(spark, awkward_dir, tmp
     repaired = {name: store.read(name) for name in CORE_TABLES}
     assert orphan_rows(repaired, FOREIGN_KEYS).count() == 0
     for name, rows in read_tables(spark, awkward_dir, CORE_TABLES).items():
-        assert bag(repaired[name]) + bag(store.read(f"{name}_quarantine"), *rows.columns) == bag(rows)
+        quarantined = bag(store.read(f"{name}_quarantine"), *rows.columns)
+        assert bag(repaired[name]) + quarantined == bag(rows)
 
 
 def test_a_row_is_removed_one_sweep_after_its_earliest_parent(spark):

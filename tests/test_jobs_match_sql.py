@@ -119,3 +119,26 @@ def test_on_sample_data(spark, job, sample_dir):
 @pytest.mark.usefixtures("small_slices")
 def test_on_awkward_data(spark, job, awkward_dir):
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        archive.archive_build,
+        archive.archive_append_unique,
+        erasure.erase_user,
+        layouts.history_layout_build,
+        layouts.history_major_minor_counts,
+        layouts.posts_layout_read,
+        recency.latest_activity_bounded,
+        recency.latest_activity_by_newest_post,
+        scoring.score_tier_transitions,
+        segments.percentile_cuts,
+        segments.segment_relations,
+        streams.stream_scores,
+        timelines.largest_family_batches,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_on_empty_tables(spark, job, empty_dir):
+    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)

@@ -46,7 +46,8 @@ def test_all_core_tables_load_from_their_dump(spark, awkward_dir, tmp_path):
 
     store = Store(spark, f"{tmp_path}/out")
     for spec in CORE_SPECS:
-        stored = bag(store.read(spec.name)) + bag(store.read(f"{spec.name}_quarantine"), *spec.names)
+        quarantined = bag(store.read(f"{spec.name}_quarantine"), *spec.names)
+        stored = bag(store.read(spec.name)) + quarantined
         assert stored == bag(read_table(spark, awkward_dir, spec.name))
 
 

@@ -23,7 +23,7 @@ from tests.support import assert_matches_sql, connect, frame, write_forum
 def squared_errors(predictions, outcome, constant):
     """The mean squared error of the predictions, and that of always giving ``constant``."""
     truth = F.col(outcome).cast("double")
-    errors = (F.avg((estimate - truth) ** 2) for estimate in (F.col("probability"), F.lit(constant)))
+    errors = (F.avg((guess - truth) ** 2) for guess in (F.col("probability"), F.lit(constant)))
     return predictions.agg(*errors).first()
 
 
@@ -87,31 +87,35 @@ def test_a_fit_without_a_unique_minimum_is_null(spark, tmp_path: Path, sizes):
         {"Plan": {**sort, "Plan Rows": rows, "Plan Width": width, "Sort Space Used": used}}
         for used, (rows, width) in enumerate(sizes, 1)
     ]
-    log = write_forum(tmp_path, exec_plans=[{"id": 1, "plan_type": "actual", "plan": json.dumps(plan)}])
+    entry = {"id": 1, "plan_type": "actual", "plan": json.dumps(plan)}
+    log = write_forum(tmp_path, exec_plans=[entry])
     fit = plan_logs.sort_space_regression(spark, log).first()
     assert fit == ("Disk", len(sizes), None, None, None, None)
 
 
 def test_idleness_is_predicted_for_recently_active_users(spark, large_sample_dir):
     predictions = scoring.idle_penalty_risk(spark, large_sample_dir)
-    assert_matches_sql(predictions.drop("probability"), idle_candidates("2022-05-01"), large_sample_dir)
+    candidates = idle_candidates("2022-05-01")
+    assert_matches_sql(predictions.drop("probability"), candidates, large_sample_dir)
 
     earlier = f"SELECT avg(went_idle::INT) FROM ({idle_candidates('2022-04-01')})"
-    error, baseline = squared_errors(predictions, "went_idle", fetch(large_sample_dir, earlier)[0][0])
+    earlier_rate = fetch(large_sample_dir, earlier)[0][0]
+    error, baseline = squared_errors(predictions, "went_idle", earlier_rate)
     assert error <= 0.95 * baseline
 
 
 def test_later_events_do_not_reach_the_idleness_model(spark, sample_dir):
-    tables = read_tables(spark, sample_dir, ACTIVITY_TABLES)
+    tables, cutoff = read_tables(spark, sample_dir, ACTIVITY_TABLES), MODEL_SPLIT.date()
     original, blind = (
-        dict(models.predict_idleness(actions, MODEL_SPLIT.date())["user_id", "probability"].collect())
+        {row.user_id: row.probability for row in models.predict_idleness(actions, cutoff).collect()}
         for actions in (user_actions(tables), user_actions(tables, end=MODEL_SPLIT))
     )
     assert original == pytest.approx(blind)
 
 
 def test_without_examples_the_odds_are_even(spark):
-    actions = frame(spark, "user_id bigint, creationdate timestamp_ntz", [(1, datetime(2022, 4, 30))])
+    only_event = (1, datetime(2022, 4, 30))
+    actions = frame(spark, "user_id bigint, creationdate timestamp_ntz", [only_event])
     assert models.predict_idleness(actions, date(2022, 5, 1)).collect() == [(1, 1, True, 0.5)]
 
 

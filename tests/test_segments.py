@@ -22,7 +22,7 @@ def test_equal_cuts_leave_a_tier_empty(spark):
 
 @pytest.mark.usefixtures("small_slices")
 def test_ranks_are_rounded_up_exactly(spark):
-    values = spark.range(1, 701).select(F.col("id").alias("small"), (F.col("id") + 2**62).alias("big"))
+    values = spark.range(1, 701).select("id", F.col("id") + 2**62).toDF("small", "big")
     percents = range(101)
     assert set(bag(percentiles.percentile_cuts(values, ["small", "big"], percents))) == {
         (metric, percent, 700, max(7 * percent, 1) + offset)
@@ -34,7 +34,8 @@ def test_ranks_are_rounded_up_exactly(spark):
 def test_estimated_cuts_occur_and_are_close_in_rank(spark, large_sample_dir):
     with connect(large_sample_dir) as connection:
         rows = connection.sql(
-            "SELECT score, viewcount, epoch_us(lastactivitydate) - epoch_us(creationdate) FROM posts"
+            """SELECT score, viewcount, epoch_us(lastactivitydate) - epoch_us(creationdate)
+            FROM posts"""
         ).fetchall()
     columns = dict(zip(jobs.POST_METRICS, zip(*rows, strict=True), strict=True))
 
@@ -101,7 +102,8 @@ def test_sketched_matrices_are_close_to_exact_ones(spark):
     divisors = F.explode(F.lit([1, 2, 3, 10, 1000]))
     held = spark.range(200_000).withColumn("divisor", divisors).where("id % divisor = 0")
     rows = held.union(held).select("id", F.col("divisor").cast("string"))
-    exact = {row[:2]: row[2:] for row in memberships.membership_matrix(rows, *rows.columns).collect()}
+    counted = memberships.membership_matrix(rows, *rows.columns)
+    exact = {row[:2]: row[2:] for row in counted.collect()}
     sketched = memberships.estimated_membership_matrix(rows, *rows.columns)
     estimates = {row[:2]: row[2:] for row in sketched.collect()}
 

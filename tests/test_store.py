@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from forumlake.sources.scratch import shared_folder, stage
+from forumlake.session import run_concurrently
+from forumlake.sources.scratch import shared_folder, short_lived_scratch, stage
 from forumlake.sources.store import Store
 from tests.support import ids, settings
 
@@ -90,6 +91,16 @@ def test_staging_uses_the_sessions_checkpoint_folder(spark):
     assert all(folder in path for path in staged.inputFiles())
 
 
+def test_short_lived_scratch_goes_with_its_block(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_scratch():
+        staged = run_concurrently(spark, lambda: stage(lasting))[0]
+        files = [Path(path.removeprefix("file://")) for path in staged.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert ids(lasting) == [0, 1, 2]
+
+
 def test_a_configured_checkpoint_folder_is_respected(spark, tmp_path):
     allow = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
     with settings(spark, {allow: False}), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

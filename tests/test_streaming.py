@@ -10,7 +10,7 @@ import pytest
 from forumlake.plans import archive, layouts, layouts_sql, plan_logs_sql, scoring_sql, streams
 from forumlake.plans import streams_sql as sql
 from forumlake.sources.forum import ACTIVITY_TABLES, SPECS
-from forumlake.sources.store import Store
+from forumlake.sources.store import Merge, Store
 from forumlake.streaming import job
 from forumlake.streaming.rollups import Rollup
 from forumlake.streaming.scores import RevisingScores
@@ -43,7 +43,7 @@ def fold_often(monkeypatch):
 
 
 def deliveries(source, target, streamed, count):
-    """Copy a data folder, the streamed tables in ``count`` steps: by time, but a third at random."""
+    """Copy a data folder, the streamed tables in ``count`` steps: by time, a third at random."""
     random = Random(11)
     tables = {name: pq.read_table(Path(source, f"{name}.parquet")) for name in SPECS}
     steps = {}
@@ -107,11 +107,11 @@ def test_silent_users_go_on_idling_and_can_still_be_accepted(spark, tmp_path):
 
 
 def test_closed_days_are_final_and_later_arrivals_are_set_aside(spark, tmp_path):
-    data_dir = write_forum(tmp_path / "in")
+    data_dir, out_dir = write_forum(tmp_path / "in"), f"{tmp_path}/out"
 
     def after(*comments):
         deliver(Path(data_dir), "postcomments", arrow_table("postcomments", comments))
-        rows = streams.stream_scores_late_cutoff(spark, data_dir, f"{tmp_path}/out", lateness_hours=24)
+        rows = streams.stream_scores_late_cutoff(spark, data_dir, out_dir, lateness_hours=24)
         return sorted(
             (row.status, row.user_id, (row.creationdate - day(0)) / timedelta(1), row.tot)
             for row in rows.collect()
@@ -149,13 +149,11 @@ def test_closed_days_equal_the_batch_scores_when_nothing_is_late(spark, awkward_
 
 
 def test_a_batch_that_is_delivered_again_is_skipped_and_writes_stay_few(spark, store):
-    def total(rows):
-        return rows.groupBy().sum("id").toDF("id")
-
+    total = Merge([], {"id": "sum(id)"})
     for batch_id in [0, 0, *range(1, 7), 6]:
-        rollup = Rollup(Store(spark, store.files.root), "total", total, total)
+        rollup = Rollup(Store(spark, store.files.root), "total", total)
         rollup.publish_batch(spark.range(1, 2), batch_id)
-    assert rollup.read("total").collect() == [(7,)]
+        assert Store(spark, store.files.root).read("total").collect() == [(batch_id + 1,)]
     assert len(rollup.store.tables["total"].writes) == 3
 
 

@@ -104,12 +104,13 @@ def test_families_are_dealt_in_turn(spark):
 
 
 def test_cheap_lookups_can_miss_an_old_posts_activity(spark):
-    times = [(day(0, 2010), day(0, 2022)), (day(0, 2020), day(9, 2021)), (day(0, 2021), day(0, 2021))]
+    newest = day(0, 2021)
+    times = [(day(0, 2010), day(0, 2022)), (day(0, 2020), day(9, 2021)), (newest, newest)]
     posts = frame(spark, "created timestamp_ntz, active timestamp_ntz", times)
 
     assert recency.exact_max(posts, "active").first().active == day(0, 2022)
-    assert recency.latest_by_proxy(posts, "active", "created").first().active == day(0, 2021)
-    assert recency.bounded_max(posts, "active", "created", 1).first() == (day(0, 2020), 1, day(0, 2021))
+    assert recency.latest_by_proxy(posts, "active", "created").first().active == newest
+    assert recency.bounded_max(posts, "active", "created", 1).first() == (day(0, 2020), 1, newest)
 
 
 def test_latest_versions_of_given_posts(spark, awkward_dir):
