@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.times import within
 from forumlake.operators.frames import join_hot_keys
-from forumlake.operators.plan_logs import MEMORY_BUDGET, measured_sorts
+from forumlake.operators.plan_logs import measured_sorts
 from forumlake.operators.scoring import USER_DAY, with_day
 from forumlake.sources.scratch import stage
 
@@ -45,18 +45,15 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def predict_spills(entries: DataFrame, split: datetime, budget: int = MEMORY_BUDGET) -> DataFrame:
+def predict_spills(entries: DataFrame, split: datetime) -> DataFrame:
     """Learn from sorts logged before ``split``; give each later one its ``probability`` to spill.
 
-    Only what the planner knew beforehand is used: the estimated rows and their width.
+    Only what the planner knew beforehand is used: the estimated size and row width.
     """
     columns = ["plan_id", "node_path", "spilled"]
     known_beforehand = ["creationdate", "plan_rows", "plan_width"]
     sorts = stage(measured_sorts(entries).select(*columns, *known_beforehand))
-    log_width = F.log("plan_width")
-    log_load = F.log(F.col("plan_rows") / budget) + log_width
-    # Far from the budget the size hardly matters any more; near it, it decides.
-    features = [log_load, F.tanh(log_load), log_width]
+    features = [F.log("plan_rows") + F.log("plan_width"), F.log("plan_width")]
     earlier = sorts.where(within("creationdate", None, split))
     probability = fit_probability(earlier, "spilled", features)
     later = sorts.where(within("creationdate", split, None))

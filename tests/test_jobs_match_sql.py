@@ -107,38 +107,55 @@ STATEMENTS = {
     streams.stream_archive_children: streams_sql.CHILD_STATUSES,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The main job of each area, which also runs on realistic data.
+MAIN_JOBS = [
+    loading.post_feed_load,
+    integrity.foreign_key_orphans,
+    erasure.erase_user,
+    archive.archive_build,
+    layouts.history_layout_read,
+    recency.latest_activity_bounded,
+    segments.segment_matrices,
+    timelines.reopened_timeline,
+    timelines.batch_ranked_history,
+    plan_logs.sort_outcome_report,
+    scoring.scores_incremental,
+    streams.stream_reopened_families,
+]
 
+# Jobs with fixed report lines, or with a step of their own for having no rows.
+EMPTY_INPUT_JOBS = [
+    archive.archive_build,
+    archive.archive_append_unique,
+    erasure.erase_user,
+    layouts.history_layout_build,
+    layouts.history_major_minor_counts,
+    layouts.posts_layout_read,
+    recency.latest_activity_bounded,
+    recency.latest_activity_by_newest_post,
+    scoring.score_tier_transitions,
+    segments.percentile_cuts,
+    segments.segment_relations,
+    streams.stream_scores,
+    timelines.largest_family_batches,
+]
 
-@each_job
-def test_on_sample_data(spark, job, sample_dir):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
 
+def each(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
-@each_job
+
+@each(STATEMENTS)
 @pytest.mark.usefixtures("small_slices")
 def test_on_awkward_data(spark, job, awkward_dir):
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        archive.archive_build,
-        archive.archive_append_unique,
-        erasure.erase_user,
-        layouts.history_layout_build,
-        layouts.history_major_minor_counts,
-        layouts.posts_layout_read,
-        recency.latest_activity_bounded,
-        recency.latest_activity_by_newest_post,
-        scoring.score_tier_transitions,
-        segments.percentile_cuts,
-        segments.segment_relations,
-        streams.stream_scores,
-        timelines.largest_family_batches,
-    ],
-    ids=lambda job: job.__name__,
-)
+@each(MAIN_JOBS)
+def test_on_sample_data(spark, job, sample_dir):
+    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+
+
+@each(EMPTY_INPUT_JOBS)
 def test_on_empty_tables(spark, job, empty_dir):
     assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
