@@ -46,6 +46,9 @@ JOB_MODULES = (
     stores,
 )
 
+# Nobody should be erased because an option was forgotten.
+REQUIRED_OPTIONS = {"user_id"}
+
 
 class _TablePath(str):
     """The path of a Parquet table that a job takes as a DataFrame."""
@@ -86,7 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             elif option := _option(hints[parameter.name]):
                 flag = "--" + parameter.name.replace("_", "-")
-                option |= {"default": parameter.default, "help": "default: %(default)s"}
+                if parameter.name in REQUIRED_OPTIONS:
+                    option["required"] = True
+                else:
+                    option |= {"default": parameter.default, "help": "default: %(default)s"}
                 command.add_argument(flag, **option)
     return parser
 

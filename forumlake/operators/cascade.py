@@ -119,7 +119,7 @@ class Cascade:
 
     def report(self) -> DataFrame:
         """Per step, zeros included: the rows that it removes and the rows its table has left."""
-        return union_all(self._report_table(table) for table in self.marked)
+        return union_all(self._report_table(table) for table in self.marked).orderBy("step")
 
     def write_survivors(self, store: Store) -> dict[str, Table]:
         """Write, children before parents, and check the surviving tables, ready to publish."""

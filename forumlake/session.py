@@ -20,7 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -64,7 +64,7 @@ class _ScoreStream(StreamJob):
 
     def _events(self, actions: DataFrame, newly_accepted: Table) -> DataFrame:
         accepted = self.store.read(self.store.appended(ACCEPTED_ANSWERS, newly_accepted))
-        return stage_events(weigh(actions, accepted, self.rules))
+        return weigh(actions, accepted, self.rules)
 
     def _read_or_empty(self, name: str, columns: str) -> DataFrame:
         schema = StructType.fromDDL(columns)
@@ -99,7 +99,7 @@ class RevisingScores(_ScoreStream):
 
         last_day = max(known_days)
         if self.scored_through is None:
-            events = self._events(arrived, accepted)
+            events = stage_events(self._events(arrived, accepted))
             ledger = Ledger.of(events, last_day, rules=self.rules).staged()
         else:
             events, ledger = self._revise(arrived, accepted, last_day)
@@ -117,7 +117,7 @@ class RevisingScores(_ScoreStream):
     def _revise(
         self, arrived: DataFrame, accepted: Table, last_day: date
     ) -> tuple[DataFrame, Ledger]:
-        """The events of the users who changed, and the ledger lines that have to be written."""
+        """The events and ledger lines to be written. Earlier events only add up to their days."""
         earlier = self.store.read(ACTIONS)
         answers = earlier.where(F.col("action") == ANSWERED)
         upgraded = answers.join(self.store.read(accepted), "postid", "left_semi")
@@ -138,7 +138,8 @@ class RevisingScores(_ScoreStream):
         lines = ledger.lines.join(changed, "user_id", "left").where(
             F.date_add("activity_day", "gap") >= first_stale_day
         )
-        return events, replace(ledger, lines=lines).staged()
+        stale = events.join(changed, "user_id").where(F.col("creationdate") >= F.col("changed_on"))
+        return stage_events(stale), replace(ledger, lines=lines).staged()
 
 
 class ClosingScores(_ScoreStream):
@@ -170,7 +171,7 @@ class ClosingScores(_ScoreStream):
 
         waiting = self.store.read(self.store.appended(PENDING, received.pop(PENDING)))
         stays_open = within("creationdate", start_of(closing + ONE_DAY), None)
-        events = self._events(waiting.where(~stays_open), accepted)
+        events = stage_events(self._events(waiting.where(~stays_open), accepted))
         seeds = Seeds(self.standings(), closed) if closed else None
         ledger = Ledger.of(events, closing, seeds, self.rules).staged()
         scores = with_month(ledger.score_rows(events))

@@ -27,6 +27,11 @@ def test_options_are_typed():
         parse("score_window", "in", "--calendar", "lunar")
 
 
+def test_an_erasure_must_name_its_user():
+    with pytest.raises(SystemExit):
+        parse("erase_user", "in")
+
+
 def test_a_table_is_given_by_its_path(spark, awkward_dir, tmp_path):
     spark.range(21, 22).write.parquet(f"{tmp_path}/ids")
     options = ["--ids", tmp_path / "ids", "--result", tmp_path / "result"]

@@ -37,7 +37,7 @@ def reopened(store):
 
 
 def test_half_a_year_of_one_seeded_user(spark):
-    # Made up for this test: the points of each event, and the expected last row number and total.
+    # Per month and day: the points of each event, then the last row number and the total.
     trace = {
         (1, 1): ([], 1, 740),
         (1, 25): ([3] + [2] * 9, 34, 761),
