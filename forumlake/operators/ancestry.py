@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import union_all
+from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.scratch import stage
 
 
@@ -28,7 +29,7 @@ def descendants(nodes: DataFrame) -> DataFrame:
     while pointers.agg(F.bool_or(is_found) & F.bool_or(~is_found)).first()[0]:
         searching = pointers.where(~is_found)
         above = union_all([*found, searching]).toDF("ancestor", "next", "further", "seed")
-        jumped = searching.drop("seed").join(above, "ancestor")
+        jumped = join_hot_keys(searching.drop("seed"), above, ["ancestor"], "inner")
         depth = F.col("depth") + F.col("further")
         pointers = stage(jumped.select("id", "next", depth, "seed").toDF(*columns))
         found.append(pointers.where(is_found))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
 from forumlake.operators.frames import Tables, literal_rows, union_labelled
 from forumlake.operators.integrity import orphan_rows, require_none, require_unique_keys
+from forumlake.operators.joins import join_hot_keys
 from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.forum import CORE_TABLES, KEYS_TO_USERS
 from forumlake.sources.specs import ForeignKey
@@ -44,19 +45,19 @@ def placing_time(table: str) -> str:
 
 def place_children(rows: DataFrame, post_column: str, posts: DataFrame, eras: Eras) -> DataFrame:
     """Add the activity time of each row's post and its ``era``; either can be null."""
-    times = posts.select(F.col("id").alias("_post"), F.col("lastactivitydate").alias(POST_TIME))
-    placed = rows.join(times, F.col(post_column) == F.col("_post"), "left")
-    return placed.drop("_post").withColumn("era", eras.name_of(POST_TIME))
+    times = posts.select("id", F.col("lastactivitydate").alias(POST_TIME))
+    placed = join_hot_keys(rows, times, {"id": F.col(post_column)}, "left")
+    return placed.withColumn("era", eras.name_of(POST_TIME))
 
 
 def place(tables: Tables, eras: Eras = FIVE_YEAR_ERAS) -> dict[str, DataFrame]:
     """Those of the divided tables that are given, with ``era`` null for rows that get none."""
     posts = tables["posts"]
-    children = {
-        name: place_children(tables[name], column, posts, eras)
-        for name, column in PLACED_BY.items()
-        if name in tables
-    }
+    children = map_concurrently(
+        posts.sparkSession,
+        lambda name: place_children(tables[name], PLACED_BY[name], posts, eras),
+        [name for name in PLACED_BY if name in tables],
+    )
     return {**children, "posts": posts.withColumn("era", eras.name_of("lastactivitydate"))}
 
 

@@ -23,6 +23,7 @@ from forumlake.operators.archive import (
 from forumlake.operators.cascade import REMOVED_BY, Cascade
 from forumlake.operators.frames import Tables, union_all
 from forumlake.operators.integrity import require_none
+from forumlake.operators.joins import join_hot_keys
 from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
@@ -89,19 +90,15 @@ def apply_activity(archive: Archive, versions: DataFrame) -> DataFrame:
     moves = stage(
         latest.join(store.read("posts"), "id")
         .where(F.col("activity_time") > F.col("lastactivitydate"))
-        .select(
-            F.col("id").alias("moved_post"),
-            "activity_time",
-            archive.eras.name_of("activity_time").alias("new_era"),
-        )
+        .select("id", "activity_time", archive.eras.name_of("activity_time").alias("new_era"))
     )
 
     changes, updated = [], {}
     for name in archive.divided_names:
         stored, time = store.read(name), placing_time(name)
-        rows = stored.join(moves, F.col(placing_post(name)) == F.col("moved_post"), "left")
+        rows = join_hot_keys(stored, moves, {"id": F.col(placing_post(name))}, "left")
         changes.append(
-            rows.where(F.col("moved_post").isNotNull()).select(
+            rows.where(F.col("new_era").isNotNull()).select(
                 F.lit(name).alias("table_name"),
                 "id",
                 F.col("era").alias("old_era"),

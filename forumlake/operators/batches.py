@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.families import family_events, family_members, number_instants
-from forumlake.operators.frames import join_hot_keys, stacked
+from forumlake.operators.frames import stacked
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import number_rows
 from forumlake.sources.scratch import stage
 
@@ -42,19 +43,17 @@ def ranked_history_for(history: DataFrame, posts: DataFrame, dealt: DataFrame) -
 
     A family is ranked once however many labels have it, and post texts are joined last.
     """
-    labels = dealt.groupBy("parentid").agg(F.collect_list("batch_label").alias("labels"))
+    labels = stage(dealt.groupBy("parentid").agg(F.collect_list("batch_label").alias("labels")))
     members = family_members(posts, ["posttypeid", "title", "body"])
-    members = stage(join_hot_keys(members, stage(labels), ["parentid"], "inner"))
+    members = stage(join_hot_keys(members, labels, ["parentid"], "inner", spread_by=["postid"]))
     events = stage(family_events(history, members.select("parentid", "postid")))
-    return (
-        number_instants(events, "rwn")
-        .join(members.drop("parentid"), "postid")
-        .select(
-            F.explode("labels").alias("batch_label"),
-            *events.drop("postid").columns,
-            "posttypeid",
-            "title",
-            "body",
-            "rwn",
-        )
+    ranked, texts = number_instants(events, "rwn"), members.drop("parentid")
+    rows = join_hot_keys(ranked, texts, ["postid"], "inner", spread_by=["rwn"], source=events)
+    return rows.select(
+        F.explode("labels").alias("batch_label"),
+        *events.drop("postid").columns,
+        "posttypeid",
+        "title",
+        "body",
+        "rwn",
     )

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import Tables, join_hot_keys, union_all
-from forumlake.operators.integrity import key_value, parent_named_by, require_unreferenced
+from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.integrity import join_keys, require_unreferenced
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.key_graph import hops_to
 from forumlake.session import run_concurrently
 from forumlake.sources.scratch import stage
@@ -19,7 +20,6 @@ from forumlake.sources.store import Store, Table
 REMOVED_BY = "removed_by_step"
 
 _IS_REMOVED = "_is_removed"
-_MATCH = "_match"
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ class Cascade:
                 rows = self.mark(table, tables[table])
             if owned_only and table in owned_only:
                 owner = ForeignKey(table, (owned_only[table],), root, (via,))
-                rows = self._match(rows, owner, if_removed=F.col(REMOVED_BY), otherwise=F.lit(None))
+                if_owned = F.when(F.col(_IS_REMOVED), F.col(REMOVED_BY))
+                rows = self._match(rows, tables[table], owner, if_owned)
             self.marked[table] = rows
             if named := {c for k in self._keys if k.parent == table for c in k.parent_columns}:
                 removed = self.removed(table).select(*sorted(named)).distinct()
@@ -104,12 +105,12 @@ class Cascade:
 
     def mark(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the step that removes each row, or null, to rows shaped like a dependent table."""
-        rows = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
+        marked = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
         for step in self.steps:
             if step.table == table:
-                first_step = F.coalesce(REMOVED_BY, F.lit(step.number))
-                rows = self._match(rows, step.key, first_step, otherwise=F.col(REMOVED_BY))
-        return rows
+                first_step = F.coalesce(REMOVED_BY, F.when(F.col(_IS_REMOVED), step.number))
+                marked = self._match(marked, rows, step.key, first_step)
+        return marked
 
     def survivors(self, table: str) -> DataFrame:
         return self.marked[table].where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)
@@ -149,19 +150,21 @@ class Cascade:
         wanted = selected.distinct().withColumn(REMOVED_BY, last_step)
         return rows.join(wanted, selected.columns, "left").select(*rows.columns, REMOVED_BY)
 
-    def _match(
-        self, rows: DataFrame, key: ForeignKey, if_removed: Column, otherwise: Column
-    ) -> DataFrame:
-        """Set each row's step according to whether the parent that it names is removed."""
+    def _match(self, rows: DataFrame, table: DataFrame, key: ForeignKey, step: Column) -> DataFrame:
+        """Set the ``step`` of a table's rows, by whether the parent that they name is removed."""
         removed = self._removed_keys[key.parent]
-        parents = removed.select(key_value(key.parent_columns).alias(_MATCH))
-        if len(key.parent_columns) < len(removed.columns):
+        parents = removed.select(*key.parent_columns)
+        if len(parents.columns) < len(removed.columns):
             parents = parents.distinct()
-        parents = parents.dropna().withColumn(_IS_REMOVED, F.lit(True))
-        rows = rows.withColumn(_MATCH, parent_named_by(key))
-        step = F.when(F.col(_IS_REMOVED), if_removed).otherwise(otherwise)
-        matched = join_hot_keys(rows, parents, [_MATCH], "left")
-        return matched.withColumn(REMOVED_BY, step).drop(_MATCH, _IS_REMOVED)
+        matched = join_hot_keys(
+            rows,
+            parents.withColumn(_IS_REMOVED, F.lit(True)),
+            join_keys(key),
+            "left",
+            spread_by=["id"] if "id" in table.columns else table.columns,
+            source=table,
+        )
+        return matched.withColumn(REMOVED_BY, step).drop(_IS_REMOVED)
 
     def _report_table(self, table: str) -> DataFrame:
         removed_by = F.col(REMOVED_BY)

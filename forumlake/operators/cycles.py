@@ -12,7 +12,7 @@ from forumlake.functions.posts import (
     has_history_type,
     is_question,
 )
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import running
 from forumlake.sources.scratch import stage
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forumlake.functions.times import within
 from forumlake.operators.cascade import step_level
 from forumlake.operators.frames import Tables, union_all
-from forumlake.operators.integrity import parent_named_by, references
+from forumlake.operators.integrity import join_keys, parent_named_by, references
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.key_graph import hops_to
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
@@ -44,7 +45,8 @@ def erasure_rows(
                 .select("subject_id", F.col("id").alias("parent_id"))
                 .distinct()
             )
-            children = references(tables, incoming).join(stage(owners), "parent_id")
+            links = references(tables, incoming)
+            children = join_hot_keys(links, stage(owners), ["parent_id"], "inner")
             reached = reached.unionByName(
                 children.withColumn("hops", F.lit(hops + 1)).select(reached.columns)
             )
@@ -66,7 +68,7 @@ def removals_per_subject(tables: Tables, keys: Sequence[ForeignKey], root: str)
         named = [parent_named_by(key) for key in outgoing if key.parent == root]
         columns = [column for key in outgoing for column in key.columns]
         alike = tables[table].groupBy(*columns).agg(F.count("*").alias("removed"))
-        rows, inherited = _join_parents(alike, outgoing, parents)
+        rows, inherited = _join_parents(alike, tables[table], outgoing, parents)
         subjects = [*named, *inherited]
         reached = [
             F.struct(
@@ -79,20 +81,22 @@ def removals_per_subject(tables: Tables, keys: Sequence[ForeignKey], root: str)
             rows.select(F.lit(table).alias("table_name"), "removed", F.inline(F.array(*reached)))
         )
         if any(key.parent == table for key in keys):
-            rows, inherited = _join_parents(tables[table], outgoing, parents)
+            rows, inherited = _join_parents(tables[table], tables[table], outgoing, parents)
             parents[table] = rows.select("id", *named, *inherited)
     return union_all(counts).dropna(subset="subject_id")
 
 
 def _join_parents(
-    rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables
+    rows: DataFrame, table: DataFrame, keys: Sequence[ForeignKey], parents: Tables
 ) -> tuple[DataFrame, list[Column]]:
-    """Join rows to ``parents``, each an id and its subjects; also return those subject columns."""
+    """Join a table's rows to ``parents``, each an id and its subjects; return those columns too."""
     inherited = []
+    columns = [column for key in keys for column in key.columns]
     for number, key in enumerate(keys):
         if key.parent in parents:
-            names = [f"_key{number}_{place}" for place in range(len(parents[key.parent].columns))]
-            is_parent = parent_named_by(key) == F.col(names[0])
-            rows = rows.join(parents[key.parent].toDF(*names), is_parent, "left")
-            inherited += map(F.col, names[1:])
+            parent = parents[key.parent]
+            names = [f"_subject_{number}_{place}" for place in range(1, len(parent.columns))]
+            lookup, on = parent.toDF("id", *names), join_keys(key)
+            rows = join_hot_keys(rows, lookup, on, "left", spread_by=columns, source=table)
+            inherited += map(F.col, names)
     return rows, inherited

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import CREATION_TYPES, family_key, has_history_type
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import dense_rank
 from forumlake.sources.scratch import stage
 
@@ -29,7 +29,8 @@ def family_events(history: DataFrame, members: DataFrame) -> DataFrame:
         F.col("id").alias("history_id"), "creationdate", "postid", "posthistorytypeid"
     )
     of_post = [column for column in members.columns if column not in ("parentid", "postid")]
-    return entries.join(members, "postid").select("parentid", *entries.columns, *of_post)
+    events = join_hot_keys(entries, members, ["postid"], "inner", spread_by=["history_id"])
+    return events.select("parentid", *entries.columns, *of_post)
 
 
 def families_with_event(history: DataFrame, members: DataFrame, types: Sequence[int]) -> DataFrame:
@@ -37,13 +38,14 @@ def families_with_event(history: DataFrame, members: DataFrame, types: Sequence[
 
     The families are found first, so for a rare type the log is joined to only a few posts.
     """
-    families = family_events(history.where(has_history_type(*types)), members).select("parentid")
-    wanted = join_hot_keys(members, families.distinct(), ["parentid"], "left_semi")
+    matching = family_events(history.where(has_history_type(*types)), members)
+    families = stage(matching.select("parentid").distinct())
+    wanted = join_hot_keys(members, families, ["parentid"], "left_semi", spread_by=["postid"])
     return family_events(history, stage(wanted))
 
 
 def number_instants(events: DataFrame, name: str) -> DataFrame:
-    """Number each family's distinct times from 1, null last. ``events`` is read twice."""
+    """Number each family's distinct times from 1, null last. ``events`` should be staged."""
     return dense_rank(events, ["parentid"], ["creationdate"], name)
 
 
@@ -51,4 +53,5 @@ def rank_family_events(events: DataFrame) -> DataFrame:
     """The events of families with a known start, with their instant's number as ``grp``."""
     events = stage(events)
     started = events.where(has_history_type(*CREATION_TYPES)).select("parentid").distinct()
-    return join_hot_keys(number_instants(events, "grp"), started, ["parentid"], "left_semi")
+    kept = join_hot_keys(events, started, ["parentid"], "left_semi", spread_by=["history_id"])
+    return number_instants(stage(kept), "grp")

@@ -36,15 +36,3 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one row per entry, with its key in column ``name``."""
     pairs = (F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items())
     return F.inline(F.array(*pairs))
-
-
-def join_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join rows, any share of which may have the same key, to a lookup. Nulls compare equal.
-
-    Adaptive execution splits an oversized join partition only if the join has both of its
-    shuffles to itself. It gives up when an aggregation on the same key, before or after the
-    join, shares one. A null-safe join is partitioned by derived keys, so it never shares.
-    """
-    renamed = {column: f"_lookup_{column}" for column in on}
-    condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

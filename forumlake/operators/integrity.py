@@ -9,7 +9,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import Tables, join_hot_keys, union_all, union_labelled
+from forumlake.operators.frames import Tables, union_all, union_labelled
+from forumlake.operators.joins import fits_broadcast, join_hot_keys
 from forumlake.operators.ordering import number_rows
 from forumlake.sources.specs import ForeignKey
 
@@ -24,18 +25,15 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}: {count} found, such as {violations.first().asDict()}")
 
 
-def key_value(columns: Sequence[str]) -> Column:
-    """A single or composite key as one value, which is null if any part of it is."""
-    if len(columns) == 1:
-        return F.col(columns[0])
-    complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
-    return F.when(complete, F.struct(*(F.col(c).alias(f"part{i}") for i, c in enumerate(columns))))
+def join_keys(key: ForeignKey) -> dict[str, Column]:
+    """For each of the parent's key columns, the value that a row has for it."""
+    values = (F.when(c > 0, c) if key.positive_only else c for c in map(F.col, key.columns))
+    return dict(zip(key.parent_columns, values, strict=True))
 
 
 def parent_named_by(key: ForeignKey) -> Column:
     """The key of the parent that a row names, or null if it names none."""
-    value = key_value(key.columns)
-    return F.when(value > 0, value) if key.positive_only else value
+    return _as_one_value(list(join_keys(key).values()))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,10 +90,12 @@ def references_to(
 
 def require_unreferenced(tables: Tables, keys: Iterable[ForeignKey], removed: Tables) -> None:
     """Raise ``IntegrityError`` if any row names one of the ``removed`` parent rows."""
-    dangling = (
-        references_to(tables, group, removed, carry=()).drop("parent_id")
-        for group, _ in _per_parent(keys, removed)
-    )
+    dangling = []
+    for group, parent_ids in _per_parent(keys, removed):
+        named = references(tables, group, carry=())
+        if not fits_broadcast(parent_ids):
+            named = named.distinct()
+        dangling.append(named.join(parent_ids, "parent_id", "left_semi").drop("parent_id"))
     require_none(union_all(dangling), "surviving rows point at removed rows")
 
 
@@ -114,6 +114,14 @@ def assign_ids(new_rows: DataFrame, used_ids: DataFrame, order: Sequence[str]) -
     return number_rows(new_rows, order, "new_id").withColumn("new_id", F.col("new_id") + highest)
 
 
+def _as_one_value(parts: Sequence[Column]) -> Column:
+    """A single or composite key as one value, which is null if any part of it is."""
+    if len(parts) == 1:
+        return parts[0]
+    complete = reduce(and_, (part.isNotNull() for part in parts))
+    return F.when(complete, F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts))))
+
+
 def _per_parent(
     keys: Iterable[ForeignKey], parents: Tables
 ) -> list[tuple[list[ForeignKey], DataFrame]]:
@@ -122,6 +130,6 @@ def _per_parent(
     for key in keys:
         groups.setdefault((key.parent, key.parent_columns), []).append(key)
     return [
-        (group, parents[parent].select(key_value(columns).alias("parent_id")))
+        (group, parents[parent].select(_as_one_value([*map(F.col, columns)]).alias("parent_id")))
         for (parent, columns), group in groups.items()
     ]

@@ -7,7 +7,6 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import join_hot_keys
 from forumlake.operators.segments import PAIR
 from forumlake.session import shuffle_partitions
 
@@ -24,7 +23,7 @@ def overlapping_segments(members: DataFrame, segments: Column) -> DataFrame:
     sizes = _sizes(combinations)
     pairs = _shared_members(combinations).where(F.col("segment_a") != F.col("segment_b"))
     for side in "ab":
-        pairs = join_hot_keys(pairs, _as_side(sizes, side), [f"segment_{side}"], "inner")
+        pairs = pairs.join(_as_side(sizes, side), f"segment_{side}")
     return _set_counts(pairs)
 
 

@@ -14,7 +14,7 @@ from forumlake.functions.posts import (
     has_history_type,
     is_question,
 )
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.scratch import stage
 
 GAP_DAYS = 90
@@ -51,7 +51,7 @@ def milestones(
         .when(F.array_contains("marks", time), "gap")
     )
     return (
-        join_hot_keys(events, marks, ["parentid"], "inner")
+        join_hot_keys(events, marks, ["parentid"], "inner", spread_by=events.columns)
         .select(*events.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -66,16 +66,16 @@ def describe_milestones(
     time, post type and history type.
     """
     columns = ["parentid", "creationdate", "postid", "posthistorytypeid", "posttypeid", "reason"]
-    rows = stage(shown.select(columns))
+    shown = stage(shown.select(columns))
     is_start = F.col("reason") == "start"
-    rows = rows.where(is_start).unionByName(rows.where(~is_start).distinct())
+    rows = shown.where(is_start).unionByName(shown.where(~is_start).distinct())
     texts = posts.select(F.col("id").alias("postid"), "title", "owneruserid", "body", "tags")
     for name, lookup in (("posthistorytype", history_types), ("posttype", post_types)):
         names = lookup.select(F.col("id").alias("code"), F.col("type").alias(name))
         rows = rows.join(names, F.col(f"{name}id") == F.col("code")).drop("code")
     types = ["posthistorytypeid", "posttypeid", "posthistorytype", "posttype"]
     return (
-        rows.join(texts, "postid")
+        join_hot_keys(rows, texts, ["postid"], "inner", spread_by=columns, source=shown)
         .select("parentid", "creationdate", *texts.columns, *types)
         .orderBy("parentid", F.asc_nulls_last("creationdate"), "posttypeid", "posthistorytypeid")
     )

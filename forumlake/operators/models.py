@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.times import within
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.plan_logs import measured_sorts
 from forumlake.operators.scoring import USER_DAY, with_day
 from forumlake.sources.scratch import stage
@@ -85,7 +85,7 @@ def fit_sort_space(entries: DataFrame) -> DataFrame:
     )
     fitted = F.col("intercept") + F.col("rows_coef") * F.col("r") + F.col("width_coef") * F.col("w")
     return (
-        join_hot_keys(examples, fits, ["sort_space_type"], "inner")
+        join_hot_keys(examples, stage(fits), ["sort_space_type"], "inner", spread_by=["r", "y"])
         .groupBy(fits.columns)
         .agg(F.sqrt(F.avg((F.col("y") - fitted) ** 2)).alias("rmse"))
     )

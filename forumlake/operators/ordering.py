@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.joins import join_hot_keys, join_lookup
 from forumlake.session import shuffle_partitions
 from forumlake.sources.scratch import stage
 
@@ -65,7 +65,8 @@ def running(
     )
     sliced = _with_slice(rows, cuts, keys, order, "left")
     local = _within_groups(sliced, [*keys, _SLICE], order, sums, previous)
-    return join_hot_keys(local, F.broadcast(carried), [*keys, _SLICE], "left").select(
+    joined = join_lookup(local, F.broadcast(carried), [*keys, _SLICE], "left", nulls_equal=True)
+    return joined.select(
         *rows.columns,
         *((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
         *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),
@@ -81,8 +82,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def dense_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's distinct ``order`` values from 1, nulls last; equal values share."""
-    ranks = _number(rows.select(*keys, *order).distinct(), keys, order, name)
-    return join_hot_keys(rows, ranks, [*keys, *order], "inner")
+    place = [*keys, *order]
+    ranks = _number(rows.select(place).distinct(), keys, order, name)
+    return join_hot_keys(rows, ranks, place, "inner", spread_by=rows.columns, nulls_equal=True)
 
 
 def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -137,7 +139,8 @@ def _with_slice(
 ) -> DataFrame:
     """Add each row's slice: the number of cuts at or before it, found by binary search."""
     position, number = F.struct(*order), F.col(_SLICE)
-    rows = join_hot_keys(rows, F.broadcast(cuts), keys, how).withColumn(_SLICE, F.lit(0))
+    rows = join_lookup(rows, F.broadcast(cuts), keys, how, nulls_equal=True)
+    rows = rows.withColumn(_SLICE, F.lit(0))
     for power in reversed(range(_slice_count(rows).bit_length())):
         passed = F.get(_CUTS, number + (2**power - 1)) <= position
         rows = rows.withColumn(_SLICE, F.when(passed, number + 2**power).otherwise(number))

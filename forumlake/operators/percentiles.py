@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import join_hot_keys, literal_rows, stacked
+from forumlake.operators.frames import literal_rows, stacked
+from forumlake.operators.joins import join_lookup
 from forumlake.operators.ordering import running
 from forumlake.sources.scratch import stage
 
@@ -81,7 +82,10 @@ def assign_tiers(rows: DataFrame, tiers: Sequence[Tiers], by: Sequence[str] = ()
         for tier in tiers
     ]
     cuts = ranked.groupBy(*by).agg(F.struct(*bounds).alias("_cuts"))
-    rows = join_hot_keys(rows, cuts, by, "left") if by else rows.withColumn("_cuts", cuts.scalar())
+    if by:
+        rows = join_lookup(rows, stage(cuts), by, "left", nulls_equal=True)
+    else:
+        rows = rows.withColumn("_cuts", cuts.scalar())
     return rows.withColumns({tier.name: _label(tier) for tier in tiers}).drop("_cuts")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.ancestry import descendants
 from forumlake.operators.frames import Tables, union_labelled
-from forumlake.operators.integrity import parent_named_by
+from forumlake.operators.integrity import join_keys, parent_named_by
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.key_graph import parents_first
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
@@ -34,17 +35,17 @@ def mark_broken_rows(tables: Tables, keys: Sequence[ForeignKey]) -> dict[str, Da
     marked: dict[str, DataFrame] = {}
     fates: dict[str, DataFrame] = {}
     for name in dict.fromkeys([*parents_first(across), *tables]):
-        rows = tables[name].withColumn(_BREAK, _break(F.lit(None).cast("int"), ""))
-        for key in across:
-            if key.table == name:
-                rows = _follow(rows, key, fates[key.parent])
+        table = tables[name]
+        rows = fates[name] = _unbroken(table)
+        outgoing = [key for key in across if key.table == name]
+        for key in outgoing:
+            rows = _follow(rows, table, key, fates[key.parent])
         if name in own:
-            fates[name] = stage(_follow_within_table(rows, own[name]))
-            broken = fates[name].where(F.col(_BREAK).isNotNull())
-            rows = tables[name].join(broken, "id", "left")
-        elif any(key.parent == name for key in across):
+            fates[name] = stage(_follow_within_table(rows, table, own[name]))
+            rows = table.join(stage(fates[name].dropna(subset=_BREAK)), "id", "left")
+        elif outgoing and any(key.parent == name for key in across):
             fates[name] = stage(rows.select("id", _BREAK))
-        marked[name] = rows.select(*tables[name].columns, f"{_BREAK}.*")
+        marked[name] = rows.select(*table.columns, f"{_BREAK}.*")
     return marked
 
 
@@ -71,24 +72,27 @@ def _break(sweep: Column, via: str) -> Column:
     return F.when(sweep.isNotNull(), F.struct(sweep.alias("round_no"), F.lit(via).alias("via")))
 
 
-def _follow(rows: DataFrame, key: ForeignKey, fates: DataFrame) -> DataFrame:
-    """Break the rows whose parent is missing from ``fates`` or is broken there."""
-    parents = fates.select(F.col("id").alias("_parent"), F.col(_BREAK).round_no.alias("_sweep"))
-    missing = parent_named_by(key).isNotNull() & F.col("_parent").isNull()
-    sweep = F.when(missing, 1).otherwise(F.col("_sweep") + 1)
+def _unbroken(table: DataFrame) -> DataFrame:
+    return table.withColumn(_BREAK, _break(F.lit(None).cast("int"), ""))
+
+
+def _follow(rows: DataFrame, table: DataFrame, key: ForeignKey, fates: DataFrame) -> DataFrame:
+    """Break those of a table's rows whose parent is missing from ``fates`` or is broken there."""
+    # A sound parent is told from a missing one by sweep 0.
+    parents = fates.select("id", F.zeroifnull(F.col(_BREAK).round_no).alias("_sweep"))
+    missing = parent_named_by(key).isNotNull() & F.col("_sweep").isNull()
+    sweep = F.when(missing, 1).when(F.col("_sweep") > 0, F.col("_sweep") + 1)
     return (
-        rows.join(parents, parent_named_by(key) == F.col("_parent"), "left")
+        join_hot_keys(rows, parents, join_keys(key), "left", source=table)
         .withColumn(_BREAK, F.least(_BREAK, _break(sweep, key.via)))
-        .drop("_parent", "_sweep")
+        .drop("_sweep")
     )
 
 
-def _follow_within_table(rows: DataFrame, key: ForeignKey) -> DataFrame:
+def _follow_within_table(rows: DataFrame, table: DataFrame, key: ForeignKey) -> DataFrame:
     """Each row's ``id`` and break, after breaks have passed down the table's own key."""
-    present = rows.select("id", _break(F.lit(None).cast("int"), "").alias(_BREAK))
-    direct = stage(
-        _follow(rows, key, present).select("id", parent_named_by(key).alias("parent_id"), _BREAK)
-    )
+    rows = _follow(rows, table, key, _unbroken(table))
+    direct = stage(rows.select("id", parent_named_by(key).alias("parent_id"), _BREAK))
     sweep = F.col(_BREAK).round_no
     fates = direct.select("id", _BREAK)
     for first in range(1, (direct.agg(F.max(sweep)).first()[0] or 0) + 1):

@@ -15,6 +15,7 @@ from forumlake.operators.archive import Archive, place
 from forumlake.operators.cascade import REMOVED_BY, Cascade
 from forumlake.operators.frames import Tables, union_all, union_labelled
 from forumlake.operators.integrity import references, require_none
+from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.forum import KEYS_TO_POSTS
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
@@ -93,10 +94,11 @@ def cross_era_references(tables: Tables, keys: Sequence[ForeignKey], eras: Eras)
     """The positive values of ``keys``, in archived rows, that name no post of the same era."""
     placed = {n: rows.where(F.col("era").isNotNull()) for n, rows in place(tables, eras).items()}
     targets = placed["posts"].select("id", "era").toDF("target_id", "target_era")
+    positive_keys = [replace(key, positive_only=True) for key in keys]
+    links = references(placed, positive_keys, ("id", "era"))
+    links = links.withColumnRenamed("parent_id", "target_id")
     return (
-        references(placed, [replace(key, positive_only=True) for key in keys], ("id", "era"))
-        .withColumnRenamed("parent_id", "target_id")
-        .join(targets, "target_id", "left")
+        join_hot_keys(links, targets, ["target_id"], "left")
         .where(~F.col("era").eqNullSafe(F.col("target_era")))
         .select("table_name", "id", "via", "era", "target_id", "target_era")
     )

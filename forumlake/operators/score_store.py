@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumlake.functions.times import ONE_DAY, last_day_before, start_of, within
+from forumlake.functions.times import ONE_DAY, last_day_before, start_of, timestamp, within
 from forumlake.operators.activity import STANDARD_RULES, Rules, weighted_events
-from forumlake.operators.frames import Tables
+from forumlake.operators.frames import Tables, union_all
 from forumlake.operators.scoring import (
     IDLE,
     SCORE_SCHEMA,
@@ -27,6 +27,7 @@ from forumlake.sources.scratch import stage
 from forumlake.sources.store import Store, Table
 
 SCORES = "scores"
+BACKFILL = "score_backfill"
 
 Calendar = Literal["observed", "window"]
 
@@ -76,7 +77,7 @@ class ScoreStore:
         table, spans = self._table(), self._spans()
         if days is not None:
             first_day, last_day = days
-            seeds = Seeds(self.tail(start).withColumn("rwn", F.lit(0)), first_day - ONE_DAY)
+            seeds = replace(self.seeds(start), day=first_day - ONE_DAY)
             ledger = Ledger.of(events, last_day, seeds, self.rules)
             new_rows = self._new_days(ledger, events, start).withColumn("run_no", F.lit(run_no))
             table += self.store.write(SCORES, with_month(new_rows), ["month"])
@@ -84,6 +85,12 @@ class ScoreStore:
         saved_spans = [[day.isoformat() for day in span] for span in spans]
         self.store.publish({SCORES: table}, {"score_runs": run_no, "score_spans": saved_spans})
 
+    def backfill(self, ledger: Ledger) -> DataFrame:
+        """Store and return a ledger's standings, from which later windows resume as from rows."""
+        as_last_rows = {"creationdate": timestamp(start_of(ledger.last_day)), "rwn": F.lit(0)}
+        stored = self.store.save(BACKFILL, ledger.standings().withColumns(as_last_rows))
+        return stored.drop("creationdate")
+
     def rows(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored event and idle rows of ``[start, end)``."""
         return self._read(start, end).drop("run_no", "month")
@@ -103,10 +110,19 @@ class ScoreStore:
         """``tot`` and ``tot_idle_score`` of each user's last stored row before a midnight."""
         last = F.max(F.struct("creationdate", "rwn", "tot", "tot_idle_score"))
         earlier = self._read(self._tail_start(before.date()), before)
+        if BACKFILL in self.store.tables:
+            backfilled = self.store.read(BACKFILL).where(within("creationdate", None, before))
+            earlier = union_all([earlier, backfilled])
         return earlier.groupBy("user_id").agg(last.alias("last")).select("user_id", "last.*")
 
+    def seeds(self, start: datetime) -> Seeds:
+        """The ``tail`` before a window, from which its rows are numbered anew."""
+        return Seeds(self.tail(start).withColumn("rwn", F.lit(0)), last_day_before(start))
+
     def earliest_time(self) -> datetime | None:
-        """The time of the earliest stored row, read from the first month alone."""
+        """The time of the earliest backfilled event, or else of the earliest stored row."""
+        if BACKFILL in self.store.tables:
+            return self.store.read(BACKFILL).agg(F.min("first_seen")).first()[0]
         table = self._table()
         if not table.folders:
             return None

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.operators.activity import STANDARD_RULES, Rules
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import running
 from forumlake.session import shuffle_partitions
 from forumlake.sources.scratch import stage
@@ -126,8 +127,9 @@ class Ledger:
 
     def event_rows(self, events: DataFrame) -> DataFrame:
         """The events from ``stage_events``, numbered by time, post and action, with totals."""
+        events = with_day(events)
         within_day = running(
-            with_day(events),
+            events,
             USER_DAY,
             ["creationdate", "postid", "action", "tiebreak"],
             sums={"earned": F.col("score"), "place": F.lit(1)},
@@ -137,7 +139,10 @@ class Ledger:
             (F.col("tot") - F.col("points")).alias("opening_total"),
             (F.col("rwn") - F.col("event_count")).alias("opening_rows"),
         )
-        return within_day.join(opening, USER_DAY).select(
+        rows = join_hot_keys(
+            within_day, opening, USER_DAY, "inner", spread_by=["tiebreak"], source=events
+        )
+        return rows.select(
             "user_id",
             "creationdate",
             "postid",

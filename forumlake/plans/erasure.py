@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumlake.operators import ancestry, erasure, integrity
 from forumlake.operators.cascade import Cascade, step_level
 from forumlake.operators.frames import union_all, union_labelled
+from forumlake.operators.joins import join_hot_keys
 from forumlake.plans.defaults import DORMANT_BEFORE, ERASED_USER
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, UNDECLARED_LINKS
 from forumlake.sources.specs import ForeignKey
@@ -110,9 +111,10 @@ def erasure_leftover_references(
     """List the rows that would still name an erased user or post, where no foreign key leads."""
     users, posts, history = read_tables(spark, data_dir, ["users", "posts", "posthistory"]).values()
     subjects = erasure.dormant_users(users, dormant_before)
-    owners = subjects.toDF("owneruserid")
-    erased = {"users": subjects, "posts": posts.join(owners, "owneruserid", "left_semi")}
-    survivors = {"posts": posts.join(owners, "owneruserid", "left_anti"), "posthistory": history}
+    by_owner = {"id": F.col("owneruserid")}
+    erased = {"users": subjects, "posts": join_hot_keys(posts, subjects, by_owner, "left_semi")}
+    kept = join_hot_keys(posts, subjects, by_owner, "left_anti")
+    survivors = {"posts": kept, "posthistory": history}
     leftovers = integrity.references_to(survivors, UNDECLARED_LINKS, erased)
     return leftovers.distinct().withColumnsRenamed(
         {"parent_table": "erased_table", "parent_id": "erased_id"}
@@ -125,7 +127,8 @@ def erasure_thread_closure(
     """List the dormant users' posts and all posts under them, with the rows that go with each."""
     posts = read_table(spark, data_dir, "posts")
     subjects = erasure.dormant_users(read_table(spark, data_dir, "users"), dormant_before)
-    nodes = posts.join(subjects.toDF("seed"), F.col("owneruserid") == F.col("seed"), "left")
+    seeds = subjects.withColumn("seed", F.col("id"))
+    nodes = join_hot_keys(posts, seeds, {"id": F.col("owneruserid")}, "left")
     parent = F.when(F.col("parentid") > 0, F.col("parentid"))
     erased = ancestry.descendants(nodes.withColumn("parent_id", parent))
 

@@ -94,10 +94,15 @@ def scores_daily_snapshot(
 
 
 def scores_all_time(
-    spark: SparkSession, data_dir: str, *, end: datetime = SCORING_END
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, end: datetime = SCORING_END
 ) -> DataFrame:
-    """Compute every user's total and idle counter over the whole history."""
-    return _ledger(_tables(spark, data_dir), None, end).standings().drop("rwn", "event_count")
+    """Compute every user's total and idle counter over the whole history.
+
+    With ``out_dir`` they are stored there, and the next window scored into it resumes from them.
+    """
+    ledger = _ledger(_tables(spark, data_dir), None, end)
+    users = ScoreStore(Store(spark, out_dir)).backfill(ledger) if out_dir else ledger.standings()
+    return users.drop("rwn", "event_count")
 
 
 def idle_streaks(spark: SparkSession, data_dir: str, *, end: datetime = SCORING_END) -> DataFrame:

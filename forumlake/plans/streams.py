@@ -14,6 +14,7 @@ from forumlake.operators.archive import Archive
 from forumlake.operators.engagement import cohort_answers
 from forumlake.operators.frames import union_labelled
 from forumlake.operators.layouts import HISTORY_LAYOUT
+from forumlake.operators.score_store import ScoreStore
 from forumlake.plans.defaults import COHORT_AS_OF, SCORING_END, SCORING_START
 from forumlake.session import map_concurrently
 from forumlake.sources.forum import ACTIVITY_TABLES
@@ -47,10 +48,16 @@ def stream_scores_late_cutoff(
     start: datetime = SCORING_START,
     end: datetime = SCORING_END,
     lateness_hours: int = 48,
+    resume_from: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Score each day for good after an allowed lateness, and set aside what arrives later."""
+    """Score each day for good after an allowed lateness, and set aside what arrives later.
+
+    ``resume_from`` is a store of batch scores whose totals at ``start`` the stream continues.
+    """
     job = ClosingScores(Store.open(spark, out_dir, "scores"), timedelta(hours=lateness_hours))
+    if resume_from:
+        job.seed(ScoreStore(Store(spark, resume_from)).seeds(start))
     job.run(score_arrivals(stream_tables(spark, data_dir, ACTIVITY_TABLES), start, end), interval)
     return job.outcomes()
 

@@ -135,6 +135,8 @@ class Store:
     def read(self, table: str | Table) -> DataFrame:
         """The rows of a published table, or of any written table or part of one."""
         if isinstance(table, str):
+            if table not in self.tables:
+                raise KeyError(f"{self.files.root} has no {table!r}, only {sorted(self.tables)}")
             table = self.tables[table]
         if not table.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.eras import NO_ERA
 from forumlake.operators.archive import PLACED_BY, POST_TIME, Archive
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.layouts import LEVELS, Layout, split_set_aside, stored_layout
 from forumlake.sources.store import QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX, Store
 from forumlake.streaming.job import Changes, StreamJob
@@ -39,10 +40,9 @@ class ArchiveIngest(StreamJob):
     def __init__(self, archive: Archive, name: str, posts: DataFrame, users: DataFrame) -> None:
         super().__init__(archive.store, name)
         self.archive = archive
-        self.posts = posts.select(
-            F.col("id").alias("known_post"), F.col("lastactivitydate").alias(POST_TIME)
-        )
-        self.users = users.select(F.col("id").alias("known_user"))
+        post_time = F.col("lastactivitydate").alias(POST_TIME)
+        self.posts = posts.select("id", post_time, F.lit(True).alias("known_post"))
+        self.users = users.select("id", F.lit(True).alias("known_user"))
 
     def apply(self, batch: DataFrame) -> Changes:
         era = self.archive.eras.name_of(POST_TIME)
@@ -51,12 +51,10 @@ class ArchiveIngest(StreamJob):
             .when(era.isNull(), "no_era")
             .when(F.col("userid").isNotNull() & F.col("known_user").isNull(), "no_user")
         )
-        checked = (
-            batch.join(self.posts, F.col(PLACED_BY[self.name]) == F.col("known_post"), "left")
-            .join(self.users, F.col("userid") == F.col("known_user"), "left")
-            .select(*batch.columns, POST_TIME, status.alias("status"))
-            .withColumn("era", F.when(F.col("status").isNull(), era).otherwise(NO_ERA))
-        )
+        rows = join_hot_keys(batch, self.posts, {"id": F.col(PLACED_BY[self.name])}, "left")
+        rows = join_hot_keys(rows, self.users, {"id": F.col("userid")}, "left", source=batch)
+        era_if_sound = F.when(status.isNull(), era).otherwise(NO_ERA).alias("era")
+        checked = rows.select(*batch.columns, POST_TIME, status.alias("status"), era_if_sound)
         written = self.store.write(self.name, checked, ["era"])
         sound = written.without("era", NO_ERA).select(*batch.columns, POST_TIME, "era")
         rejected = written.only("era", NO_ERA).select(*batch.columns, "status", "era")

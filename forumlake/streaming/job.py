@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumlake.operators.frames import join_hot_keys
+from forumlake.operators.frames import union_all
+from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.scratch import short_lived_scratch, stage
 from forumlake.sources.store import Store, Table
 
@@ -73,15 +74,14 @@ class StreamJob(ABC):
             return
         with short_lived_scratch():
             changes = self.apply(batch)
-        tables = {
-            name: self._folded(name, self.store.appended(name, written), batch_id + 1)
-            for name, written in changes.appended.items()
-        }
+        tables = {name: self.store.appended(name, new) for name, new in changes.appended.items()}
         # Purging first leaves readers of the previous state the time of one batch to finish.
         self.store.purge()
         self.store.publish(
             {**tables, **changes.replaced}, {**changes.properties, self._progress_key: batch_id}
         )
+        if (newest := _writes_to_fold(batch_id + 1)) > 1:
+            self.store.publish({name: self._folded(name, newest) for name in tables})
 
     def first_arrivals(self, batch: DataFrame, key: str, *seen_in: str) -> DataFrame:
         """The distinct rows whose ``key`` is in none of the tables ``seen_in``."""
@@ -90,23 +90,27 @@ class StreamJob(ABC):
             rows = stage(rows)
             # Keys mostly ascend, so file statistics let the scan skip the older rows.
             in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-            for name in known:
-                seen = self.store.read(name).where(in_range).select(key)
-                rows = join_hot_keys(rows, seen, [key], "left_anti")
+            seen = union_all(self.store.read(name).select(key) for name in known).where(in_range)
+            rows = join_hot_keys(rows, seen, [key], "left_anti", spread_by=rows.columns)
         return rows
 
     @property
     def _progress_key(self) -> str:
         return f"last_batch.{self.name}"
 
-    def _folded(self, name: str, table: Table, batch_count: int) -> Table:
-        newest = 1
-        while batch_count > 0 and batch_count % FOLD_FAN_IN == 0:
-            batch_count //= FOLD_FAN_IN
-            newest += FOLD_FAN_IN - 1
-        if newest == 1:
-            return table
+    def _folded(self, name: str, newest: int) -> Table:
+        """A table with its ``newest`` writes rewritten as one."""
+        table = self.store.tables[name]
         rows = self.store.read(replace(table, writes=table.writes[-newest:]))
         rows = rows.hint("rebalance", *table.partition_by)
         older = replace(table, writes=table.writes[:-newest])
         return older + self.store.write(name, rows, table.partition_by)
+
+
+def _writes_to_fold(batch_count: int) -> int:
+    """How many writes merge when the count of batches, in base ``FOLD_FAN_IN``, carries over."""
+    writes = 1
+    while batch_count > 0 and batch_count % FOLD_FAN_IN == 0:
+        batch_count //= FOLD_FAN_IN
+        writes += FOLD_FAN_IN - 1
+    return writes

@@ -19,6 +19,7 @@ from forumlake.operators.activity import (
     weigh,
 )
 from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.score_store import SCORES, with_month
 from forumlake.operators.scoring import SCORE_SCHEMA, Ledger, Seeds, stage_events, with_day
 from forumlake.sources.scratch import stage
@@ -126,8 +127,9 @@ class RevisingScores(_ScoreStream):
             .groupBy("user_id")
             .agg(F.min("activity_day").alias("changed_on"))
         )
-        history = earlier.join(changed, "user_id", "left_semi")
-        events = self._events(arrived.unionByName(history), accepted)
+        actions = arrived.unionByName(earlier)
+        theirs = join_hot_keys(actions, changed, ["user_id"], "inner", spread_by=actions.columns)
+        events = self._events(theirs, accepted)
 
         seeds = None
         if last_day > self.scored_through:
@@ -138,7 +140,7 @@ class RevisingScores(_ScoreStream):
         lines = ledger.lines.join(changed, "user_id", "left").where(
             F.date_add("activity_day", "gap") >= first_stale_day
         )
-        stale = events.join(changed, "user_id").where(F.col("creationdate") >= F.col("changed_on"))
+        stale = events.where(F.col("creationdate") >= F.col("changed_on"))
         return stage_events(stale), replace(ledger, lines=lines).staged()
 
 
@@ -156,20 +158,27 @@ class ClosingScores(_ScoreStream):
         super().__init__(store, "closing_scores", rules)
         self.lateness = lateness
 
+    def seed(self, seeds: Seeds) -> None:
+        """Start from the users' standings after an earlier day, unless scoring has begun."""
+        if self.scored_through is None:
+            standings = self.store.write(STANDINGS, seeds.standings)
+            self.store.publish({STANDINGS: standings}, {"scored_through": seeds.day.isoformat()})
+
     def apply(self, batch: DataFrame) -> Changes:
         arrived, accepted = self._receive(batch)
         closed = self.scored_through
         was_open = within("creationdate", start_of(closed + ONE_DAY) if closed else None, None)
-        sorted_out = {LATE: arrived.where(~was_open), PENDING: arrived.where(was_open)}
-        written = self.store.write_all(sorted_out)
-        received = {**written, ACCEPTED_ANSWERS: accepted}
+        late = self.store.write(LATE, arrived.where(~was_open))
+        received = {LATE: late, ACCEPTED_ANSWERS: accepted}
+        waiting = arrived.where(was_open)
 
         latest = arrived.agg(F.max("creationdate")).first()[0]
         closing = (latest - self.lateness).date() - ONE_DAY if latest else None
         if closing is None or (closed is not None and closing <= closed):
-            return Changes(received)
+            return Changes({**received, PENDING: self.store.write(PENDING, waiting)})
 
-        waiting = self.store.read(self.store.appended(PENDING, received.pop(PENDING)))
+        if PENDING in self.store.tables:
+            waiting = waiting.unionByName(self.store.read(PENDING))
         stays_open = within("creationdate", start_of(closing + ONE_DAY), None)
         events = stage_events(self._events(waiting.where(~stays_open), accepted))
         seeds = Seeds(self.standings(), closed) if closed else None

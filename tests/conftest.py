@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from forumlake.operators import ordering
+from forumlake.operators import joins, ordering
 from forumlake.session import build_session
 from forumlake.sources.store import Store
 from tests.awkward_forum import write_awkward_forum, write_order_book
@@ -60,6 +60,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def small_slices(monkeypatch):
-    """Cut even small groups into slices, so that test data takes the path of large data."""
+def as_if_large(monkeypatch):
+    """Slice even small groups and salt even small joins, as happens with large data."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", ordering.SAMPLES_PER_SLICE)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)

@@ -1,70 +1,69 @@
-"""With half of all rows under one key, and nothing small enough to broadcast, joins are split."""
+"""With half of all rows under one key, and no help from Spark, no task gets them all."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from forumlake.functions.eras import FIVE_YEAR_ERAS
-from forumlake.operators import integrity, recency
+from forumlake.operators import integrity
 from forumlake.operators.archive import place
 from forumlake.operators.cascade import Cascade
 from forumlake.operators.families import family_events, family_members, rank_family_events
+from forumlake.operators.joins import join_hot_keys, join_lookup
 from forumlake.operators.milestones import milestones
+from forumlake.operators.repair import mark_broken_rows
 from forumlake.sources.forum import FOREIGN_KEYS
-from tests.support import settings
+from tests.support import bag, frame, settings
 
-# Thresholds scaled down to the test tables, and no leave to add shuffles for the sake of skew.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-}
 KEYS = [key for key in FOREIGN_KEYS if key.table in ("posts", "votes")]
 
 
+@pytest.fixture(autouse=True)
+def without_broadcasts_or_adaptive_execution(spark, as_if_large):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, unaided):
+        yield
+
+
 @pytest.fixture
 def tables(spark):
     number = F.col("id")
     hot = F.when(number % 2 == 0, 1).otherwise(number)
     time = F.expr("TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, id)")
-    rows = spark.range(1, 20_000, numPartitions=8).withColumns(
+    rows = spark.range(1, 20_000).withColumns(
         {"creationdate": time, "lastactivitydate": time, "postid": hot, "userid": hot}
     )
-    with settings(spark, AS_IF_LARGE):
-        yield {
-            "users": rows,
-            "posts": rows.withColumns(
-                {"owneruserid": hot, "parentid": number, "posttypeid": F.lit(1)}
-            ),
-            "votes": rows,
-            "posthistory": rows.withColumn("posthistorytypeid", number % 12),
-        }
+    return {
+        "users": rows,
+        "posts": rows.withColumns({"owneruserid": hot, "parentid": number, "posttypeid": F.lit(1)}),
+        "votes": rows.drop("lastactivitydate"),
+        "posthistory": rows.withColumn("posthistorytypeid", number % 13),
+    }
 
 
 def events(tables):
     return family_events(tables["posthistory"], family_members(tables["posts"]))
 
 
-def cascade(tables):
-    return Cascade(tables, KEYS, "users", F.col("id") % 3 == 0, "id", dry_run=True)
-
-
 OPERATORS = {
-    "placing": lambda tables: place(tables, FIVE_YEAR_ERAS)["votes"],
-    "cascade": lambda tables: cascade(tables).survivors("votes"),
-    "blockers": lambda tables: integrity.delete_blockers(tables, KEYS, tables),
+    "placing": lambda tables: place(tables)["votes"],
+    "cascade": lambda tables: Cascade(tables, KEYS, "users", F.col("id") > 9).marked["votes"],
+    "references": lambda tables: integrity.references_to(tables, KEYS[:1], tables),
+    "repair": lambda tables: mark_broken_rows(tables, KEYS)["votes"],
+    "events": events,
     "ranking": lambda tables: rank_family_events(events(tables)),
     "milestones": lambda tables: milestones(events(tables)),
-    "lookback": lambda tables: recency.audit_lookback(
-        tables["posts"], "owneruserid", "lastactivitydate", "creationdate", 1
-    ),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_the_hot_partition_is_split(tables, name, capsys):
-    result = OPERATORS[name](tables)
-    result.toArrow()
-    result.explain()
-    assert "skew=true" in capsys.readouterr().out
+def test_the_hot_key_is_spread_over_tasks(tables, name):
+    tasks = OPERATORS[name](tables).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_equal", [False, True])
+def test_salting_changes_no_result(spark, how, nulls_equal):
+    rows = frame(spark, "id int, key bigint", enumerate([1, 2, None] * 30 + list(range(20))))
+    lookup = frame(spark, "key int, note string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
+    salted = join_hot_keys(rows, lookup, ["key"], how, nulls_equal=nulls_equal)
+    assert bag(salted) == bag(join_lookup(rows, lookup, ["key"], how, nulls_equal=nulls_equal))

@@ -146,7 +146,7 @@ def each(jobs):
 
 
 @each(STATEMENTS)
-@pytest.mark.usefixtures("small_slices")
+@pytest.mark.usefixtures("as_if_large")
 def test_on_awkward_data(spark, job, awkward_dir):
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
 

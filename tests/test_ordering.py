@@ -8,7 +8,7 @@ from forumlake.operators.ordering import dense_rank, number_rows, running
 from forumlake.sources.scratch import stage
 from tests.support import bag, settings
 
-pytestmark = pytest.mark.usefixtures("small_slices")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture(scope="module")

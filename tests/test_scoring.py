@@ -8,6 +8,7 @@ import pytest
 from forumlake.operators.activity import POINTS, Rules
 from forumlake.operators.score_store import ScoreStore
 from forumlake.operators.scoring import Ledger, Seeds, stage_events
+from forumlake.plans.scoring import scores_all_time
 from forumlake.sources.forum import ACTIVITY_TABLES
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_tables
@@ -65,7 +66,7 @@ def test_half_a_year_of_one_seeded_user(spark):
     assert (len(rows), rows[-1].tot_idle_score) == (170, -18)
 
 
-@pytest.mark.usefixtures("small_slices")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("rules", [Rules(), Rules(idle_days=3, penalty=4), Rules(idle_days=1)])
 def test_the_closed_form_equals_a_daily_loop(spark, rules):
     random, days = Random(7), 130
@@ -113,7 +114,17 @@ def test_three_windows_equal_one(spark, store, tmp_path):
     assert all("month=2022-04" in path for path in reopened(store).tail(day(100)).inputFiles())
 
 
-def test_a_backfilled_window_also_seeds_later_ones(spark, store, tmp_path):
+def test_a_window_resumes_from_all_time_standings(spark, store, tmp_path):
+    tables = commenting(spark, tmp_path / "in", *[(1, 0)] * 4, (2, 19), (3, 25))
+    scores_all_time(spark, f"{tmp_path}/in", store.files.root, end=day(20))
+    reopened(store).update(tables, day(20), day(60), calendar="window")
+    whole = ScoreStore(Store(spark, f"{tmp_path}/whole"))
+    whole.update(tables, day(0), day(60), calendar="window")
+
+    assert bag(reopened(store).rows().drop("rwn")) == bag(whole.rows(day(20)).drop("rwn"))
+
+
+def test_a_window_scored_out_of_order_also_seeds_later_ones(spark, store, tmp_path):
     tables = commenting(spark, tmp_path / "in", (1, 3), (2, 70))
     for start, end in ((60, 90), (0, 30)):
         reopened(store).update(tables, day(start), day(end))

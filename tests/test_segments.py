@@ -20,7 +20,7 @@ def test_equal_cuts_leave_a_tier_empty(spark):
     assert bag(tiered, "tier") == {("middle",): 8, ("high",): 2, (None,): 1}
 
 
-@pytest.mark.usefixtures("small_slices")
+@pytest.mark.usefixtures("as_if_large")
 def test_ranks_are_rounded_up_exactly(spark):
     values = spark.range(1, 701).select("id", F.col("id") + 2**62).toDF("small", "big")
     percents = range(101)

@@ -7,7 +7,15 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from forumlake.plans import archive, layouts, layouts_sql, plan_logs_sql, scoring_sql, streams
+from forumlake.plans import (
+    archive,
+    layouts,
+    layouts_sql,
+    plan_logs_sql,
+    scoring,
+    scoring_sql,
+    streams,
+)
 from forumlake.plans import streams_sql as sql
 from forumlake.sources.forum import ACTIVITY_TABLES, SPECS
 from forumlake.sources.store import Merge, Store
@@ -148,6 +156,19 @@ def test_closed_days_equal_the_batch_scores_when_nothing_is_late(spark, awkward_
     assert_matches_sql(rows.where("status = 'scored'").drop("status"), closed, awkward_dir)
 
 
+def test_live_scores_resume_from_batch_scores(spark, tmp_path):
+    comments = [*(comment(n, 1, 0) for n in range(4)), comment(4, 2, 9), comment(5, 2, 31)]
+    data_dir = write_forum(tmp_path / "in", postcomments=comments)
+    scoring.score_window(spark, data_dir, f"{tmp_path}/batch", end=day(10))
+    live = streams.stream_scores_late_cutoff(
+        spark, data_dir, start=day(10), lateness_hours=0, resume_from=f"{tmp_path}/batch"
+    )
+    assert set(bag(live.where("rwn = 21"), "user_id", "creationdate", "tot", "tot_idle_score")) == {
+        (1, day(30), 3, 0),
+        (2, day(30), 2, -21),
+    }
+
+
 def test_a_batch_that_is_delivered_again_is_skipped_and_writes_stay_few(spark, store):
     total = Merge([], {"id": "sum(id)"})
     for batch_id in [0, 0, *range(1, 7), 6]:
