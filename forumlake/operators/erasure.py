@@ -1,4 +1,4 @@
-"""What the erasure of each subject reaches, kept apart by subject. Tables are keyed by ``id``."""
+"""What an erasure would reach and leave, without removing anything. Tables are keyed by ``id``."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.times import within
+from forumlake.operators.ancestry import descendants
 from forumlake.operators.cascade import step_level
-from forumlake.operators.frames import Tables, union_all
-from forumlake.operators.integrity import join_keys, parent_named_by, references
+from forumlake.operators.frames import Tables, union_all, union_labelled
+from forumlake.operators.integrity import join_keys, parent_named_by, references, references_to
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.key_graph import hops_to
 from forumlake.sources.scratch import stage
@@ -86,6 +87,40 @@ def removals_per_subject(tables: Tables, keys: Sequence[ForeignKey], root: str)
     return union_all(counts).dropna(subset="subject_id")
 
 
+def leftover_references(
+    tables: Tables, links: Sequence[ForeignKey], subjects: DataFrame
+) -> DataFrame:
+    """The distinct rows that outlive the subjects and their posts, yet name one by ``links``."""
+    posts, subjects = tables["posts"], stage(subjects)
+    owned = stage(_by_owner(posts, subjects, "left_semi").select("id"))
+    erased = {"users": subjects, "posts": owned}
+    survivors = {**tables, "posts": _by_owner(posts, subjects, "left_anti")}
+    leftovers = references_to(survivors, links, erased).distinct()
+    return leftovers.withColumnsRenamed({"parent_table": "erased_table", "parent_id": "erased_id"})
+
+
+def erased_threads(posts: DataFrame, subjects: DataFrame, dependents: Tables) -> DataFrame:
+    """The subjects' posts and all posts under them: ``postid``, ``depth`` and ``subject_id``.
+
+    A column named after each of ``dependents`` counts its distinct ids with that ``postid``.
+    """
+    nodes = _by_owner(posts, subjects.withColumn("seed", F.col("id")), "left")
+    nodes = nodes.withColumn("parent_id", F.when(F.col("parentid") > 0, F.col("parentid")))
+    erased = stage(descendants(nodes).toDF("postid", "depth", "subject_id"))
+    rows = union_labelled({name: rows.select("id", "postid") for name, rows in dependents.items()})
+    counts = (
+        join_hot_keys(rows, erased.select("postid"), ["postid"], "left_semi")
+        .distinct()
+        .groupBy("postid")
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in dependents))
+    )
+    return erased.join(counts, "postid", "left").fillna(0)
+
+
+def _by_owner(posts: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    return join_hot_keys(posts, users, {"id": F.col("owneruserid")}, how)
+
+
 def _join_parents(
     rows: DataFrame, table: DataFrame, keys: Sequence[ForeignKey], parents: Tables
 ) -> tuple[DataFrame, list[Column]]:

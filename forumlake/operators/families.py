@@ -52,6 +52,7 @@ def number_instants(events: DataFrame, name: str) -> DataFrame:
 def rank_family_events(events: DataFrame) -> DataFrame:
     """The events of families with a known start, with their instant's number as ``grp``."""
     events = stage(events)
-    started = events.where(has_history_type(*CREATION_TYPES)).select("parentid").distinct()
-    kept = join_hot_keys(events, started, ["parentid"], "left_semi", spread_by=["history_id"])
-    return number_instants(stage(kept), "grp")
+    has_start = F.bool_or(has_history_type(*CREATION_TYPES)).alias("has_start")
+    unstarted = stage(events.groupBy("parentid").agg(has_start).where(~F.col("has_start")))
+    kept = join_hot_keys(events, unstarted, ["parentid"], "left_anti", spread_by=["history_id"])
+    return number_instants(kept, "grp")

@@ -27,6 +27,7 @@ MAX_SLICES = 16_384
 
 _SLICE = "_slice"
 _CUTS = "_cuts"
+_POSITION = "_position"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -75,9 +76,8 @@ def running(
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the unique ``order`` with nulls last."""
-    return _number(rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE], order, name).drop(
-        _WHOLE_TABLE
-    )
+    one_group = rows.withColumn(_WHOLE_TABLE, F.lit(0))
+    return _number(one_group, [_WHOLE_TABLE], order, name).drop(_WHOLE_TABLE)
 
 
 def dense_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -126,10 +126,10 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = stage(
         rows.sample(1 / stride, seed=0)
-        .select(*keys, F.struct(*order).alias("_position"), place.alias("_place"))
+        .select(*keys, F.struct(*order).alias(_POSITION), place.alias("_place"))
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias(_CUTS))
+        .agg(F.sort_array(F.collect_set(_POSITION)).alias(_CUTS))
     )
     return None if cuts.isEmpty() else cuts
 
@@ -138,10 +138,10 @@ def _with_slice(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], how: str
 ) -> DataFrame:
     """Add each row's slice: the number of cuts at or before it, found by binary search."""
-    position, number = F.struct(*order), F.col(_SLICE)
     rows = join_lookup(rows, F.broadcast(cuts), keys, how, nulls_equal=True)
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumns({_POSITION: F.struct(*order), _SLICE: F.lit(0)})
+    number = F.col(_SLICE)
     for power in reversed(range(_slice_count(rows).bit_length())):
-        passed = F.get(_CUTS, number + (2**power - 1)) <= position
+        passed = F.get(_CUTS, number + (2**power - 1)) <= F.col(_POSITION)
         rows = rows.withColumn(_SLICE, F.when(passed, number + 2**power).otherwise(number))
-    return rows.drop(_CUTS)
+    return rows.drop(_CUTS, _POSITION)

@@ -8,15 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.operators import ancestry, erasure, integrity
+from forumlake.operators import erasure
 from forumlake.operators.cascade import Cascade, step_level
-from forumlake.operators.frames import union_all, union_labelled
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, ERASED_USER
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, UNDECLARED_LINKS
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
-from forumlake.sources.tables import read_table, read_tables
+from forumlake.sources.tables import read_tables
 
 # An order book, whose chains of keys are longer than the forum's and meet again in one table.
 ORDER_BOOK_KEYS = (
@@ -36,6 +35,11 @@ REMOVED_COLUMNS = {
     "postlinks": "links_removed",
     "tags": "tags_removed",
 }
+THREAD_COLUMNS = {
+    "postcomments": "comments_removed",
+    "votes": "votes_removed",
+    "posthistory": "history_removed",
+}
 
 
 def erase_user(
@@ -109,41 +113,19 @@ def erasure_leftover_references(
     spark: SparkSession, data_dir: str, *, dormant_before: datetime = DORMANT_BEFORE
 ) -> DataFrame:
     """List the rows that would still name an erased user or post, where no foreign key leads."""
-    users, posts, history = read_tables(spark, data_dir, ["users", "posts", "posthistory"]).values()
-    subjects = erasure.dormant_users(users, dormant_before)
-    by_owner = {"id": F.col("owneruserid")}
-    erased = {"users": subjects, "posts": join_hot_keys(posts, subjects, by_owner, "left_semi")}
-    kept = join_hot_keys(posts, subjects, by_owner, "left_anti")
-    survivors = {"posts": kept, "posthistory": history}
-    leftovers = integrity.references_to(survivors, UNDECLARED_LINKS, erased)
-    return leftovers.distinct().withColumnsRenamed(
-        {"parent_table": "erased_table", "parent_id": "erased_id"}
-    )
+    tables = read_tables(spark, data_dir, ["users", "posts", "posthistory"])
+    subjects = erasure.dormant_users(tables["users"], dormant_before)
+    return erasure.leftover_references(tables, UNDECLARED_LINKS, subjects)
 
 
 def erasure_thread_closure(
     spark: SparkSession, data_dir: str, *, dormant_before: datetime = DORMANT_BEFORE
 ) -> DataFrame:
     """List the dormant users' posts and all posts under them, with the rows that go with each."""
-    posts = read_table(spark, data_dir, "posts")
-    subjects = erasure.dormant_users(read_table(spark, data_dir, "users"), dormant_before)
-    seeds = subjects.withColumn("seed", F.col("id"))
-    nodes = join_hot_keys(posts, seeds, {"id": F.col("owneruserid")}, "left")
-    parent = F.when(F.col("parentid") > 0, F.col("parentid"))
-    erased = ancestry.descendants(nodes.withColumn("parent_id", parent))
-
-    history = read_table(spark, data_dir, "posthistory")
-    dependents = {
-        "comments_removed": read_table(spark, data_dir, "postcomments"),
-        "votes_removed": read_table(spark, data_dir, "votes"),
-        "history_removed": history.select("id", "postid").distinct(),
-    }
-    counts = (
-        union_all(rows.select("postid", F.lit(1).alias(name)) for name, rows in dependents.items())
-        .groupBy("postid")
-        .agg(*(F.count(name).alias(name) for name in dependents))
-    )
-    return erased.toDF("postid", "depth", "subject_id").join(counts, "postid", "left").fillna(0)
+    tables = read_tables(spark, data_dir, ["users", "posts", *THREAD_COLUMNS])
+    subjects = erasure.dormant_users(tables["users"], dormant_before)
+    dependents = {column: tables[name] for name, column in THREAD_COLUMNS.items()}
+    return erasure.erased_threads(tables["posts"], subjects, dependents)
 
 
 def erasure_declared_graph(

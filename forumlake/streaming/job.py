@@ -2,7 +2,7 @@
 
 State lives in the store's tables and not in Spark's state store. Rows may arrive years late, so
 no watermark could expire it; and a batch is then an ordinary query, in which hot keys are
-combined before the shuffle or split by adaptive execution.
+combined before the shuffle or salted.
 """
 
 from __future__ import annotations
