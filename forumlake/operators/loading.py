@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from forumlake.functions.text import parse_strictly
-from forumlake.operators.frames import union_all
-from forumlake.operators.integrity import key_violations, require_none
+from forumlake.operators.integrity import require_none, require_unique_keys
+from forumlake.session import map_concurrently
 from forumlake.sources.dump import UNREADABLE, read_dump
 from forumlake.sources.specs import ColumnSpec, TableSpec
 from forumlake.sources.store import QUARANTINE_SUFFIX, Store, Table
@@ -23,30 +23,27 @@ def conform_table(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) ->
     convert, and becomes null), ``null:<column>`` and ``length:<column>``; ``is_valid`` tells
     that it is empty. Each converted column is also kept unchanged as ``raw_<column>``.
     """
-    converted = [
-        column.name
-        for column in spec.columns
-        if column.name in rows.columns and rows.schema[column.name].dataType != column.data_type
-    ]
+    absent = [column for column in spec.columns if column.name not in rows.columns]
+    rows = rows.withColumns({c.name: F.lit(c.default).cast(c.data_type) for c in absent})
+    converted: dict[str, Column] = {}
     checks: dict[str, Column] = {}
-    typed = []
     for column in spec.columns:
-        given = F.col(column.name) if column.name in rows.columns else F.lit(column.default)
-        value = given.cast(column.data_type)
-        if column.name in converted:
-            value = _convert(rows, column)
-            checks[f"type:{column.name}"] = given.isNotNull() & value.isNull()
+        name = column.name
+        if rows.schema[name].dataType != column.data_type:
+            converted[name] = _convert(rows, column)
+            checks[f"type:{name}"] = F.isnotnull(name) & converted[name].isNull()
         if column.required:
-            checks[f"null:{column.name}"] = given.isNull()
+            checks[f"null:{name}"] = F.isnull(name)
         if column.limit is not None:
-            checks[f"length:{column.name}"] = F.length(value) > column.limit
-        typed.append(value.alias(column.name))
+            checks[f"length:{name}"] = F.length(name) > column.limit
 
     faults = F.concat_ws(",", *(F.when(checks[fault], fault) for fault in sorted(checks)))
-    raw = [F.col(name).alias(f"raw_{name}") for name in converted]
-    return rows.select(*keep, *typed, *raw, faults.alias("faults")).withColumn(
-        "is_valid", F.col("faults") == ""
-    )
+    return rows.select(
+        *keep,
+        *(converted[name].alias(name) if name in converted else name for name in spec.names),
+        *(F.col(name).alias(f"raw_{name}") for name in converted),
+        faults.alias("faults"),
+    ).withColumn("is_valid", F.col("faults") == "")
 
 
 def load_dump(store: Store, dump_dir: str, specs: Sequence[TableSpec]) -> None:
@@ -55,22 +52,8 @@ def load_dump(store: Store, dump_dir: str, specs: Sequence[TableSpec]) -> None:
     Overlong and unreadable rows go to ``<table>_quarantine`` with their faults. A missing
     required value or a repeated key raises ``IntegrityError``, and nothing is published.
     """
-    written = store.write_all(
-        {spec.name: _conform_dump(store, dump_dir, spec) for spec in specs}, ["is_valid"]
-    )
-    tables: dict[str, Table] = {}
-    problems = []
-    for spec in specs:
-        tables |= _valid_and_quarantine(spec.name, written[spec.name], spec.names)
-        readable = store.read(written[spec.name]).where(F.col(UNREADABLE).isNull())
-        incomplete = readable.where(~F.col("is_valid") & F.col("faults").contains("null:"))
-        repeated = key_violations(readable, spec.key).withColumn("faults", F.lit("key"))
-        problems += [
-            rows.select(F.lit(spec.name).alias("table_name"), *spec.key, "faults")
-            for rows in (incomplete, repeated)
-        ]
-    require_none(union_all(problems), "missing required values or repeated keys")
-    store.publish(tables)
+    loaded = map_concurrently(store.spark, lambda spec: _load_table(store, dump_dir, spec), specs)
+    store.publish({name: table for tables in loaded.values() for name, table in tables.items()})
 
 
 def load_feed(store: Store, feed: DataFrame, spec: TableSpec, delivery: str) -> DataFrame:
@@ -90,15 +73,22 @@ def _convert(rows: DataFrame, column: ColumnSpec) -> Column:
     return F.col(column.name).try_cast(column.data_type)
 
 
-def _conform_dump(store: Store, dump_dir: str, spec: TableSpec) -> DataFrame:
+def _load_table(store: Store, dump_dir: str, spec: TableSpec) -> dict[str, Table]:
+    """Write and check one table's dump."""
     rows = read_dump(store.spark, f"{dump_dir}/{spec.name}", spec)
-    readable = F.col(UNREADABLE).isNull()
-    return conform_table(rows, spec, keep=[UNREADABLE]).withColumns(
-        {
-            "faults": F.when(readable, F.col("faults")).otherwise("unreadable"),
-            "is_valid": readable & F.col("is_valid"),
-        }
+    readable, is_valid, faults = F.col(UNREADABLE).isNull(), F.col("is_valid"), F.col("faults")
+    rows = (
+        conform_table(rows, spec, keep=[UNREADABLE])
+        .withColumn("faults", F.when(readable, faults).otherwise("unreadable"))
+        .withColumn("is_valid", readable & is_valid)
     )
+    written = store.write(spec.name, rows, ["is_valid"])
+
+    rejected = store.read(written.only("is_valid", "false")).where(readable)
+    incomplete = rejected.where(faults.contains("null:")).select(*spec.key, faults)
+    require_none(incomplete, f"missing required values in {spec.name}")
+    require_unique_keys({spec.name: store.read(written).where(readable)}, spec.key)
+    return _valid_and_quarantine(spec.name, written, spec.names)
 
 
 def _valid_and_quarantine(name: str, written: Table, columns: Sequence[str]) -> dict[str, Table]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from forumlake.functions.eras import Eras
 from forumlake.functions.times import timestamp
@@ -81,15 +81,13 @@ def heavy_keys(rows: DataFrame, column: str, percent: float) -> DataFrame:
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, code points."""
-    columns = [
-        (name, field.name, field.dataType == StringType())
-        for name, rows in tables.items()
-        for field in rows.schema
-    ]
-    cells, first = [], 0
-    for rows in tables.values():
-        cells.append(_cells(rows, first))
-        first += len(rows.columns)
+    columns: list[tuple] = []
+    cells = []
+    for name, rows in tables.items():
+        numbered = list(enumerate(rows.schema, len(columns)))
+        columns += [(n, name, field.name, field.dataType == StringType()) for n, field in numbered]
+        cells.append(_cells(rows, numbered))
+
     values = union_all(cells)
     copies = F.col("count")
     measures = (
@@ -105,7 +103,7 @@ def column_profile(tables: Tables) -> DataFrame:
     )
     expected = literal_rows(
         values.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
+        columns,
         "column_no int, table_name string, column_name string, is_text boolean",
     )
     return (
@@ -116,26 +114,18 @@ def column_profile(tables: Tables) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
-    """One row per cell, with its value in the slot for its type, so nothing is formatted."""
-    slot_of = {
-        field.name: "bigint"
-        if isinstance(field.dataType, IntegralType)
-        else field.dataType.simpleString()
-        for field in rows.schema
-    }
-    slots = sorted({"string", *slot_of.values()})
-    cells = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.col(name).isNull().alias("is_null"),
-            *(
-                (F.col(name) if slot == slot_of[name] else F.lit(None))
-                .cast(slot)
-                .alias(f"as_{slot}")
-                for slot in slots
-            ),
-        )
-        for number, name in enumerate(rows.columns, first_column_no)
-    ]
-    return rows.select(F.inline(F.array(*cells)))
+def _cells(rows: DataFrame, numbered: Sequence[tuple[int, StructField]]) -> DataFrame:
+    """One row per cell, with its value in the slot for its type, so that nothing is formatted."""
+
+    def slot_of(field: StructField) -> str:
+        is_whole = isinstance(field.dataType, IntegralType)
+        return "bigint" if is_whole else field.dataType.simpleString()
+
+    slots = sorted({"string", *map(slot_of, rows.schema)})
+    values = []
+    for number, field in numbered:
+        own = {slot_of(field): f"`{field.name}`"}
+        values += [str(number), f"`{field.name}` IS NULL"]
+        values += [f"CAST({own.get(slot, 'NULL')} AS {slot})" for slot in slots]
+    cells = rows.selectExpr(f"stack({len(numbered)}, {', '.join(values)})")
+    return cells.toDF("column_no", "is_null", *(f"as_{slot}" for slot in slots))

@@ -139,8 +139,8 @@ class Store:
                 raise KeyError(f"{self.files.root} has no {table!r}, only {sorted(self.tables)}")
             table = self.tables[table]
         if not table.folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(1).select(nulls).where(F.lit(False))
+            no_row = F.lit(None).cast(table.schema).alias("row")
+            return self.spark.range(1).select(no_row).select("row.*").where(F.lit(False))
         rows = (
             self.spark.read.schema(table.schema)
             .option("basePath", self.files.url("data"))
