@@ -30,6 +30,7 @@ from forumlake.plans import (
     timelines,
 )
 from forumlake.session import build_session
+from forumlake.sources.specs import ForeignKey
 
 JOB_MODULES = (
     loading,
@@ -49,6 +50,8 @@ JOB_MODULES = (
 # Nobody should be erased because an option was forgotten.
 REQUIRED_OPTIONS = {"user_id"}
 
+_SHOW_DEFAULT = "default: %(default)s"
+
 
 class _TablePath(str):
     """The path of a Parquet table that a job takes as a DataFrame."""
@@ -61,6 +64,7 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     DataFrame: _TablePath,
+    ForeignKey: ForeignKey.parse,
 }
 
 
@@ -83,17 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--result", help="a new folder for the result; default: show it")
-        hints = get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif option := _option(hints[parameter.name]):
-                flag = "--" + parameter.name.replace("_", "-")
-                if parameter.name in REQUIRED_OPTIONS:
-                    option["required"] = True
-                else:
-                    option |= {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(flag, **option)
+        _add_parameters(command, job)
     return parser
 
 
@@ -119,6 +113,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
+def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    hints = get_type_hints(job)
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        flag, option = "--" + parameter.name.replace("_", "-"), _option(hints[parameter.name])
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        elif parameter.name in REQUIRED_OPTIONS:
+            command.add_argument(flag, required=True, **option)
+        elif option:
+            command.add_argument(flag, default=parameter.default, help=_SHOW_DEFAULT, **option)
+
+
 def _option(hint: Any) -> dict[str, Any] | None:
     """How argparse reads a parameter of this type; None if it can only be given from Python."""
     origin, arguments = get_origin(hint), get_args(hint)

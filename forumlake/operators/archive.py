@@ -31,6 +31,7 @@ DIVIDED_TABLES = (*PLACED_BY, "posts")
 
 POST_TIME = "posts_lastactivitydate"
 WHOLE_TABLE = "all"
+UNLOADABLE_SUFFIX = "_unloadable"
 
 
 def placing_post(table: str) -> str:
@@ -91,8 +92,8 @@ class Archive:
 
     @property
     def side_tables(self) -> dict[str, str]:
-        """The stored tables of set-aside and quarantined rows, each with the table it is for."""
-        suffixes = SET_ASIDE_SUFFIX, QUARANTINE_SUFFIX
+        """The stored tables of rows that were not archived, each with the table it is for."""
+        suffixes = SET_ASIDE_SUFFIX, QUARANTINE_SUFFIX, UNLOADABLE_SUFFIX
         possible = {name + suffix: name for name in DIVIDED_TABLES for suffix in suffixes}
         return {side: name for side, name in possible.items() if side in self.store.tables}
 

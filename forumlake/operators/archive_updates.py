@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from forumlake.functions.eras import NO_ERA
 from forumlake.operators.archive import (
     DIVIDED_TABLES,
+    UNLOADABLE_SUFFIX,
     Archive,
     placing_post,
     placing_time,
@@ -36,9 +38,9 @@ def append_loads(archive: Archive, name: str, rows: DataFrame, load: str) -> Dat
     """Append rows to a divided table, one value of column ``load`` at a time, lowest first.
 
     Rows without an id or an era are set aside. A load is refused whole if one of its other ids
-    is repeated in it or archived by then, in any era; those ids are published as ``refused_ids``.
-    Returns per load: ``offered``, ``set_aside``, ``ids_repeated``, ``ids_present``, ``accepted``
-    and ``archive_rows``.
+    is repeated in it or archived by then, in any era. This call's set-aside rows are published as
+    ``<name>_unloadable``, and its offending ids as ``refused_ids``. Returns per load: ``offered``,
+    ``set_aside``, ``ids_repeated``, ``ids_present``, ``accepted`` and ``archive_rows``.
 
     The archive's ids are read once, however many loads there are.
     """
@@ -61,7 +63,8 @@ def append_loads(archive: Archive, name: str, rows: DataFrame, load: str) -> Dat
     refused = claims.where(repeated | present).select(
         load, "id", repeated.alias("is_repeated"), present.alias("is_present")
     )
-    store.publish(store.write_all({REFUSED_IDS: refused, "load_set_aside": rows.where(~usable)}))
+    unloadable = rows.where(~usable).withColumn("era", F.lit(NO_ERA))
+    store.publish(store.write_all({REFUSED_IDS: refused, name + UNLOADABLE_SUFFIX: unloadable}))
 
     totals = F.lit(list(accumulate(accepted.values(), initial=before.count())))
     accepted_by_then = F.size(F.filter(accepted_loads, lambda other: other <= F.col(load)))

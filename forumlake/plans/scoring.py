@@ -151,7 +151,7 @@ def scores_after_erasure(
     tables = _tables(spark, data_dir)
     subject = {"users": literal_rows(spark, [(user_id,)], "id bigint")}
     keys = [key for key in FOREIGN_KEYS if key.table in tables]
-    cascade = Cascade({**tables, **subject}, keys, "users", F.lit(True), dry_run=True)
+    cascade = Cascade({**tables, **subject}, keys, "users", F.lit(True))
     survivors = {name: cascade.survivors(name) for name in tables}
     before, after = _ledger(tables, start, end), _ledger(survivors, start, end)
     changed = score_reports.changed_totals(before, after)

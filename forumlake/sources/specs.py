@@ -57,6 +57,12 @@ class ForeignKey:
         if len(self.columns) != len(self.parent_columns):
             raise ValueError(f"{self.columns} and {self.parent_columns} differ in length")
 
+    @classmethod
+    def parse(cls, text: str) -> ForeignKey:
+        """A key written like ``votes.postid=posts.id`` or ``sales.land,shop=shops.land,no``."""
+        (table, columns), (parent, parent_columns) = (side.split(".") for side in text.split("="))
+        return cls(table, tuple(columns.split(",")), parent, tuple(parent_columns.split(",")))
+
     @property
     def via(self) -> str:
         """The key's name in reports."""

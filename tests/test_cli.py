@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from forumlake import cli
+from forumlake.sources.specs import ForeignKey
 from tests.support import ids
 
 
@@ -27,6 +28,11 @@ def test_options_are_typed():
         parse("score_window", "in", "--calendar", "lunar")
 
 
+def test_foreign_keys_are_given_as_text():
+    arguments = parse("erasure_declared_graph", "in", "--keys", "sales.land,shop=shops.land,no")
+    assert arguments.keys == [ForeignKey("sales", ("land", "shop"), "shops", ("land", "no"))]
+
+
 def test_an_erasure_must_name_its_user():
     with pytest.raises(SystemExit):
         parse("erase_user", "in")
