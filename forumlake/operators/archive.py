@@ -79,6 +79,7 @@ class Archive:
     def __init__(self, store: Store, eras: Eras = FIVE_YEAR_ERAS) -> None:
         self.store = store
         self.eras = Eras(tuple(store.properties.get("era_years", eras.years)))
+        self.properties = {"era_years": self.eras.years}
 
     @property
     def names(self) -> list[str]:
@@ -104,7 +105,7 @@ class Archive:
 
     def publish(self, tables: Mapping[str, Table]) -> None:
         """Replace these tables in one step, recording the eras with them."""
-        self.store.publish(tables, {"era_years": self.eras.years})
+        self.store.publish(tables, self.properties)
 
     def load(self, tables: Tables) -> None:
         """Replace these tables. Rows that get no era go to ``<table>_set_aside``."""

@@ -11,7 +11,7 @@ from forumlake.operators.families import family_events, family_members, number_i
 from forumlake.operators.frames import stacked
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import number_rows
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
 # The number of batches under each label, from the smallest batches to the largest.
 BATCH_DIVISORS = {"G1": 300_000, "G2": 30_000, "G3": 3_000, "G4": 300, "G5": 150}
@@ -45,13 +45,13 @@ def ranked_history_for(history: DataFrame, posts: DataFrame, dealt: DataFrame) -
     """
     labels = stage(dealt.groupBy("parentid").agg(F.collect_list("batch_label").alias("labels")))
     members = family_members(posts, ["posttypeid", "title", "body"])
-    members = stage(join_hot_keys(members, labels, ["parentid"], "inner", spread_by=["postid"]))
-    events = stage(family_events(history, members.select("parentid", "postid")))
+    members = stage(join_hot_keys(members, labels, ["parentid"], "inner", unique_by=["postid"]))
+    events = stage_with_ids(family_events(history, members.select("parentid", "postid")))
     ranked, texts = number_instants(events, "rwn"), members.drop("parentid")
-    rows = join_hot_keys(ranked, texts, ["postid"], "inner", spread_by=["rwn"], source=events)
+    rows = join_hot_keys(ranked, texts, ["postid"], "inner", unique_by=[ROW_ID], source=events)
     return rows.select(
         F.explode("labels").alias("batch_label"),
-        *events.drop("postid").columns,
+        *events.drop("postid", ROW_ID).columns,
         "posttypeid",
         "title",
         "body",

@@ -161,7 +161,7 @@ class Cascade:
             parents.withColumn(_IS_REMOVED, F.lit(True)),
             join_keys(key),
             "left",
-            spread_by=["id"] if "id" in table.columns else table.columns,
+            unique_by=["id"] if "id" in table.columns else (),
             source=table,
         )
         return matched.withColumn(REMOVED_BY, step).drop(_IS_REMOVED)

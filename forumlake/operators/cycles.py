@@ -30,7 +30,8 @@ def closed_spells(history: DataFrame, posts: DataFrame) -> DataFrame:
     )
     questions = posts.where(is_question()).select(F.col("id").alias("postid"))
     ever_closed = entries.where(closes).select("postid").distinct().join(questions, "postid")
-    entries = stage(join_hot_keys(entries, stage(ever_closed), ["postid"], "left_semi").distinct())
+    entries = join_hot_keys(entries, stage(ever_closed), ["postid"], "left_semi", unique_by=())
+    entries = stage(entries.distinct())
 
     # Whether or not it had an effect, the last close or reopen tells the state.
     leaves_closed = F.when(closes | reopens, closes)

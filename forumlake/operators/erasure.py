@@ -126,12 +126,12 @@ def _join_parents(
 ) -> tuple[DataFrame, list[Column]]:
     """Join a table's rows to ``parents``, each an id and its subjects; return those columns too."""
     inherited = []
-    columns = [column for key in keys for column in key.columns]
+    unique = ["id"] if "id" in rows.columns else [column for key in keys for column in key.columns]
     for number, key in enumerate(keys):
         if key.parent in parents:
             parent = parents[key.parent]
             names = [f"_subject_{number}_{place}" for place in range(1, len(parent.columns))]
             lookup, on = parent.toDF("id", *names), join_keys(key)
-            rows = join_hot_keys(rows, lookup, on, "left", spread_by=columns, source=table)
+            rows = join_hot_keys(rows, lookup, on, "left", unique_by=unique, source=table)
             inherited += map(F.col, names)
     return rows, inherited

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.posts import CREATION_TYPES, family_key, has_history_type
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import dense_rank
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
 
 def family_members(posts: DataFrame, columns: Sequence[str] = ("posttypeid",)) -> DataFrame:
@@ -29,7 +29,7 @@ def family_events(history: DataFrame, members: DataFrame) -> DataFrame:
         F.col("id").alias("history_id"), "creationdate", "postid", "posthistorytypeid"
     )
     of_post = [column for column in members.columns if column not in ("parentid", "postid")]
-    events = join_hot_keys(entries, members, ["postid"], "inner", spread_by=["history_id"])
+    events = join_hot_keys(entries, members, ["postid"], "inner", unique_by=())
     return events.select("parentid", *entries.columns, *of_post)
 
 
@@ -40,19 +40,19 @@ def families_with_event(history: DataFrame, members: DataFrame, types: Sequence[
     """
     matching = family_events(history.where(has_history_type(*types)), members)
     families = stage(matching.select("parentid").distinct())
-    wanted = join_hot_keys(members, families, ["parentid"], "left_semi", spread_by=["postid"])
+    wanted = join_hot_keys(members, families, ["parentid"], "left_semi", unique_by=["postid"])
     return family_events(history, stage(wanted))
 
 
 def number_instants(events: DataFrame, name: str) -> DataFrame:
-    """Number each family's distinct times from 1, null last. ``events`` should be staged."""
+    """Number each family's distinct times from 1, null last. ``events`` have row ids."""
     return dense_rank(events, ["parentid"], ["creationdate"], name)
 
 
 def rank_family_events(events: DataFrame) -> DataFrame:
     """The events of families with a known start, with their instant's number as ``grp``."""
-    events = stage(events)
+    events = stage_with_ids(events)
     has_start = F.bool_or(has_history_type(*CREATION_TYPES)).alias("has_start")
     unstarted = stage(events.groupBy("parentid").agg(has_start).where(~F.col("has_start")))
-    kept = join_hot_keys(events, unstarted, ["parentid"], "left_anti", spread_by=["history_id"])
-    return number_instants(kept, "grp")
+    kept = join_hot_keys(events, unstarted, ["parentid"], "left_anti", unique_by=[ROW_ID])
+    return number_instants(kept, "grp").drop(ROW_ID)

@@ -36,3 +36,8 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one row per entry, with its key in column ``name``."""
     pairs = (F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items())
     return F.inline(F.array(*pairs))
+
+
+def estimated_size(rows: DataFrame) -> int:
+    """The optimizer's estimate in bytes: close for stored tables, too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -68,24 +68,14 @@ def references(
     ).where(F.col("parent_id").isNotNull())
 
 
-def orphan_rows(
-    tables: Tables, keys: Iterable[ForeignKey], carry: Sequence[str] = ("id",)
-) -> DataFrame:
+def orphan_rows(tables: Tables, keys: Iterable[ForeignKey]) -> DataFrame:
     """The ``references`` whose parent row does not exist."""
-    return union_all(
-        join_hot_keys(references(tables, group, carry), parent_ids, ["parent_id"], "left_anti")
-        for group, parent_ids in _per_parent(keys, tables)
-    )
+    return _join_parents(tables, keys, tables, "left_anti")
 
 
-def references_to(
-    tables: Tables, keys: Iterable[ForeignKey], parents: Tables, carry: Sequence[str] = ("id",)
-) -> DataFrame:
+def references_to(tables: Tables, keys: Iterable[ForeignKey], parents: Tables) -> DataFrame:
     """The ``references`` that name one of the given rows of their parent table."""
-    return union_all(
-        join_hot_keys(references(tables, group, carry), parent_ids, ["parent_id"], "left_semi")
-        for group, parent_ids in _per_parent(keys, parents)
-    )
+    return _join_parents(tables, keys, parents, "left_semi")
 
 
 def require_unreferenced(tables: Tables, keys: Iterable[ForeignKey], removed: Tables) -> None:
@@ -114,6 +104,15 @@ def assign_ids(new_rows: DataFrame, used_ids: DataFrame, order: Sequence[str]) -
     return number_rows(new_rows, order, "new_id").withColumn("new_id", F.col("new_id") + highest)
 
 
+def _join_parents(
+    tables: Tables, keys: Iterable[ForeignKey], parents: Tables, how: str
+) -> DataFrame:
+    return union_all(
+        join_hot_keys(references(tables, group), parent_ids, ["parent_id"], how, unique_by=())
+        for group, parent_ids in _per_parent(keys, parents)
+    )
+
+
 def _as_one_value(parts: Sequence[Column]) -> Column:
     """A single or composite key as one value, which is null if any part of it is."""
     if len(parts) == 1:

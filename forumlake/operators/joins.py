@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.frames import estimated_size
 from forumlake.session import shuffle_partitions
 
 # Columns that both sides have, or for each key column of the lookup an expression on the rows.
@@ -37,16 +38,19 @@ def join_hot_keys(
     on: JoinKeys,
     how: str,
     *,
-    spread_by: Sequence[str] = ("id",),
+    unique_by: Sequence[str] = ("id",),
     source: DataFrame | None = None,
     nulls_equal: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti ``join_lookup`` in which no task gets all rows of a hot key.
 
     If Spark will broadcast the lookup, nothing is shuffled and nothing needs doing. Otherwise
-    the rows of the hottest keys are spread over salts by their ``spread_by`` columns, and the
-    lookup's rows for those keys are repeated for every salt. A sample only picks the keys, so
-    the result is exact. It is drawn from ``source``, if the rows come from a cheaper table.
+    the rows of the hottest keys are spread over salts, and the lookup's rows for those keys are
+    repeated for every salt. A sample only picks the keys, so the result is exact. It is drawn
+    from ``source``, if the rows come from a cheaper table.
+
+    The salt is a hash of the ``unique_by`` columns. If there are none, it is one of all columns
+    and of the task that holds the row, which parts exact copies too. Both repeat on a retry.
     """
     keys = _expressions(on)
     hot = [] if fits_broadcast(lookup) else _hot_hashes(rows if source is None else source, keys)
@@ -54,13 +58,14 @@ def join_hot_keys(
         return join_lookup(rows, lookup, keys, how, nulls_equal=nulls_equal)
 
     salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
-    row_is_hot = F.xxhash64(*keys.values()).isin(hot)
+    spread = F.pmod(F.hash(*unique_by or [*rows.columns, F.spark_partition_id()]), salts)
+    salt = F.when(F.xxhash64(*keys.values()).isin(hot), spread).otherwise(0)
     # Equal numbers of different types hash differently.
     types = (field.dataType for field in rows.select(*keys.values()).schema)
     lookup_keys = (F.col(name).try_cast(kind) for name, kind in zip(keys, types, strict=True))
     last_salt = F.when(F.xxhash64(*lookup_keys).isin(hot), salts - 1).otherwise(0)
     return join_lookup(
-        rows.withColumn(_SALT, F.when(row_is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0)),
+        rows.withColumn(_SALT, salt),
         lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
         {**keys, _SALT: F.col(_SALT)},
         how,
@@ -70,8 +75,7 @@ def join_hot_keys(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _expressions(on: JoinKeys) -> Mapping[str, Column]:

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
 from forumlake.functions.times import within
+from forumlake.operators.frames import estimated_size
 from forumlake.operators.integrity import require_none
+from forumlake.session import shuffle_partitions
 from forumlake.sources.store import SET_ASIDE_SUFFIX, Store, Table
 
 LEVELS = ("era", "leaf")
 DEFAULT_LEAF = "def"
+LARGE_TASK_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,14 @@ class Layout(ABC):
     def leaf_of(self, era: Column, key: Column) -> Column:
         """The leaf that holds ``key`` within the era of that name."""
 
-    def arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+    def arrange(self, rows: DataFrame, shuffled: bool) -> DataFrame:
         """Add ``era`` (``none`` for a null or out-of-range time) and ``leaf``, and sort by key.
 
-        ``rebalance`` shuffles the leaves into evenly sized files, splitting the large ones. Rows
-        that have just been shuffled come in large enough tasks to do without.
+        A shuffle gathers the leaves into evenly sized files, splitting the large ones. It is left
+        out for rows that have just been ``shuffled`` into tasks large enough to fill such files.
         """
+        large_tasks = shuffle_partitions(rows.sparkSession) * LARGE_TASK_BYTES
+        rebalance = not shuffled or estimated_size(rows) < large_tasks
         era = F.coalesce(self.eras.name_of(self.time_column), F.lit(NO_ERA))
         leaf = self.leaf_of(F.col("era"), F.col(self.key_column))
         rows = rows.withColumn("era", era).withColumn("leaf", leaf)
@@ -114,13 +119,13 @@ def write_layout(
     layout: Layout,
     *,
     unique: Sequence[str] = (),
-    rebalance: bool = True,
+    shuffled: bool = False,
 ) -> None:
     """Publish ``rows`` in a layout, replacing an earlier table and its definition.
 
     If two stored rows agree in all ``unique`` columns, raises ``IntegrityError`` instead.
     """
-    tables = split_set_aside(name, store.write(name, layout.arrange(rows, rebalance), LEVELS))
+    tables = split_set_aside(name, store.write(name, layout.arrange(rows, shuffled), LEVELS))
     if unique:
         repeats = store.read(tables[name]).groupBy(*unique).count().where(F.col("count") > 1)
         require_none(repeats, f"repeated keys in {name}")

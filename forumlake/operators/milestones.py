@@ -15,7 +15,7 @@ from forumlake.functions.posts import (
     is_question,
 )
 from forumlake.operators.joins import join_hot_keys
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import ROW_ID, stage_with_ids
 
 GAP_DAYS = 90
 
@@ -35,7 +35,7 @@ def milestones(
     """
     if ties not in ("fork", "latest") or gap_days < 1:
         raise ValueError("ties must be 'fork' or 'latest', and gap_days positive")
-    events = stage(events)
+    events = stage_with_ids(events)
     marks = (
         _family_days(events, ties)
         .groupBy("parentid")
@@ -51,8 +51,9 @@ def milestones(
         .when(F.array_contains("marks", time), "gap")
     )
     return (
-        join_hot_keys(events, marks, ["parentid"], "inner", spread_by=events.columns)
-        .select(*events.columns, reason.alias("reason"))
+        join_hot_keys(events, marks, ["parentid"], "inner", unique_by=[ROW_ID])
+        .withColumn("reason", reason)
+        .drop("marks", ROW_ID)
         .where(F.col("reason").isNotNull())
     )
 
@@ -66,16 +67,16 @@ def describe_milestones(
     time, post type and history type.
     """
     columns = ["parentid", "creationdate", "postid", "posthistorytypeid", "posttypeid", "reason"]
-    shown = stage(shown.select(columns))
-    is_start = F.col("reason") == "start"
-    rows = shown.where(is_start).unionByName(shown.where(~is_start).distinct())
+    copy_to_keep = F.when(F.col("reason") == "start", F.col(ROW_ID)).alias("copy")
+    shown = stage_with_ids(shown.select(columns))
+    rows = shown.select(*columns, copy_to_keep).distinct()
     texts = posts.select(F.col("id").alias("postid"), "title", "owneruserid", "body", "tags")
     for name, lookup in (("posthistorytype", history_types), ("posttype", post_types)):
         names = lookup.select(F.col("id").alias("code"), F.col("type").alias(name))
         rows = rows.join(names, F.col(f"{name}id") == F.col("code")).drop("code")
     types = ["posthistorytypeid", "posttypeid", "posthistorytype", "posttype"]
     return (
-        join_hot_keys(rows, texts, ["postid"], "inner", spread_by=columns, source=shown)
+        join_hot_keys(rows, texts, ["postid"], "inner", unique_by=[*columns, "copy"], source=shown)
         .select("parentid", "creationdate", *texts.columns, *types)
         .orderBy("parentid", F.asc_nulls_last("creationdate"), "posttypeid", "posthistorytypeid")
     )

@@ -85,7 +85,7 @@ def fit_sort_space(entries: DataFrame) -> DataFrame:
     )
     fitted = F.col("intercept") + F.col("rows_coef") * F.col("r") + F.col("width_coef") * F.col("w")
     return (
-        join_hot_keys(examples, stage(fits), ["sort_space_type"], "inner", spread_by=["r", "y"])
+        join_hot_keys(examples, stage(fits), ["sort_space_type"], "inner", unique_by=())
         .groupBy(fits.columns)
         .agg(F.sqrt(F.avg((F.col("y") - fitted) ** 2)).alias("rmse"))
     )

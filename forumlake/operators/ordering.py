@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.joins import join_hot_keys, join_lookup
 from forumlake.session import shuffle_partitions
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import ROW_ID, stage
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
@@ -81,10 +81,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def dense_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's distinct ``order`` values from 1, nulls last; equal values share."""
+    """Number each group's distinct ``order`` values from 1, nulls last; equal values share.
+
+    ``rows`` come from ``stage_with_ids``, so that a value shared by very many can be spread.
+    """
     place = [*keys, *order]
     ranks = _number(rows.select(place).distinct(), keys, order, name)
-    return join_hot_keys(rows, ranks, place, "inner", spread_by=rows.columns, nulls_equal=True)
+    return join_hot_keys(rows, ranks, place, "inner", unique_by=[ROW_ID], nulls_equal=True)
 
 
 def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

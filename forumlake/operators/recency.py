@@ -53,7 +53,7 @@ def latest_per_key(
     """
     rows = rows.where(F.col(key).isNotNull())
     if keys is not None:
-        rows = join_hot_keys(rows, keys.select(key), [key], "left_semi", spread_by=rows.columns)
+        rows = join_hot_keys(rows, keys.select(key), [key], "left_semi", unique_by=())
     values = F.struct(*(column for column in rows.columns if column != key))
     latest = F.max_by(values, F.struct(*order)).alias("latest")
     return rows.groupBy(key).agg(latest).select(key, "latest.*")
@@ -96,7 +96,7 @@ def audit_lookback(
     age = F.datediff(F.col("newest").cast("date"), F.col(proxy).cast("date"))
     newest_is_known = ~F.bool_or(is_newest & value.isNull())
     return (
-        join_hot_keys(rows, peaks, [key], "inner", spread_by=[proxy, column])
+        join_hot_keys(rows.select(key, column, proxy), peaks, [key], "inner", unique_by=())
         .groupBy(key)
         .agg(
             F.max(value).alias("exact_max"),

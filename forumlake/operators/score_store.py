@@ -20,10 +20,9 @@ from forumlake.operators.scoring import (
     Ledger,
     Seeds,
     day_range,
-    stage_events,
     with_day,
 )
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import stage, stage_with_ids
 from forumlake.sources.store import Store, Table
 
 SCORES = "scores"
@@ -70,7 +69,7 @@ class ScoreStore:
         if calendar not in ("observed", "window"):
             raise ValueError(f"unknown calendar {calendar!r}")
         horizon = self.earliest_time() or start
-        events = stage_events(weighted_events(tables, start, end, horizon, self.rules))
+        events = stage_with_ids(weighted_events(tables, start, end, horizon, self.rules))
         days = day_range(events) if calendar == "observed" else whole_window
 
         run_no = self.store.properties.get("score_runs", 0) + 1

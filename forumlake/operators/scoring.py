@@ -18,7 +18,7 @@ from forumlake.operators.activity import STANDARD_RULES, Rules
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.ordering import running
 from forumlake.session import shuffle_partitions
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import ROW_ID, stage
 
 IDLE = "idle"
 USER_DAY = ["user_id", "activity_day"]
@@ -126,12 +126,12 @@ class Ledger:
         return self.event_rows(events).unionByName(self.idle_rows())
 
     def event_rows(self, events: DataFrame) -> DataFrame:
-        """The events from ``stage_events``, numbered by time, post and action, with totals."""
+        """The events from ``stage_with_ids``, numbered by time, post and action, with totals."""
         events = with_day(events)
         within_day = running(
             events,
             USER_DAY,
-            ["creationdate", "postid", "action", "tiebreak"],
+            ["creationdate", "postid", "action", ROW_ID],
             sums={"earned": F.col("score"), "place": F.lit(1)},
         )
         opening = self.lines.select(
@@ -140,7 +140,7 @@ class Ledger:
             (F.col("rwn") - F.col("event_count")).alias("opening_rows"),
         )
         rows = join_hot_keys(
-            within_day, opening, USER_DAY, "inner", spread_by=["tiebreak"], source=events
+            within_day, opening, USER_DAY, "inner", unique_by=[ROW_ID], source=events
         )
         return rows.select(
             "user_id",
@@ -230,11 +230,6 @@ class Ledger:
         return -((F.col("carried") + idle_days) % self.rules.idle_days)
 
 
-def stage_events(events: DataFrame) -> DataFrame:
-    """Stage events with a fixed ``tiebreak``, so that even identical ones have an order."""
-    return stage(events.withColumn("tiebreak", F.monotonically_increasing_id()))
-
-
 def day_range(events: DataFrame) -> tuple[date, date] | None:
     """The first and the last day with an event, if there is any."""
     first, last = with_day(events).agg(F.min("activity_day"), F.max("activity_day")).first()

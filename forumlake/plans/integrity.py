@@ -13,6 +13,7 @@ from forumlake.operators.erasure import dormant_users
 from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, EXPIRED_ERA
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, PARENT_LINK
+from forumlake.sources.scratch import stage
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
 
@@ -52,7 +53,8 @@ def delete_blockers(
         "users": dormant_users(tables["users"], dormant_before),
         "posts": tables["posts"].where(FIVE_YEAR_ERAS.named(era).holds("lastactivitydate")),
     }
-    return integrity.delete_blockers(tables, FOREIGN_KEYS, candidates)
+    candidate_ids = {name: stage(rows.select("id")) for name, rows in candidates.items()}
+    return integrity.delete_blockers(tables, FOREIGN_KEYS, candidate_ids)
 
 
 def foreign_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

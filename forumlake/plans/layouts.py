@@ -149,4 +149,4 @@ def posts_layout_read(
 def _write_history(store: Store, data_dir: str) -> None:
     history = read_table(store.spark, data_dir, "posthistory").distinct()
     key = ["creationdate", "posthistorytypeid", "id"]
-    write_layout(store, "posthistory", history, HISTORY_LAYOUT, unique=key, rebalance=False)
+    write_layout(store, "posthistory", history, HISTORY_LAYOUT, unique=key, shuffled=True)

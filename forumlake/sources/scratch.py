@@ -9,9 +9,12 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlake.sources.files import Files
 
+ROW_ID = "_row_id"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -50,6 +53,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.url(folder))
 
 
+def stage_with_ids(rows: DataFrame) -> DataFrame:
+    """``stage`` with a column ``ROW_ID`` that tells even exact copies apart, and never changes."""
+    return stage(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the tables staged inside the block as soon as it ends, for jobs that never do."""

@@ -24,7 +24,7 @@ class LayoutIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> Changes:
         rows = self.first_arrivals(batch, "id", self.name, self.name + SET_ASIDE_SUFFIX)
-        written = self.store.write(self.name, self.layout.arrange(rows, rebalance=False), LEVELS)
+        written = self.store.write(self.name, self.layout.arrange(rows, shuffled=True), LEVELS)
         return Changes(
             split_set_aside(self.name, written), properties=self.layout.as_property(self.name)
         )
@@ -58,7 +58,8 @@ class ArchiveIngest(StreamJob):
         written = self.store.write(self.name, checked, ["era"])
         sound = written.without("era", NO_ERA).select(*batch.columns, POST_TIME, "era")
         rejected = written.only("era", NO_ERA).select(*batch.columns, "status", "era")
-        return Changes({self.name: sound, self.name + QUARANTINE_SUFFIX: rejected})
+        tables = {self.name: sound, self.name + QUARANTINE_SUFFIX: rejected}
+        return Changes(tables, properties=self.archive.properties)
 
     def outcomes(self) -> DataFrame:
         """The ``status`` of every stored row, with the era and post time of those archived."""

@@ -91,7 +91,7 @@ class StreamJob(ABC):
             # Keys mostly ascend, so file statistics let the scan skip the older rows.
             in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
             seen = union_all(self.store.read(name).select(key) for name in known).where(in_range)
-            rows = join_hot_keys(rows, seen, [key], "left_anti", spread_by=rows.columns)
+            rows = join_hot_keys(rows, seen, [key], "left_anti", unique_by=rows.columns)
         return rows
 
     @property

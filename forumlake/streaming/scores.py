@@ -21,8 +21,8 @@ from forumlake.operators.activity import (
 from forumlake.operators.frames import Tables, union_all
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.score_store import SCORES, with_month
-from forumlake.operators.scoring import SCORE_SCHEMA, Ledger, Seeds, stage_events, with_day
-from forumlake.sources.scratch import stage
+from forumlake.operators.scoring import SCORE_SCHEMA, Ledger, Seeds, with_day
+from forumlake.sources.scratch import stage, stage_with_ids
 from forumlake.sources.store import Merge, Store, Table
 from forumlake.streaming.job import Changes, StreamJob
 
@@ -100,7 +100,7 @@ class RevisingScores(_ScoreStream):
 
         last_day = max(known_days)
         if self.scored_through is None:
-            events = stage_events(self._events(arrived, accepted))
+            events = stage_with_ids(self._events(arrived, accepted))
             ledger = Ledger.of(events, last_day, rules=self.rules).staged()
         else:
             events, ledger = self._revise(arrived, accepted, last_day)
@@ -128,7 +128,7 @@ class RevisingScores(_ScoreStream):
             .agg(F.min("activity_day").alias("changed_on"))
         )
         actions = arrived.unionByName(earlier)
-        theirs = join_hot_keys(actions, changed, ["user_id"], "inner", spread_by=actions.columns)
+        theirs = join_hot_keys(actions, changed, ["user_id"], "inner", unique_by=())
         events = self._events(theirs, accepted)
 
         seeds = None
@@ -141,7 +141,7 @@ class RevisingScores(_ScoreStream):
             F.date_add("activity_day", "gap") >= first_stale_day
         )
         stale = events.where(F.col("creationdate") >= F.col("changed_on"))
-        return stage_events(stale), replace(ledger, lines=lines).staged()
+        return stage_with_ids(stale), replace(ledger, lines=lines).staged()
 
 
 class ClosingScores(_ScoreStream):
@@ -180,7 +180,7 @@ class ClosingScores(_ScoreStream):
         if PENDING in self.store.tables:
             waiting = waiting.unionByName(self.store.read(PENDING))
         stays_open = within("creationdate", start_of(closing + ONE_DAY), None)
-        events = stage_events(self._events(waiting.where(~stays_open), accepted))
+        events = stage_with_ids(self._events(waiting.where(~stays_open), accepted))
         seeds = Seeds(self.standings(), closed) if closed else None
         ledger = Ledger.of(events, closing, seeds, self.rules).staged()
         scores = with_month(ledger.score_rows(events))

@@ -49,7 +49,7 @@ def empty_dir(tmp_path_factory):
     return write_forum(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
 def any_data_dir(request):
     return request.getfixturevalue(request.param)
 

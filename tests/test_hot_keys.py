@@ -18,7 +18,11 @@ KEYS = [key for key in FOREIGN_KEYS if key.table in ("posts", "votes")]
 
 @pytest.fixture(autouse=True)
 def without_broadcasts_or_adaptive_execution(spark, as_if_large):
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.files.minPartitionNum": 16,
+    }
     with settings(spark, unaided):
         yield
 
@@ -28,7 +32,7 @@ def tables(spark):
     number = F.col("id")
     hot = F.when(number % 2 == 0, 1).otherwise(number)
     time = F.expr("TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, id)")
-    rows = spark.range(1, 20_000).withColumns(
+    rows = spark.range(1, 20_000, numPartitions=16).withColumns(
         {"creationdate": time, "lastactivitydate": time, "postid": hot, "userid": hot}
     )
     return {
@@ -54,10 +58,24 @@ OPERATORS = {
 }
 
 
+def share_of_largest_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_the_hot_key_is_spread_over_tasks(tables, name):
-    tasks = OPERATORS[name](tables).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 3
+    assert share_of_largest_task(OPERATORS[name](tables)) < 1 / 3
+
+
+@pytest.mark.parametrize("name", ["events", "ranking"])
+def test_copies_of_one_row_are_spread_too(tables, name):
+    history, is_hot = tables["posthistory"], F.col("postid") == 1
+    copied = {"id": F.lit(1), "posthistorytypeid": F.lit(1), "creationdate": F.lit(None)}
+    tables["posthistory"] = history.withColumns(
+        {column: F.when(is_hot, value).otherwise(F.col(column)) for column, value in copied.items()}
+    )
+    assert share_of_largest_task(OPERATORS[name](tables)) < 1 / 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

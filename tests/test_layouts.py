@@ -86,12 +86,16 @@ def test_a_repeated_key_is_not_published(spark, awkward_dir, store):
     assert not store.tables
 
 
-def test_owners_keep_to_one_leaf_and_spread_evenly(spark, large_sample_dir):
-    placed = layouts.posts_layout_build(spark, large_sample_dir)
-    posts = read_table(spark, large_sample_dir, "posts")
+def test_every_post_with_an_era_gets_a_leaf(spark, any_data_dir):
+    placed = layouts.posts_layout_build(spark, any_data_dir)
+    placed = placed.where("leaf >= 0 AND leaf < leaf_count")
+    posts = read_table(spark, any_data_dir, "posts")
     dated = posts.withColumn("era", FIVE_YEAR_ERAS.name_of("creationdate")).dropna(subset="era")
     assert bag(placed, "id", "owneruserid", "era") == bag(dated, "id", "owneruserid", "era")
 
+
+def test_owners_keep_to_one_leaf_and_spread_evenly(spark, large_sample_dir):
+    placed = layouts.posts_layout_build(spark, large_sample_dir)
     leaf_of, owners = {}, defaultdict(Counter)
     for owner, era, leaf_count, leaf in bag(placed, "owneruserid", "era", "leaf_count", "leaf"):
         assert leaf_of.setdefault((owner, leaf_count), leaf) == leaf

@@ -19,6 +19,12 @@ from forumlake.sources.forum import ACTIVITY_TABLES
 from forumlake.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, connect, frame, write_forum
 
+SORTS = f"SELECT *, sort_space_type = 'Disk' AS spilled FROM ({MEASURED_SORTS})"
+
+
+def with_valid_probability(predictions):
+    return predictions.where(F.col("probability").between(0, 1)).drop("probability")
+
 
 def squared_errors(predictions, outcome, constant):
     """The mean squared error of the predictions, and that of always giving ``constant``."""
@@ -32,13 +38,15 @@ def fetch(data_dir, statement):
         return connection.sql(statement).fetchall()
 
 
-def test_spills_are_predicted_for_later_sorts(spark, large_sample_dir):
-    predictions = plan_logs.spill_classifier(spark, large_sample_dir)
-    sorts = f"SELECT *, sort_space_type = 'Disk' AS spilled FROM ({MEASURED_SORTS})"
-    later = f"SELECT plan_id, node_path, spilled FROM ({sorts}) WHERE creationdate >= '2022-05-01'"
-    assert_matches_sql(predictions.drop("probability"), later, large_sample_dir)
+def test_every_later_sort_gets_a_probability(spark, any_data_dir):
+    predictions = plan_logs.spill_classifier(spark, any_data_dir)
+    later = f"SELECT plan_id, node_path, spilled FROM ({SORTS}) WHERE creationdate >= '2022-05-01'"
+    assert_matches_sql(with_valid_probability(predictions), later, any_data_dir)
+
 
-    earlier = f"SELECT avg(spilled::INT) FROM ({sorts}) WHERE creationdate < '2022-05-01'"
+def test_spills_are_predicted_better_than_by_their_rate(spark, large_sample_dir):
+    predictions = plan_logs.spill_classifier(spark, large_sample_dir)
+    earlier = f"SELECT avg(spilled::INT) FROM ({SORTS}) WHERE creationdate < '2022-05-01'"
     error, baseline = squared_errors(predictions, "spilled", fetch(large_sample_dir, earlier)[0][0])
     assert error <= baseline / 2
 
@@ -93,11 +101,13 @@ def test_a_fit_without_a_unique_minimum_is_null(spark, tmp_path: Path, sizes):
     assert fit == ("Disk", len(sizes), None, None, None, None)
 
 
-def test_idleness_is_predicted_for_recently_active_users(spark, large_sample_dir):
-    predictions = scoring.idle_penalty_risk(spark, large_sample_dir)
-    candidates = idle_candidates("2022-05-01")
-    assert_matches_sql(predictions.drop("probability"), candidates, large_sample_dir)
+def test_every_recently_active_user_gets_a_probability(spark, any_data_dir):
+    predictions = with_valid_probability(scoring.idle_penalty_risk(spark, any_data_dir))
+    assert_matches_sql(predictions, idle_candidates("2022-05-01"), any_data_dir)
+
 
+def test_idleness_is_predicted_better_than_by_its_rate(spark, large_sample_dir):
+    predictions = scoring.idle_penalty_risk(spark, large_sample_dir)
     earlier = f"SELECT avg(went_idle::INT) FROM ({idle_candidates('2022-04-01')})"
     earlier_rate = fetch(large_sample_dir, earlier)[0][0]
     error, baseline = squared_errors(predictions, "went_idle", earlier_rate)
@@ -119,13 +129,13 @@ def test_without_examples_the_odds_are_even(spark):
     assert models.predict_idleness(actions, date(2022, 5, 1)).collect() == [(1, 1, True, 0.5)]
 
 
-def test_active_users_are_estimated_within_five_percent(spark, large_sample_dir):
+def test_active_users_are_estimated_within_five_percent(spark, any_data_dir):
     periods = "unnest([strftime(creationdate, '%Y-%m'), strftime(creationdate, '%Y'), 'all'])"
     exact = fetch(
-        large_sample_dir,
+        any_data_dir,
         f"""SELECT period, count(*), count(DISTINCT user_id)
         FROM (SELECT user_id, {periods} AS period FROM ({ALL_EVENTS})) GROUP BY ALL ORDER BY ALL""",
     )
-    estimates = sorted(scoring.approx_active_users(spark, large_sample_dir).collect())
+    estimates = sorted(scoring.approx_active_users(spark, any_data_dir).collect())
     for (period, events, users), estimate in zip(exact, estimates, strict=True):
         assert estimate == (period, events, pytest.approx(users, abs=0.05 * users + 2))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forumlake.operators.ordering import dense_rank, number_rows, running
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import stage, stage_with_ids
 from tests.support import bag, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -53,7 +53,7 @@ def test_rows_are_numbered_with_nulls_last(rows):
 
 
 def test_equal_times_share_a_dense_rank(rows):
-    copies = rows.select("key", "time")
+    copies = stage_with_ids(rows.select("key", "time"))
     order = Window.partitionBy("key").orderBy(F.asc_nulls_last("time"))
     expected = copies.withColumn("n", F.dense_rank().over(order))
     assert bag(dense_rank(copies, ["key"], ["time"], "n")) == bag(expected)

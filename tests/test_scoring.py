@@ -7,9 +7,10 @@ import pytest
 
 from forumlake.operators.activity import POINTS, Rules
 from forumlake.operators.score_store import ScoreStore
-from forumlake.operators.scoring import Ledger, Seeds, stage_events
+from forumlake.operators.scoring import Ledger, Seeds
 from forumlake.plans.scoring import scores_all_time
 from forumlake.sources.forum import ACTIVITY_TABLES
+from forumlake.sources.scratch import stage_with_ids
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_tables
 from tests.support import bag, day, frame, stop_before_publishing, write_forum
@@ -19,7 +20,7 @@ SEEDS = "user_id bigint, tot bigint, tot_idle_score int, rwn bigint"
 
 
 def score(spark, events, last_day, seeds=(), rules=None):
-    staged = stage_events(frame(spark, EVENTS, events))
+    staged = stage_with_ids(frame(spark, EVENTS, events))
     seeded = Seeds(frame(spark, SEEDS, seeds), day(-1).date())
     return Ledger.of(staged, last_day, seeded, rules or Rules()).score_rows(staged)
 

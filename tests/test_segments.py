@@ -31,15 +31,15 @@ def test_ranks_are_rounded_up_exactly(spark):
     }
 
 
-def test_estimated_cuts_occur_and_are_close_in_rank(spark, large_sample_dir):
-    with connect(large_sample_dir) as connection:
+def test_estimated_cuts_occur_and_are_close_in_rank(spark, any_data_dir):
+    with connect(any_data_dir) as connection:
         rows = connection.sql(
             """SELECT score, viewcount, epoch_us(lastactivitydate) - epoch_us(creationdate)
             FROM posts"""
         ).fetchall()
     columns = dict(zip(jobs.POST_METRICS, zip(*rows, strict=True), strict=True))
 
-    cuts = jobs.approx_percentile_cuts(spark, large_sample_dir).collect()
+    cuts = jobs.approx_percentile_cuts(spark, any_data_dir).collect()
     assert len(cuts) == 12
     for metric, percent, n, cut in cuts:
         values = sorted(value for value in columns[metric] if value is not None)
