@@ -48,7 +48,7 @@ JOB_MODULES = (
 )
 
 # Nobody should be erased because an option was forgotten.
-REQUIRED_OPTIONS = {"user_id"}
+REQUIRED_OPTIONS = {"user_id", "subjects"}
 
 _SHOW_DEFAULT = "default: %(default)s"
 

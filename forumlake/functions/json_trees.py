@@ -18,11 +18,13 @@ _PLACE = [
     ("child_count", pa.int32()),
 ]
 
+_NUMBER = (int, float)
+
 # For each field type, its Arrow type and how a JSON value is read. Anything else becomes null.
 _READERS = {
     str: (pa.string(), lambda v: v.encode(errors="replace") if type(v) is str else None),
-    float: (pa.float64(), lambda v: v / 1 if type(v) in (float, int) and abs(v) < 1e308 else None),
-    int: (pa.int64(), lambda v: int(v) if type(v) in (int, float) and abs(v) < 2**63 else None),
+    float: (pa.float64(), lambda v: float(v) if type(v) in _NUMBER and abs(v) < 1e308 else None),
+    int: (pa.int64(), lambda v: int(v) if type(v) in _NUMBER and abs(v) < 2**63 else None),
 }
 
 

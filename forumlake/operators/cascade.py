@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.frames import Tables, aggregate_lines, union_all
 from forumlake.operators.integrity import join_keys, require_unreferenced
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.key_graph import hops_to
@@ -180,4 +180,4 @@ class Cascade:
             for step in self.steps
             if step.table == table
         ]
-        return self.marked[table].agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        return aggregate_lines(self.marked[table], lines)

@@ -32,6 +32,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: st
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def aggregate_lines(rows: DataFrame, lines: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates over all rows, in one scan and even without rows."""
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one row per entry, with its key in column ``name``."""
     pairs = (F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items())

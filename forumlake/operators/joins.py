@@ -58,7 +58,8 @@ def join_hot_keys(
         return join_lookup(rows, lookup, keys, how, nulls_equal=nulls_equal)
 
     salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
-    spread = F.pmod(F.hash(*unique_by or [*rows.columns, F.spark_partition_id()]), salts)
+    identity = unique_by or [*rows.columns, F.spark_partition_id()]
+    spread = F.pmod(F.hash(*identity), salts)
     salt = F.when(F.xxhash64(*keys.values()).isin(hot), spread).otherwise(0)
     # Equal numbers of different types hash differently.
     types = (field.dataType for field in rows.select(*keys.values()).schema)

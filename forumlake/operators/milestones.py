@@ -70,15 +70,18 @@ def describe_milestones(
     copy_to_keep = F.when(F.col("reason") == "start", F.col(ROW_ID)).alias("copy")
     shown = stage_with_ids(shown.select(columns))
     rows = shown.select(*columns, copy_to_keep).distinct()
-    texts = posts.select(F.col("id").alias("postid"), "title", "owneruserid", "body", "tags")
-    for name, lookup in (("posthistorytype", history_types), ("posttype", post_types)):
-        names = lookup.select(F.col("id").alias("code"), F.col("type").alias(name))
-        rows = rows.join(names, F.col(f"{name}id") == F.col("code")).drop("code")
+    unique_by, texts = rows.columns, ["title", "owneruserid", "body", "tags"]
+    lookups = {
+        "posthistorytypeid": history_types.select("id", F.col("type").alias("posthistorytype")),
+        "posttypeid": post_types.select("id", F.col("type").alias("posttype")),
+        "postid": posts.select("id", *texts),
+    }
+    for column, lookup in lookups.items():
+        on = {"id": F.col(column)}
+        rows = join_hot_keys(rows, lookup, on, "inner", unique_by=unique_by, source=shown)
     types = ["posthistorytypeid", "posttypeid", "posthistorytype", "posttype"]
-    return (
-        join_hot_keys(rows, texts, ["postid"], "inner", unique_by=[*columns, "copy"], source=shown)
-        .select("parentid", "creationdate", *texts.columns, *types)
-        .orderBy("parentid", F.asc_nulls_last("creationdate"), "posttypeid", "posthistorytypeid")
+    return rows.select("parentid", "creationdate", "postid", *texts, *types).orderBy(
+        "parentid", F.asc_nulls_last("creationdate"), "posttypeid", "posthistorytypeid"
     )
 
 

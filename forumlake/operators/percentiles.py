@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import literal_rows, stacked
+from forumlake.operators.frames import aggregate_lines, literal_rows, stacked
 from forumlake.operators.joins import join_lookup
 from forumlake.operators.ordering import running
 from forumlake.sources.scratch import stage
@@ -49,17 +49,13 @@ def percentile_cuts(rows: DataFrame, metrics: Sequence[str], percents: Sequence[
 def estimated_cuts(rows: DataFrame, metrics: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """``percentile_cuts`` from one scan and a quantile sketch per metric."""
     fractions = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(metric).alias("n"),
-            F.percentile_approx(F.col(metric).cast("bigint"), fractions, SKETCH_ACCURACY).alias(
-                "cuts"
-            ),
-        )
-        for metric in metrics
-    ]
-    per_metric = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+    def summary(metric: str) -> Column:
+        cuts = F.percentile_approx(F.col(metric).cast("bigint"), fractions, SKETCH_ACCURACY)
+        name, count = F.lit(metric), F.count(metric)
+        return F.struct(name.alias("metric"), count.alias("n"), cuts.alias("cuts"))
+
+    per_metric = aggregate_lines(rows, map(summary, metrics))
     return _one_row_per_cut(per_metric, percents)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 
 from forumlake.functions.eras import Eras
 from forumlake.functions.times import timestamp
-from forumlake.operators.frames import Tables, literal_rows, stacked, union_all
+from forumlake.operators.frames import Tables, aggregate_lines, literal_rows, stacked, union_all
 from forumlake.operators.layouts import DEFAULT_LEAF
 from forumlake.sources.scratch import stage
 
@@ -30,7 +30,7 @@ def range_counts(rows: DataFrame, time: str, eras: Eras) -> DataFrame:
         F.struct(timestamp(era.start).alias("strt_rng"), F.count_if(era.holds(time)).alias("cnt"))
         for era in eras
     ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(rows, lines)
 
 
 def value_distribution(rows: DataFrame, column: str) -> DataFrame:

@@ -53,7 +53,7 @@ def latest_per_key(
     """
     rows = rows.where(F.col(key).isNotNull())
     if keys is not None:
-        rows = join_hot_keys(rows, keys.select(key), [key], "left_semi", unique_by=())
+        rows = join_hot_keys(rows, keys.select(key).distinct(), [key], "left_semi", unique_by=())
     values = F.struct(*(column for column in rows.columns if column != key))
     latest = F.max_by(values, F.struct(*order)).alias("latest")
     return rows.groupBy(key).agg(latest).select(key, "latest.*")

@@ -91,7 +91,7 @@ def require_set_identities(pairs: DataFrame, sizes: DataFrame) -> None:
 
 
 def relate_segments(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Label each pair ``empty``, ``equal``, ``contained``, ``contains``, ``disjoint`` or else."""
+    """Each pair with both sizes and the first ``relation`` that holds between its segments."""
     both, size_a, size_b = F.col("intersect_cnt"), F.col("size_a"), F.col("size_b")
     relation = (
         F.when((size_a == 0) | (size_b == 0), "empty")

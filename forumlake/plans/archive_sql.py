@@ -79,14 +79,14 @@ ARCHIVE_ERASURE_COUNTS = f"""
 WITH archived AS (SELECT * FROM ({_PLACED}) WHERE era IS NOT NULL),
 erased_posts AS (
     SELECT id FROM archived WHERE table_name = 'posts' AND user_id IN ({DORMANT_USERS})
-), judged AS (
+), marked AS (
     SELECT *, {among("user_id", DORMANT_USERS)} OR {among("post", "FROM erased_posts")}
         OR {among("other_post", "FROM erased_posts")} AS goes
     FROM archived
 )
 SELECT table_name, era, count(id) AS rows_before, count(id) FILTER (goes) AS removed,
     count(id) FILTER (NOT goes) AS rows_after
-FROM ({_report_lines(ERA_NAMES)}) LEFT JOIN judged USING (table_name, era) GROUP BY ALL
+FROM ({_report_lines(ERA_NAMES)}) LEFT JOIN marked USING (table_name, era) GROUP BY ALL
 """
 
 OFFLOAD_COUNTS = f"""

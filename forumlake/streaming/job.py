@@ -39,8 +39,8 @@ class StreamJob(ABC):
     """A job that turns micro-batches into ``Changes``.
 
     The changes are published together with the batch's number, so a batch that Spark delivers
-    again after a stop is either skipped or had no effect yet. A batch never rewrites a whole
-    table: it appends rows, and the table's ``Merge`` tells how those of one key combine.
+    again after a stop is either skipped or had no effect yet. Instead of rewriting a table,
+    a batch appends rows, and the table's ``Merge`` tells how those of one key combine.
     """
 
     def __init__(self, store: Store, name: str) -> None:

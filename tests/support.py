@@ -45,7 +45,9 @@ def deliver(data_dir: Path, name: str, table: pa.Table) -> None:
     """Add one more file to a table of a data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_forum(data_dir: Path, **tables: Records) -> str:

@@ -29,7 +29,8 @@ def test_options_are_typed():
 
 
 def test_foreign_keys_are_given_as_text():
-    arguments = parse("erasure_declared_graph", "in", "--keys", "sales.land,shop=shops.land,no")
+    options = ["--subjects", "closing", "--keys", "sales.land,shop=shops.land,no"]
+    arguments = parse("erasure_declared_graph", "in", *options)
     assert arguments.keys == [ForeignKey("sales", ("land", "shop"), "shops", ("land", "no"))]
 
 

@@ -19,6 +19,7 @@ from forumlake.plans import (
 from forumlake.plans import streams_sql as sql
 from forumlake.sources.forum import ACTIVITY_TABLES, SPECS
 from forumlake.sources.store import Merge, Store
+from forumlake.sources.tables import stream_table
 from forumlake.streaming import job
 from forumlake.streaming.rollups import Rollup
 from forumlake.streaming.scores import RevisingScores
@@ -178,6 +179,24 @@ def test_a_batch_that_is_delivered_again_is_skipped_and_writes_stay_few(spark, s
     assert len(rollup.store.tables["total"].writes) == 3
 
 
+def test_a_running_job_takes_new_files_and_clears_what_it_folded(spark, store, tmp_path):
+    data_dir = write_forum(tmp_path / "in")
+    rollup = Rollup(store, "highest", Merge(["userid"], {"id": "max(id)"}))
+    query = rollup.start(stream_table(spark, data_dir, "postcomments"), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for number in (1, 2):
+            comments = arrow_table("postcomments", [comment(number, 1, 0)])
+            deliver(Path(data_dir), "postcomments", comments)
+            # The first call may return on a listing that was made just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert store.read("highest").collect() == [(1, number)]
+    finally:
+        query.stop()
+    assert store.unused_folders() == []
+
+
 def test_a_streamed_layout_serves_the_batch_reader(spark, awkward_dir, tmp_path):
     streams.stream_history_layout(spark, awkward_dir, str(tmp_path))
     fetched = layouts.history_layout_read(spark, awkward_dir, str(tmp_path))
