@@ -45,7 +45,15 @@ class Files:
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
+    def make_root(self) -> str:
+        """Make the root folder if it is missing, and return its full URI."""
+        root = self._fs.makeQualified(self._path_class(self.root))
+        self._fs.mkdirs(root)
+        return root.toUri().toASCIIString()
+
     def remove_at_exit(self, path: str) -> None:
+        """Make a new folder that goes, with all that it then holds, when the application ends."""
+        self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
     def _path(self, path: str):

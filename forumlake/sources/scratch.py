@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,22 +36,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/forumlake/{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
-
-    Unlike a cache, the table survives lost executors, cuts the lineage, can be read by column
-    and tells the optimizer its real size.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which is removed when the application ends."""
     scratch = Files(spark, f"{shared_folder(spark)}/forumlake/scratch")
     folder = uuid4().hex
-    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(scratch.url(folder))
     if cleanup := _cleanup.get():
         cleanup.callback(scratch.remove, folder)
     else:
         scratch.remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(scratch.url(folder))
+    return scratch.url(f"{folder}/data")
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in a ``scratch_folder``.
+
+    Unlike a cache, the table survives lost executors, cuts the lineage, can be read by column
+    and tells the optimizer its real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_result(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """``stage`` what a function returns, and remove at once all that it staged on the way."""
+    outside = copy_context()
+    with short_lived_scratch():
+        return outside.run(stage, compute(*arguments))
 
 
 def stage_with_ids(rows: DataFrame) -> DataFrame:
