@@ -1,8 +1,9 @@
-"""Joining rows to a lookup when any share of them may have the same key."""
+"""Joining rows to a lookup when any share of them may have the same key, or only few match."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +14,37 @@ from forumlake.session import shuffle_partitions
 # Columns that both sides have, or for each key column of the lookup an expression on the rows.
 JoinKeys = Sequence[str] | Mapping[str, Column]
 
+# For each number of salts, the hashes of the hot keys that are spread over that many.
+HotKeys = Mapping[int, Sequence[int]]
+
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 100
 SALTS_PER_PARTITION = 8
-MAX_SALTS = 8_192
+
+# A key filter has at most this many 64-bit words, which bounds its broadcast.
+MAX_FILTER_WORDS = 1 << 22
+KEYS_PER_FILTER_WORD = 6
 
 _SALT = "_salt"
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: JoinKeys, how: str, *, nulls_equal: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: JoinKeys,
+    how: str,
+    *,
+    where: Column | None = None,
+    nulls_equal: bool = False,
 ) -> DataFrame:
-    """A join that keeps the rows' columns in order, followed by the lookup's other columns."""
+    """A join that keeps the rows' columns in order, followed by the lookup's other columns.
+
+    ``where`` is a further condition, on the columns of both sides, that a match must meet.
+    """
     keys = _expressions(on)
     renamed = {name: f"_lookup_{name}" for name in keys}
     equal = F.equal_null if nulls_equal else lambda a, b: a == b
     condition = [equal(value, F.col(renamed[name])) for name, value in keys.items()]
+    condition += [] if where is None else [where]
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -38,42 +54,93 @@ def join_hot_keys(
     on: JoinKeys,
     how: str,
     *,
-    unique_by: Sequence[str] = ("id",),
+    where: Column | None = None,
+    unique_by: Sequence[str | Column] = ("id",),
     source: DataFrame | None = None,
+    find_hot: Callable[[], HotKeys] | None = None,
     nulls_equal: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti ``join_lookup`` in which no task gets all rows of a hot key.
 
     If Spark will broadcast the lookup, nothing is shuffled and nothing needs doing. Otherwise
-    the rows of the hottest keys are spread over salts, and the lookup's rows for those keys are
+    the rows of the hot keys are spread over salts, and the lookup's rows for those keys are
     repeated for every salt. A sample only picks the keys, so the result is exact. It is drawn
-    from ``source``, if the rows come from a cheaper table.
+    from ``source``, if the rows come from a cheaper table; joins can share one as ``find_hot``.
 
-    The salt is a hash of the ``unique_by`` columns. If there are none, it is one of all columns
-    and of the task that holds the row, which parts exact copies too. Both repeat on a retry.
+    The salt is a hash of the ``unique_by`` columns. If there are none, it is the number of the
+    task that holds the row, which parts exact copies too. Both repeat on a retry.
     """
-    keys = _expressions(on)
-    hot = [] if fits_broadcast(lookup) else _hot_hashes(rows if source is None else source, keys)
+    keys, hot = _expressions(on), {}
+    if not fits_broadcast(lookup):
+        hot = find_hot() if find_hot else hot_keys(rows if source is None else source, keys)
     if not hot:
-        return join_lookup(rows, lookup, keys, how, nulls_equal=nulls_equal)
+        return join_lookup(rows, lookup, keys, how, where=where, nulls_equal=nulls_equal)
 
-    salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_SALTS)
-    identity = unique_by or [*rows.columns, F.spark_partition_id()]
-    spread = F.pmod(F.hash(*identity), salts)
-    salt = F.when(F.xxhash64(*keys.values()).isin(hot), spread).otherwise(0)
+    def salts_of(*values: Column) -> Column:
+        key = F.xxhash64(*values)
+        return F.coalesce(*(F.when(key.isin(hashes), n) for n, hashes in hot.items()), F.lit(1))
+
+    identity = F.hash(*unique_by) if unique_by else F.spark_partition_id()
     # Equal numbers of different types hash differently.
-    types = (field.dataType for field in rows.select(*keys.values()).schema)
+    types = (kind for _, kind in rows.select(*keys.values()).dtypes)
     lookup_keys = (F.col(name).try_cast(kind) for name, kind in zip(keys, types, strict=True))
-    last_salt = F.when(F.xxhash64(*lookup_keys).isin(hot), salts - 1).otherwise(0)
     return join_lookup(
-        rows.withColumn(_SALT, salt),
-        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+        rows.withColumn(_SALT, F.pmod(identity, salts_of(*keys.values()))),
+        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of(*lookup_keys) - 1))),
         {**keys, _SALT: F.col(_SALT)},
         how,
+        where=where,
         nulls_equal=nulls_equal,
     ).drop(_SALT)
 
 
+def hot_keys(rows: DataFrame, *keys: JoinKeys) -> HotKeys:
+    """From one sample, the values of any of the keys that would fill half a shuffle partition.
+
+    A key has at most two such values for each partition. Each gets salts in proportion to its
+    rows, so all of them together add a bounded number of rows to a lookup.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    hashes = F.array(*(F.xxhash64(*_expressions(key).values()) for key in keys)).alias("keys")
+    sample = rows.select(hashes).sample(SAMPLE_FRACTION, seed=0)
+    counted = sample.select(F.explode("keys").alias("key")).rollup("key").count()
+    counts = dict(counted.orderBy(F.desc("count"), "key").take(2 * partitions * len(keys) + 1))
+    per_partition = counts.pop(None, 0) / len(keys) / partitions
+    hot: dict[int, list[int]] = {}
+    for key, count in counts.items():
+        if count >= max(per_partition / 2, 2):
+            salts = 2 ** ceil(log2(count / per_partition * SALTS_PER_PARTITION))
+            hot.setdefault(salts, []).append(key)
+    return hot
+
+
+def possibly_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The first part of ``split_by_keys``: all that an inner or semi join has to move."""
+    return split_by_keys(rows, column, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``column`` may be among ``keys``, and those where it isn't.
+
+    Only the first part needs to go through a join. ``keys`` is one column of a stored table, in
+    which null counts as a value. If it is too large to broadcast, a Bloom filter of bounded size
+    stands in for it; if it is too large even for that, all rows are in the first part.
+    """
+    value, key = F.col(column), F.col("_key")
+    keys = keys.toDF("_key").select(key.try_cast(dict(rows.dtypes)[column]).alias("_key"))
+    if fits_broadcast(keys):
+        passes = value.eqNullSafe(key)
+    elif (wanted := keys.count() // KEYS_PER_FILTER_WORD + 1) > 8 * MAX_FILTER_WORDS:
+        return rows, rows.where(F.lit(False))
+    else:
+        words = min(wanted, MAX_FILTER_WORDS)
+        word, bits = _filter_place(key, words)
+        keys = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        word, bits = _filter_place(value, words)
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(keys, passes, "left_semi"), rows.join(keys, passes, "left_anti")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
     return estimated_size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -83,10 +150,9 @@ def _expressions(on: JoinKeys) -> Mapping[str, Column]:
     return on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
 
 
-def _hot_hashes(rows: DataFrame, keys: Mapping[str, Column]) -> list[int]:
-    """The hashes of the keys, null included, that would fill half a shuffle partition or more."""
-    sample = rows.select(F.xxhash64(*keys.values()).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    counts = dict(largest_first.take(MAX_HOT_KEYS + 1))
-    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in counts.items() if count >= per_partition / 2]
+def _filter_place(key: Column, words: int) -> tuple[Column, Column]:
+    """A key's word in the Bloom filter, and the three bits that it sets there."""
+    draw = F.xxhash64(key)
+    shifts = (F.shiftrightunsigned(draw, 58 - 6 * n).cast("int") for n in range(3))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), n) for n in shifts)
+    return F.pmod(draw, words), first.bitwiseOR(second).bitwiseOR(third)

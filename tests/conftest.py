@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, on which no result may depend.
@@ -63,5 +65,5 @@ def store(spark, tmp_path):
 def as_if_large(monkeypatch):
     """Slice even small groups and salt even small joins, as happens with large data."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", ordering.SAMPLES_PER_SLICE)
-    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(joins, "estimated_size", lambda rows: 2**63)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
