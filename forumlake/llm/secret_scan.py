@@ -117,7 +117,8 @@ def _encoded_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _confirm_block(text: str, lines: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
     """The block as one secret, perhaps without a word that follows it, or else line by line."""
-    for part in filter(None, (lines, lines[:-1])):
+    ends_in_word = len(lines) > 1 and text[lines[-2][1]] == " "
+    for part in filter(None, (lines[:-1], lines) if ends_in_word else (lines, lines[:-1])):
         if kind := _confirm_encoded("".join(text[start:end] for start, end in part)):
             return [(kind, part[0][0], part[-1][1]), *_confirm_block(text, lines[len(part) :])]
     return [span for line in lines if len(lines) > 1 for span in _confirm_block(text, [line])]
