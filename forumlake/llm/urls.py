@@ -1,9 +1,9 @@
 """Filtering URLs by explicit rules and, where none fits, by the reputation of their host.
 
 A host with three labelled pages says little by itself. Its share of bad pages is therefore shrunk
-towards that of its registered domain, the domain's towards that of its suffix, and the suffix's
-towards that of all pages. Each level is a beta-binomial model whose prior strength is estimated
-from how much that level's members differ (empirical Bayes). Everything runs in the JVM.
+towards that of the rest of its registered domain, the domain's towards the rest of its suffix, and
+the suffix's towards all other pages. Each level is a beta-binomial model whose prior strength is
+estimated from how much that level's members differ (empirical Bayes). Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -57,13 +57,12 @@ def filter_urls(
     A URL that is null or lacks ``://`` has an empty host and path, and is judged like any other
     host. Repeated rows all stay, with equal verdicts, and an empty table stays empty.
     """
-    parsed = pack(pages, url=F.col(url), host=url_host(url), path=url_path(url))
+    parsed = pack(pages, host=url_host(url), path=url_path(url))
     labelled = outcomes.select(url_host("url").alias("host"), F.col("bad").cast("boolean"))
     observed = labelled.unionByName(parsed.select("host"), allowMissingColumns=True)
     reputation = stage(host_reputation(observed, confidence, suffixes).select("host", *_ESTIMATES))
-    judged = join_hot_keys(
-        parsed, reputation, ["host"], "left", unique_by=["url", F.spark_partition_id()]
-    )
+    identity = ["path", F.spark_partition_id()]
+    judged = join_hot_keys(parsed, reputation, ["host"], "left", unique_by=identity)
     by_reputation = F.when(F.col("bad_share_low") > max_bad_share, "block").otherwise("allow")
     judged = judged.withColumn("fit", _longest_rule(rules)).withColumns(
         {"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_reputation)}
@@ -78,7 +77,8 @@ def host_reputation(
 
     It has the host's ``domain`` and ``suffix``, its ``labelled`` and ``bad`` pages, the posterior
     mean ``bad_share``, and one-sided bounds ``bad_share_low`` and ``bad_share_high``. A host
-    without labels gets its domain's estimate, and so on upwards; without any labels that is 1/2.
+    without labels gets its domain's estimate, and so on upwards; without any labels that is 1/2,
+    with bounds near 0 and 1.
     ``suffixes`` names further public suffixes of several labels, such as ``blogspot.com``.
     """
     hosts = observed.groupBy("host").agg(
@@ -88,11 +88,11 @@ def host_reputation(
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("labelled", "bad")]
     labelled, bad = hosts.agg(*totals).first()
 
-    level = hosts.groupBy("suffix").agg(*totals)
-    level = _shrink(level.withColumn("prior", F.lit((bad + 0.5) / (labelled + 1))))
+    of_all = {"alpha": F.lit(bad + 0.5), "beta": F.lit(labelled - bad + 0.5)}
+    level = _shrink(hosts.groupBy("suffix").agg(*totals).withColumns(of_all))
     for depth in range(1, len(_LEVELS)):
         parent, own = _LEVELS[:depth], _LEVELS[: depth + 1]
-        priors = level.select(*parent, F.col("bad_share").alias("prior"))
+        priors = level.select(*parent, "alpha", "beta")
         counts = hosts if own == _LEVELS else hosts.groupBy(*own).agg(*totals)
         level = _shrink(join_hot_keys(counts, priors, parent, "inner", unique_by=own, source=hosts))
 
@@ -103,7 +103,7 @@ def host_reputation(
         *reversed(_LEVELS),
         "labelled",
         "bad",
-        "bad_share",
+        (alpha / (alpha + beta)).alias("bad_share"),
         (alpha / (alpha + beta * F.exp(reach))).alias("bad_share_low"),
         (alpha / (alpha + beta * F.exp(-reach))).alias("bad_share_high"),
     )
@@ -134,21 +134,28 @@ def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
 
 
 def _shrink(level: DataFrame) -> DataFrame:
-    """Add each member's beta posterior, from its counts and its ``prior`` mean.
+    """Replace ``alpha`` and ``beta``, the posterior of each member's parent, by the member's own.
 
-    Under the model, the squared standardised residual of a member with n labels has the mean
-    1 + (n - 1) / (strength + 1). Summing that over all members gives the prior's strength.
+    A member's prior mean is that of its parent without the member's own labels. The counts vary
+    around these means more than chance and the means' own uncertainty explain. That excess is the
+    correlation of labels within a member, 1 / (strength + 1), and is estimated by its moments.
     """
     level = stage(level)
-    labelled, bad, prior = F.col("labelled"), F.col("bad"), F.col("prior")
-    residual = (bad - labelled * prior) ** 2 / (labelled * prior * (1 - prior))
-    excess = F.try_divide(F.sum(residual - 1), F.sum(labelled - 1))
-    correlation = level.where(labelled > 1).agg(excess).first()[0] or 0.0
+    labelled, bad = F.col("labelled"), F.col("bad")
+    others_bad = F.greatest(F.col("alpha") - bad, F.lit(1e-6))
+    evidence = others_bad + F.greatest(F.col("beta") - (labelled - bad), F.lit(1e-6))
+    prior = others_bad / evidence
+
+    variance, doubt = prior * (1 - prior), 1 / (evidence + 1)
+    excess = (bad - labelled * prior) ** 2 / labelled - variance * (1 + (labelled - 1) * doubt)
+    moment = F.try_divide(F.sum(excess), F.sum(variance * (labelled - 1) * (1 - doubt)))
+    correlation = level.where(labelled > 1).agg(moment).first()[0] or 0.0
     strength = max(1 / max(correlation, 1 / (STRONGEST_PRIOR + 1)) - 1, WEAKEST_PRIOR)
-    alpha, beta = strength * prior + bad, strength * (1 - prior) + (labelled - bad)
-    # The next level divides by the share and by its complement.
-    share = F.least(F.greatest(alpha / (alpha + beta), F.lit(1e-9)), F.lit(1 - 1e-9))
-    return level.withColumns({"alpha": alpha, "beta": beta, "bad_share": share})
+
+    # A prior is no surer than the evidence for its mean.
+    weight = strength * evidence / (strength + evidence + 1)
+    posterior = {"alpha": weight * prior + bad, "beta": weight * (1 - prior) + (labelled - bad)}
+    return level.withColumns(posterior)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
