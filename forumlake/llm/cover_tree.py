@@ -3,7 +3,8 @@
 After Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014). If a query lies within rq of
 the centre q, and a candidate within rc of the centre c, their inner product is at most
 <q, c> + rq |c| + rc |q| + rq rc. A pair of nodes is pruned when that bound is below the worst k-th
-score among the node's queries.
+score among the node's queries. A query's length doesn't change its ranking, so queries are indexed
+by direction, and their scores compared per unit of length.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import numpy as np
 # Each level covers its points with balls this many times smaller than the level above.
 SHRINK = 1.3
 LEAF_POINTS = 32
+# Sibling leaves with fewer points are visited together, as one visit costs more than their scores.
+FEW_POINTS = 8
 
 _SCORES_AT_ONCE = 1 << 19
 # Bounds are widened by this share of the vectors' lengths, far above any rounding error.
@@ -42,6 +45,7 @@ class CoverTree:
             self.children.append(range(first, len(self.members)))
         self.centre, self.radius = points[centres], np.array(radii)
         self.length = np.linalg.norm(self.centre, axis=1)
+        self.size = np.array([len(members) for members in self.members])
         self.is_leaf = np.array([not children for children in self.children])
 
     def points_of(self, nodes: np.ndarray) -> np.ndarray:
@@ -52,9 +56,9 @@ class CoverTree:
         return nodes if self.is_leaf[nodes[0]] else np.array(self.children[nodes[0]])
 
     def parts(self, nodes: np.ndarray) -> list[np.ndarray]:
-        """Positions in ``nodes``: each inner node alone, and all leaves together."""
-        leaves = self.is_leaf[nodes]
-        return [*np.flatnonzero(~leaves)[:, None], *([np.flatnonzero(leaves)] * bool(leaves.any()))]
+        """Positions in ``nodes``: each node alone, but all leaves of few points together."""
+        few = self.size[nodes] < FEW_POINTS
+        return [part for part in (*np.flatnonzero(~few)[:, None], np.flatnonzero(few)) if len(part)]
 
 
 class DualTreeSearch:
@@ -72,10 +76,13 @@ class DualTreeSearch:
         candidate_ids: np.ndarray,
         k: int,
     ) -> None:
-        self.queries, self.candidates = CoverTree(queries), CoverTree(candidates)
+        self.vectors, self.lengths = queries, np.linalg.norm(queries, axis=1).clip(min=1)
+        self.queries = CoverTree(queries / self.lengths[:, None])
+        self.candidates = CoverTree(candidates)
         self.query_ids, self.candidate_ids, self.k = query_ids, candidate_ids, k
         self.scores = np.full((len(queries), k), _LONG.min)
         self.rows = np.full((len(queries), k), -1)
+        self.to_beat = np.full(len(queries), -np.inf)
         self.scored = 0
         self._visit(np.array([0]), np.array([0]))
 
@@ -83,11 +90,11 @@ class DualTreeSearch:
         """Search sibling query nodes against sibling candidate nodes, the most promising first."""
         bounds = self._bounds(groups, nodes)
         for rows in self.queries.parts(groups):
-            own, sizes = bounds[rows], [len(self.queries.members[group]) for group in groups[rows]]
+            own, sizes = bounds[rows], self.queries.size[groups[rows]]
             queries, starts = self.queries.points_of(groups[rows]), np.cumsum(sizes) - sizes
             promise = own.max(axis=0)
             for columns in sorted(self.candidates.parts(nodes), key=lambda c: -promise[c].max()):
-                worst = np.minimum.reduceat(self.scores[queries, -1], starts)
+                worst = np.minimum.reduceat(self.to_beat[queries], starts)
                 alive = own[:, columns] >= worst[:, None]
                 if alive.any():
                     self._descend(groups[rows[alive.any(1)]], nodes[columns[alive.any(0)]])
@@ -107,11 +114,11 @@ class DualTreeSearch:
             self.candidates.length[nodes] + self.candidates.radius[nodes],
         )
         centres = self.queries.centre[groups] @ self.candidates.centre[nodes].T
-        return np.maximum(centres + reaches * (1 + _SLACK) - lengths, _LONG.min)
+        return centres + reaches * (1 + _SLACK) - lengths
 
     def _score(self, queries: np.ndarray, rows: np.ndarray) -> None:
         """Compute a block of scores, and merge those that beat a query's k-th into its list."""
-        scores = _inner_products(self.queries.points[queries], self.candidates.points[rows])
+        scores = _inner_products(self.vectors[queries], self.candidates.points[rows])
         self.scored += scores.size
         scores[self.query_ids[queries, None] == self.candidate_ids[rows]] = _LONG.min
         kth, kth_row = self.scores[queries, -1:], self.rows[queries, -1:]
@@ -127,6 +134,8 @@ class DualTreeSearch:
         order = np.lexsort((all_rows, ~all_scores, owners))
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(self.k)]
         self.scores[changed], self.rows[changed] = all_scores[best], all_rows[best]
+        full = changed[self.scores[changed, -1] > -_LONG.max]
+        self.to_beat[full] = self.scores[full, -1] / self.lengths[full]
 
 
 def _cover(points: np.ndarray, centre: int, radius: float) -> list[tuple[int, np.ndarray, float]]:
