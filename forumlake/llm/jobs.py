@@ -91,7 +91,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_warc(pages, folder)
     id_type = pages.schema["page_id"].dataType
     ids = {name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")}
-    return resolve_revisits(read_warc(spark, folder)).withColumns(ids)
+    return resolve_revisits(read_warc(spark, folder)).withColumns(ids).drop("url")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
