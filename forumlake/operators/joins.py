@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil, log2
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import estimated_size
+from forumlake.operators.frames import estimated_size, union_all
 from forumlake.session import shuffle_partitions
 
 # Columns that both sides have, or for each key column of the lookup an expression on the rows.
@@ -94,6 +95,19 @@ def join_hot_keys(
     ).drop(_SALT)
 
 
+def join_few_matches(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, **options: Any
+) -> DataFrame:
+    """A left or anti ``join_hot_keys`` of wide rows, most of which match nothing in a stored table.
+
+    Rows whose first key column the lookup certainly lacks bypass the join, and are not shuffled.
+    """
+    if fits_broadcast(lookup):
+        return join_hot_keys(rows, lookup, on, how, **options)
+    possibly, unmatched = split_by_keys(rows, on[0], lookup.select(on[0]))
+    return union_all([join_hot_keys(possibly, lookup, on, how, **options), unmatched])
+
+
 def hot_keys(rows: DataFrame, *keys: JoinKeys) -> HotKeys:
     """From one sample, the values of any of the keys that would fill half a shuffle partition.
 
