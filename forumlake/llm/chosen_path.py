@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import join_hot_keys, possibly_among
 from forumlake.sources.scratch import stage
 
 # Nodes near the root are large in any corpus, so this many levels are walked without counting.
@@ -44,7 +44,8 @@ def leaf_members(sketches: DataFrame, trees: int, small_node: int, seed: int) ->
         is_dense = F.coalesce(size * BRANCHES > F.col("parent_size"), F.lit(False))
         is_leaf = (size <= small_node) | is_dense
         nodes = stage(counted.where(size > 1).select("node", size, is_leaf.alias("is_leaf")))
-        members = stage(join_hot_keys(children.select("id", "node"), nodes, ["node"], "inner"))
+        shared = stage(possibly_among(children.select("id", "node"), "node", nodes.select("node")))
+        members = stage(join_hot_keys(shared, nodes, ["node"], "inner"))
         leaves.append(members.where("is_leaf").drop("is_leaf"))
         if not nodes.where(~F.col("is_leaf")).count():
             return union_all(leaves)

@@ -29,7 +29,7 @@ from forumlake.llm.columns import ROW, pack, unpack
 from forumlake.llm.components import connected_components
 from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import join_hot_keys, possibly_among
 from forumlake.sources.scratch import stage, staged_result
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set", pa.binary()), ("sketch", pa.binary())])
@@ -134,9 +134,8 @@ def _links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> Dat
     sketches = sets.select("id", "sketch")
     members = leaf_members(sketches, trees, similarity.small_node, similarity.seed)
     hubs = stage(_hubs(members))
-    candidates = stage(
-        join_hot_keys(texts, hubs, ["id"], "inner", unique_by=[F.spark_partition_id()])
-    )
+    wanted = possibly_among(texts, "id", hubs.select("id"))
+    candidates = stage(join_hot_keys(wanted, hubs, ["id"], "inner", unique_by=(), source=sketched))
     grouped = stage(_test_against_anchors(candidates, similarity))
     anchored = grouped.select("id", F.col("group").alias("other"))
     return union_all([copies, anchored, _compare_tiles(grouped, candidates, similarity)])
