@@ -34,7 +34,7 @@ from forumlake.sources.scratch import stage, staged_result
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set", pa.binary()), ("sketch", pa.binary())])
 # Besides its shingles, a member weighs this much in a block, which bounds a block's members.
-_MEMBER_WEIGHT = 256
+_MEMBER_WEIGHT = 1_024
 
 
 @dataclass(frozen=True)
