@@ -5,6 +5,7 @@ from __future__ import annotations
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
 from hashlib import sha256
+from operator import ne
 from struct import pack
 
 import numpy as np
@@ -57,17 +58,23 @@ class Tokenizer:
             entries = (line.split(b" ") for line in lines if line.strip())
             return cls(spark, {b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def encode(self, text: Column | str) -> Column:
+    def encode(self, text: Column | str, verify: bool = False) -> Column:
         """The array of a whole text's ids, which is empty for a null or empty text.
 
         Each match of the pattern is encoded by itself: as one id if it is a token, and otherwise
-        by merging pairs in order of rank, the leftmost first among equals.
+        by merging pairs in order of rank, the leftmost first among equals. With ``verify``, the
+        ids are decoded again at once, and the job fails unless that gives back the text.
         """
         pattern, ranks, remembered = self._pattern, self._ranks, self._remembered
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(pattern, ranks.value, remembered.value)
-            return map(encoder.encode_all, batches)
+            tokens = _tokens_by_id(ranks.value) if verify else None
+            for texts in batches:
+                lists = encoder.encode_all(texts)
+                if verify and any(map(ne, _decoded(lists, tokens), (t.as_buffer() for t in texts))):
+                    raise ValueError("ids decode to another text; the pattern skips characters")
+                yield lists
 
         return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
 
@@ -139,12 +146,15 @@ def _decode_all(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
 
-def _digest_all(lists: pa.ListArray, tokens: pa.BinaryArray) -> Iterator[tuple | None]:
+def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> Iterator[bytes | None]:
     for start in range(0, len(lists), _DECODED_ROWS_AT_ONCE):
-        some = lists.slice(start, _DECODED_ROWS_AT_ONCE)
-        for ids, decoded in zip(some, _decode_all(some, tokens).to_pylist(), strict=True):
-            if decoded is None:
-                yield None
-            else:
-                raw = ids.values.to_numpy().astype("<u4")
-                yield len(raw), sha256(raw).hexdigest(), sha256(decoded).hexdigest()
+        yield from _decode_all(lists.slice(start, _DECODED_ROWS_AT_ONCE), tokens).to_pylist()
+
+
+def _digest_all(lists: pa.ListArray, tokens: pa.BinaryArray) -> Iterator[tuple | None]:
+    for ids, decoded in zip(lists, _decoded(lists, tokens), strict=True):
+        if decoded is None:
+            yield None
+        else:
+            raw = ids.values.to_numpy().astype("<u4")
+            yield len(raw), sha256(raw).hexdigest(), sha256(decoded).hexdigest()

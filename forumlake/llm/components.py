@@ -17,7 +17,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``id`` that reaches a smaller one through two-column ``links``, the smallest: ``root``.
+    """Each ``id`` that two-column ``links`` lead to a smaller one, and the smallest as ``root``.
 
     Tasks contract their share of the links into stars. Until these agree, every id then takes its
     root's smallest root, and the links are dealt by id and contracted again. This is the

@@ -155,7 +155,8 @@ def _cells(indexed: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
         return dealt.toDF(*dealt.columns)
 
     members = indexed.withColumn("list", home)
-    return deal(probing, "query_block", "member_block"), deal(members, "member_block", "query_block")
+    asking = deal(probing, "query_block", "member_block")
+    return asking, deal(members, "member_block", "query_block")
 
 
 def _scan_list(

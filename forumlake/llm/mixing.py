@@ -97,7 +97,7 @@ def mix_sources(
 
 
 def allocate_budget(leaves: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the whole-number ``quota`` to leaves that have the ``LEVELS`` and ``available`` tokens."""
+    """Add a whole-number ``quota`` to leaves with the ``LEVELS`` and ``available`` tokens."""
     for depth, level in enumerate(LEVELS, start=1):
         listed = {path: float(w) for path, w in mixture.weights.items() if len(path) == depth}
         weight = _lookup(listed, F.array(*LEVELS[:depth]), 1.0)

@@ -29,7 +29,7 @@ from forumlake.llm.columns import ROW, pack, unpack
 from forumlake.llm.components import connected_components
 from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.joins import join_few_matches, join_hot_keys, possibly_among
 from forumlake.sources.scratch import stage, staged_result
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set", pa.binary()), ("sketch", pa.binary())])
@@ -100,11 +100,12 @@ def drop_near_duplicates(
     exceptions = stage(by_id.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
 
     rows = pack(documents, id=F.col(doc_id).cast("long"))
-    spread = [F.spark_partition_id()]
-    survivors = join_hot_keys(rows, exceptions.select("id"), ["id"], "anti", unique_by=spread)
+    spread = {"unique_by": (), "source": rows}
+    survivors = join_few_matches(rows, exceptions.select("id"), ["id"], "anti", **spread)
     repeated = exceptions.where("kept").select("id")
     if repeated.count():
-        copies = join_hot_keys(rows, repeated, ["id"], "semi", unique_by=spread)
+        copies = possibly_among(rows, "id", repeated)
+        copies = join_hot_keys(copies, repeated, ["id"], "semi", **spread)
         first = F.min_by(ROW, F.struct(F.col(ROW)[text])).alias(ROW)
         survivors = survivors.unionByName(copies.groupBy("id").agg(first))
     return unpack(survivors)

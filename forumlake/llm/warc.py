@@ -30,7 +30,7 @@ from forumlake.llm.warc_format import (
     format_record,
     read_archive,
 )
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import join_few_matches, join_hot_keys
 from forumlake.sources.files import Files
 from forumlake.sources.scratch import short_lived_scratch, stage
 
@@ -45,7 +45,9 @@ DICTIONARY_BYTES = 65_536
 _BATCH_BYTES = 4 << 20
 _BUFFER_BYTES = 1 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 # The header field behind each text column of ``read_warc``. The page ids are this writer's own.
@@ -107,7 +109,7 @@ def write_warc(
             .drop("copies")
         )
         identity = ["id", F.spark_partition_id()]
-        marked = join_hot_keys(rows, originals, ["digest"], "left", unique_by=identity)
+        marked = join_few_matches(rows, originals, ["digest"], "left", unique_by=identity)
         date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
         writer = _ArchiveWriter(target.make_root(), _train_dictionary(rows), date)
         written = marked.mapInArrow(writer.write, "records long")
@@ -182,7 +184,9 @@ class _ArchiveWriter:
         files.move(draft, f"{folder}/part-{TaskContext.get().partitionId():05d}{SUFFIX}")
         yield pa.record_batch({"records": [count]})
 
-    def record(self, page: object, url: str, payload: bytes, digest: str, original: object) -> bytes:
+    def record(
+        self, page: object, url: str, payload: bytes, digest: str, original: object
+    ) -> bytes:
         is_revisit = original not in (None, page)
         fields = {
             "WARC-Type": "revisit" if is_revisit else "response",

@@ -24,7 +24,8 @@ ODD_TEXTS = [None, "", " ", "\n\t\r", "x", "\x00", "ǅ ß İ ſ K", "😀 é\u03
 
 def prose(random: Random, words: int, language: str = "aa") -> str:
     syllables = SYLLABLES[language].split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(random: Random, text: str, changes: int) -> str:

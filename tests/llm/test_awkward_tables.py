@@ -17,7 +17,9 @@ from forumlake.llm.warc import read_warc, resolve_revisits, write_warc
 from forumlake.sources.scratch import scratch_folder
 from tests.support import frame
 
-COLUMNS = "doc_id bigint, text string, lang string, source string, url string, embedding array<float>"
+COLUMNS = (
+    "doc_id bigint, text string, lang string, source string, url string, embedding array<float>"
+)
 ROWS = [
     (None,) * 6,
     *[(1, "kaki kuta tina", "aa", "s", "http://a.example/", [1.0, 0.0])] * 2,
@@ -60,7 +62,11 @@ OPERATORS = {
     "pii": (redact_pii, "pii", [[]] * 4),
     "top_k": (lambda rows: top_k(rows, rows, vec_id="doc_id"), "rank", [1, 1, 1, 2]),
     "documents": (drop_near_duplicates, "doc_id", [1, 2, None]),
-    "embeddings": (lambda rows: embedding_duplicates(rows, vec_id="doc_id"), "n_links", [0, 0, 1, 1]),
+    "embeddings": (
+        lambda rows: embedding_duplicates(rows, vec_id="doc_id"),
+        "n_links",
+        [0, 0, 1, 1],
+    ),
     "bpe": (lambda rows: tokenized(rows).where("n_tokens > 0"), "doc_id", [1, 1, 2]),
 }
 NARROWING = ("warc", "top_k", "embeddings")

@@ -3,6 +3,7 @@
 import os
 from base64 import b64decode
 from hashlib import sha256
+from itertools import pairwise
 from random import Random
 from struct import pack
 
@@ -25,7 +26,9 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 def expected():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY), "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -49,7 +52,7 @@ def test_the_queue_gives_lowest_rank_then_leftmost(entries):
 def test_merging_equals_the_plain_loop_even_if_a_merge_makes_a_lower_rank(tokens, word):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     parts = [letter.encode() for letter in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [(r, i) for i, (a, b) in enumerate(pairwise(parts)) if (r := ranks.get(a + b))]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     assert merge_bytes(word.encode(), ranks, RankQueue(len(ranks))) == [ranks[p] for p in parts]
@@ -92,6 +95,13 @@ def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, token
     assert broken.select(tokenizer.encode("text")).first()[0] == expected("a\ufffdb")
 
 
+def test_a_pattern_that_skips_characters_fails_verification(spark):
+    words_only = Tokenizer(spark, SINGLE_BYTES, pattern=r"\w+").encode("text", verify=True)
+    assert frame(spark, "text string", [("ab",)]).select(words_only).first()[0] == [97, 98]
+    with pytest.raises(Exception, match="decode to another text"):
+        frame(spark, "text string", [("a b",)]).select(words_only).collect()
+
+
 def test_a_vocabulary_must_hold_every_byte(spark):
     with pytest.raises(ValueError, match="lacks the single bytes"):
         Tokenizer(spark, {b"a": 0})

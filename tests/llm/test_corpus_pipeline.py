@@ -1,4 +1,4 @@
-"""The pipeline's stages one by one and together. The personal data here are made up for the tests."""
+"""The pipeline's stages, alone and together. The personal data here are made up for the tests."""
 
 from random import Random
 
@@ -19,7 +19,8 @@ NO_TEXT, EMPTY, DIGITS, COPY, NEAR_COPY, PRIVATE, UNLABELLED, LONG = range(100,
 @pytest.fixture(scope="module")
 def documents(spark):
     random = Random(0)
-    rows = [(n, prose(random, 120, lang), lang, f"src{n % 9}") for n, lang in zip(CLEAN, ["aa", "bb"] * 30)]
+    languages = zip(CLEAN, ["aa", "bb"] * 30, strict=True)
+    rows = [(n, prose(random, 120, lang), lang, f"src{n % 9}") for n, lang in languages]
     rows += [
         rows[5],
         (None, None, None, None),
@@ -70,7 +71,7 @@ def test_mixing_repeats_whole_documents_at_most_twice(outputs):
     assert set(mixed) <= set(bag(outputs["pii"])) and max(mixed.values()) == 2
 
 
-def test_the_whole_run_gives_ids_that_decode_to_the_mixed_texts(spark, documents, outputs, tmp_path):
+def test_a_whole_run_decodes_to_the_mixed_texts(spark, documents, outputs, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     text = load_tokenizer(spark).decode("token_ids").cast("string").alias("text")
     decoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", text)

@@ -4,7 +4,6 @@ from collections import Counter
 from math import inf, nan
 
 import numpy as np
-import pytest
 
 from forumlake.llm.embedding_duplicates import CosineIndex, embedding_duplicates
 from forumlake.llm.product_quantiser import ProductQuantiser
@@ -41,10 +40,11 @@ def test_table_lookups_are_within_the_stored_error_of_the_true_distance():
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     random = np.random.default_rng(1)
     bases = unit_rows(random.normal(size=(2_000, 64)))
-    partners = [at_cosine(random, bases[:1_000], 0.950001), at_cosine(random, bases[1_000:], 0.949999)]
-    vectors = np.vstack([bases, *partners]) * random.uniform(0.1, 9, size=(4_000, 1))
+    partners = at_cosine(random, bases, np.repeat([[0.950001], [0.949999]], 1_000, axis=0))
+    vectors = np.vstack([bases, partners]) * random.uniform(0.1, 9, size=(4_000, 1))
     found = embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())))
-    counts, expected = np.array([row.n_links for row in sorted(found.collect())]), all_links(vectors)
+    counts = np.array([row.n_links for row in sorted(found.collect())])
+    expected = all_links(vectors)
     assert (counts <= expected.sum(axis=1)).all()
     assert counts.sum() / expected.sum() >= 0.98
 
@@ -64,9 +64,9 @@ def test_large_groups_are_counted_exactly_across_small_blocks(spark, as_if_large
     assert bag(found) == Counter((i, links[i].sum(), root, root == i) for i, root in roots.items())
 
 
-@pytest.mark.parametrize("odd", [[None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]]])
-def test_odd_vectors_and_ids(spark, odd):
-    alike = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e298]), (3, [1e-300]), (4, [2.0, -0.0, 0.0])]
+def test_odd_vectors_and_ids(spark):
+    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
+    alike = [(1, [1.0, 0.0])] * 2 + [(2, [1e300, 1e298]), (3, [1e-300]), (4, [2.0, -0.0, 0.0])]
     alone = [*enumerate(odd * 2, 10), (5, [-1.0, 0.0]), (None, [1.0, 0.0])]
     expected = [(i, 4, 1, i == 1) for i, _ in alike] + [(i, 0, i, True) for i, _ in alone]
     assert bag(embedding_duplicates(frame(spark, VECTORS, alike + alone))) == Counter(expected)

@@ -23,7 +23,8 @@ def data_dir(sample_dir, tmp_path_factory):
             f"""COPY (
                 WITH given AS (FROM '{sample_dir}/{table}.parquet')
                 FROM given UNION ALL
-                SELECT * REPLACE ({key} + 100000 AS {key}, if({key} % 3 > 0, {content}, NULL) AS {content})
+                SELECT * REPLACE (
+                    {key} + 100000 AS {key}, if({key} % 3 > 0, {content}, NULL) AS {content})
                 FROM given WHERE {key} % 10 = 0
             ) TO '{folder}/{table}.parquet'"""
         )

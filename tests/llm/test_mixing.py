@@ -39,7 +39,8 @@ def share_by_loop(capacities, weights, budget, path=()):
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_higher(spark):
-    small, sibling, cousin, distant = ("a", "en", "s"), ("a", "en", "t"), ("a", "de", "s"), ("b", "en", "u")
+    small, sibling = ("a", "en", "s"), ("a", "en", "t")
+    cousin, distant = ("a", "de", "s"), ("b", "en", "u")
     available = {small: 10, sibling: 9_000, cousin: 9_000, distant: 9_000}
     mixture = Mixture(tokens=800)
     assert quotas(spark, available, mixture) == {small: 10, sibling: 190, cousin: 200, distant: 400}
@@ -69,7 +70,8 @@ def test_each_leaf_is_a_token_prefix_of_its_seeded_epochs(spark, as_if_large):
         (n, "w " * random.randint(0, 30), random.choice(["en", "de", None]), random.choice(sources))
         for n in range(3_000)
     ]
-    documents = frame(spark, DOCUMENTS, [*rows, (None, "a b", "en", "hot"), (-1, None, "en", "hot")])
+    rows += [(None, "a b", "en", "hot"), (-1, None, "en", "hot")]
+    documents = frame(spark, DOCUMENTS, rows)
     mixture = Mixture({("no",): 0}, {"banned": "no"}, share=0.5, max_epochs=3.5, seed=7)
 
     draws = [F.xxhash64(*map(F.expr, ("7L", f"{n}L", "xxhash64(doc_id, text)"))) for n in range(4)]
@@ -112,5 +114,6 @@ def test_the_job_shares_out_a_short_domain_without_python(spark, sample_dir):
 
     mixed = jobs.source_mixture(spark, sample_dir)
     used = dict(mixed.groupBy("domain").sum("used_tokens").collect())
-    assert used == pytest.approx({"crawl": crawl, "curated": each_other, "other": each_other}, abs=0.5)
+    expected = {"crawl": crawl, "curated": each_other, "other": each_other}
+    assert used == pytest.approx(expected, abs=0.5)
     assert not runs_python(mixed)

@@ -25,7 +25,8 @@ def by_all_pairs(rows, width):
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append((doc_id, {tuple(words[start : start + width]) for start in starts}))
-    links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if a and 5 * len(a & b) >= 4 * len(a | b)]
+    pairs = combinations(sets, 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
     roots = smallest_reachable(dict(sets), links)
     return Counter((i, len(shingles), roots[i], roots[i] == i) for i, shingles in sets)
 
@@ -43,12 +44,13 @@ def sketches_of(spark, texts):
 def corpus():
     random = Random(0)
     tight, loose, passage, drifting = (prose(random, 150) for _ in range(4))
-    texts = [*ODD_TEXTS * 2, "One TWO", "one\x0b two\n", "É", "é", "a\xa0b", "a b", "la " * 9, "la " * 50]
+    texts = [*ODD_TEXTS * 2, "One TWO", "one\x0b two\n", "É", "é", "a\xa0b", "a b"]
+    texts += ["la " * 9, "la " * 50]
     texts += [tight] * 40 + [edited(random, tight, random.choice([1, 1, 2, 5])) for _ in range(150)]
     texts += [loose] + [edited(random, loose, 3) for _ in range(80)]
     texts += [f"{passage} {prose(random, random.randint(15, 150))}" for _ in range(150)]
     texts += [drifting := edited(random, drifting, 3) for _ in range(30)]
-    texts += [numbered("at", 83), numbered("at", 103), numbered("under", 82), numbered("under", 103)]
+    texts += [numbered("at", 83), numbered("at", 103), numbered("low", 82), numbered("low", 103)]
     texts += [long := prose(random, 30_000), edited(random, long, 300), long[: len(long) // 2]]
     texts += [prose(random, random.randint(1, 60)) for _ in range(60)]
     return list(zip(random.sample(range(-100, 2**40), len(texts)), texts, strict=True))
@@ -92,9 +94,10 @@ def test_a_large_group_of_near_copies_costs_work_in_proportion_to_its_size(spark
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "d"), (4, "c")]
+    rows = [*[(None, "a"), (1, "a")] * 2, (2, "a"), (2, "b"), (3, "b"), (4, "d"), (4, "c")]
     documents = frame(spark, DOCUMENTS, [*rows, (5, None), (6, None)])
     kept = {(None, None): 2, (1, 1): 2, (4, 4): 2, (5, 5): 1, (6, 6): 1}
-    assert bag(near_duplicates(documents), "doc_id", "component_id") == kept | {(2, 1): 2, (3, 1): 1}
+    dropped = {(2, 1): 2, (3, 1): 1}
+    assert bag(near_duplicates(documents), "doc_id", "component_id") == kept | dropped
     survivors = {(None, "a"): 2, (1, "a"): 1, (4, "c"): 1, (5, None): 1, (6, None): 1}
     assert bag(drop_near_duplicates(documents)) == survivors

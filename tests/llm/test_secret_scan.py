@@ -46,7 +46,8 @@ def confirmed(text):
 
 
 def by_plain_patterns(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
@@ -123,7 +124,8 @@ def test_a_token_needs_a_header_that_fits_its_signature():
 
 def test_the_patterns_are_matched_as_written_and_no_text_is_skipped(spark):
     random = Random(2)
-    parts = ["token", "TOKEN", "toKen", "paſſwd", "api_key", "apikey", *"=:'\"  é😀", "AKIA", "A1B2C3"]
+    parts = ["token", "TOKEN", "to\u212aen", "paſſwd", "api_key", "apikey", "AKIA", "A1B2C3"]
+    parts += "=:'\"  é😀"
     parts += ["0123456789abcdef", "short", "long.value", SIGNED, armoured(RSA)]
     texts = ["".join(random.choices(parts, k=random.randint(1, 12))) for _ in range(3_000)]
     rows = frame(spark, "text string", [(text,) for text in texts + ODD_TEXTS])

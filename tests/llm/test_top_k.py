@@ -17,7 +17,7 @@ random = np.random.default_rng(0)
 SHAPES = {
     "plane": random.normal(size=(3_000, 2)) * 1_000,
     "uniform": random.normal(size=(1_500, 64)) * 100,
-    "clusters": np.tile(random.normal(size=(30, 16)) * 900, (100, 1)) + random.normal(size=(3_000, 16)),
+    "clusters": random.normal(np.tile(random.normal(size=(30, 16)) * 900, (100, 1))),
     "ties": random.integers(-1, 2, size=(2_000, 3)),
     "copies": np.ones((500, 4)),
     "few": random.normal(size=(4, 3)) * 10,
@@ -75,7 +75,7 @@ def test_most_pairs_are_pruned_where_the_data_have_structure(shape):
 def test_any_grid_of_blocks_gives_the_same_lists(spark, monkeypatch, block_components):
     monkeypatch.setattr(module, "BLOCK_COMPONENTS", block_components)
     vectors = np.random.default_rng(1).normal(size=(250, 5)).round(1).tolist() + [[2.0] * 5] * 100
-    vectors += [None, [], [None] * 5, [nan] * 5, [-inf] * 5, [0.0] * 5, [-1e-9], [1e6 + 0.001] * 5] * 3
+    vectors += [None, [], [-1e-9], *([x] * 5 for x in (None, nan, -inf, 0.0, 1e6 + 0.001))] * 3
     rows = [*enumerate(vectors), (None, [9.0] * 5), (3, vectors[3]), (6, vectors[7])]
     queries = [row for row in rows if (row[0] or 0) % 3 == 0]
     found = top_k(frame(spark, VECTORS, queries), frame(spark, VECTORS, rows), k=4)

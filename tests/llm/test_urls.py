@@ -80,7 +80,8 @@ def test_posteriors_equal_a_plain_loop_and_their_bounds_cover_the_truth(spark):
         mean = random.betavariate(3, 6)
         for host in (f"h{n}.d{domain}.s{domain % 3}" for n in range(8)):
             truth[host] = random.betavariate(15 * mean, 15 * (1 - mean))
-            observed += [(host, random.random() < truth[host]) for _ in range(random.randint(1, 25))]
+            pages = range(random.randint(1, 25))
+            observed += [(host, random.random() < truth[host]) for _ in pages]
 
     overall = sum(bad for _, bad in observed)
     posteriors = {"": (overall + 0.5, len(observed) + 1)}
@@ -107,6 +108,7 @@ def test_posteriors_equal_a_plain_loop_and_their_bounds_cover_the_truth(spark):
 
 def test_the_job_judges_every_page_without_python(spark, sample_dir):
     judged = jobs.url_verdicts(spark, sample_dir)
-    assert bag(judged, "page_id") == bag(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    assert bag(judged, "page_id") == bag(pages, "page_id")
     assert set(bag(judged, "verdict")) == {("allow",), ("block",)}
     assert not runs_python(judged)

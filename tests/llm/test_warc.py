@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha1, sha256
 from io import BytesIO
 from random import Random
+from struct import pack
 
 import pytest
 import zstandard
@@ -26,7 +27,7 @@ compress = zstandard.ZstdCompressor(write_checksum=True, write_content_size=Fals
 
 
 def skippable(content, last_digit=0xD):
-    return bytes([0x50 + last_digit]) + b"\x2a\x4d\x18" + len(content).to_bytes(4, "little") + content
+    return pack("<II", 0x184D2A50 + last_digit, len(content)) + content
 
 
 def outcomes(archive, max_bytes=1 << 20):
@@ -38,7 +39,7 @@ def test_pages_come_back_byte_for_byte_from_frames_that_need_the_dictionary(spar
     random = Random(0)
     bodies = [f"<html><body>{prose(random, 80)}</body></html>" for _ in range(400)]
     bodies += [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", "a" * 500_000, prose(random, 200_000)]
-    pages = frame(spark, PAGES, [(n, f"http://é.example/{n}", html) for n, html in enumerate(bodies)])
+    pages = frame(spark, PAGES, [(n, f"http://é.example/{n}", b) for n, b in enumerate(bodies)])
     folder = tmp_path / "my archives"
     assert write_warc(pages.repartition(3), str(folder)) == len(bodies)
 
@@ -47,17 +48,20 @@ def test_pages_come_back_byte_for_byte_from_frames_that_need_the_dictionary(spar
     assert bag(records, "page_id", "url", "payload") == Counter(expected)
 
     [first, *_] = files = sorted(folder.iterdir())
-    data, (offset, *_) = first.read_bytes(), next(read_archive(first.open("rb"), 1 << 30))
+    data = first.read_bytes()
+    offset, _ = next(read_archive(BytesIO(data), 1 << 30))
     assert len(files) == 3 and data[:offset] == skippable(data[8:offset])
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8:offset]))
-    alone = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj().decompress(data[offset:])
+    decoder = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
+    alone = decoder.decompress(data[offset:])
     assert alone.startswith(b"WARC/1.1\r\n") and alone.count(b"WARC-Record-ID") == 1
     assert "Dictionary mismatch" in outcomes(data[offset:])[0]
 
 
 def test_large_equal_payloads_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     large, small = "é" * 50, "x" * 99
-    rows = [(n, "u", large) for n in (None, 3, 3, *range(4, 200))] + [(1, None, small), (2, "a\r\nb", small)]
+    rows = [(n, "u", large) for n in (None, 3, 3, *range(4, 200))]
+    rows += [(1, None, small), (2, "a\r\nb", small)]
     write_warc(frame(spark, PAGES, rows), str(tmp_path))
     records = read_warc(spark, str(tmp_path))
     assert bag(records.where("record_type = 'revisit'"), "payload") == {(b"",): 197}
@@ -80,7 +84,7 @@ def test_archives_are_never_overwritten(spark, tmp_path):
 def test_raw_dictionaries_extension_frames_and_older_records_are_read():
     digest = b32encode(sha1(b"body").digest())
     old = (
-        b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID:\r\n <urn:test:2>\r\nWARC-Date: 2020\r\n"
+        b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID:\r\n <urn:2>\r\nWARC-Date: 2020\r\n"
         b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length: 004\r\n\r\nbody\r\n\r\n"
     )
     with_dictionary = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(SOUND))
