@@ -54,8 +54,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` and ``n_tokens`` in place of its text; none if that is null."""
-    ids = load_tokenizer(spark).encode("text").alias("token_ids")
+    """Each row's ``token_ids`` and ``n_tokens`` in place of its text; none if that is null.
+
+    The ids are decoded again and compared with the text before that is given up.
+    """
+    ids = load_tokenizer(spark).encode("text", verify=True).alias("token_ids")
     encoded = docs.select("doc_id", "lang", "source", ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
