@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
+import sys
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PLACE = [
     ("node_path", pa.string()),
     ("parent_path", pa.string()),
@@ -19,6 +25,8 @@ _PLACE = [
 ]
 
 _NUMBER = (int, float)
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSER = {list: "]", dict: "}"}
 
 # For each field type, its Arrow type and how a JSON value is read. Anything else becomes null.
 _READERS = {
@@ -51,7 +59,7 @@ def tree_nodes(
     ``where``, only the nodes are listed that have one of those values under that key.
 
     Spark's JSON functions would re-encode every subtree at each level and stop at 500 levels, so
-    this is an Arrow UDF. It refers to nothing of this package, which executors need not have.
+    this is an Arrow UDF. It reads trees of any depth.
     """
     readers = [(field.key, _READERS[field.kind][1]) for field in fields]
     own = [(field.name, _READERS[field.kind][0]) for field in fields]
@@ -60,8 +68,8 @@ def tree_nodes(
 
     def roots_of(text: str | None) -> list[tuple]:
         try:
-            elements = json.loads(text or "")
-        except (ValueError, RecursionError):
+            elements = decode_json(text or "")
+        except ValueError:
             return []
         return [
             (str(position), None, 0, element[root_key])
@@ -88,3 +96,57 @@ def tree_nodes(
         return pa.array([nodes_of(text) for text in documents.to_pylist()], result_type)
 
     return F.arrow_udf(flatten, from_arrow_type(result_type))(document)
+
+
+def decode_json(text: str) -> Any:
+    """A strict JSON text of any depth. Anything else, such as ``NaN``, raises ``ValueError``."""
+    try:
+        return json.loads(text, parse_constant=_refuse)
+    except RecursionError:
+        return _decode_with_stack(text)
+
+
+def _refuse(found: str) -> None:
+    raise ValueError(f"unexpected {found!r} in JSON")
+
+
+def _decode_with_stack(text: str) -> Any:
+    """Keeps the open arrays and objects in a list, and leaves only scalars to the recursive one."""
+    scalars, position = json.JSONDecoder(parse_constant=_refuse), _SPACE.match(text).end()
+
+    def accept(symbol: str) -> bool:
+        nonlocal position
+        if found := text.startswith(symbol, position):
+            position = _SPACE.match(text, position + 1).end()
+        return found
+
+    def start_value() -> Any:
+        nonlocal position
+        if accept("["):
+            return []
+        if accept("{"):
+            return {}
+        value, end = scalars.raw_decode(text, position)
+        position = _SPACE.match(text, end).end()
+        return value
+
+    document = start_value()
+    unclosed = [document] if type(document) in _CLOSER else []
+    while unclosed:
+        container = unclosed[-1]
+        if accept(_CLOSER[type(container)]):
+            unclosed.pop()
+            continue
+        if container and not accept(","):
+            break
+        if type(container) is list:
+            container.append(member := start_value())
+        elif type(key := start_value()) is str and accept(":"):
+            container[key] = member = start_value()
+        else:
+            break
+        if type(member) in _CLOSER:
+            unclosed.append(member)
+    if unclosed or position < len(text):
+        _refuse(text[position : position + 1])
+    return document

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.json_trees import NodeField, tree_nodes
 from forumlake.functions.text import size_text
+from forumlake.operators.ordering import running
+from forumlake.sources.scratch import stage
 
 MEMORY_BUDGET = 64 * 1024 * 1024
 
@@ -15,6 +17,7 @@ ESTIMATED, ACTUAL = "estimated", "actual"
 ROOT_KEY, CHILDREN_KEY = "Plan", "Plans"
 FULL_SORT, INCREMENTAL_SORT = "Sort", "Incremental Sort"
 ON_DISK = "Disk"
+UNKNOWN_TYPE = "?"
 NODE_TYPE = NodeField("Node Type", "node_type", str)
 SIZE_FIELDS = (
     NODE_TYPE,
@@ -84,6 +87,35 @@ def spill_boundaries(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFra
     )
 
 
+def shape_changes(entries: DataFrame) -> DataFrame:
+    """Per trial and batch label, how its latest estimated plan differs from the last label's.
+
+    A shape is the sequence of levels and node types in depth-first order, which determines the
+    ordered tree. ``types_gained`` and ``types_lost`` list the types that became more or less
+    frequent. The comparisons are null for a trial's lowest label.
+    """
+    estimated = entries.where(F.col("plan_type") == ESTIMATED).dropna(subset=["runid", "grouping"])
+    nodes = tree_nodes(F.col("plan"), ROOT_KEY, CHILDREN_KEY, [NODE_TYPE])
+    types = F.transform("nodes", lambda node: F.coalesce(node.node_type, F.lit(UNKNOWN_TYPE)))
+    shape = F.struct(F.col("nodes.node_level").alias("levels"), types.alias("types"))
+    latest = stage(
+        _without_plan(estimated, F.explode(F.array(nodes)).alias("nodes"))
+        .where(F.col("nodes").isNotNull())
+        .groupBy("runid", "batch_label")
+        .agg(F.max("plan_id").alias("plan_id"), F.max_by(shape, "plan_id").alias("shape"))
+    )
+    previous = {"prev_label": F.col("batch_label"), "prev_shape": F.col("shape")}
+    now, before = F.col("shape.types"), F.col("prev_shape.types")
+    return running(latest, ["runid"], ["batch_label"], previous=previous).select(
+        *("runid", "batch_label", "plan_id"),
+        F.size(now).cast("bigint").alias("node_count"),
+        "prev_label",
+        (F.col("shape") != F.col("prev_shape")).alias("shape_changed"),
+        _more_frequent(now, before).alias("types_gained"),
+        _more_frequent(before, now).alias("types_lost"),
+    )
+
+
 def daily_spill_counts(entries: DataFrame, budget: int = MEMORY_BUDGET) -> DataFrame:
     """Per day of actual plans: entries, unreadable ones, sorts, and predicted and real spills."""
     dated = entries.where((F.col("plan_type") == ACTUAL) & F.col("creationdate").isNotNull())
@@ -116,6 +148,14 @@ def measured_sorts(entries: DataFrame) -> DataFrame:
     ).withColumn("spilled", _spilled())
 
 
+def _more_frequent(types: Column, others: Column) -> Column:
+    def count(values: Column, wanted: Column) -> Column:
+        return F.size(values) - F.size(F.array_remove(values, wanted))
+
+    every_type = F.array_sort(F.array_union(types, others))
+    return F.array_join(F.filter(every_type, lambda t: count(types, t) > count(others, t)), ",")
+
+
 def _sort_nodes(*fields: NodeField) -> Column:
     is_sort = NODE_TYPE.key, (FULL_SORT, INCREMENTAL_SORT)
     return tree_nodes(F.col("plan"), ROOT_KEY, CHILDREN_KEY, SIZE_FIELDS + fields, is_sort)

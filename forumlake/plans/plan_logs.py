@@ -39,6 +39,11 @@ def spill_boundary_per_run(
     return plan_logs.spill_boundaries(read_table(spark, data_dir, "exec_plans"), budget)
 
 
+def plan_shape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where a trial's estimated plan changes shape as its batch grows, and by which nodes."""
+    return plan_logs.shape_changes(read_table(spark, data_dir, "exec_plans"))
+
+
 def spill_classifier(
     spark: SparkSession, data_dir: str, *, split: datetime = MODEL_SPLIT
 ) -> DataFrame:

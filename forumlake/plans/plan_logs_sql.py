@@ -87,3 +87,29 @@ MEASURED_SORTS = f"""{_NODES}
 SELECT * FROM sorts WHERE plan_type = 'actual' AND node_type = 'Sort'
     AND plan_rows > 0 AND plan_width > 0 AND sort_space_type IS NOT NULL
 """
+
+
+def _more_frequent(types: str, others: str) -> str:
+    own, other = (f"len([u FOR u IN {values} IF u = t])" for values in (types, others))
+    listed = f"list_sort(list_distinct([t FOR t IN {types} IF {own} > {other}]))"
+    return f"if(prev_label IS NULL, NULL, coalesce(array_to_string({listed}, ','), ''))"
+
+
+SHAPE_CHANGES = f"""{_NODES}, latest AS (
+    SELECT runid, batch_label, plan_id, count(*) AS node_count,
+        list(node_path ORDER BY node_path) AS paths,
+        list(coalesce(node_type, '?') ORDER BY node_path) AS types
+    FROM nodes WHERE plan_type = 'estimated' AND runid IS NOT NULL AND batch_label IS NOT NULL
+    GROUP BY runid, batch_label, plan_id
+    QUALIFY plan_id = max(plan_id) OVER (PARTITION BY runid, batch_label)
+), compared AS (
+    SELECT *, lag(batch_label) OVER trial AS prev_label, lag(paths) OVER trial AS old_paths,
+        lag(types) OVER trial AS old_types
+    FROM latest WINDOW trial AS (PARTITION BY runid ORDER BY batch_label)
+)
+SELECT runid, batch_label, plan_id, node_count, prev_label,
+    paths <> old_paths OR types <> old_types AS shape_changed,
+    {_more_frequent("types", "old_types")} AS types_gained,
+    {_more_frequent("old_types", "types")} AS types_lost
+FROM compared
+"""

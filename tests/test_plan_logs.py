@@ -1,11 +1,14 @@
 """Plan documents of any depth and any state of repair."""
 
 import json
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from forumlake.functions import json_trees
 from forumlake.functions.text import size_text
-from forumlake.operators.plan_logs import flatten_plans
+from forumlake.operators.plan_logs import flatten_plans, shape_changes
 from tests.support import bag, frame
 
 
@@ -13,18 +16,55 @@ def nodes(spark, *plans):
     return flatten_plans(frame(spark, "id int, plan string", enumerate(plans)))
 
 
-def test_a_tree_of_a_thousand_levels_is_flattened(spark):
-    plan = '[{"Plan": ' + '{"Plans": [' * 1000 + '{"Node Type": "Sort"}' + "]}" * 1000 + "}]"
+@pytest.mark.parametrize("depth", [1_000, 6_000])
+def test_a_tree_of_thousands_of_levels_is_flattened(spark, depth):
+    plan = '[{"Plan": ' + '{"Plans": [' * depth + '{"Node Type": "Sort"}' + "]}" * depth + "}]"
     flattened = nodes(spark, plan)
-    assert flattened.count() == 1001
+    assert flattened.count() == depth + 1
     leaf = flattened.where("child_count = 0").first()
-    assert (leaf.node_level, leaf.node_type, leaf.node_path) == (1000, "Sort", "0" + ".0" * 1000)
+    assert (leaf.node_level, leaf.node_type, leaf.node_path) == (depth, "Sort", "0" + ".0" * depth)
+
+
+def test_the_decoder_for_deep_documents_agrees_with_the_standard_one():
+    def outcome(decode, text):
+        try:
+            return decode(text)
+        except ValueError:
+            return ValueError
+
+    random = Random(0)
+    parts = [*"[[]]{},,: \n1", '"a"', '"a":', "-2.5e1", "null", "{}", '{"b": [1]}']
+    for _ in range(30_000):
+        text = "".join(random.choices(parts, k=random.randint(0, 7)))
+        assert outcome(json_trees._decode_with_stack, text) == outcome(json.loads, text), text
+
+
+def test_shapes_differ_by_order_structure_and_types_only(spark):
+    def plan(kind, *children, **fields):
+        return {**fields, "Node Type": kind, "Plans": children}
+
+    a, b = plan("A"), plan("b")
+    trees = [plan("J", a, b), plan("J", a, b, Cost=1), plan("J", b, a), plan("J", plan("b", a))]
+    trees += [plan(None, b, b, plan("Z"))]
+    texts = [(n, f"G{n}", json.dumps([{"Plan": tree}])) for n, tree in enumerate(trees)]
+    texts += [(-1, "G1", texts[4][2]), (9, "G1", "[]")]
+    entries = frame(spark, "id int, grouping string, plan string", texts)
+    one_trial = {"runid": F.lit(1), "plan_type": F.lit("estimated")}
+    changes = shape_changes(entries.withColumns(one_trial))
+    assert [row[2:] for row in sorted(changes.collect())] == [
+        (0, 3, None, None, None, None),
+        (1, 3, "G0", False, "", ""),
+        (2, 3, "G1", True, "", ""),
+        (3, 3, "G2", True, "", ""),
+        (4, 4, "G3", True, "?,Z,b", "A,J"),
+    ]
 
 
 def test_unreadable_documents_have_no_nodes(spark):
     # Deliberately corrupted documents, made up for this test.
     sound = '[{"Plan": {}}]'
     broken = [None, "", "[]", "null", "[1]", '{"Plan": {}}', sound[:-1], sound + "x", "[" * 10**5]
+    broken += [json.dumps([{"Plan": {"Total Cost": float(word)}}]) for word in ("nan", "-inf")]
     assert bag(nodes(spark, sound, *broken), "plan_id") == {(0,): 1}
 
 
