@@ -2,4 +2,5 @@
 
 from forumlake.cli import main
 
-main()
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -8,9 +8,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import warnings
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from forumlake.plans import (
 )
 from forumlake.session import build_session
 from forumlake.sources.specs import ForeignKey
+from forumlake.sources.store import DeletionPending
 
 JOB_MODULES = (
     loading,
@@ -50,6 +52,9 @@ JOB_MODULES = (
 # Nobody should be erased because an option was forgotten.
 REQUIRED_OPTIONS = {"user_id", "subjects"}
 
+# The exit status of a drop or erasure that left files of an earlier run to be deleted.
+INCOMPLETE = 3
+
 _SHOW_DEFAULT = "default: %(default)s"
 
 
@@ -68,20 +73,21 @@ _PARSERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if get_type_hints(job)["return"] is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Iterable[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forumlake", description="Run a job on forum tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -91,26 +97,31 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the parsed job, and write or show its result."""
+def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run the parsed job, write or show its result, and return the exit status."""
     parameters = {
         name: spark.read.parquet(value) if isinstance(value, _TablePath) else value
         for name, value in vars(arguments).items()
         if name not in ("job", "result")
     }
-    result = arguments.job(spark, **parameters)
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always", DeletionPending)
+        result = arguments.job(spark, **parameters)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:
         result.show(50, truncate=120)
+    for warning in raised:
+        logging.getLogger(__name__).warning("%s", warning.message)
+    return INCOMPLETE if any(warning.category is DeletionPending for warning in raised) else 0
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Iterable[ModuleType] = JOB_MODULES) -> int:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("forumlake").setLevel(logging.INFO)
     with build_session(f"forumlake {arguments.job.__name__}") as spark:
-        run(spark, arguments)
+        return run(spark, arguments)
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

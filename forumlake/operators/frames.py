@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,14 +24,27 @@ def union_labelled(frames: Tables, label: str = "table_name") -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str | StructType
+) -> DataFrame:
     """A few constant rows, such as the lines that a report must have even when they count 0."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(text), f"array<{schema.simpleString()}>", {"mode": "FAILFAST"})
+    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def constant(value: DataFrame) -> Column:
+    """Compute a table of one row and one column now, so that no later query repeats the work."""
+    text = value.select(F.to_json(F.struct("*"))).first()[0]
+    return F.from_json(F.lit(text), value.schema)[value.columns[0]]
+
+
+def held(rows: DataFrame) -> DataFrame:
+    """Compute, as ``literal_rows``, a report whose size its parameters fix and not the data."""
+    return literal_rows(rows.sparkSession, rows.collect(), rows.schema)
+
+
 def aggregate_lines(rows: DataFrame, lines: Iterable[Column]) -> DataFrame:
     """One row for each struct of aggregates over all rows, in one scan and even without rows."""
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -18,12 +18,19 @@ class Files:
     def url(self, path: str) -> str:
         return f"{self.root}/{path}"
 
+    def uri(self, path: str) -> str:
+        """The one full name of a path, however the root was spelled."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,9 +54,8 @@ class Files:
 
     def make_root(self) -> str:
         """Make the root folder if it is missing, and return its full URI."""
-        root = self._fs.makeQualified(self._path_class(self.root))
-        self._fs.mkdirs(root)
-        return root.toUri().toASCIIString()
+        self._fs.mkdirs(self._path(""))
+        return self.uri("")
 
     def remove_at_exit(self, path: str) -> None:
         """Make a new folder that goes, with all that it then holds, when the application ends."""

@@ -210,10 +210,13 @@ FOREIGN_KEYS = KEYS_TO_USERS + KEYS_TO_POSTS
 # Columns that name a user or post without a declared foreign key. Deletes don't follow them.
 PARENT_LINK = ForeignKey("posts", ("parentid",), "posts")
 ACCEPTED_LINK = ForeignKey("posts", ("acceptedanswerid",), "posts")
+HISTORY_LINKS = (
+    ForeignKey("posthistory", ("userid",), "users"),
+    ForeignKey("posthistory", ("postid",), "posts"),
+)
 UNDECLARED_LINKS = (
     PARENT_LINK,
     ACCEPTED_LINK,
     ForeignKey("posts", ("lasteditoruserid",), "users"),
-    ForeignKey("posthistory", ("userid",), "users"),
-    ForeignKey("posthistory", ("postid",), "posts"),
+    *HISTORY_LINKS,
 )

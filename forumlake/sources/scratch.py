@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -27,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forumlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -73,7 +73,12 @@ def stage_with_ids(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the tables staged inside the block as soon as it ends, for jobs that never do."""
+    """Remove the tables staged inside a block, or by a decorated job, as soon as that ends."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='forumlake-')}"

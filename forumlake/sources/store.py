@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+import warnings
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forumlake.operators.frames import literal_rows
 from forumlake.session import map_concurrently
 from forumlake.sources.files import Files
 from forumlake.sources.scratch import new_folder
@@ -30,6 +34,15 @@ logger = logging.getLogger(__name__)
 SET_ASIDE_SUFFIX = "_set_aside"
 QUARANTINE_SUFFIX = "_quarantine"
 
+PENDING_DELETION = "pending_deletion"
+
+# The folders that this run has written, through any store object. No others are ever deleted.
+_written_in_this_run: set[str] = set()
+
+
+class DeletionPending(UserWarning):
+    """Removed rows have left every table, but files of an earlier run may still hold them."""
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -47,13 +60,19 @@ class Merge:
 class Table:
     """Where a table's rows lie: for each write, oldest first, its partition folders.
 
-    With ``merge``, each write has one row per key and is an upsert into those before it.
+    With ``merge``, each write has one row per key and is an upsert into those before it. A report
+    of a few ``lines`` has no folders: it is kept in the manifest.
     """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     writes: tuple[tuple[str, ...], ...] = ()
     merge: Merge | None = None
+    lines: Sequence[Sequence[Any]] = ()
+
+    @classmethod
+    def report(cls, columns: str, lines: Iterable[Sequence[Any]]) -> Table:
+        return cls(StructType.fromDDL(columns), lines=[list(line) for line in lines])
 
     @property
     def folders(self) -> list[str]:
@@ -91,6 +110,7 @@ class Table:
             "partition_by": self.partition_by,
             "writes": self.writes,
             "merge": self.merge and asdict(self.merge),
+            "lines": self.lines,
         }
 
     @classmethod
@@ -100,27 +120,42 @@ class Table:
             tuple(saved["partition_by"]),
             tuple(tuple(write) for write in saved["writes"]),
             saved["merge"] and Merge(**saved["merge"]),
+            saved.get("lines", ()),
         )
 
     def _shape(self) -> tuple[list[str], tuple[str, ...]]:
         return sorted(field.simpleString() for field in self.schema), self.partition_by
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a run or a micro-batch has written, and has yet to publish."""
+
+    appended: Mapping[str, Table]
+    replaced: Mapping[str, Table] = field(default_factory=dict)
+    properties: Mapping[str, Any] = field(default_factory=dict)
+
+    def __or__(self, other: Changes) -> Changes:
+        return Changes(*({**own, **vars(other)[name]} for name, own in vars(self).items()))
+
+    def tables(self, store: Store) -> dict[str, Table]:
+        """The changed tables as they are to be published."""
+        return {n: store.appended(n, new) for n, new in self.appended.items()} | dict(self.replaced)
+
+
 class Store:
     """The tables and properties published in the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.files = Files(spark, root)
-        self.version = 0
+        self.version = self._newest_version()
         self.tables: dict[str, Table] = {}
         self.properties: dict[str, Any] = {}
-        self._own_writes: dict[str, set[str]] = {}
-        self._own_retired_folders: list[str] = []
+        self._retired: list[str] = []
         self._lock = Lock()
-        if manifests := self.files.matching("manifests/*.json"):
-            saved = json.loads(self.files.read_text(manifests[-1]))
-            self.version = saved["version"]
+        if self.version:
+            saved = json.loads(self.files.read_text(_manifest(self.version)))
             self.tables = {name: Table.from_json(t) for name, t in saved["tables"].items()}
             self.properties = saved["properties"]
 
@@ -138,6 +173,8 @@ class Store:
             if table not in self.tables:
                 raise KeyError(f"{self.files.root} has no {table!r}, only {sorted(self.tables)}")
             table = self.tables[table]
+        if table.lines:
+            return literal_rows(self.spark, table.lines, table.schema)
         if not table.folders:
             no_row = F.lit(None).cast(table.schema).alias("row")
             return self.spark.range(1).select(no_row).select("row.*").where(F.lit(False))
@@ -153,10 +190,9 @@ class Store:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Write rows to a new folder. No reader sees them before they are published."""
         folder = f"data/write={name}-{uuid4().hex}"
+        _written_in_this_run.add(self.files.uri(folder))
         rows.write.partitionBy(*partition_by).parquet(self.files.url(folder))
         folders = self.files.matching("/".join([folder, *(f"{c}=*" for c in partition_by)]))
-        with self._lock:
-            self._own_writes[folder] = set(folders)
         return Table(rows.schema, tuple(partition_by), (tuple(folders),))
 
     def write_all(
@@ -183,39 +219,76 @@ class Store:
                 "properties": all_properties,
                 "tables": {name: table.to_json() for name, table in all_tables.items()},
             }
-            self.files.create_text(f"manifests/{version:012d}.json", json.dumps(manifest))
-            replaced = [f for n in tables if n in self.tables for f in self.tables[n].folders]
+            self.files.create_text(_manifest(version), json.dumps(manifest))
+            self._retired += [f for n in tables if n in self.tables for f in self.tables[n].folders]
             self.version, self.tables, self.properties = version, all_tables, all_properties
-            removable = set().union(*self._own_writes.values()) - self._used_folders()
-            retired = dict.fromkeys(self._own_retired_folders + replaced)
-            self._own_retired_folders = [folder for folder in retired if folder in removable]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of any earlier table of that name, and read them back."""
         self.publish({name: self.write(name, rows)})
         return self.read(name)
 
-    def purge(self) -> None:
-        """Delete the folders that this very object wrote and has since replaced or dropped."""
+    def purge(self, *unpublished: Table) -> None:
+        """Delete this run's folders that this object has replaced, dropped or left unpublished."""
         with self._lock:
-            for folder in self._own_retired_folders:
-                self.files.remove(folder)
-            for write, folders in list(self._own_writes.items()):
-                folders.difference_update(self._own_retired_folders)
-                if not folders:
-                    self.files.remove(write)
-                    del self._own_writes[write]
-            self._own_retired_folders = []
+            needed = self._needed_folders()
+            self._retired += [folder for table in unpublished for folder in table.folders]
+            unneeded = [folder for folder in self._retired if folder not in needed]
+            self._delete_own(f if _write_of(f) in needed else _write_of(f) for f in unneeded)
+            self._retired = []
+
+    def finish_removal(self) -> None:
+        """After a drop or an erasure, delete every folder of this run that no table uses.
+
+        Such folders of earlier runs are left alone and published as ``pending_deletion``. While
+        there are any, the removal is incomplete, which a ``DeletionPending`` warning reports.
+        """
+        self.purge()
+        self._delete_own(self._unused())
+        pending = self.unused_folders()
+        if pending or PENDING_DELETION in self.tables:
+            self.publish({PENDING_DELETION: Table.report("folder string", zip(pending))})
+        if pending:
+            where = f"the table {PENDING_DELETION} of {self.files.root}"
+            message = f"the removal is incomplete until the folders in {where} are deleted"
+            warnings.warn(DeletionPending(message), stacklevel=2)
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses. Those of earlier runs are never deleted here."""
-        used = self._used_folders()
-        parents = {f.rsplit("/", up)[0] for f in used for up in range(1, f.count("/") + 1)}
-        present = (f for parent in parents | {"data"} for f in self.files.matching(f"{parent}/*=*"))
-        return sorted(self.files.url(f) for f in present if f not in used and f not in parents)
+        return sorted(map(self.files.url, self._unused()))
+
+    def _unused(self) -> list[str]:
+        needed = self._needed_folders()
+        parents = {folder.rpartition("/")[0] for folder in needed} - {""} | {"data"}
+        present = (f for parent in parents for f in self.files.matching(f"{parent}/*=*"))
+        return [folder for folder in present if folder not in needed]
+
+    def _needed_folders(self) -> set[str]:
+        """The folders of all tables, and the folders above them."""
+        used = (folder for table in self.tables.values() for folder in table.folders)
+        return {f.rsplit("/", up)[0] for f in used for up in range(f.count("/") + 1)}
+
+    def _delete_own(self, folders: Iterable[str]) -> None:
+        for folder in dict.fromkeys(folders):
+            if self.files.uri(_write_of(folder)) in _written_in_this_run:
+                self.files.remove(folder)
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(_manifest(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def _manifest(version: int) -> str:
+    return f"manifests/{version:012d}.json"
+
 
-    def _used_folders(self) -> set[str]:
-        return {folder for table in self.tables.values() for folder in table.folders}
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 def _partition_value(folder: str, column: str) -> str:

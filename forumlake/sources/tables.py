@@ -36,17 +36,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, [name])[name]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A forum table as a stream of its present and future files, under its declared schema."""
+def current_tables(store: Store, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The tables that a job is about to replace in ``store``: the stored ones, or else the input.
+
+    A job that started from the input again would bring back the rows that an earlier one removed.
+    """
+    names = list(names)
+    stored = [name for name in names if name in store.tables]
+    if divided := [name for name in stored if "era" in store.tables[name].partition_by]:
+        raise ValueError(f"{store.files.root} keeps {divided} by era; this job writes flat tables")
+    tables = read_tables(store.spark, store.files.root, stored)
+    tables |= read_tables(store.spark, data_dir, (name for name in names if name not in stored))
+    return {name: tables[name] for name in names}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """A forum table as a stream of its present and future files, under its declared schema.
+
+    With ``whole``, a batch takes every file that has arrived, however large the backlog.
+    """
+    reader = spark.readStream.schema(SPECS[name].schema).option("maxFileAge", MAX_FILE_AGE)
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a single file only when its path is written as a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return (
-        spark.readStream.schema(SPECS[name].schema)
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(pattern)
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: stream_table(spark, data_dir, name) for name in names}
+def stream_tables(
+    spark: SparkSession, data_dir: str, names: Iterable[str], whole: bool = False
+) -> dict[str, DataFrame]:
+    return {name: stream_table(spark, data_dir, name, whole) for name in names}

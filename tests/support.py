@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,3 +117,35 @@ def stop_before_publishing(after: int = 0):
     stop = pytest.raises(Exception, match="stopped by the test")
     with patch.object(Store, "publish", failing), stop:
         yield
+
+
+def as_another_run():
+    """A block in which nothing that was written before it counts as this run's own."""
+    return patch("forumlake.sources.store._written_in_this_run", set())
+
+
+def ids_on_disk(root: str, table: str) -> list[int]:
+    """The ids in all files of a store that were written for a table, published or not."""
+    files = Path(root).glob(f"data/write={table}*/**/*.parquet")
+    return sorted(one for file in files for one in pq.ParquetFile(file).read(["id"])[0].to_pylist())
+
+
+@contextmanager
+def written_plans():
+    """Collect the physical plans of all Parquet writes in a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        rows = writer._df
+        utilities = rows.sparkSession._jvm.PythonSQLUtils
+        plans.append(utilities.explainString(rows._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def shuffles_of(column: str, plans: Iterable[str]) -> int:
+    """How many shuffles of these plans carry a column."""
+    carrying = rf"\(\d+\) Exchange\nInput \[\d+\]: .*\b{column}#"
+    return sum(len(re.findall(carrying, plan)) for plan in plans)

@@ -1,14 +1,15 @@
 """Publishing is atomic, and the library deletes only what it wrote itself."""
 
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
 
 from forumlake.session import run_concurrently
-from forumlake.sources.scratch import shared_folder, short_lived_scratch, stage
+from forumlake.sources.scratch import shared_folder, short_lived_scratch, stage, staged_result
 from forumlake.sources.store import Store
-from tests.support import ids, settings
+from tests.support import as_another_run, ids, settings
 
 
 def numbers(spark, *values):
@@ -64,17 +65,32 @@ def test_purge_deletes_own_folders_and_only_reports_the_others(spark, store):
     store.save("t", numbers(spark, 1))
     earlier = store.files.url(store.tables["t"].folders[0])
 
-    later_run = reopened(store)
-    later_run.save("t", numbers(spark, 2))
-    own = later_run.files.url(later_run.tables["t"].folders[0])
-    later_run.save("t", numbers(spark, 3))
-    later_run.purge()
+    with as_another_run():
+        reopened(store).save("t", numbers(spark, 2))
+        later_run = reopened(store)
+        own = later_run.files.url(later_run.tables["t"].folders[0])
+        later_run.save("t", numbers(spark, 3))
+        later_run.purge()
 
     assert Path(earlier).exists() and not Path(own).exists()
     assert later_run.unused_folders() == [earlier]
     assert ids(later_run.read("t")) == [0, 1, 2]
 
 
+def test_a_copy_of_this_runs_store_is_not_its_own(spark, store, tmp_path):
+    store.save("t", numbers(spark, 1))
+    copy = Store(spark, copytree(store.files.root, f"{tmp_path}/copy"))
+    copy.save("t", numbers(spark, 2))
+    copy.purge()
+    assert len(copy.unused_folders()) == 1
+
+
+def test_the_newest_of_any_number_of_versions_is_opened(store):
+    for version in range(1, 11):
+        store.publish({}, {"version": version})
+        assert reopened(store).version == reopened(store).properties["version"] == version
+
+
 def test_purge_spares_a_folder_that_is_in_use_again(spark, store):
     first = store.write("t", numbers(spark, 2))
     store.publish({"t": first})
@@ -101,6 +117,13 @@ def test_short_lived_scratch_goes_with_its_block(spark):
     assert ids(lasting) == [0, 1, 2]
 
 
+def test_a_staged_result_outlives_the_tables_it_was_made_from(spark):
+    working = []
+    result = staged_result(lambda: working.append(stage(spark.range(3))) or working[0])
+    assert not any(Path(path.removeprefix("file://")).exists() for path in working[0].inputFiles())
+    assert ids(result) == [0, 1, 2]
+
+
 def test_a_configured_checkpoint_folder_is_respected(spark, tmp_path):
     allow = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
     with settings(spark, {allow: False}), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
