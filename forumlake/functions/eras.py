@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forumlake.functions.times import timestamp, within
+from forumlake.functions.times import within
 
 NO_ERA = "none"
 
@@ -23,6 +23,13 @@ class Era:
     start_year: int
     end_year: int
 
+    @classmethod
+    def parse(cls, name: str) -> Era:
+        """The era of a ``name``."""
+        if not (years := re.fullmatch(r"([1-9][0-9]*)to([1-9][0-9]*)", name)):
+            raise ValueError(f"unknown era {name!r}; eras are named like 2005to2010")
+        return cls(*map(int, years.groups()))
+
     @property
     def start(self) -> datetime:
         return datetime(self.start_year, 1, 1)
@@ -55,6 +62,11 @@ class Eras:
         if len(self.years) < 2 or any(a >= b for a, b in pairwise(self.years)):
             raise ValueError(f"eras need two or more ascending years, got {self.years}")
 
+    @classmethod
+    def covering(cls, first_year: int, last_year: int, length: int) -> Eras:
+        """The eras of ``length`` years, each from a multiple of that, that hold these years."""
+        return cls(tuple(range(first_year // length * length, last_year + length + 1, length)))
+
     def __iter__(self) -> Iterator[Era]:
         return (Era(start, end) for start, end in pairwise(self.years))
 
@@ -73,16 +85,14 @@ class Eras:
         return [
             era
             for era in self
-            if (start is None or start < era.end) and (end is None or era.start < end)
+            if (start is None or start.year < era.end_year)
+            and (end is None or era.start_year <= (end - end.resolution).year)
         ]
 
-    def value_of(self, column: str, value: Callable[[Era], Any]) -> Column:
+    def value_of(self, column: str, value: Callable[[Era], str]) -> Column:
         """``value`` of the era that holds the time in ``column``, or null if none does."""
-        moment = F.col(column)
-        choice = F.when(moment < timestamp(datetime(self.years[0], 1, 1)), None)
-        for era in self:
-            choice = choice.when(moment < timestamp(era.end), value(era))
-        return choice
+        by_year = [value(era) for era in self for _ in range(era.start_year, era.end_year)]
+        return F.get(F.split(F.lit("/".join(by_year)), "/"), F.year(column) - self.years[0])
 
     def name_of(self, column: str) -> Column:
         return self.value_of(column, lambda era: era.name)

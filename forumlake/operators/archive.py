@@ -6,13 +6,17 @@ as a whole, by dropping one folder per table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from functools import reduce
+from threading import Lock
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
-from forumlake.operators.frames import Tables, literal_rows, union_labelled
+from forumlake.operators.frames import Tables, union_all, union_labelled
 from forumlake.operators.integrity import orphan_rows, require_none, require_unique_keys
 from forumlake.operators.joins import join_hot_keys
 from forumlake.session import map_concurrently, run_concurrently
@@ -33,6 +37,26 @@ POST_TIME = "posts_lastactivitydate"
 WHOLE_TABLE = "all"
 UNLOADABLE_SUFFIX = "_unloadable"
 
+_SUMMARY_COLUMNS = (
+    "table_name string, era string, row_count bigint, max_id bigint, last_activity timestamp_ntz"
+)
+
+
+class Measure(NamedTuple):
+    """Of some rows: their number, their highest id, and as text the latest time that placed one."""
+
+    row_count: int = 0
+    max_id: int | None = None
+    last_activity: str | None = None
+
+    @property
+    def next_id(self) -> int:
+        return (self.max_id or 0) + 1
+
+    def including(self, other: Measure) -> Measure:
+        known = ([v for v in pair if v is not None] for pair in zip(self[1:], other[1:]))
+        return Measure(self.row_count + other.row_count, *(max(v, default=None) for v in known))
+
 
 def placing_post(table: str) -> str:
     """The column that holds the id of the post by which a row is placed."""
@@ -74,12 +98,17 @@ def require_children_with_posts(tables: Tables) -> None:
 
 
 class Archive:
-    """An archive in a store. The eras are kept with it, and override ``eras`` once it exists."""
+    """An archive in a store. The eras are kept with it, and override ``eras`` once it exists.
+
+    Every change is published together with ``summary``, the rows per table and era, and with
+    ``next_ids``, each table's first id above all that are archived or set aside. Folders never
+    change, so each is measured once, and a change reads only the rows that it wrote.
+    """
 
     def __init__(self, store: Store, eras: Eras = FIVE_YEAR_ERAS) -> None:
         self.store = store
         self.eras = Eras(tuple(store.properties.get("era_years", eras.years)))
-        self.properties = {"era_years": self.eras.years}
+        self._publishing = Lock()
 
     @property
     def names(self) -> list[str]:
@@ -103,9 +132,32 @@ class Archive:
         tables = {name: self.store.tables[name] for name in self.names} | dict(changed or {})
         return {name: self.store.read(table) for name, table in tables.items()}
 
-    def publish(self, tables: Mapping[str, Table]) -> None:
-        """Replace these tables in one step, recording the eras with them."""
-        self.store.publish(tables, self.properties)
+    def publish(
+        self, tables: Mapping[str, Table], properties: Mapping[str, Any] | None = None
+    ) -> None:
+        """Replace these tables in one step, recording the eras and the counts with them."""
+        with self._publishing:
+            stored = {**self.store.tables, **tables}
+            by_folder = self._measure_folders(stored)
+            summary = self._add_up(stored, by_folder)
+            lines = [(*place, *measure) for place, measure in summary.items()]
+            next_ids = {name: self.total(name, summary).next_id for name, _ in summary}
+            reports = {
+                "summary": Table.report(_SUMMARY_COLUMNS, lines),
+                "next_ids": Table.report("table_name string, next_id bigint", next_ids.items()),
+            }
+            recorded = {"era_years": self.eras.years, "folder_measures": by_folder}
+            self.store.publish({**tables, **reports}, {**(properties or {}), **recorded})
+
+    def summary(self) -> dict[tuple[str, str], Measure]:
+        """The published rows by table and era, zeros included; those set aside under ``none``."""
+        return self._add_up(self.store.tables, self._measure_folders(self.store.tables))
+
+    @staticmethod
+    def total(name: str, summary: Mapping[tuple[str, str], Measure]) -> Measure:
+        """One table's lines of a ``summary`` together."""
+        own = (measure for (table, _), measure in summary.items() if table == name)
+        return reduce(Measure.including, own, Measure())
 
     def load(self, tables: Tables) -> None:
         """Replace these tables. Rows that get no era go to ``<table>_set_aside``."""
@@ -116,19 +168,18 @@ class Archive:
         """``load`` with an audit; returns the rows per table and era.
 
         Repeated ids and misplaced children raise ``IntegrityError`` and leave the old archive.
-        The archive is published with ``summary``, ``next_ids`` and ``missing_users``.
+        The rows whose user does not exist are published as ``missing_users``.
         """
         archived, set_aside = self._write(tables)
         stored = {name: self.store.read(table) for name, table in archived.items()}
         user_keys = [key for key in KEYS_TO_USERS if key.table in stored]
-        counts, orphans, *_ = run_concurrently(
+        orphans, *_ = run_concurrently(
             self.store.spark,
-            lambda: self._write_counts(archived, set_aside),
             lambda: self.store.write_all({"missing_users": orphan_rows(stored, user_keys)}),
             lambda: require_unique_keys(stored),
             lambda: require_children_with_posts(stored),
         )
-        self.publish(archived | set_aside | counts | orphans)
+        self.publish(archived | set_aside | orphans)
         return self.store.read("summary")
 
     def contents(self) -> DataFrame:
@@ -140,19 +191,6 @@ class Archive:
         columns = ["id", "era", "activity_time"]
         return union_labelled({name: rows.toDF(*columns) for name, rows in parts.items()})
 
-    def per_era(self, tables: Tables, *measures: Column, with_none: bool = False) -> DataFrame:
-        """``measures`` for every table and era, null where it has no rows."""
-        divided = [*self.eras.names, NO_ERA] if with_none else self.eras.names
-        lines = [
-            (name, era)
-            for name in tables
-            for era in (divided if name in DIVIDED_TABLES else [WHOLE_TABLE])
-        ]
-        rows = union_labelled(tables).fillna(WHOLE_TABLE, "era")
-        expected = literal_rows(self.store.spark, lines, "table_name string, era string")
-        measured = rows.groupBy(expected.columns).agg(*measures)
-        return expected.join(measured, expected.columns, "left")
-
     def _write(self, tables: Tables) -> tuple[dict[str, Table], dict[str, Table]]:
         placed = place(tables, self.eras)
 
@@ -166,25 +204,45 @@ class Archive:
         set_aside = {name + SET_ASIDE_SUFFIX: written[name].only("era", NO_ERA) for name in placed}
         return archived, set_aside
 
-    def _write_counts(
-        self, archived: Mapping[str, Table], set_aside: Mapping[str, Table]
-    ) -> dict[str, Table]:
-        tables = {}
-        for name, table in archived.items():
-            if name in DIVIDED_TABLES:
-                rows = self.store.read(table + set_aside[name + SET_ASIDE_SUFFIX])
-                placed_at = F.when(F.col("era") != NO_ERA, F.col(placing_time(name)))
-                tables[name] = rows.select("id", "era", placed_at.alias("placed_at"))
-            else:
-                tables[name] = self.store.read(table).select("id")
-        counts = self.per_era(
-            tables,
-            F.count("*").alias("row_count"),
-            F.max("id").alias("max_id"),
-            F.max("placed_at").alias("last_activity"),
-            with_none=True,
-        )
-        summary = self.store.write("summary", counts.fillna(0, "row_count"))
-        next_id = (F.zeroifnull(F.max("max_id")) + 1).alias("next_id")
-        next_ids = self.store.read(summary).groupBy("table_name").agg(next_id)
-        return {"summary": summary, "next_ids": self.store.write("next_ids", next_ids)}
+    def _measure_folders(self, stored: Mapping[str, Table]) -> dict[str, Measure]:
+        """The recorded measures of the folders in use, and in one job those of the new ones."""
+        recorded = self.store.properties.get("folder_measures", {})
+        known = {folder: Measure(*measure) for folder, measure in recorded.items()}
+        unmeasured = [
+            self._rows_to_measure(name, replace(table, writes=(write,)))
+            for name, table in _counted_tables(stored)
+            for write in table.writes
+            if not known.keys() >= set(write)
+        ]
+        if unmeasured:
+            measures = F.count("*"), F.max("id"), F.max("placed_at").cast("string")
+            measured = union_all(unmeasured).groupBy("folder").agg(*measures).collect()
+            known |= {folder: Measure(*measure) for folder, *measure in measured}
+        in_use = (folder for _, table in _counted_tables(stored) for folder in table.folders)
+        return {folder: known.get(folder, Measure()) for folder in in_use}
+
+    def _rows_to_measure(self, name: str, write: Table) -> DataFrame:
+        rows, folder = self.store.read(write), F.lit(write.folders[0])
+        placed_at = F.lit(None).cast("timestamp_ntz")
+        if name in DIVIDED_TABLES:
+            folder = F.concat(F.substring_index(folder, "/era=", 1), F.lit("/era="), "era")
+            placed_at = F.when(F.col("era") != NO_ERA, F.col(placing_time(name)))
+        return rows.select(folder.alias("folder"), "id", placed_at.alias("placed_at"))
+
+    def _add_up(
+        self, stored: Mapping[str, Table], by_folder: Mapping[str, Measure]
+    ) -> dict[tuple[str, str], Measure]:
+        summary = {}
+        for name, table in _counted_tables(stored):
+            is_divided = name in DIVIDED_TABLES
+            for era in [*self.eras.names, NO_ERA] if is_divided else [WHOLE_TABLE]:
+                folders = (table.only("era", era) if is_divided else table).folders
+                so_far = summary.get((name, era), Measure())
+                summary[name, era] = reduce(Measure.including, map(by_folder.get, folders), so_far)
+        return summary
+
+
+def _counted_tables(stored: Mapping[str, Table]) -> Iterator[tuple[str, Table]]:
+    """The archived tables and their set-aside rows, both under the archived table's name."""
+    for name in CORE_TABLES:
+        yield from ((name, stored[n]) for n in (name, name + SET_ASIDE_SUFFIX) if n in stored)

@@ -5,6 +5,7 @@ Each change rewrites only the eras that it touches and is published in one step.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Any
@@ -17,13 +18,14 @@ from forumlake.functions.eras import NO_ERA
 from forumlake.operators.archive import (
     DIVIDED_TABLES,
     UNLOADABLE_SUFFIX,
+    WHOLE_TABLE,
     Archive,
     placing_post,
     placing_time,
     require_children_with_posts,
 )
 from forumlake.operators.cascade import REMOVED_BY, Cascade
-from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.frames import Tables, literal_rows, union_all, union_labelled
 from forumlake.operators.integrity import require_none
 from forumlake.operators.joins import join_hot_keys
 from forumlake.session import map_concurrently, run_concurrently
@@ -33,6 +35,10 @@ from forumlake.sources.store import Store, Table
 
 REFUSED_IDS = "refused_ids"
 
+_ERASURE_COLUMNS = (
+    "table_name string, era string, rows_before bigint, removed bigint, rows_after bigint"
+)
+
 
 def append_loads(archive: Archive, name: str, rows: DataFrame, load: str) -> DataFrame:
     """Append rows to a divided table, one value of column ``load`` at a time, lowest first.
@@ -130,24 +136,23 @@ def erase_from_archive(
     Their set-aside and quarantined rows go too, but are not counted. Returns per table and era:
     ``rows_before``, ``removed`` and, as stored, ``rows_after``.
     """
-    cascade = Cascade(archive.read_all(), keys, root, subjects)
-    counts = archive.per_era(
-        _era_columns(cascade.marked, REMOVED_BY),
-        F.count("*").alias("rows_before"),
-        F.count(REMOVED_BY).alias("removed"),
-    )
+    before = archive.summary()
+    cascade = Cascade(archive.read_all(), keys, root, subjects, carry=["era"])
     losses, side_tables = run_concurrently(
         archive.store.spark,
-        lambda: stage(counts),
+        lambda: _losses_per_era(cascade),
         lambda: _erase_from_side_tables(archive, cascade),
     )
-    touched = _eras_by_table(losses.where(F.col("removed") > 0), "era")
+    touched = {name: [era for table, era in losses if table == name] for name, _ in losses}
     survivors = {name: cascade.survivors(name) for name in touched}
     archive.publish(_rewrite_eras(archive.store, survivors, touched, "era") | side_tables)
-    archive.store.purge()
+    archive.store.finish_removal()
 
-    after = archive.per_era(_era_columns(archive.read_all()), F.count("*").alias("rows_after"))
-    return losses.join(after, ["table_name", "era"]).fillna(0)
+    lines = [
+        (*place, before[place].row_count, losses[place], after.row_count)
+        for place, after in archive.summary().items()
+    ]
+    return literal_rows(archive.store.spark, lines, _ERASURE_COLUMNS)
 
 
 def _claims(rows: DataFrame, archived: DataFrame, load: str) -> DataFrame:
@@ -206,11 +211,14 @@ def _erase_from_side_tables(archive: Archive, cascade: Cascade) -> dict[str, Tab
     return {side: table for side, table in written.items() if table is not None}
 
 
-def _era_columns(tables: Tables, *others: str) -> dict[str, DataFrame]:
-    return {
-        name: rows.select("era", *others) if name in DIVIDED_TABLES else rows.select(*others)
-        for name, rows in tables.items()
-    }
+def _losses_per_era(cascade: Cascade) -> Counter[tuple[str, str]]:
+    def eras_of(name: str) -> DataFrame:
+        era = F.col("era") if name in DIVIDED_TABLES else F.lit(WHOLE_TABLE)
+        return cascade.removed(name).select(era.alias("era"))
+
+    removed = union_labelled({name: eras_of(name) for name in cascade.marked})
+    counted = removed.groupBy("table_name", "era").count().collect()
+    return Counter({(name, era): count for name, era, count in counted})
 
 
 def _eras_by_table(rows: DataFrame, era: str) -> dict[str, list[str]]:

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import Tables, aggregate_lines, union_all
+from forumlake.operators.frames import Tables, literal_rows, union_labelled
 from forumlake.operators.integrity import join_keys, require_unreferenced
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import (
+    HotKeys,
+    fits_broadcast,
+    hot_keys,
+    join_few_matches,
+    join_hot_keys,
+)
 from forumlake.operators.key_graph import hops_to
-from forumlake.session import run_concurrently
+from forumlake.session import map_concurrently, run_concurrently
 from forumlake.sources.scratch import stage
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store, Table
 
 REMOVED_BY = "removed_by_step"
+REPORT = "removal_report"
 
 _IS_REMOVED = "_is_removed"
+_REPORT_COLUMNS = (
+    "step int, hops int, table_name string, via string, removed bigint, remaining bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -63,12 +75,14 @@ class Cascade:
     ``selected`` is a condition, or a table of key values under the root's column names. A row
     counts in the first step that reaches it. Null and dangling references reach nothing.
 
-    Only the keys of removed parent rows are staged, and in a ``dry_run`` not even those. Every
-    table is joined to them, by broadcast if Spark finds them small and by a shuffle if not, so
-    any number of rows can be selected.
+    If the keys of a table's removed parents can all be broadcast, the table is filtered where it
+    lies. Otherwise only its key columns go through the joins, once, and its removed rows are
+    staged. The report is counted on these, and one anti join takes them out, which most surviving
+    rows bypass. Any number of rows can thus be selected. A ``dry_run`` stages nothing.
 
     ``owned_only`` maps a table to a column that holds a root's ``via`` key: its rows go only if
-    that root is selected too. Writing fails if a row spared in this way would be left dangling.
+    that root is selected too. Writing fails if a row spared in this way would be left dangling,
+    unless ``spared_may_dangle``. ``carry`` names further columns that ``removed`` rows keep.
     """
 
     def __init__(
@@ -81,67 +95,108 @@ class Cascade:
         *,
         declared_order: bool = False,
         owned_only: Mapping[str, str] | None = None,
+        spared_may_dangle: bool = False,
+        carry: Sequence[str] = (),
         dry_run: bool = False,
     ) -> None:
         self.steps = derive_steps(keys, root, via, declared_order)
         self.marked: dict[str, DataFrame] = {}
-        self._hops = hops_to(root, keys)
+        self._tables, self._spark = tables, tables[root].sparkSession
         self._keys = [step.key for step in self.steps if step.key]
+        self._owners = {t: ForeignKey(t, (c,), root, (via,)) for t, c in (owned_only or {}).items()}
+        self._spared_may_dangle, self._carry, self._dry_run = spared_may_dangle, carry, dry_run
+        self._staged: dict[str, DataFrame] = {}
         self._removed_keys: dict[str, DataFrame] = {}
+        self._find_hot: dict[str, Callable[[], HotKeys]] = {}
 
-        for table in self._hops:
-            if table == root:
-                rows = self._mark_roots(tables[root], selected)
-            else:
-                rows = self.mark(table, tables[table])
-            if owned_only and table in owned_only:
-                owner = ForeignKey(table, (owned_only[table],), root, (via,))
-                if_owned = F.when(F.col(_IS_REMOVED), F.col(REMOVED_BY))
-                rows = self._match(rows, tables[table], owner, if_owned)
-            self.marked[table] = rows
-            if named := {c for k in self._keys if k.parent == table for c in k.parent_columns}:
-                removed = self.removed(table).select(*sorted(named)).distinct()
-                self._removed_keys[table] = removed if dry_run else stage(removed)
+        hops = hops_to(root, keys)
+        self._levels = [[t for t in hops if hops[t] == n] for n in sorted(set(hops.values()))]
+        self.marked[root] = self._mark_roots(tables[root], selected)
+        self._note_removed_keys(root)
+        for level in self._levels[1:]:
+            map_concurrently(self._spark, self._follow_keys, level)
 
     def mark(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the step that removes each row, or null, to rows shaped like a dependent table."""
-        marked = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
-        for step in self.steps:
-            if step.table == table:
-                first_step = F.coalesce(REMOVED_BY, F.when(F.col(_IS_REMOVED), step.number))
-                marked = self._match(marked, rows, step.key, first_step)
-        return marked
+        return self._mark(table, rows, self._one_sample(table, rows))
 
     def survivors(self, table: str) -> DataFrame:
-        return self.marked[table].where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)
+        if table not in self._staged:
+            return self.marked[table].where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)
+        identity = self._identity(table)
+        return join_few_matches(
+            self._tables[table],
+            self._staged[table].select(identity),
+            identity,
+            "left_anti",
+            unique_by=(),
+            find_hot=self._find_hot[table],
+            nulls_equal=True,
+        )
 
     def removed(self, table: str) -> DataFrame:
+        """A table's removed rows, with at least their step and their key and ``carry`` columns."""
+        if table in self._staged:
+            return self._staged[table]
         return self.marked[table].where(F.col(REMOVED_BY).isNotNull())
 
     def report(self) -> DataFrame:
         """Per step, zeros included: the rows that it removes and the rows its table has left."""
-        return union_all(self._report_table(table) for table in self.marked).orderBy("step")
+        return literal_rows(self._spark, self._report_lines(), _REPORT_COLUMNS)
 
     def write_survivors(self, store: Store) -> dict[str, Table]:
         """Write, children before parents, and check the surviving tables, ready to publish."""
         written: dict[str, Table] = {}
-        for depth in sorted(set(self._hops.values()), reverse=True):
-            names = [table for table, hops in self._hops.items() if hops == depth]
-            written |= store.write_all({name: self.survivors(name) for name in names})
-        if self._keys:
+        for level in reversed(self._levels):
+            written |= store.write_all({name: self.survivors(name) for name in level})
+        exempt = self._owners if self._spared_may_dangle else {}
+        if keys := [key for key in self._keys if key.via == exempt.get(key.table, key).via]:
             stored = {name: store.read(table) for name, table in written.items()}
-            require_unreferenced(stored, self._keys, self._removed_keys)
+            require_unreferenced(stored, keys, self._removed_keys)
         return written
 
-    def apply(self, store: Store) -> DataFrame:
-        """Publish the surviving tables and ``removal_report`` in one step; return the report."""
-        written, report = run_concurrently(
-            store.spark,
-            lambda: self.write_survivors(store),
-            lambda: store.write("removal_report", self.report()),
+    def apply(self, store: Store, beside: Mapping[str, Table] | None = None) -> DataFrame:
+        """Publish the surviving tables, any tables ``beside`` them and the report, in one step.
+
+        The files of the tables that they replace are then deleted. Returns ``removal_report``.
+        """
+        written, lines = run_concurrently(
+            self._spark, lambda: self.write_survivors(store), self._report_lines
         )
-        store.publish({**written, "removal_report": report})
-        return store.read("removal_report")
+        store.publish({**written, **(beside or {}), REPORT: Table.report(_REPORT_COLUMNS, lines)})
+        store.finish_removal()
+        return store.read(REPORT)
+
+    def _follow_keys(self, table: str) -> None:
+        rows = self._tables[table]
+        self._find_hot[table] = self._one_sample(table, rows)
+        self.marked[table] = self._mark(table, rows, self._find_hot[table])
+        parents = (self._removed_keys[key.parent] for key in self._outgoing(table))
+        if not self._dry_run and not all(map(fits_broadcast, parents)):
+            wanted = {*self._identity(table), *self._named_by_children(table), *self._carry}
+            narrow = [name for name in rows.columns if name in wanted]
+            self._staged[table] = stage(self.removed(table).select(*narrow, REMOVED_BY))
+        self._note_removed_keys(table)
+
+    def _note_removed_keys(self, table: str) -> None:
+        if named := self._named_by_children(table):
+            removed = self.removed(table).select(named).distinct()
+            self._removed_keys[table] = removed if self._dry_run else stage(removed)
+
+    def _outgoing(self, table: str) -> list[ForeignKey]:
+        return [key for key in (*self._keys, *self._owners.values()) if key.table == table]
+
+    def _named_by_children(self, table: str) -> list[str]:
+        return sorted({c for key in self._keys if key.parent == table for c in key.parent_columns})
+
+    def _identity(self, table: str) -> list[str]:
+        """Rows that agree in these columns share their fate. An id only spreads them evenly."""
+        deciding = ["id", *(column for key in self._outgoing(table) for column in key.columns)]
+        return [name for name in dict.fromkeys(deciding) if name in self._tables[table].columns]
+
+    def _one_sample(self, table: str, rows: DataFrame) -> Callable[[], HotKeys]:
+        keys = [*map(join_keys, self._outgoing(table)), self._identity(table)]
+        return cache(lambda: hot_keys(rows, *keys))
 
     def _mark_roots(self, rows: DataFrame, selected: Column | DataFrame) -> DataFrame:
         last_step = F.lit(len(self.steps))
@@ -150,34 +205,44 @@ class Cascade:
         wanted = selected.distinct().withColumn(REMOVED_BY, last_step)
         return rows.join(wanted, selected.columns, "left").select(*rows.columns, REMOVED_BY)
 
-    def _match(self, rows: DataFrame, table: DataFrame, key: ForeignKey, step: Column) -> DataFrame:
-        """Set the ``step`` of a table's rows, by whether the parent that they name is removed."""
-        removed = self._removed_keys[key.parent]
-        parents = removed.select(*key.parent_columns)
-        if len(parents.columns) < len(removed.columns):
-            parents = parents.distinct()
-        matched = join_hot_keys(
-            rows,
-            parents.withColumn(_IS_REMOVED, F.lit(True)),
-            join_keys(key),
-            "left",
-            unique_by=["id"] if "id" in table.columns else (),
-            source=table,
-        )
-        return matched.withColumn(REMOVED_BY, step).drop(_IS_REMOVED)
-
-    def _report_table(self, table: str) -> DataFrame:
-        removed_by = F.col(REMOVED_BY)
-        lines = [
-            F.struct(
-                F.lit(step.number).alias("step"),
-                F.lit(step.hops).alias("hops"),
-                F.lit(table).alias("table_name"),
-                F.lit(step.via).alias("via"),
-                F.count_if(removed_by == step.number).alias("removed"),
-                (F.count("*") - F.count_if(removed_by <= step.number)).alias("remaining"),
+    def _mark(self, table: str, rows: DataFrame, find_hot: Callable[[], HotKeys]) -> DataFrame:
+        def match(marked: DataFrame, key: ForeignKey, step: Column) -> DataFrame:
+            removed = self._removed_keys[key.parent]
+            parents = removed.select(*key.parent_columns)
+            if len(parents.columns) < len(removed.columns):
+                parents = parents.distinct()
+            matched = join_hot_keys(
+                marked,
+                parents.withColumn(_IS_REMOVED, F.lit(True)),
+                join_keys(key),
+                "left",
+                unique_by=["id"] if "id" in rows.columns else (),
+                find_hot=find_hot,
             )
-            for step in self.steps
-            if step.table == table
-        ]
-        return aggregate_lines(self.marked[table], lines)
+            return matched.withColumn(REMOVED_BY, step).drop(_IS_REMOVED)
+
+        marked = rows.withColumn(REMOVED_BY, F.lit(None).cast("int"))
+        for step in self.steps:
+            if step.table == table:
+                first_step = F.coalesce(REMOVED_BY, F.when(F.col(_IS_REMOVED), step.number))
+                marked = match(marked, step.key, first_step)
+        if table in self._owners:
+            if_owned = F.when(F.col(_IS_REMOVED), F.col(REMOVED_BY))
+            marked = match(marked, self._owners[table], if_owned)
+        return marked
+
+    def _report_lines(self) -> list[tuple]:
+        def steps_and_all_rows(table: str) -> DataFrame:
+            all_rows = self._tables[table].select(F.lit(0))
+            return self.removed(table).select(REMOVED_BY).union(all_rows)
+
+        rows = union_labelled({table: steps_and_all_rows(table) for table in self.marked})
+        counted = rows.groupBy(rows.columns).count().collect()
+        counts = Counter({(table, step): count for table, step, count in counted})
+        lines = []
+        for step in self.steps:
+            removed = counts[step.table, step.number]
+            counts[step.table, 0] -= removed
+            remaining = counts[step.table, 0]
+            lines.append((step.number, step.hops, step.table, step.via, removed, remaining))
+        return lines

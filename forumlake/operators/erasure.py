@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -26,12 +26,20 @@ def dormant_users(users: DataFrame, before: datetime) -> DataFrame:
 
 
 def erasure_rows(
-    tables: Tables, keys: Sequence[ForeignKey], root: str, subjects: DataFrame
+    tables: Tables,
+    keys: Sequence[ForeignKey],
+    root: str,
+    subjects: DataFrame,
+    goes: Column | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Every row that erasing the ``subjects`` rows of ``root`` reaches, once per reaching key.
 
-    Columns: ``subject_id``, ``table_name``, ``id``, ``via``, ``step_level``.
+    Columns: ``subject_id``, ``table_name``, ``id``, ``via``, ``step_level``. With ``goes``, a
+    condition on them, the erasure reaches on only through the rows that meet it. A ``dry_run``
+    stages nothing.
     """
+    goes = F.lit(True) if goes is None else goes
     reached = subjects.select(
         F.col("id").alias("subject_id"),
         F.lit(root).alias("table_name"),
@@ -42,18 +50,45 @@ def erasure_rows(
     for parent, hops in hops_to(root, keys).items():
         if incoming := [key for key in keys if key.parent == parent]:
             owners = (
-                reached.where(F.col("table_name") == parent)
+                reached.where((F.col("table_name") == parent) & goes)
                 .select("subject_id", F.col("id").alias("parent_id"))
                 .distinct()
             )
             links = references(tables, incoming)
-            children = join_hot_keys(links, stage(owners), ["parent_id"], "inner")
+            owners = owners if dry_run else stage(owners)
+            children = join_hot_keys(links, owners, ["parent_id"], "inner")
             reached = reached.unionByName(
                 children.withColumn("hops", F.lit(hops + 1)).select(reached.columns)
             )
     return reached.withColumn("step_level", step_level(F.col("hops"))).drop("hops")
 
 
+def erasure_outcomes(
+    tables: Tables,
+    keys: Sequence[ForeignKey],
+    root: str,
+    subjects: DataFrame,
+    owned_only: Mapping[str, str],
+    dry_run: bool = False,
+) -> DataFrame:
+    """The ``outcome`` of each reached row, and the lowest ``subject_id`` that brings it about.
+
+    ``owned_only`` maps a table to the key to ``root`` that names a row's owner. There a subject has
+    only their own rows ``removed``, and other people's rows that they reach are ``spared``.
+    """
+    if unknown := set(owned_only.items()) - {(k.table, k.via) for k in keys if k.parent == root}:
+        raise ValueError(f"the owner columns {sorted(unknown)} are not foreign keys to {root}")
+    owner = (F.when(F.col("table_name") == table, via) for table, via in owned_only.items())
+    goes = F.coalesce(*owner, F.col("via")) == F.col("via")
+    outcome = F.when(goes, "removed").otherwise("spared").alias("outcome")
+    return (
+        erasure_rows(tables, keys, root, subjects, goes, dry_run)
+        .groupBy("table_name", "id")
+        .agg(F.min(F.struct(outcome, "subject_id")).alias("first"))
+        .select("table_name", "id", "first.*")
+    )
+
+
 def removals_per_subject(tables: Tables, keys: Sequence[ForeignKey], root: str) -> DataFrame:
     """How many rows each table would lose if one value of the root's key were erased alone.
 

@@ -18,7 +18,7 @@ from forumlake.operators.integrity import references, require_none
 from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.forum import KEYS_TO_POSTS
 from forumlake.sources.specs import ForeignKey
-from forumlake.sources.store import Store
+from forumlake.sources.store import Store, Table
 
 
 def delete_range(tables: Tables, start: datetime, end: datetime, dry_run: bool = False) -> Cascade:
@@ -33,13 +33,14 @@ def delete_range(tables: Tables, start: datetime, end: datetime, dry_run: bool =
 def drop_era(archive: Archive, era: str) -> None:
     """Take an era out of all divided tables at once, without reading or rewriting any row.
 
-    Folders that the same store object wrote are deleted, children before posts. Those from
-    earlier runs are left to ``Store.unused_folders``. Dropping an era again is harmless.
+    Folders that this run wrote are deleted, children before posts. Those of earlier runs are
+    published as ``pending_deletion``. Dropping an era again is harmless.
     """
-    name = archive.eras.named(era).name
-    store = archive.store
-    archive.publish({t: store.tables[t].without("era", name) for t in archive.divided_names})
-    store.purge()
+    dropped, store = Era.parse(era), archive.store
+    if archive.eras.overlapping(dropped.start, dropped.end) not in ([], [dropped]):
+        raise ValueError(f"unknown era {era!r}; the eras are {archive.eras.names}")
+    archive.publish({t: store.tables[t].without("era", era) for t in archive.divided_names})
+    store.finish_removal()
 
 
 def offload_era(archive: Archive, live: Store, tables: Tables, era: Era) -> DataFrame:
@@ -72,11 +73,12 @@ def offload_era(archive: Archive, live: Store, tables: Tables, era: Era) -> Data
         )
         for name, table in survivors.items()
     )
-    stored_report = live.write("offload_report", report)
+    stored_report = Table.report(report.schema.simpleString(), report.collect())
     report = live.read(stored_report)
     explained = F.col("archived") + F.col("deleted_unarchived")
     require_none(report.where(F.col("deleted") != explained), "tables that don't reconcile")
     live.publish({**survivors, "offload_report": stored_report})
+    live.finish_removal()
     return report
 
 

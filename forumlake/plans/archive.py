@@ -1,44 +1,99 @@
 """Jobs that build and maintain the era archive, and that enforce retention.
 
 A job that changes the archive works on the one in ``out_dir``. If that folder has none yet, the
-job first loads one from the input tables.
+job first loads one from the input tables. Likewise, a job that deletes from the live tables
+continues from those that its store already holds.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.functions.eras import FIVE_YEAR_ERAS
-from forumlake.operators import archive_updates, profiles, retention
-from forumlake.operators.archive import PLACED_BY, Archive
+from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
+from forumlake.operators import archive_growth, archive_updates, profiles, retention
+from forumlake.operators.archive import PLACED_BY, Archive, Measure
 from forumlake.operators.erasure import dormant_users
+from forumlake.operators.frames import literal_rows
 from forumlake.operators.loading import conform_table
-from forumlake.plans.defaults import DORMANT_BEFORE, EXPIRED_ERA
+from forumlake.plans.defaults import DORMANT_BEFORE, ERA_YEARS, EXPIRED_ERA, NEXT_ERA_YEARS
 from forumlake.sources import forum
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.store import Store
-from forumlake.sources.tables import read_table, read_tables
-
-logger = logging.getLogger(__name__)
+from forumlake.sources.tables import current_tables, read_table, read_tables
 
 _EXPIRED = FIVE_YEAR_ERAS.named(EXPIRED_ERA)
+_ROLL_COLUMNS = (
+    "table_name string, era string, rows_before bigint, rows_after bigint, max_id bigint"
+)
 
 
-def era_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def era_counts(
+    spark: SparkSession, data_dir: str, *, era_years: Sequence[int] = ERA_YEARS
+) -> DataFrame:
     """Count posts per era of their last activity, to plan the archive."""
     posts = read_table(spark, data_dir, "posts")
-    return profiles.era_counts(posts, "lastactivitydate", FIVE_YEAR_ERAS)
+    return profiles.era_counts(posts, "lastactivitydate", Eras(tuple(era_years)))
 
 
-def archive_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild and audit the whole archive, and count its rows per table and era."""
+@short_lived_scratch()
+def archive_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    era_years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Rebuild and audit the whole archive, and count its rows per table and era.
+
+    Eras start and end at ``era_years``. Without them, a stored archive keeps its eras.
+    """
     archive = Archive(Store.open(spark, out_dir, "archive"))
+    if era_years:
+        archive.eras = Eras(tuple(era_years))
     return archive.rebuild(read_tables(spark, data_dir, forum.CORE_TABLES))
 
 
+@short_lived_scratch()
+def archive_append_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append the input's posts and their dependent tables, refusing a table that repeats an id."""
+    archive = Archive(Store.open(spark, out_dir, "archive"))
+    return archive_growth.append_tables(archive, read_tables(spark, data_dir, forum.POST_TABLES))
+
+
+@short_lived_scratch()
+def archive_roll_forward(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    era_years: Sequence[int] = ERA_YEARS,
+    new_era_years: Sequence[int] = NEXT_ERA_YEARS,
+) -> DataFrame:
+    """Move the archive on to new eras: admit the rows that waited for them, and drop the old.
+
+    The input and ``era_years`` are used only if there is no archive yet. Reports the rows before
+    and after for every table and era, with the set-aside ones under ``none``.
+    """
+    eras, new_eras = Eras(tuple(era_years)), Eras(tuple(new_era_years))
+    archive = _open_archive(spark, data_dir, out_dir, forum.POST_TABLES, eras)
+    before = defaultdict(Measure, archive.summary())
+    names = sorted({*eras.names, *archive.eras.names, *new_eras.names, NO_ERA})
+    archive_growth.roll_forward(archive, new_eras)
+    after = defaultdict(Measure, archive.summary())
+    lines = [
+        (*place, before[place].row_count, after[place].row_count, after[place].max_id)
+        for place in product(forum.POST_TABLES, names)
+    ]
+    return literal_rows(spark, lines, _ROLL_COLUMNS)
+
+
 def archive_append_unique(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,12 +103,14 @@ def archive_append_unique(
     return archive_updates.append_loads(archive, "posts", feed, "loaddate")
 
 
+@short_lived_scratch()
 def archive_merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move posts that the feed shows active again, with their dependent rows, to their new era."""
     archive = _open_archive(spark, data_dir, out_dir, forum.POST_TABLES)
     return archive_updates.apply_activity(archive, read_table(spark, data_dir, "post_feed"))
 
 
+@short_lived_scratch()
 def archive_erase_users(
     spark: SparkSession,
     data_dir: str,
@@ -67,11 +124,10 @@ def archive_erase_users(
     if user_ids is None:
         user_ids = dormant_users(archive.store.read("users"), dormant_before)
     subjects = user_ids.select("id")
-    report = archive_updates.erase_from_archive(archive, forum.FOREIGN_KEYS, "users", subjects)
-    _log_unused(archive.store)
-    return report
+    return archive_updates.erase_from_archive(archive, forum.FOREIGN_KEYS, "users", subjects)
 
 
+@short_lived_scratch()
 def archive_offload_era(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +139,7 @@ def archive_offload_era(
     """Move an era into the archive, store the live tables without it, and reconcile the counts."""
     archive = Archive(Store.open(spark, out_dir, "archive"))
     live = Store.open(spark, live_dir or archive.store.files.url("live"), "live")
-    tables = read_tables(spark, data_dir, forum.POST_TABLES)
+    tables = current_tables(live, data_dir, forum.POST_TABLES)
     return retention.offload_era(archive, live, tables, archive.eras.named(era))
 
 
@@ -95,6 +151,7 @@ def archive_cross_era_references(spark: SparkSession, data_dir: str) -> DataFram
     return retention.cross_era_references(tables, keys, FIVE_YEAR_ERAS)
 
 
+@short_lived_scratch()
 def retention_delete_era(
     spark: SparkSession,
     data_dir: str,
@@ -108,9 +165,10 @@ def retention_delete_era(
 
     The surviving tables go to the store. A dry run only reports.
     """
-    tables = read_tables(spark, data_dir, forum.POST_TABLES)
+    store = Store.open(spark, out_dir, "live")
+    tables = current_tables(store, data_dir, forum.POST_TABLES)
     deletion = retention.delete_range(tables, start, end, dry_run)
-    report = deletion.report() if dry_run else deletion.apply(Store.open(spark, out_dir, "live"))
+    report = deletion.report() if dry_run else deletion.apply(store)
     return report.drop("hops")
 
 
@@ -120,7 +178,6 @@ def retention_drop_era(
     """Drop an era from the archive as a whole, and list the rows that are still stored."""
     archive = _open_archive(spark, data_dir, out_dir, forum.POST_TABLES)
     retention.drop_era(archive, era)
-    _log_unused(archive.store)
     return archive.contents()
 
 
@@ -133,16 +190,15 @@ def retention_drop_vs_delete(
 
 
 def _open_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None, names: Iterable[str]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    names: Iterable[str],
+    eras: Eras = FIVE_YEAR_ERAS,
 ) -> Archive:
-    archive = Archive(Store.open(spark, out_dir, "archive"))
+    archive = Archive(Store.open(spark, out_dir, "archive"), eras)
     if not archive.names:
         archive.load(read_tables(spark, data_dir, names))
     if missing := sorted(set(names) - set(archive.names)):
         raise ValueError(f"the archive in {out_dir} lacks {missing}; rebuild it first")
     return archive
-
-
-def _log_unused(store: Store) -> None:
-    for folder in store.unused_folders():
-        logger.warning("no longer part of the archive, but from an earlier run: %s", folder)

@@ -143,3 +143,17 @@ SELECT table_name, id, CASE WHEN {_DELETED} THEN 'drop' ELSE 'delete' END AS kep
 FROM ({_PLACED})
 WHERE era IS DISTINCT FROM 'all' AND {_DELETED} = coalesce(era <> '2005to2010', false)
 """
+
+ROLLED_ARCHIVE = f"""
+WITH moves AS (
+    SELECT table_name, id, coalesce(era, 'none') AS old_era,
+        CASE WHEN year(activity_time) BETWEEN 2025 AND 2029 THEN '2025to2030'
+            ELSE nullif(old_era, '2005to2010') END AS new_era
+    FROM ({_PLACED})
+)
+SELECT table_name, era, count(id) FILTER (old_era = era) AS rows_before,
+    count(id) FILTER (new_era = era) AS rows_after, max(id) FILTER (new_era = era) AS max_id
+FROM (SELECT table_name, unnest([{ERA_NAMES}, '2025to2030', 'none']) AS era FROM {_DIVIDED})
+LEFT JOIN moves USING (table_name)
+GROUP BY ALL
+"""

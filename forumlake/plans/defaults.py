@@ -2,12 +2,18 @@
 
 from datetime import datetime
 
+from forumlake.functions.eras import FIVE_YEAR_ERAS
+
 # The account that single-user erasure jobs remove.
 ERASED_USER = 9
 
 # Accounts last visited before this time are dormant, and are the subjects of bulk erasure.
 DORMANT_BEFORE = datetime(2012, 1, 1)
 
+# The years at which eras start and end, and the same after the archive has moved on by one era.
+ERA_YEARS = FIVE_YEAR_ERAS.years
+NEXT_ERA_YEARS = (2010, 2015, 2020, 2025, 2030)
+
 # The era that retention jobs expire.
 EXPIRED_ERA = "2005to2010"
 

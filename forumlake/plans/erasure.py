@@ -1,4 +1,8 @@
-"""Jobs that erase users, or show what an erasure would take and leave."""
+"""Jobs that erase users, or show what an erasure would take and leave.
+
+An erasure continues from the tables that ``out_dir`` already holds, and reads only the others from
+the input, so that no later erasure brings back what an earlier one removed.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +16,11 @@ from forumlake.operators import erasure
 from forumlake.operators.cascade import Cascade, step_level
 from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, ERASED_USER
-from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, UNDECLARED_LINKS
+from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, HISTORY_LINKS, UNDECLARED_LINKS
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
-from forumlake.sources.tables import read_tables
+from forumlake.sources.tables import current_tables, read_tables
 
 # An order book, whose chains of keys are longer than the forum's and meet again in one table.
 ORDER_BOOK_KEYS = (
@@ -27,6 +32,16 @@ ORDER_BOOK_KEYS = (
     ForeignKey("lineitem", ("l_suppkey",), "supplier", ("s_suppkey",)),
 )
 
+# The column that names each row's owner, and the tables whose rows go with a post, whoever's.
+OWNER_COLUMNS = (
+    "badges.userid",
+    "postcomments.userid",
+    "posthistory.userid",
+    "posts.owneruserid",
+    "votes.userid",
+)
+EXEMPT_FROM_OWNER_FILTER = ("postcomments", "votes")
+
 REMOVED_COLUMNS = {
     "posts": "posts_removed",
     "postcomments": "comments_removed",
@@ -42,6 +57,7 @@ THREAD_COLUMNS = {
 }
 
 
+@short_lived_scratch()
 def erase_user(
     spark: SparkSession,
     data_dir: str,
@@ -54,13 +70,15 @@ def erase_user(
 
     The surviving tables go to the store. A dry run only reports.
     """
-    tables = read_tables(spark, data_dir, CORE_TABLES)
+    store = Store.open(spark, out_dir, "erased")
+    tables = current_tables(store, data_dir, CORE_TABLES)
     cascade = Cascade(tables, FOREIGN_KEYS, "users", F.col("id") == user_id, dry_run=dry_run)
-    report = cascade.report() if dry_run else cascade.apply(Store.open(spark, out_dir, "erased"))
+    report = cascade.report() if dry_run else cascade.apply(store)
     level = step_level(F.col("hops")).alias("step_level")
     return report.select("step", level, "table_name", "via", "removed", "remaining")
 
 
+@short_lived_scratch()
 def erase_users_bulk(
     spark: SparkSession,
     data_dir: str,
@@ -73,14 +91,52 @@ def erase_users_bulk(
 
     The store gets the surviving tables and the rows removed per step, as ``removal_report``.
     """
-    tables = read_tables(spark, data_dir, CORE_TABLES)
+    store = Store.open(spark, out_dir, "erased")
+    tables = current_tables(store, data_dir, CORE_TABLES)
     if user_ids is None:
         user_ids = erasure.dormant_users(tables["users"], dormant_before)
-    store = Store.open(spark, out_dir, "erased")
     Cascade(tables, FOREIGN_KEYS, "users", user_ids.select("id")).apply(store)
     return union_labelled({name: store.read(name).select("id") for name in tables})
 
 
+@short_lived_scratch()
+def erasure_owner_filter(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    user_ids: DataFrame | None = None,
+    dormant_before: datetime = DORMANT_BEFORE,
+    keys: Sequence[ForeignKey] = FOREIGN_KEYS + HISTORY_LINKS,
+    owners: Sequence[str] = OWNER_COLUMNS,
+    exempt: Sequence[str] = EXEMPT_FROM_OWNER_FILTER,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Erase users from the forum and its change log, but spare other people's rows.
+
+    The subjects are the users in a table of ids, or else the dormant ones. In a table that has one
+    of the ``owners`` columns and is not ``exempt``, only a subject's own rows go. Lists every
+    reached row as removed or spared, and stores that as ``erasure_outcomes`` with the surviving
+    tables. A dry run only reports.
+    """
+    store = Store.open(spark, out_dir, "erased")
+    tables = current_tables(store, data_dir, {"users", *(key.table for key in keys)})
+    if user_ids is None:
+        subjects = erasure.dormant_users(tables["users"], dormant_before)
+    else:
+        subjects = tables["users"].select("id").join(user_ids, "id", "left_semi")
+    columns = dict(owner.split(".") for owner in owners)
+    owned_only = {table: column for table, column in columns.items() if table not in exempt}
+    outcomes = erasure.erasure_outcomes(tables, keys, "users", subjects, owned_only, dry_run)
+    if dry_run:
+        return outcomes
+    cascade = Cascade(
+        tables, keys, "users", subjects, owned_only=owned_only, spared_may_dangle=True
+    )
+    cascade.apply(store, beside=store.write_all({"erasure_outcomes": outcomes}))
+    return store.read("erasure_outcomes")
+
+
 def erasure_manifest(
     spark: SparkSession, data_dir: str, *, dormant_before: datetime = DORMANT_BEFORE
 ) -> DataFrame:
@@ -128,6 +184,7 @@ def erasure_thread_closure(
     return erasure.erased_threads(tables["posts"], subjects, dependents)
 
 
+@short_lived_scratch()
 def erasure_declared_graph(
     spark: SparkSession,
     data_dir: str,
@@ -141,9 +198,10 @@ def erasure_declared_graph(
 
     ``subjects`` holds key values of table ``root``; by default the lowest of its first column.
     """
-    tables = read_tables(spark, data_dir, {root, *(key.table for key in keys)})
+    store = Store.open(spark, out_dir, "erased")
+    tables = current_tables(store, data_dir, {root, *(key.table for key in keys)})
     if subjects is None:
         first_column = tables[root].columns[0]
         subjects = tables[root].agg(F.min(first_column).alias(first_column))
     cascade = Cascade(tables, keys, root, subjects, via=",".join(subjects.columns))
-    return cascade.apply(Store.open(spark, out_dir, "erased"))
+    return cascade.apply(store)

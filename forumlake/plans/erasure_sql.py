@@ -47,6 +47,20 @@ REACHED_ROWS = union(
     ]
 )
 
+OWNER_FILTER_OUTCOMES = f"""
+WITH reached AS (
+    SELECT table_name, id, subject_id, true AS removes FROM ({REACHED_ROWS})
+    UNION ALL
+    SELECT 'posthistory', id, userid, true FROM posthistory WHERE userid IN ({DORMANT_USERS})
+    UNION ALL
+    SELECT 'posthistory', h.id, owneruserid, userid IS NOT DISTINCT FROM owneruserid
+    FROM posthistory h JOIN posts p ON p.id = postid WHERE owneruserid IN ({DORMANT_USERS})
+)
+SELECT table_name, id, if(bool_or(removes), 'removed', 'spared') AS outcome,
+    coalesce(min(subject_id) FILTER (removes), min(subject_id)) AS subject_id
+FROM reached GROUP BY table_name, id
+"""
+
 REMOVALS_PER_USER = f"""
 WITH rows AS ({ALL_ROWS}), reached AS (
     SELECT user_id AS subject, r.* FROM rows r

@@ -13,7 +13,7 @@ from forumlake.operators.erasure import dormant_users
 from forumlake.operators.frames import union_labelled
 from forumlake.plans.defaults import DORMANT_BEFORE, EXPIRED_ERA
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, PARENT_LINK
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import short_lived_scratch, stage
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
 
@@ -57,6 +57,7 @@ def delete_blockers(
     return integrity.delete_blockers(tables, FOREIGN_KEYS, candidate_ids)
 
 
+@short_lived_scratch()
 def foreign_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the tables without orphans, or rows that their removal orphans, and list those."""
     keys = [*FOREIGN_KEYS, replace(PARENT_LINK, positive_only=True)]

@@ -1,20 +1,32 @@
 """The archive changes only the eras it must, and survives stops and repeats."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from forumlake import cli
 from forumlake.functions.eras import Eras
 from forumlake.operators.archive import Archive, require_children_with_posts
 from forumlake.operators.archive_updates import append_unique, erase_from_archive
+from forumlake.operators.frames import union_labelled
 from forumlake.operators.integrity import IntegrityError
 from forumlake.operators.retention import drop_era
 from forumlake.plans import archive as jobs
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, VOTES
-from forumlake.sources.store import Store
+from forumlake.sources.store import DeletionPending, Store
 from forumlake.sources.tables import read_table, read_tables
-from tests.support import bag, day, frame, ids, stop_before_publishing, write_forum
+from tests.support import (
+    as_another_run,
+    bag,
+    day,
+    frame,
+    ids,
+    ids_on_disk,
+    stop_before_publishing,
+    write_forum,
+)
 
 
 def post(number, year, **columns):
@@ -63,6 +75,18 @@ def data_files(store):
     return {path: path.stat().st_mtime_ns for path in Path(store.files.root).rglob("*.parquet")}
 
 
+def assert_counts_are_true(spark, root):
+    store, stored = Store(spark, root), defaultdict(list)
+    counted = (table for table in store.tables if table.removesuffix("_set_aside") in CORE_TABLES)
+    rows = union_labelled({table: store.read(table) for table in counted})
+    for row in rows.select("table_name", "era", "id").collect():
+        stored[row.table_name.removesuffix("_set_aside"), row.era or "all"].append(row.id)
+    recorded = {row[:2]: row[2:4] for row in store.read("summary").collect() if row.row_count}
+    assert recorded == {place: (len(found), max(found)) for place, found in stored.items()}
+    for name, next_id in store.read("next_ids").collect():
+        assert next_id == 1 + max((max(v) for k, v in stored.items() if k[0] == name), default=0)
+
+
 def test_a_rebuild_replaces_the_archive_and_reports_on_it(spark, archive, data_dir):
     jobs.archive_build(spark, data_dir, archive.store.files.root)
     store = Store(spark, archive.store.files.root)
@@ -112,12 +136,36 @@ def test_dropping_an_era_runs_no_job_and_touches_no_other_file(spark, archive):
 
 def test_an_era_from_an_earlier_run_is_unlinked_and_reported(spark, archive):
     later_run = Archive(Store(spark, archive.store.files.root))
-    drop_era(later_run, "2005to2010")
+    with as_another_run(), pytest.warns(DeletionPending):
+        drop_era(later_run, "2005to2010")
 
     assert ids(later_run.store.read("votes")) == [2, 3]
     unused = [Path(folder) for folder in later_run.store.unused_folders()]
     assert sum(folder.name == "era=2005to2010" for folder in unused) == 2
     assert all(folder.exists() for folder in unused)
+    assert ids(later_run.store.read("pending_deletion"), "folder") == list(map(str, unused))
+
+
+def test_the_command_line_reports_an_incomplete_drop(spark, archive):
+    words = ["retention_drop_era", "unused", "--out-dir", archive.store.files.root]
+    with as_another_run():
+        assert cli.run(spark, cli.build_parser().parse_args(words)) == cli.INCOMPLETE
+    assert cli.run(spark, cli.build_parser().parse_args(words)) == 0
+    assert Store(spark, archive.store.files.root).read("pending_deletion").isEmpty()
+
+
+def test_separate_calls_of_one_run_leave_no_removed_row_in_any_file(spark, archive, data_dir):
+    root, subjects = archive.store.files.root, frame(spark, "id bigint", [(1,)])
+    jobs.retention_drop_era(spark, data_dir, root, era="2010to2015")
+    assert ids_on_disk(root, "posts") == [1, 3, 4, 5]
+    assert_counts_are_true(spark, root)
+
+    with stop_before_publishing():
+        jobs.archive_build(spark, data_dir, root)
+    jobs.archive_erase_users(spark, data_dir, root, user_ids=subjects)
+    on_disk = [ids_on_disk(root, table) for table in ("users", "posts", "votes")]
+    assert on_disk == [[2], [3, 5], [3, 5, 6]]
+    assert_counts_are_true(spark, root)
 
 
 def test_a_half_dropped_era_can_be_dropped(archive):
@@ -154,14 +202,15 @@ def test_erasure_leaves_eras_without_losses_untouched(spark, archive):
 
 
 def test_a_reactivated_post_moves_once_with_its_children(spark, archive, data_dir):
-    root = archive.store.files.root
+    root, before = archive.store.files.root, bag(archive.contents(), "table_name", "id")
     with stop_before_publishing():
         jobs.archive_merge_feed(spark, data_dir, root)
     assert jobs.archive_merge_feed(spark, data_dir, root).count() == 2
     assert jobs.archive_merge_feed(spark, data_dir, root).count() == 0
 
     moved = Archive(Store(spark, root)).contents()
-    assert bag(moved, "table_name", "id") == bag(archive.contents(), "table_name", "id")
+    assert bag(moved, "table_name", "id") == before
+    assert_counts_are_true(spark, root)
     assert set(bag(moved.where("era = '2015to2020'"), "table_name", "id", "activity_time")) == {
         ("posts", 1, day(0, 2016)),
         ("votes", 1, day(0, 2016)),
@@ -176,6 +225,7 @@ def test_a_refused_load_leaves_no_trace_and_names_its_ids(spark, data_dir, tmp_p
     assert ids(store.read("posts")) == [1, 2, 3, 10, 11, 12]
     assert ids(store.read("posts").where("era = '2005to2010'")) == [1, 11]
     assert ids(store.read("refused_ids")) == [1]
+    assert_counts_are_true(spark, str(tmp_path))
 
 
 def test_a_stop_leaves_no_load_half_appended(spark, archive, data_dir):
@@ -207,8 +257,65 @@ def test_an_offload_archives_first_and_can_be_repeated(spark, data_dir, tmp_path
     assert ids(Store(spark, live).read("posts")) == [2, 3, 4, 5]
     assert {("posts", 5, 1, 1, 0, 4), ("postlinks", 1, 0, 1, 1, 0)} < set(bag(report))
 
+    jobs.retention_delete_era(spark, data_dir, live, start=day(0, 2010), end=day(0, 2015))
+    assert ids_on_disk(live, "posts") == [3, 4, 5]
+
 
 def test_a_retention_dry_run_writes_nothing(spark, data_dir, tmp_path):
     report = jobs.retention_delete_era(spark, data_dir, str(tmp_path), dry_run=True)
     assert sum(ids(report, "removed")) == 3
     assert not list(tmp_path.iterdir())
+
+
+def test_each_table_of_a_load_is_checked_against_every_era(spark, archive, tmp_path):
+    root = archive.store.files.root
+    load = write_forum(
+        tmp_path / "load",
+        posts=[post(6, 2021), post(4, 2026)],
+        votes=[{"id": 6, "postid": 6}, {"id": 7, "postid": 1}],
+        postlinks=[{"id": 1, "postid": 3}, {"id": 2, "postid": 3}],
+        postcomments=[{"id": 1, "postid": 1}, {"id": 1, "postid": 2}],
+    )
+    report = {row[0]: row[1:] for row in jobs.archive_append_load(spark, load, root).collect()}
+    assert report == {
+        "posts": (2, 1, 0, True, 4, 7),
+        "votes": (2, 0, 0, True, 5, 8),
+        "postlinks": (2, 0, 1, False, 1, 2),
+        "postcomments": (2, 0, 0, False, 0, 1),
+        "tags": (0, 0, 0, True, 0, 1),
+    }
+    store = Store(spark, root)
+    assert [ids(store.read(f"{name}_set_aside")) for name in ("posts", "votes")] == [[4, 5]] * 2
+    assert store.read("postlinks_refused_ids").collect() == [(1, False, True)]
+    assert store.read("postcomments_refused_ids").collect() == [(1, True, False)]
+    assert store.unused_folders() == []
+    assert_counts_are_true(spark, root)
+
+
+def test_rolling_forward_needs_only_the_archive_and_happens_once(spark, archive):
+    root, before = archive.store.files.root, data_files(archive.store)
+    with stop_before_publishing():
+        jobs.archive_roll_forward(spark, "unused", root)
+    jobs.archive_roll_forward(spark, "unused", root)
+
+    rolled, after = Archive(Store(spark, root)), data_files(archive.store)
+    assert rolled.eras.years == (2010, 2015, 2020, 2025, 2030)
+    assert all(after.get(path) == time for path, time in before.items() if "2010to" in str(path))
+    assert ids_on_disk(root, "votes") == [2, 3, 4, 5, 6]
+    admitted = bag(rolled.contents().where("era = '2025to2030'").drop("era"))
+    assert set(admitted) == {("posts", 4, day(0, 2025)), ("votes", 4, day(0, 2025))}
+    assert_counts_are_true(spark, root)
+
+    again = jobs.archive_roll_forward(spark, "unused", root).collect()
+    drop_era(Archive(Store(spark, root)), "2005to2010")
+    assert len(again) == 30 and all(row.rows_before == row.rows_after for row in again)
+    assert data_files(archive.store) == after
+
+
+def test_eras_are_cut_anew_only_by_a_rebuild(spark, archive, data_dir):
+    root = archive.store.files.root
+    with pytest.raises(ValueError, match="rebuild"):
+        jobs.archive_roll_forward(spark, data_dir, root, new_era_years=(2010, 2030))
+    summary = jobs.archive_build(spark, data_dir, root, era_years=(2010, 2030))
+    posts = bag(summary.where("table_name = 'posts'"), "era", "row_count")
+    assert set(posts) == {("2010to2030", 3), ("none", 2)}

@@ -1,6 +1,8 @@
 """Cascades follow declared keys only, and publish whole, sound tables."""
 
+import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,13 +11,25 @@ from pyspark.sql import functions as F
 from forumlake.operators.ancestry import descendants
 from forumlake.operators.cascade import Cascade
 from forumlake.operators.integrity import IntegrityError, orphan_rows
+from forumlake.operators.joins import hot_keys
 from forumlake.operators.repair import mark_broken_rows
 from forumlake.plans import erasure, integrity
 from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_tables
-from tests.support import bag, day, frame, ids, stop_before_publishing, write_forum
+from tests.support import (
+    bag,
+    day,
+    frame,
+    ids,
+    ids_on_disk,
+    settings,
+    shuffles_of,
+    stop_before_publishing,
+    write_forum,
+    written_plans,
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +52,12 @@ def two_users(tmp_path_factory):
         ],
         postlinks=[{"id": 1, "postid": 12, "relatedpostid": 10}],
         votes=[{"id": 1, "postid": 12}],
+        posthistory=[
+            *[{"id": 1, "postid": 10, "userid": 1}] * 2,
+            {"id": 2, "postid": 10, "userid": 2},
+            {"id": 3, "postid": 10},
+            {"id": 4, "postid": 12, "userid": 1},
+        ],
     )
 
 
@@ -88,6 +108,42 @@ def test_a_store_can_be_erased_from_in_place(spark, two_users, tmp_path):
     assert ids(Store(spark, str(tmp_path)).read("posts")) == [13]
 
 
+def test_a_second_erasure_continues_from_the_first_and_leaves_no_file(spark, two_users, tmp_path):
+    for user in (1, 2):
+        erasure.erase_user(spark, two_users, str(tmp_path), user_id=user)
+    assert ids(Store(spark, str(tmp_path)).read("users")) == ids_on_disk(tmp_path, "users") == []
+    assert ids_on_disk(tmp_path, "posts") == [13]
+
+
+def test_a_large_erasure_joins_each_key_once_and_shuffles_texts_once(spark, two_users, as_if_large):
+    sampling = patch("forumlake.operators.cascade.hot_keys", wraps=hot_keys)
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcasts, sampling as sampled, written_plans() as plans:
+        report = erasure.erase_user(spark, two_users, user_id=1)
+    assert sum(removals(report).values()) == 6
+    assert sum(len(re.findall(r"Join LeftOuter", plan)) for plan in plans) == len(FOREIGN_KEYS)
+    assert shuffles_of("text", plans) == shuffles_of("body", plans) == 1
+    assert sampled.call_count == len(CORE_TABLES) - 1
+
+
+def test_the_owner_filter_spares_other_peoples_history(spark, two_users, tmp_path, monkeypatch):
+    def erase(user, **options):
+        subjects = frame(spark, "id bigint", [(user,)])
+        return erasure.erasure_owner_filter(
+            spark, two_users, str(tmp_path), user_ids=subjects, **options
+        )
+
+    with monkeypatch.context() as read_only:
+        read_only.delattr(DataFrameWriter, "parquet")
+        spared = erase(1, exempt=(), dry_run=True).where("outcome = 'spared'")
+        expected = {("posthistory", 2), ("posthistory", 3), ("postcomments", 1)}
+        assert set(bag(spared, "table_name", "id")) == expected
+    erase(1)
+    assert [ids_on_disk(tmp_path, t) for t in ("posthistory", "postcomments")] == [[2, 3], []]
+    erase(2)
+    assert (ids_on_disk(tmp_path, "posthistory"), ids_on_disk(tmp_path, "users")) == ([3], [])
+
+
 def test_composite_keys_match_whole_and_never_on_null(spark, store):
     tables = {
         "shops": frame(spark, "land string, no int", [("a", 1), ("a", 2), ("b", 1), ("a", None)]),
