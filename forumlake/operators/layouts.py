@@ -14,7 +14,7 @@ from functools import reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.eras import FIVE_YEAR_ERAS, NO_ERA, Eras
@@ -26,7 +26,9 @@ from forumlake.sources.store import SET_ASIDE_SUFFIX, Store, Table
 
 LEVELS = ("era", "leaf")
 DEFAULT_LEAF = "def"
-LARGE_TASK_BYTES = 256 * 1024**2
+
+# A leaf is split so often that its parts stay below this size even if it holds the whole table.
+BUCKET_BYTES = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -39,20 +41,30 @@ class Layout(ABC):
     def leaf_of(self, era: Column, key: Column) -> Column:
         """The leaf that holds ``key`` within the era of that name."""
 
-    def arrange(self, rows: DataFrame, shuffled: bool) -> DataFrame:
+    def arrange(self, rows: DataFrame, copies_by: str | None = None) -> DataFrame:
         """Add ``era`` (``none`` for a null or out-of-range time) and ``leaf``, and sort by key.
 
-        A shuffle gathers the leaves into evenly sized files, splitting the large ones. It is left
-        out for rows that have just been ``shuffled`` into tasks large enough to fill such files.
+        One shuffle gathers the leaves into files, splitting the large ones. Rows that are equal in
+        the column ``copies_by`` are copies: they meet in that same shuffle, and one of them stays.
         """
-        large_tasks = shuffle_partitions(rows.sparkSession) * LARGE_TASK_BYTES
-        rebalance = not shuffled or estimated_size(rows) < large_tasks
         era = F.coalesce(self.eras.name_of(self.time_column), F.lit(NO_ERA))
         leaf = self.leaf_of(F.col("era"), F.col(self.key_column))
-        rows = rows.withColumn("era", era).withColumn("leaf", leaf)
-        if rebalance:
-            rows = rows.hint("rebalance", *LEVELS)
-        return rows.sortWithinPartitions(*LEVELS, self.key_column, self.time_column)
+        placed = rows.withColumn("era", era).withColumn("leaf", leaf)
+        order = [*LEVELS, self.key_column, self.time_column]
+        if copies_by is None:
+            return placed.hint("rebalance", *LEVELS).sortWithinPartitions(order)
+
+        partitions = shuffle_partitions(rows.sparkSession)
+        buckets = min(estimated_size(rows) // BUCKET_BYTES + 1, partitions)
+        copy = F.row_number().over(Window.partitionBy(*order, copies_by, "_bucket").orderBy("era"))
+        return (
+            placed.withColumn("_bucket", F.pmod(F.xxhash64(copies_by), buckets))
+            .repartition(*LEVELS, "_bucket")
+            .withColumn("_copy", copy)
+            .where(F.col("_copy") == 1)
+            .drop("_bucket", "_copy")
+            .sortWithinPartitions(order)
+        )
 
     def as_property(self, name: str) -> dict[str, Any]:
         """The store property that records this layout for table ``name``."""
@@ -84,8 +96,10 @@ class HashLayout(Layout):
             raise ValueError("every era needs a positive number of leaves")
 
     def leaf_count_of(self, era: Column) -> Column:
+        fewest = min(self.leaf_counts)
         counts = zip(self.eras.names, self.leaf_counts, strict=True)
-        return F.coalesce(*(F.when(era == name, count) for name, count in counts), F.lit(1))
+        larger = (F.when(era == name, count) for name, count in counts if count > fewest)
+        return F.coalesce(*larger, F.lit(fewest))
 
     def leaf_of(self, era: Column, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), self.leaf_count_of(era)).cast("int")
@@ -119,13 +133,13 @@ def write_layout(
     layout: Layout,
     *,
     unique: Sequence[str] = (),
-    shuffled: bool = False,
+    copies_by: str | None = None,
 ) -> None:
     """Publish ``rows`` in a layout, replacing an earlier table and its definition.
 
     If two stored rows agree in all ``unique`` columns, raises ``IntegrityError`` instead.
     """
-    tables = split_set_aside(name, store.write(name, layout.arrange(rows, shuffled), LEVELS))
+    tables = split_set_aside(name, store.write(name, layout.arrange(rows, copies_by), LEVELS))
     if unique:
         repeats = store.read(tables[name]).groupBy(*unique).count().where(F.col("count") > 1)
         require_none(repeats, f"repeated keys in {name}")
@@ -137,7 +151,8 @@ def read_layout(
 ) -> DataFrame:
     """The rows with a time in ``[start, end)`` and one of ``keys``, from matching leaves only."""
     layout, table = stored_layout(store, name), store.tables[name]
-    eras = [era.name for era in layout.eras.overlapping(start, end)]
+    overlapping = {era.name for era in layout.eras.overlapping(start, end)}
+    eras = [era for era in table.values("era") if era in overlapping]
     # A hash depends on the type as well as on the value.
     wanted = [F.lit(key).cast(table.schema[layout.key_column].dataType) for key in keys]
     leaves = (

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
-from forumlake.functions.eras import Eras
+from forumlake.functions.eras import FIVE_YEAR_ERAS, Eras
 from forumlake.functions.times import timestamp
 from forumlake.operators.frames import Tables, aggregate_lines, literal_rows, stacked, union_all
-from forumlake.operators.layouts import DEFAULT_LEAF
+from forumlake.operators.layouts import DEFAULT_LEAF, HashLayout, ListLayout
 from forumlake.sources.scratch import stage
 
 OTHER_ERA = "Other"
@@ -51,7 +54,7 @@ def major_minor_distribution(rows: DataFrame, column: str, majors: Sequence[int]
 
 
 def leaf_count_advice(
-    rows: DataFrame, time: str, eras: Eras, rows_per_leaf: int, fewest: int, most: int
+    rows: DataFrame, time: str, eras: Eras, rows_per_leaf: int, fewest: int, most: int | None
 ) -> DataFrame:
     """``range_counts`` with the ``leaf_count`` that keeps leaves near ``rows_per_leaf``."""
     needed = F.ceil(F.col("cnt") / rows_per_leaf)
@@ -59,6 +62,35 @@ def leaf_count_advice(
     return range_counts(rows, time, eras).withColumn("leaf_count", leaf_count)
 
 
+def choose_list_layout(
+    rows: DataFrame, time: str, key: str, era_length: int, major_share: float
+) -> ListLayout:
+    """Eras that hold every time, and a leaf for each value with ``major_share`` of dated rows."""
+    year = F.year(time)
+    counts = stage(
+        rows.dropna(subset=time)
+        .groupBy(key)
+        .agg(F.count("*").alias("cnt"), F.min(year).alias("first"), F.max(year).alias("last"))
+    )
+    total, first, last = counts.agg(F.sum("cnt"), F.min("first"), F.max("last")).first()
+    if total is None:
+        return ListLayout(time, key, FIVE_YEAR_ERAS, ())
+    enough = F.col("cnt") >= ceil(Fraction(str(major_share)) * total)
+    majors = sorted(value for value, *_ in counts.dropna(subset=key).where(enough).collect())
+    return ListLayout(time, key, Eras.covering(first, last, era_length), tuple(majors))
+
+
+def choose_hash_layout(
+    rows: DataFrame, time: str, key: str, era_length: int, leaf_budget: int, fewest: int = 2
+) -> HashLayout:
+    """Eras that hold every time, each with its share of ``leaf_budget`` leaves, rounded up."""
+    start = F.year(time) - F.pmod(F.year(time), era_length)
+    sizes = Counter(dict(rows.dropna(subset=time).groupBy(start).count().collect()))
+    eras = Eras.covering(min(sizes), max(sizes), era_length) if sizes else FIVE_YEAR_ERAS
+    shares = (Fraction(sizes[era.start_year], sizes.total() or 1) for era in eras)
+    return HashLayout(time, key, eras, tuple(max(ceil(s * leaf_budget), fewest) for s in shares))
+
+
 def heavy_keys(rows: DataFrame, column: str, percent: float) -> DataFrame:
     """The values that hold ``percent`` or more of a column's ``n`` non-null entries.
 

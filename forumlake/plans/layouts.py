@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions.eras import FIVE_YEAR_ERAS
+from forumlake.functions.eras import Eras
 from forumlake.operators import profiles
 from forumlake.operators.frames import literal_rows, union_labelled
-from forumlake.operators.layouts import HISTORY_LAYOUT, POSTS_LAYOUT, read_layout, write_layout
-from forumlake.session import map_concurrently
+from forumlake.operators.layouts import (
+    HISTORY_LAYOUT,
+    POSTS_LAYOUT,
+    ListLayout,
+    read_layout,
+    write_layout,
+)
+from forumlake.plans.defaults import ERA_YEARS
+from forumlake.session import map_concurrently, run_concurrently
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table
 
@@ -41,24 +50,27 @@ def history_major_minor_counts(
     return profiles.major_minor_distribution(history, HISTORY_LAYOUT.key_column, majors)
 
 
-def posts_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_range_counts(
+    spark: SparkSession, data_dir: str, *, era_years: Sequence[int] = ERA_YEARS
+) -> DataFrame:
     """Count posts per era of creation, zeros included, to size each era's second level."""
     posts = read_table(spark, data_dir, "posts")
-    return profiles.range_counts(posts, "creationdate", FIVE_YEAR_ERAS)
+    return profiles.range_counts(posts, "creationdate", Eras(tuple(era_years)))
 
 
 def posts_leaf_advice(
     spark: SparkSession,
     data_dir: str,
     *,
+    era_years: Sequence[int] = ERA_YEARS,
     rows_per_leaf: int = 2_000_000,
     fewest: int = 2,
-    most: int = 10,
+    most: int | None = None,
 ) -> DataFrame:
     """Propose each era's number of hash leaves from its number of posts."""
     posts = read_table(spark, data_dir, "posts")
     return profiles.leaf_count_advice(
-        posts, "creationdate", FIVE_YEAR_ERAS, rows_per_leaf, fewest, most
+        posts, "creationdate", Eras(tuple(era_years)), rows_per_leaf, fewest, most
     )
 
 
@@ -80,12 +92,18 @@ def approx_heavy_keys(
 
 
 def history_layout_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    era_years: Sequence[int] = ERA_YEARS,
+    majors: Sequence[int] = HISTORY_LAYOUT.majors,
 ) -> DataFrame:
     """Store the change log by era and dominant type, and measure every leaf."""
     store = Store.open(spark, out_dir, "layout")
-    _write_history(store, data_dir)
-    leaves = product(HISTORY_LAYOUT.eras.names, HISTORY_LAYOUT.leaves)
+    layout = replace(HISTORY_LAYOUT, eras=Eras(tuple(era_years)), majors=tuple(majors))
+    _write_history(store, data_dir, layout)
+    leaves = product(layout.eras.names, layout.leaves)
     expected = literal_rows(spark, leaves, "era string, leaf string")
     stored = (
         store.read("posthistory")
@@ -111,15 +129,23 @@ def history_layout_read(
     """Fetch history types over a time range from their leaves, building the layout if needed."""
     store = Store.open(spark, out_dir, "layout")
     if "posthistory" not in store.tables:
-        _write_history(store, data_dir)
+        _write_history(store, data_dir, HISTORY_LAYOUT)
     return read_layout(store, "posthistory", start, end, types)
 
 
-def posts_layout_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def posts_layout_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    era_years: Sequence[int] = ERA_YEARS,
+    leaf_counts: Sequence[int] = POSTS_LAYOUT.leaf_counts,
+) -> DataFrame:
     """Store posts by era and owner, with more leaves in heavier eras, and list where each went."""
     store = Store.open(spark, out_dir, "layout")
-    write_layout(store, "posts", read_table(spark, data_dir, "posts"), POSTS_LAYOUT)
-    leaf_count = POSTS_LAYOUT.leaf_count_of(F.col("era")).alias("leaf_count")
+    layout = replace(POSTS_LAYOUT, eras=Eras(tuple(era_years)), leaf_counts=tuple(leaf_counts))
+    write_layout(store, "posts", read_table(spark, data_dir, "posts"), layout)
+    leaf_count = layout.leaf_count_of(F.col("era")).alias("leaf_count")
     return store.read("posts").select("id", "owneruserid", "era", leaf_count, "leaf")
 
 
@@ -146,7 +172,45 @@ def posts_layout_read(
     return read_layout(store, "posts", start, end, owners)
 
 
-def _write_history(store: Store, data_dir: str) -> None:
-    history = read_table(store.spark, data_dir, "posthistory").distinct()
+@short_lived_scratch()
+def layouts_from_profile(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    era_length: int = 5,
+    major_share: float = 0.1,
+    leaf_budget: int = 27,
+) -> DataFrame:
+    """Choose both layouts from the tables themselves, store them, and list where each row went.
+
+    Eras of ``era_length`` years cover every time that occurs. A history type gets a leaf if it has
+    ``major_share`` of the log, and each era of posts its share of ``leaf_budget``, at least two.
+    """
+    if min(era_length, major_share, leaf_budget) <= 0:
+        raise ValueError("the era length, the major share and the leaf budget must be positive")
+    store, time = Store.open(spark, out_dir, "layout"), "creationdate"
+
+    def lay_out_history() -> DataFrame:
+        key = HISTORY_LAYOUT.key_column
+        entries = read_table(spark, data_dir, "posthistory").select("id", time, key).distinct()
+        layout = profiles.choose_list_layout(entries, time, key, era_length, major_share)
+        _write_history(store, data_dir, layout)
+        leaf_count, leaf = F.lit(len(layout.leaves)), F.col("leaf").alias("type_leaf")
+        return store.read("posthistory").select("id", "era", leaf_count.alias("leaf_count"), leaf)
+
+    def lay_out_posts() -> DataFrame:
+        posts, key = read_table(spark, data_dir, "posts"), POSTS_LAYOUT.key_column
+        layout = profiles.choose_hash_layout(posts, time, key, era_length, leaf_budget)
+        write_layout(store, "posts", posts, layout)
+        leaf_count, leaf = layout.leaf_count_of(F.col("era")), F.col("leaf").alias("owner_leaf")
+        return store.read("posts").select("id", "era", leaf_count.alias("leaf_count"), leaf)
+
+    history, posts = run_concurrently(spark, lay_out_history, lay_out_posts)
+    return union_labelled({"posthistory": history, "posts": posts})
+
+
+def _write_history(store: Store, data_dir: str, layout: ListLayout) -> None:
+    history = read_table(store.spark, data_dir, "posthistory")
     key = ["creationdate", "posthistorytypeid", "id"]
-    write_layout(store, "posthistory", history, HISTORY_LAYOUT, unique=key, shuffled=True)
+    write_layout(store, "posthistory", history, layout, unique=key, copies_by="id")

@@ -22,7 +22,7 @@ LEFT JOIN posts ON year(creationdate) // 5 * 5 = first_year GROUP BY ALL
 """
 
 LEAF_ADVICE = f"""
-SELECT *, least(greatest((cnt + 1999999) // 2000000, 2), 10)::INTEGER AS leaf_count
+SELECT *, greatest((cnt + 1999999) // 2000000, 2)::INTEGER AS leaf_count
 FROM ({RANGE_COUNTS})
 """
 
@@ -49,3 +49,23 @@ SELECT * FROM posts WHERE year(creationdate) BETWEEN 2010 AND 2014 AND owneruser
     GROUP BY owneruserid ORDER BY count(*) DESC, owneruserid LIMIT 1
 )
 """
+
+_OWN_ERA = "(year(creationdate) // 5 * 5) || 'to' || (year(creationdate) // 5 * 5 + 5) AS era"
+
+# All columns but the owner's leaf, which is a hash.
+PROFILED_PLACES = f"""
+WITH history AS (
+    SELECT id, {_OWN_ERA},
+        if(10 * count(*) OVER (PARTITION BY posthistorytypeid) >= count(*) OVER (),
+            posthistorytypeid, NULL) AS major
+    FROM (SELECT DISTINCT * FROM posthistory WHERE creationdate IS NOT NULL)
+)
+SELECT 'posthistory' AS table_name, id, era,
+    (SELECT count(DISTINCT major) + 1 FROM history)::INTEGER AS leaf_count,
+    coalesce(major::VARCHAR, 'def') AS type_leaf
+FROM history
+UNION ALL
+SELECT 'posts', id, era,
+    greatest(ceil(27 * count(*) OVER (PARTITION BY era) / count(*) OVER ()), 2)::INTEGER, NULL
+FROM (SELECT id, {_OWN_ERA} FROM posts WHERE creationdate IS NOT NULL)
+"""

@@ -17,10 +17,17 @@ from forumlake.operators.layouts import (
     stored_layout,
     write_layout,
 )
-from forumlake.plans import layouts
+from forumlake.plans import layouts, layouts_sql
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table
-from tests.support import bag, connect
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    connect,
+    shuffles_of,
+    write_forum,
+    written_plans,
+)
 
 LAYOUTS = {"posts": POSTS_LAYOUT, "posthistory": HISTORY_LAYOUT}
 
@@ -117,3 +124,45 @@ def test_heavy_keys_are_those_of_a_full_count(spark, any_data_dir):
                 """).fetchall()
             )
     assert set(bag(layouts.approx_heavy_keys(spark, any_data_dir))) == expected
+
+
+def test_the_advice_follows_each_eras_size_and_can_be_built(spark, tmp_path):
+    years = [2006] * 3 + [2011] * 30 + [2016] * 31 + [2021] * 125
+    posts = [{"id": n, "creationdate": datetime(year, 1, 1)} for n, year in enumerate(years)]
+    data_dir = write_forum(tmp_path, posts=posts)
+
+    def advice(**limits):
+        rows = layouts.posts_leaf_advice(spark, data_dir, rows_per_leaf=10, **limits)
+        return [row.leaf_count for row in sorted(rows.collect())]
+
+    assert (advice(), advice(fewest=1, most=10)) == ([2, 3, 4, 13], [1, 3, 4, 10])
+    chosen = {"era_years": (2000, 2020, 2040), "leaf_counts": (4, 13)}
+    built = layouts.posts_layout_build(spark, data_dir, **chosen)
+    assert bag(built, "era", "leaf_count") == {("2000to2020", 4): 64, ("2020to2040", 13): 125}
+
+
+def test_history_texts_are_shuffled_once_into_the_chosen_leaves(spark, awkward_dir):
+    with written_plans() as plans:
+        leaves = layouts.history_layout_build(
+            spark, awkward_dir, era_years=(1990, 2050), majors=[11]
+        )
+    assert shuffles_of("text", plans) == 1
+    assert set(bag(leaves, "era", "leaf")) == {("1990to2050", "11"), ("1990to2050", "def")}
+
+
+def test_profiled_layouts_match_their_sql(spark, awkward_dir):
+    placed = layouts.layouts_from_profile(spark, awkward_dir)
+    in_range = placed.where("owner_leaf BETWEEN 0 AND leaf_count - 1 OR type_leaf IS NOT NULL")
+    assert_matches_sql(in_range.drop("owner_leaf"), layouts_sql.PROFILED_PLACES, awkward_dir)
+
+
+def test_profiled_eras_hold_any_year_and_replace_an_earlier_choice(spark, store, tmp_path):
+    post = {"posttypeid": 1, "owneruserid": 7}
+    posts = [{**post, "id": year, "creationdate": datetime(year, 6, 1)} for year in (1, 2031, 9999)]
+    data_dir = write_forum(tmp_path / "in", posts=posts)
+    layouts.layouts_from_profile(spark, data_dir, store.files.root, era_length=100)
+    placed = layouts.layouts_from_profile(spark, data_dir, store.files.root)
+    expected = {("0to5", 9), ("2030to2035", 9), ("9995to10000", 9)}
+    assert set(bag(placed, "era", "leaf_count")) == expected
+    found = read_layout(Store(spark, store.files.root), "posts", None, None, [7])
+    assert found.count() == 3
