@@ -1,4 +1,8 @@
-"""Scoring window by window into an append-only table that also seeds the next window."""
+"""The append-only table of score rows, which batch windows and streams write and resume from.
+
+Every window or micro-batch is a numbered run. A run that scores stored days again lists them in
+``score_revisions``, and readers leave out the older rows, in the months that have any.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from pyspark.sql.types import StructType
 from forumlake.functions.times import ONE_DAY, last_day_before, start_of, timestamp, within
 from forumlake.operators.activity import STANDARD_RULES, Rules, weighted_events
 from forumlake.operators.frames import Tables, union_all
+from forumlake.operators.joins import join_hot_keys, join_lookup
 from forumlake.operators.scoring import (
     IDLE,
     SCORE_SCHEMA,
@@ -23,15 +28,18 @@ from forumlake.operators.scoring import (
     with_day,
 )
 from forumlake.sources.scratch import stage, stage_with_ids
-from forumlake.sources.store import Store, Table
+from forumlake.sources.store import Changes, Merge, Store, Table
 
 SCORES = "scores"
 BACKFILL = "score_backfill"
+REVISIONS = "score_revisions"
 
 Calendar = Literal["observed", "window"]
 
+_LATEST_REVISION = Merge(["user_id", "from_day"], {"to_day": "max(to_day)", "run": "max(run)"})
+
 
-class _Span(NamedTuple):
+class Span(NamedTuple):
     """A run's window start, and the first and last day of its calendar."""
 
     start: date
@@ -42,11 +50,6 @@ class _Span(NamedTuple):
         return max(self.first_day, first_day) <= min(self.last_day, last_day)
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add the column by which score rows are partitioned."""
-    return rows.withColumn("month", F.trunc(F.col("creationdate").cast("date"), "month"))
-
-
 class ScoreStore:
     """Score rows in a store, by month. A run's rows are published together or not at all."""
 
@@ -61,28 +64,80 @@ class ScoreStore:
 
         Idle days run from the first to the last day with anyone's event or, with the ``window``
         calendar, over the whole window. Answers are judged on the posts created since the
-        earliest stored row. ``rwn`` starts again at 1 in every run.
+        earliest stored row or, with that calendar, since the start of the first window. ``rwn``
+        starts again at 1 in every window.
         """
         whole_window = last_day_before(start) + ONE_DAY, last_day_before(end)
         if start > end:
             raise ValueError("a window can't end before it starts")
         if calendar not in ("observed", "window"):
             raise ValueError(f"unknown calendar {calendar!r}")
-        horizon = self.earliest_time() or start
+        horizon = self.first_start(start) if calendar == "window" else self.earliest_time() or start
         events = stage_with_ids(weighted_events(tables, start, end, horizon, self.rules))
         days = day_range(events) if calendar == "observed" else whole_window
 
-        run_no = self.store.properties.get("score_runs", 0) + 1
-        table, spans = self._table(), self._spans()
+        changes = Changes({}, {SCORES: self._table()}, {"score_runs": self._next_run})
         if days is not None:
             first_day, last_day = days
             seeds = replace(self.seeds(start), day=first_day - ONE_DAY)
             ledger = Ledger.of(events, last_day, seeds, self.rules)
-            new_rows = self._new_days(ledger, events, start).withColumn("run_no", F.lit(run_no))
-            table += self.store.write(SCORES, with_month(new_rows), ["month"])
-            spans.append(_Span(start.date(), first_day, last_day))
-        saved_spans = [[day.isoformat() for day in span] for span in spans]
-        self.store.publish({SCORES: table}, {"score_runs": run_no, "score_spans": saved_spans})
+            new_rows = self._new_days(ledger, events, start)
+            changes = self.write_run(new_rows, Span(start.date(), first_day, last_day))
+        self.store.publish(changes.tables(self.store), changes.properties)
+
+    def write_run(
+        self, rows: DataFrame, span: Span, extends: bool = False, revised: DataFrame | None = None
+    ) -> Changes:
+        """Write score rows as the next run, ready to publish.
+
+        A stream's run ``extends`` the span of its earlier ones. ``revised`` has the ``user_id`` and
+        the ``from_day`` from which the rows replace stored ones.
+        """
+        spans = self._spans()
+        if extends and any(old.start != span.start and old.overlaps(*span[1:]) for old in spans):
+            raise ValueError("another run has already stored days that this stream is to score")
+        run = F.lit(self._next_run)
+        rows = rows.withColumns({"run_no": run, "month": _month_of(F.col("creationdate"))})
+        in_order = rows.sortWithinPartitions("month", "creationdate")
+        written = {SCORES: self.store.write(SCORES, in_order, ["month"])}
+        months = set(self._revised_months)
+        if revised is not None:
+            stretches = revised.withColumns({"to_day": F.lit(span.last_day), "run": run})
+            table = self.store.write(REVISIONS, stretches)
+            written[REVISIONS] = replace(table, merge=_LATEST_REVISION)
+            first = revised.agg(_month_of(F.min("from_day"))).first()[0] or date.max
+            stale = (m for m in self._table().values("month") if m >= first.isoformat())
+            months.update(month for month in stale if month <= span.last_day.isoformat())
+
+        # The span keeps its place, as their order tells which runs were seeded by which.
+        same_start = (n for n, old in enumerate(spans) if extends and old.start == span.start)
+        place = next(same_start, len(spans))
+        spans[place : place + 1] = [span]
+        properties = {
+            "score_runs": self._next_run,
+            "score_spans": [[day.isoformat() for day in one] for one in spans],
+            "score_revised_months": sorted(months),
+        }
+        return Changes(written, properties=properties)
+
+    def current_rows(self, table: Table) -> DataFrame:
+        """The rows of a part of the score table that no later run has replaced."""
+        revised = table.only("month", *self._revised_months)
+        if not revised.folders:
+            return self.store.read(table)
+        replaced = _within_stretch(F.col("activity_day")) & (F.col("run_no") < F.col("run"))
+        rows, revisions = with_day(self.store.read(revised)), self.store.read(REVISIONS)
+        current = _without(rows, revisions, replaced, source=rows).drop("activity_day")
+        return self.store.read(table.without("month", *self._revised_months)).unionByName(current)
+
+    def has_days(self, start: datetime, end: datetime) -> bool:
+        """Whether any run's calendar reaches into ``[start, end)``."""
+        return any(span.overlaps(start.date(), last_day_before(end)) for span in self._spans())
+
+    def first_start(self, start: datetime) -> datetime:
+        """The start of the store's first window or backfill, if that is before ``start``."""
+        backfilled = self.earliest_time() if BACKFILL in self.store.tables else None
+        return min(backfilled or start, start, *(start_of(span.start) for span in self._spans()))
 
     def backfill(self, ledger: Ledger) -> DataFrame:
         """Store and return a ledger's standings, from which later windows resume as from rows."""
@@ -116,7 +171,8 @@ class ScoreStore:
 
     def seeds(self, start: datetime) -> Seeds:
         """The ``tail`` before a window, from which its rows are numbered anew."""
-        return Seeds(self.tail(start).withColumn("rwn", F.lit(0)), last_day_before(start))
+        standings = self.tail(start).withColumn("rwn", F.lit(0).cast("bigint"))
+        return Seeds(standings, last_day_before(start))
 
     def earliest_time(self) -> datetime | None:
         """The time of the earliest backfilled event, or else of the earliest stored row."""
@@ -147,36 +203,53 @@ class ScoreStore:
         After a run, none of a user's days is missing between the first and the last that it
         stored. So stretches are compared, and ledger lines inside one are never spelled out.
         """
-        if not any(span.overlaps(start.date(), ledger.last_day) for span in self._spans()):
+        end = start_of(ledger.last_day + ONE_DAY)
+        if not self.has_days(start, end):
             return ledger.staged().score_rows(events)
         stretches = stage(
-            with_day(self._read(start, start_of(ledger.last_day + ONE_DAY)))
-            .groupBy(F.col("user_id").alias("stored_user"), "run_no")
+            with_day(self._read(start, end))
+            .groupBy("user_id", "run_no")
             .agg(F.min("activity_day").alias("from_day"), F.max("activity_day").alias("to_day"))
         )
-
-        def outside_stretches(rows: DataFrame, last_day: Column) -> DataFrame:
-            inside = [
-                F.col("user_id") == F.col("stored_user"),
-                F.col("activity_day") >= F.col("from_day"),
-                last_day <= F.col("to_day"),
-            ]
-            return rows.join(stretches, inside, "left_anti")
-
-        lines = outside_stretches(ledger.lines, F.date_add("activity_day", "gap"))
+        whole_line = _within_stretch(F.date_add("activity_day", "gap"))
+        lines = join_lookup(ledger.lines, stretches, ["user_id"], "left_anti", where=whole_line)
         rows = with_day(replace(ledger, lines=lines).staged().score_rows(events))
-        return outside_stretches(rows, F.col("activity_day")).drop("activity_day")
+        stored = _within_stretch(F.col("activity_day"))
+        return _without(rows, stretches, stored, source=events).drop("activity_day")
 
     def _read(self, start: datetime | None, end: datetime | None) -> DataFrame:
         first = start.date().replace(day=1) if start else date.min
         last = end.date() if end else date.max
         months = self._table().where("month", lambda m: first <= date.fromisoformat(m) <= last)
-        return self.store.read(months).where(within("creationdate", start, end))
+        return self.current_rows(months).where(within("creationdate", start, end))
 
     def _table(self) -> Table:
         schema = StructType.fromDDL(f"{SCORE_SCHEMA}, run_no int, month date")
         return self.store.tables.get(SCORES) or Table(schema, ("month",))
 
-    def _spans(self) -> list[_Span]:
+    def _spans(self) -> list[Span]:
         saved = self.store.properties.get("score_spans", [])
-        return [_Span(*map(date.fromisoformat, span)) for span in saved]
+        return [Span(*map(date.fromisoformat, span)) for span in saved]
+
+    @property
+    def _next_run(self) -> int:
+        return self.store.properties.get("score_runs", 0) + 1
+
+    @property
+    def _revised_months(self) -> list[str]:
+        return self.store.properties.get("score_revised_months", [])
+
+
+def _month_of(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")
+
+
+def _within_stretch(last_day: Column) -> Column:
+    return (F.col("activity_day") >= F.col("from_day")) & (last_day <= F.col("to_day"))
+
+
+def _without(rows: DataFrame, stretches: DataFrame, where: Column, source: DataFrame) -> DataFrame:
+    """The score rows that match none of their user's stretches, with a busy user's spread out."""
+    return join_hot_keys(
+        rows, stretches, ["user_id"], "left_anti", where=where, unique_by=["rwn"], source=source
+    )

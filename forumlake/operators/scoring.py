@@ -51,10 +51,13 @@ def activity_days(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Seeds:
-    """Where users stood after ``day``: ``user_id``, ``tot``, ``tot_idle_score`` and ``rwn``."""
+    """Where users stood after ``day``: ``user_id``, ``tot``, ``tot_idle_score`` and ``rwn``.
+
+    The day is the same for all, or a column of the standings.
+    """
 
     standings: DataFrame
-    day: date
+    day: date | Column
 
 
 @dataclass(frozen=True)
@@ -121,9 +124,9 @@ class Ledger:
         tasks = min(lines.count() // LINES_PER_TASK + 1, shuffle_partitions(lines.sparkSession))
         return replace(self, lines=lines.repartition(tasks, *USER_DAY))
 
-    def score_rows(self, events: DataFrame) -> DataFrame:
+    def score_rows(self, events: DataFrame, idle_from: Column | None = None) -> DataFrame:
         """One row per event and idle day. ``events`` and the ledger should both be staged."""
-        return self.event_rows(events).unionByName(self.idle_rows())
+        return self.event_rows(events).unionByName(self.idle_rows(idle_from))
 
     def event_rows(self, events: DataFrame) -> DataFrame:
         """The events from ``stage_with_ids``, numbered by time, post and action, with totals."""
@@ -154,10 +157,14 @@ class Ledger:
             (F.col("opening_rows") + F.col("place")).alias("rwn"),
         )
 
-    def idle_rows(self) -> DataFrame:
-        """A midnight row for every day without events after a user was first seen."""
+    def idle_rows(self, idle_from: Column | None = None) -> DataFrame:
+        """A midnight row for every day without events after a user was first seen.
+
+        ``idle_from``, a day for each line, leaves out the rows before it.
+        """
         elapsed = F.col("elapsed")
-        return self._days_after(first=1).select(
+        first = F.greatest(F.lit(1), F.datediff(F.lit(idle_from), "activity_day"))
+        return self._days_after(first).select(
             "user_id",
             F.date_add("activity_day", elapsed).cast("timestamp_ntz").alias("creationdate"),
             F.lit(None).cast("bigint").alias("postid"),
@@ -217,7 +224,7 @@ class Ledger:
             (F.date_add("activity_day", gap) < self.last_day).alias("came_back"),
         )
 
-    def _days_after(self, first: int) -> DataFrame:
+    def _days_after(self, first: int | Column) -> DataFrame:
         """Each line once for every ``elapsed`` day from ``first`` to the end of its gap."""
         lines = self.lines.where(F.col("gap") >= first)
         return lines.withColumn("elapsed", F.explode(F.sequence(F.lit(first), "gap")))

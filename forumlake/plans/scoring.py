@@ -23,6 +23,7 @@ from forumlake.plans.defaults import (
     SCORING_START,
 )
 from forumlake.sources.forum import ACTIVITY_TABLES, FOREIGN_KEYS
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_tables
 
@@ -39,6 +40,7 @@ def activity_events(
     return activity.weighted_events(_tables(spark, data_dir), start, end, horizon)
 
 
+@short_lived_scratch()
 def score_window(
     spark: SparkSession,
     data_dir: str,
@@ -60,14 +62,28 @@ def scores_incremental(
     out_dir: str | None = None,
     *,
     bounds: Sequence[datetime] = (SCORING_START, SCORING_MIDDLE, SCORING_END),
+    calendar: Calendar = "observed",
 ) -> DataFrame:
     """Score the windows between consecutive bounds in turn, and return the store's rows."""
     scores = ScoreStore(Store.open(spark, out_dir, "scores"))
     for start, end in pairwise(bounds):
-        scores.update(_tables(spark, data_dir), start, end)
+        with short_lived_scratch():
+            scores.update(_tables(spark, data_dir), start, end, calendar)
     return scores.rows()
 
 
+def scores_window_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    bounds: Sequence[datetime] = (SCORING_START, SCORING_MIDDLE, SCORING_END),
+) -> DataFrame:
+    """Score adjacent windows with idle days through each one's end, as if they were one window."""
+    return scores_incremental(spark, data_dir, out_dir, bounds=bounds, calendar="window")
+
+
+@short_lived_scratch()
 def score_tail(
     spark: SparkSession,
     data_dir: str,

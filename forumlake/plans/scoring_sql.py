@@ -55,9 +55,11 @@ def _walk_days(run_events: str, last_day: str, seeds: str = _NO_ROWS) -> str:
     )"""
 
 
-def _score_rows(run_events: str, seeds: str = _NO_ROWS) -> str:
+def _score_rows(
+    run_events: str, seeds: str = _NO_ROWS, last_day: str = "(SELECT max(day) FROM days)"
+) -> str:
     order = "ORDER BY day, creationdate, postid, action, copy ROWS UNBOUNDED PRECEDING"
-    return f"""{_walk_days(run_events, "(SELECT max(day) FROM days)", seeds)}
+    return f"""{_walk_days(run_events, last_day, seeds)}
     SELECT user_id, coalesce(creationdate, day) AS creationdate, postid,
         coalesce(action, 'idle') AS action, coalesce(score, 0) AS score,
         (tot - coalesce(points - sum(score) OVER (PARTITION BY user_id, day {order}), 0))::BIGINT
@@ -97,6 +99,15 @@ WEIGHTED_EVENTS = events(_MIDDLE, _END, _START)
 
 YEAR_SCORE_ROWS = _score_rows(_YEAR_EVENTS)
 
+WHOLE_YEAR_SCORE_ROWS = _score_rows(_YEAR_EVENTS, last_day=f"{_END} - 1")
+
+# One long window, of which only the row numbers start again in the second half.
+HALF_YEAR_SCORE_ROWS = f"""
+SELECT * REPLACE (
+    row_number() OVER (PARTITION BY user_id, creationdate < {_MIDDLE} ORDER BY rwn) AS rwn)
+FROM ({WHOLE_YEAR_SCORE_ROWS})
+"""
+
 LAST_STORED_ROWS = f"SELECT * FROM {_last_rows(f'({_FIRST_HALF_ROWS})')}"
 
 _SECOND_HALF_EVENTS = events(

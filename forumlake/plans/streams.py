@@ -22,7 +22,7 @@ from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables, stream_table, stream_tables
 from forumlake.streaming import rollups
 from forumlake.streaming.ingest import ArchiveIngest, LayoutIngest
-from forumlake.streaming.scores import ClosingScores, RevisingScores, score_arrivals
+from forumlake.streaming.scores import ClosingScores, RevisingScores
 
 
 def stream_scores(
@@ -36,7 +36,8 @@ def stream_scores(
 ) -> DataFrame:
     """Keep running scores current, revising them when late events or acceptances arrive."""
     job = RevisingScores(Store.open(spark, out_dir, "scores"))
-    job.run(score_arrivals(stream_tables(spark, data_dir, ACTIVITY_TABLES), start, end), interval)
+    job.open_window(start, end)
+    job.run(job.arrivals(stream_tables(spark, data_dir, ACTIVITY_TABLES)), interval)
     return job.rows()
 
 
@@ -53,12 +54,11 @@ def stream_scores_late_cutoff(
 ) -> DataFrame:
     """Score each day for good after an allowed lateness, and set aside what arrives later.
 
-    ``resume_from`` is a store of batch scores whose totals at ``start`` the stream continues.
+    The stream continues the totals at ``start`` of the store ``resume_from``, or else of its own.
     """
     job = ClosingScores(Store.open(spark, out_dir, "scores"), timedelta(hours=lateness_hours))
-    if resume_from:
-        job.seed(ScoreStore(Store(spark, resume_from)).seeds(start))
-    job.run(score_arrivals(stream_tables(spark, data_dir, ACTIVITY_TABLES), start, end), interval)
+    job.open_window(start, end, ScoreStore(Store(spark, resume_from)) if resume_from else None)
+    job.run(job.arrivals(stream_tables(spark, data_dir, ACTIVITY_TABLES, whole=True)), interval)
     return job.outcomes()
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,9 @@ from forumlake.functions.eras import NO_ERA
 from forumlake.operators.archive import PLACED_BY, POST_TIME, Archive
 from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.layouts import LEVELS, Layout, split_set_aside, stored_layout
-from forumlake.sources.store import QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX, Store
-from forumlake.streaming.job import Changes, StreamJob
+from forumlake.sources.scratch import stage
+from forumlake.sources.store import QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX, Changes, Store, Table
+from forumlake.streaming.job import StreamJob, named_by
 
 ARCHIVED = "archived"
 
@@ -24,7 +28,7 @@ class LayoutIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> Changes:
         rows = self.first_arrivals(batch, "id", self.name, self.name + SET_ASIDE_SUFFIX)
-        written = self.store.write(self.name, self.layout.arrange(rows, shuffled=True), LEVELS)
+        written = self.store.write(self.name, self.layout.arrange(rows), LEVELS)
         return Changes(
             split_set_aside(self.name, written), properties=self.layout.as_property(self.name)
         )
@@ -34,7 +38,7 @@ class ArchiveIngest(StreamJob):
     """Appends arriving comments or votes to their post's era, if their foreign keys hold.
 
     The others go to ``<name>_quarantine`` with the first ``status`` that applies: ``no_post``,
-    ``no_era`` or ``no_user``.
+    ``no_era`` or ``no_user``. A row whose id the archive already holds, anywhere, is skipped.
     """
 
     def __init__(self, archive: Archive, name: str, posts: DataFrame, users: DataFrame) -> None:
@@ -45,25 +49,38 @@ class ArchiveIngest(StreamJob):
         self.users = users.select("id", F.lit(True).alias("known_user"))
 
     def apply(self, batch: DataFrame) -> Changes:
-        era = self.archive.eras.name_of(POST_TIME)
-        status = (
-            F.when(F.col("known_post").isNull(), "no_post")
-            .when(era.isNull(), "no_era")
-            .when(F.col("userid").isNotNull() & F.col("known_user").isNull(), "no_user")
-        )
-        rows = join_hot_keys(batch, self.posts, {"id": F.col(PLACED_BY[self.name])}, "left")
-        rows = join_hot_keys(rows, self.users, {"id": F.col("userid")}, "left", source=batch)
-        era_if_sound = F.when(status.isNull(), era).otherwise(NO_ERA).alias("era")
-        checked = rows.select(*batch.columns, POST_TIME, status.alias("status"), era_if_sound)
-        written = self.store.write(self.name, checked, ["era"])
+        stored_in = (self.name + suffix for suffix in ("", QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX))
+        rows = stage(self.first_arrivals(batch, "id", *stored_in))
+        written = self.store.write(self.name, self._checked(rows), ["era"])
         sound = written.without("era", NO_ERA).select(*batch.columns, POST_TIME, "era")
         rejected = written.only("era", NO_ERA).select(*batch.columns, "status", "era")
-        tables = {self.name: sound, self.name + QUARANTINE_SUFFIX: rejected}
-        return Changes(tables, properties=self.archive.properties)
+        return Changes({self.name: sound, self.name + QUARANTINE_SUFFIX: rejected})
+
+    def publish(self, tables: Mapping[str, Table], properties: Mapping[str, Any]) -> None:
+        self.archive.publish(tables, properties)
 
     def outcomes(self) -> DataFrame:
         """The ``status`` of every stored row, with the era and post time of those archived."""
         status = F.lit(ARCHIVED).alias("status")
         archived = self.store.read(self.name).select("id", status, "era", POST_TIME)
         rejected = self.store.read(self.name + QUARANTINE_SUFFIX).select("id", "status")
+        if self.name + SET_ASIDE_SUFFIX in self.store.tables:
+            waiting = self.store.read(self.name + SET_ASIDE_SUFFIX).drop(POST_TIME, "era")
+            reasons = self._checked(waiting).select("id", "status")
+            rejected = rejected.union(reasons.fillna("no_era"))
         return archived.unionByName(rejected, allowMissingColumns=True)
+
+    def _checked(self, stored: DataFrame) -> DataFrame:
+        """Add each row's post time, its ``status`` unless it is sound, and its ``era`` if it is."""
+        era = self.archive.eras.name_of(POST_TIME)
+        status = (
+            F.when(F.col("known_post").isNull(), "no_post")
+            .when(era.isNull(), "no_era")
+            .when(F.col("userid").isNotNull() & F.col("known_user").isNull(), "no_user")
+        )
+        rows = stored
+        for column, parents in ((PLACED_BY[self.name], self.posts), ("userid", self.users)):
+            named = named_by(stored.select(column), parents, "id")
+            rows = join_hot_keys(rows, named, {"id": F.col(column)}, "left", source=stored)
+        era_if_sound = F.when(status.isNull(), era).otherwise(NO_ERA).alias("era")
+        return rows.select(*stored.columns, POST_TIME, status.alias("status"), era_if_sound)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,22 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import join_lookup, possibly_among
 from forumlake.sources.scratch import short_lived_scratch, stage
-from forumlake.sources.store import Store, Table
+from forumlake.sources.store import Changes, Store, Table
 
 # Every 8 batches are folded into one write, every 8 of those again, and so on. After n batches
 # a table has O(log n) writes, and each row has been rewritten O(log n) times.
 FOLD_FAN_IN = 8
 
-
-@dataclass(frozen=True)
-class Changes:
-    """What one micro-batch has written."""
-
-    appended: Mapping[str, Table]
-    replaced: Mapping[str, Table] = field(default_factory=dict)
-    properties: Mapping[str, Any] = field(default_factory=dict)
+# A batch's keys are summed up as this many ranges at most, by which scans can skip files.
+KEY_RANGES = 16
 
 
 class StreamJob(ABC):
@@ -74,24 +70,28 @@ class StreamJob(ABC):
             return
         with short_lived_scratch():
             changes = self.apply(batch)
-        tables = {name: self.store.appended(name, new) for name, new in changes.appended.items()}
         # Purging first leaves readers of the previous state the time of one batch to finish.
         self.store.purge()
-        self.store.publish(
-            {**tables, **changes.replaced}, {**changes.properties, self._progress_key: batch_id}
-        )
+        progress = {**changes.properties, self._progress_key: batch_id}
+        self.publish(changes.tables(self.store), progress)
         if (newest := _writes_to_fold(batch_id + 1)) > 1:
-            self.store.publish({name: self._folded(name, newest) for name in tables})
+            self.publish({name: self._folded(name, newest) for name in changes.appended}, {})
+
+    def publish(self, tables: Mapping[str, Table], properties: Mapping[str, Any]) -> None:
+        """Make changed tables visible. A job may record more in the same step."""
+        self.store.publish(tables, properties)
+
+    def rows_to_fold(self, name: str, writes: Table) -> DataFrame:
+        """The rows of a table's newest writes that are still needed."""
+        return self.store.read(writes)
 
     def first_arrivals(self, batch: DataFrame, key: str, *seen_in: str) -> DataFrame:
-        """The distinct rows whose ``key`` is in none of the tables ``seen_in``."""
-        rows = batch.distinct()
+        """One row for each ``key`` that is in none of the tables ``seen_in``."""
+        rows = batch.dropDuplicates([key])
         if known := [name for name in seen_in if name in self.store.tables]:
             rows = stage(rows)
-            # Keys mostly ascend, so file statistics let the scan skip the older rows.
-            in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-            seen = union_all(self.store.read(name).select(key) for name in known).where(in_range)
-            rows = join_hot_keys(rows, seen, [key], "left_anti", unique_by=rows.columns)
+            seen = union_all(self.store.read(name).select(key) for name in known)
+            rows = join_lookup(rows, named_by(rows.select(key), seen, key), [key], "left_anti")
         return rows
 
     @property
@@ -101,12 +101,26 @@ class StreamJob(ABC):
     def _folded(self, name: str, newest: int) -> Table:
         """A table with its ``newest`` writes rewritten as one."""
         table = self.store.tables[name]
-        rows = self.store.read(replace(table, writes=table.writes[-newest:]))
+        rows = self.rows_to_fold(name, replace(table, writes=table.writes[-newest:]))
         rows = rows.hint("rebalance", *table.partition_by)
         older = replace(table, writes=table.writes[:-newest])
         return older + self.store.write(name, rows, table.partition_by)
 
 
+def named_by(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Stage the rows of a large table that a staged batch's ``keys`` may name, without a shuffle.
+
+    Keys mostly ascend, so file statistics let the scan skip what lies between the ranges in which
+    the batch has any. A stray old key adds one narrow range.
+    """
+    key = F.col(keys.columns[0])
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    part = F.width_bucket(key, F.lit(low), F.lit(high), KEY_RANGES - 1)
+    ranges = keys.dropna().groupBy(part).agg(F.min(key), F.max(key)).collect()
+    in_range = reduce(or_, (F.col(column).between(*ends) for _, *ends in ranges), F.lit(False))
+    return stage(possibly_among(table.where(in_range), column, keys))
+
+
 def _writes_to_fold(batch_count: int) -> int:
     """How many writes merge when the count of batches, in base ``FOLD_FAN_IN``, carries over."""
     writes = 1

@@ -15,8 +15,8 @@ from forumlake.operators.families import family_events, family_members
 from forumlake.operators.plan_logs import daily_spill_counts
 from forumlake.operators.scoring import USER_DAY, with_day
 from forumlake.sources.scratch import stage
-from forumlake.sources.store import Merge, Store
-from forumlake.streaming.job import Changes, StreamJob
+from forumlake.sources.store import Changes, Merge, Store
+from forumlake.streaming.job import StreamJob
 
 
 def _sums(*columns: str) -> dict[str, str]:

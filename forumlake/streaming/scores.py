@@ -1,4 +1,8 @@
-"""Scoring users continuously, with two ways to treat late events: revise, or set aside."""
+"""Scoring users continuously, with two ways to treat late events: revise, or set aside.
+
+Both write to the score store as batch windows do. They continue the totals that it holds before
+their window, and a later window continues theirs.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,8 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from forumlake.functions.times import ONE_DAY, start_of, within
+from forumlake.functions.times import ONE_DAY, last_day_before, start_of, within
 from forumlake.operators.activity import (
     ANSWERED,
     STANDARD_RULES,
@@ -19,41 +22,89 @@ from forumlake.operators.activity import (
     weigh,
 )
 from forumlake.operators.frames import Tables, union_all
-from forumlake.operators.joins import join_hot_keys
-from forumlake.operators.score_store import SCORES, with_month
-from forumlake.operators.scoring import SCORE_SCHEMA, Ledger, Seeds, with_day
+from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.score_store import SCORES, ScoreStore, Span
+from forumlake.operators.scoring import Ledger, Seeds, with_day
 from forumlake.sources.scratch import stage, stage_with_ids
-from forumlake.sources.store import Merge, Store, Table
-from forumlake.streaming.job import Changes, StreamJob
+from forumlake.sources.store import Changes, Merge, Store, Table
+from forumlake.streaming.job import StreamJob, named_by
 
 ACTIONS = "actions"
 ACCEPTED_ANSWERS = "accepted_answers"
+OPENING = "opening_standings"
 STANDINGS = "standings"
 PENDING = "pending_events"
 LATE = "late_events"
 
-# A user's revised rows are never fewer than those they replace, so none has to be deleted.
-REVISION_KEYS = {SCORES: ["user_id", "rwn"], STANDINGS: ["user_id"]}
-
-_STANDING_SCHEMA = "user_id bigint, tot bigint, tot_idle_score int, rwn bigint"
-
+# An event after the window that is this far ahead of all others has a wrong time.
+MAX_CLOCK_JUMP = timedelta(days=90)
 
-def score_arrivals(streams: Tables, start: datetime, end: datetime) -> DataFrame:
-    """One stream of a window's ``user_actions`` and, as rows without an action, acceptances."""
-    return union_all([user_actions(streams, start, end), accepted_answers(streams["posts"], start)])
+_STANDING = ["user_id", "tot", "tot_idle_score", "rwn"]
+_LATEST_STANDING = Merge(
+    ["user_id"], {name: f"max_by({name}, revision)" for name in [*_STANDING[1:], "revision"]}
+)
 
 
 class _ScoreStream(StreamJob):
-    """Keeps ``scores``, and ``standings`` with each user's state after ``scored_through``."""
+    """Adds to the score store, and keeps each user's ``standings`` after ``scored_through``."""
 
     def __init__(self, store: Store, name: str, rules: Rules) -> None:
         super().__init__(store, name)
         self.rules = rules
+        self.scores = ScoreStore(store, rules)
+
+    def open_window(
+        self, start: datetime, end: datetime, earlier: ScoreStore | None = None
+    ) -> None:
+        """Begin ``[start, end)`` from the totals before it in ``earlier``, or else in this store.
+
+        A store takes one streamed window, on days that it lacks. Opening that again resumes it.
+        """
+        window = [self.name, start.isoformat(), end.isoformat()]
+        if saved := self.store.properties.get("score_stream"):
+            if saved != window:
+                raise ValueError(f"the store already holds the stream {saved}")
+            return
+        if last_day_before(start) > last_day_before(end) or self.scores.has_days(start, end):
+            raise ValueError("a stream must run forwards, over days that aren't scored yet")
+        earlier = earlier or self.scores
+        seeds = earlier.seeds(start)
+        opening = seeds.standings.select(_STANDING).withColumn("revision", F.lit(0))
+        written = self.store.write(STANDINGS, opening)
+        progress = {
+            "score_stream": window,
+            "score_horizon": earlier.first_start(start).isoformat(),
+            "scored_through": seeds.day.isoformat(),
+        }
+        self.store.publish({OPENING: written, STANDINGS: written}, progress)
+
+    @property
+    def window(self) -> tuple[datetime, datetime]:
+        _, start, end = self.store.properties["score_stream"]
+        return datetime.fromisoformat(start), datetime.fromisoformat(end)
 
     @property
-    def scored_through(self) -> date | None:
-        saved = self.store.properties.get("scored_through")
-        return date.fromisoformat(saved) if saved else None
+    def scored_through(self) -> date:
+        return date.fromisoformat(self.store.properties["scored_through"])
+
+    def arrivals(self, streams: Tables) -> DataFrame:
+        """One stream of ``user_actions`` and, as rows without an action, of acceptances."""
+        horizon = datetime.fromisoformat(self.store.properties["score_horizon"])
+        return union_all([self._actions(streams), accepted_answers(streams["posts"], horizon)])
+
+    def rows(self) -> DataFrame:
+        """The window's current event and idle rows."""
+        return self.scores.rows(*self.window)
+
+    def standings(self) -> DataFrame:
+        """Each user's current total, idle counter and number of rows."""
+        return self.store.read(STANDINGS).select(_STANDING)
+
+    def rows_to_fold(self, name: str, writes: Table) -> DataFrame:
+        return self.scores.current_rows(writes) if name == SCORES else self.store.read(writes)
+
+    def _actions(self, streams: Tables) -> DataFrame:
+        return user_actions(streams, *self.window)
 
     def _receive(self, batch: DataFrame) -> tuple[DataFrame, Table]:
         """A batch's actions, and the answers that it is the first to name as accepted."""
@@ -65,27 +116,20 @@ class _ScoreStream(StreamJob):
 
     def _events(self, actions: DataFrame, newly_accepted: Table) -> DataFrame:
         accepted = self.store.read(self.store.appended(ACCEPTED_ANSWERS, newly_accepted))
-        return weigh(actions, accepted, self.rules)
-
-    def _read_or_empty(self, name: str, columns: str) -> DataFrame:
-        schema = StructType.fromDDL(columns)
-        return self.store.read(self.store.tables.get(name, Table(schema))).select(schema.names)
-
-    def rows(self) -> DataFrame:
-        """The current event and idle rows."""
-        return self._read_or_empty(SCORES, SCORE_SCHEMA)
+        return stage_with_ids(weigh(actions, accepted, self.rules))
 
-    def standings(self) -> DataFrame:
-        """Each user's current total, idle counter and number of rows."""
-        return self._read_or_empty(STANDINGS, _STANDING_SCHEMA)
+    def _write_scores(self, rows: DataFrame, last_day: date, revised: DataFrame | None) -> Changes:
+        first_day = self.window[0].date()
+        run = self.scores.write_run(rows, Span(first_day, first_day, last_day), True, revised)
+        return run | Changes({}, properties={"scored_through": last_day.isoformat()})
 
 
 class RevisingScores(_ScoreStream):
     """After every batch the scores equal a batch run over all that has arrived, in any order.
 
     Only users with a new event or a newly accepted answer are scored again, and only their rows
-    from that day on are written, as a newer revision. Everyone else continues from their
-    standing, with an idle row for each day that the calendar has moved on.
+    from that day on are written, as a revision. Everyone else continues from their standing, with
+    an idle row for each day that the calendar has moved on.
     """
 
     def __init__(self, store: Store, rules: Rules = STANDARD_RULES) -> None:
@@ -93,63 +137,64 @@ class RevisingScores(_ScoreStream):
 
     def apply(self, batch: DataFrame) -> Changes:
         arrived, accepted = self._receive(batch)
-        received = {ACTIONS: self.store.write(ACTIONS, arrived), ACCEPTED_ANSWERS: accepted}
+        by_user = arrived.sortWithinPartitions("action", "user_id")
+        stored = self.store.write(ACTIONS, by_user)
+        received = Changes({ACTIONS: stored, ACCEPTED_ANSWERS: accepted})
         latest = arrived.agg(F.max("creationdate").cast("date")).first()[0]
-        if not (known_days := [day for day in (self.scored_through, latest) if day]):
-            return Changes(received)
-
-        last_day = max(known_days)
-        if self.scored_through is None:
-            events = stage_with_ids(self._events(arrived, accepted))
-            ledger = Ledger.of(events, last_day, rules=self.rules).staged()
-        else:
-            events, ledger = self._revise(arrived, accepted, last_day)
-        revision = self.store.properties.get("score_revision", 0) + 1
-        standings = ledger.standings().select(self.standings().columns)
-        outputs = {SCORES: ledger.score_rows(events), STANDINGS: standings}
-        revised = {n: rows.withColumn("revision", F.lit(revision)) for n, rows in outputs.items()}
-        written = {
-            name: _as_revision(table, REVISION_KEYS[name])
-            for name, table in self.store.write_all(revised).items()
-        }
-        progress = {"scored_through": last_day.isoformat(), "score_revision": revision}
-        return Changes({**received, **written}, properties=progress)
-
-    def _revise(
-        self, arrived: DataFrame, accepted: Table, last_day: date
-    ) -> tuple[DataFrame, Ledger]:
-        """The events and ledger lines to be written. Earlier events only add up to their days."""
-        earlier = self.store.read(ACTIONS)
-        answers = earlier.where(F.col("action") == ANSWERED)
-        upgraded = answers.join(self.store.read(accepted), "postid", "left_semi")
-        changed = stage(
-            with_day(arrived.unionByName(upgraded))
-            .groupBy("user_id")
-            .agg(F.min("activity_day").alias("changed_on"))
-        )
-        actions = arrived.unionByName(earlier)
-        theirs = join_hot_keys(actions, changed, ["user_id"], "inner", unique_by=())
-        events = self._events(theirs, accepted)
-
-        seeds = None
+        last_day = max(self.scored_through, latest or date.min)
+        if last_day < self.window[0].date():
+            return received
+
+        changed, actions = self._changed_users(arrived, accepted)
+        events = self._events(actions, accepted)
+        ledger = Ledger.of(events, last_day, self._seeds(changed, last_day), self.rules)
+        first_stale_day = F.least("from_day", F.lit(self.scored_through + ONE_DAY))
+        lines = ledger.lines.join(changed, "user_id", "left")
+        lines = lines.where(F.date_add("activity_day", "gap") >= first_stale_day)
+        ledger = replace(ledger, lines=lines).staged()
+
+        rows = ledger.score_rows(events.where("is_stale"), idle_from=first_stale_day)
+        revised = changed.where(F.col("from_day") <= self.scored_through)
+        run = self._write_scores(rows, last_day, revised)
+        revision = F.lit(run.properties["score_runs"])
+        standings = ledger.standings().select(_STANDING).withColumn("revision", revision)
+        newer = replace(self.store.write(STANDINGS, standings), merge=_LATEST_STANDING)
+        return received | run | Changes({STANDINGS: newer})
+
+    def _changed_users(self, arrived: DataFrame, accepted: Table) -> tuple[DataFrame, DataFrame]:
+        """The users whose rows change ``from_day`` on, and all their actions, stale or not."""
+        first_day = F.min("creationdate").cast("date").alias("from_day")
+        if ACTIONS not in self.store.tables:
+            changed = stage(arrived.groupBy("user_id").agg(first_day))
+            return changed, arrived.withColumn("is_stale", F.lit(True))
+
+        earlier, newly_accepted = self.store.read(ACTIONS), self.store.read(accepted)
+        answers = named_by(newly_accepted, earlier.where(F.col("action") == ANSWERED), "postid")
+        upgraded = answers.join(newly_accepted, "postid", "left_semi")
+        changed = stage(arrived.unionByName(upgraded).groupBy("user_id").agg(first_day))
+        theirs = stage(possibly_among(earlier, "user_id", changed.select("user_id")))
+        actions = arrived.unionByName(theirs)
+        actions = join_hot_keys(actions, changed, ["user_id"], "inner", unique_by=())
+        return changed, actions.withColumn("is_stale", F.col("creationdate") >= F.col("from_day"))
+
+    def _seeds(self, changed: DataFrame, last_day: date) -> Seeds:
+        """Changed users start again from the window's opening, the others from where they stand."""
+        opening = self.store.read(OPENING).join(changed, "user_id", "left_semi")
+        parts = [opening.withColumn("seeded_on", F.lit(last_day_before(self.window[0])))]
         if last_day > self.scored_through:
             silent = self.standings().join(changed, "user_id", "left_anti")
-            seeds = Seeds(silent, self.scored_through)
-        ledger = Ledger.of(events, last_day, seeds, self.rules)
-        first_stale_day = F.least("changed_on", F.lit(self.scored_through + ONE_DAY))
-        lines = ledger.lines.join(changed, "user_id", "left").where(
-            F.date_add("activity_day", "gap") >= first_stale_day
-        )
-        stale = events.where(F.col("creationdate") >= F.col("changed_on"))
-        return stage_with_ids(stale), replace(ledger, lines=lines).staged()
+            parts.append(silent.withColumn("seeded_on", F.lit(self.scored_through)))
+        return Seeds(union_all(parts), F.col("seeded_on"))
 
 
 class ClosingScores(_ScoreStream):
     """Closes a day for good once the latest event is ``lateness`` past its end.
 
     Events wait in ``pending_events`` until their day closes; answers are judged on the posts
-    seen by then. Events for a closed day go to ``late_events``. Scores are never revised, so the
-    state is one row per user plus the open days.
+    seen by then. Events for a closed day go to ``late_events``. Events after the window are not
+    scored, but close its last days. Scores are never revised, so the state is one row per user
+    plus the open days. Each batch must hold all files that have arrived: if sources were read in
+    portions, the smallest would run ahead and make the others' events late.
     """
 
     def __init__(self, store: Store, lateness: timedelta, rules: Rules = STANDARD_RULES) -> None:
@@ -158,39 +203,28 @@ class ClosingScores(_ScoreStream):
         super().__init__(store, "closing_scores", rules)
         self.lateness = lateness
 
-    def seed(self, seeds: Seeds) -> None:
-        """Start from the users' standings after an earlier day, unless scoring has begun."""
-        if self.scored_through is None:
-            standings = self.store.write(STANDINGS, seeds.standings)
-            self.store.publish({STANDINGS: standings}, {"scored_through": seeds.day.isoformat()})
-
     def apply(self, batch: DataFrame) -> Changes:
         arrived, accepted = self._receive(batch)
-        closed = self.scored_through
-        was_open = within("creationdate", start_of(closed + ONE_DAY) if closed else None, None)
-        late = self.store.write(LATE, arrived.where(~was_open))
-        received = {LATE: late, ACCEPTED_ANSWERS: accepted}
-        waiting = arrived.where(was_open)
+        closed, (_, end), clock = self.scored_through, self.window, self._clock(arrived)
+        open_from = start_of(closed + ONE_DAY)
+        late = self.store.write(LATE, arrived.where(within("creationdate", None, open_from)))
+        progress = {"clock": clock.isoformat()}
+        received = Changes({LATE: late, ACCEPTED_ANSWERS: accepted}, properties=progress)
+        waiting = arrived.where(within("creationdate", open_from, end))
 
-        latest = arrived.agg(F.max("creationdate")).first()[0]
-        closing = (latest - self.lateness).date() - ONE_DAY if latest else None
-        if closing is None or (closed is not None and closing <= closed):
-            return Changes({**received, PENDING: self.store.write(PENDING, waiting)})
+        closing = min(clock - self.lateness, end).date() - ONE_DAY
+        if closing <= closed:
+            return received | Changes({PENDING: self.store.write(PENDING, waiting)})
 
         if PENDING in self.store.tables:
             waiting = waiting.unionByName(self.store.read(PENDING))
         stays_open = within("creationdate", start_of(closing + ONE_DAY), None)
-        events = stage_with_ids(self._events(waiting.where(~stays_open), accepted))
-        seeds = Seeds(self.standings(), closed) if closed else None
-        ledger = Ledger.of(events, closing, seeds, self.rules).staged()
-        scores = with_month(ledger.score_rows(events))
-        received[SCORES] = self.store.write(SCORES, scores, ["month"])
-        state = {
-            STANDINGS: ledger.standings().select(self.standings().columns),
-            PENDING: waiting.where(stays_open),
-        }
-        progress = {"scored_through": closing.isoformat()}
-        return Changes(received, self.store.write_all(state), progress)
+        events = self._events(waiting.where(~stays_open), accepted)
+        ledger = Ledger.of(events, closing, Seeds(self.standings(), closed), self.rules).staged()
+        run = self._write_scores(ledger.score_rows(events), closing, None)
+        standings = ledger.standings().select(_STANDING)
+        state = {STANDINGS: standings, PENDING: waiting.where(stays_open)}
+        return received | run | Changes({}, self.store.write_all(state))
 
     def outcomes(self) -> DataFrame:
         """Score rows and unscored events, with ``status`` ``scored``, ``pending`` or ``late``."""
@@ -198,8 +232,15 @@ class ClosingScores(_ScoreStream):
         parts = {"scored": self.rows(), "pending": pending, "late": late}
         return union_all(rows.withColumn("status", F.lit(status)) for status, rows in parts.items())
 
-
-def _as_revision(written: Table, key: list[str]) -> Table:
-    """A write whose rows replace the earlier ones with the same ``key``."""
-    others = (name for name in written.schema.names if name not in key)
-    return replace(written, merge=Merge(key, {n: f"max_by({n}, revision)" for n in others}))
+    def _actions(self, streams: Tables) -> DataFrame:
+        return user_actions(streams, self.window[0], None)
+
+    def _clock(self, arrived: DataFrame) -> datetime:
+        """The latest time of any event so far that can be believed."""
+        start, end = self.window
+        clock = datetime.fromisoformat(self.store.properties.get("clock", start.isoformat()))
+        by_day = with_day(arrived).groupBy("activity_day").agg(F.max("creationdate"))
+        for _, latest in sorted(by_day.collect()):
+            if latest < end or latest - clock <= MAX_CLOCK_JUMP:
+                clock = max(clock, latest)
+        return clock

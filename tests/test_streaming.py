@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from forumlake.operators.score_store import ScoreStore
 from forumlake.plans import (
     archive,
     layouts,
@@ -17,6 +18,8 @@ from forumlake.plans import (
     streams,
 )
 from forumlake.plans import streams_sql as sql
+from forumlake.plans.defaults import SCORING_MIDDLE
+from forumlake.sources import tables as table_sources
 from forumlake.sources.forum import ACTIVITY_TABLES, SPECS
 from forumlake.sources.store import Merge, Store
 from forumlake.sources.tables import stream_table
@@ -150,11 +153,51 @@ def test_closed_days_are_final_and_later_arrivals_are_set_aside(spark, tmp_path)
     ]
 
 
-def test_closed_days_equal_the_batch_scores_when_nothing_is_late(spark, awkward_dir):
-    rows = streams.stream_scores_late_cutoff(spark, awkward_dir, lateness_hours=48)
-    closed = f"""SELECT * FROM ({scoring_sql.YEAR_SCORE_ROWS})
-        QUALIFY creationdate < max(creationdate::DATE) OVER () - 2"""
-    assert_matches_sql(rows.where("status = 'scored'").drop("status"), closed, awkward_dir)
+def test_later_events_close_the_whole_window_with_the_batch_scores(spark, awkward_dir):
+    rows = streams.stream_scores_late_cutoff(spark, awkward_dir, end=SCORING_MIDDLE)
+    closed = f"""SELECT *, 'scored' AS status FROM ({scoring_sql.WHOLE_YEAR_SCORE_ROWS})
+        WHERE creationdate < '{SCORING_MIDDLE}'"""
+    assert_matches_sql(rows, closed, awkward_dir)
+
+
+def test_neither_a_backlog_nor_a_wrong_clock_closes_days_early(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sources, "MAX_BYTES_PER_BATCH", 1)
+    data_dir = write_forum(tmp_path, votes=[comment(1, 2, 9), comment(2, 2, 1_200)])
+    for number in range(3):
+        deliver(tmp_path, "postcomments", arrow_table("postcomments", [comment(number, 1, number)]))
+    rows = streams.stream_scores_late_cutoff(spark, data_dir)
+    assert bag(rows, "status", "user_id") == {("scored", 1): 7, ("pending", 2): 1}
+
+
+@pytest.mark.parametrize("stream", [streams.stream_scores, streams.stream_scores_late_cutoff])
+def test_batch_windows_and_a_stream_between_them_share_one_store(spark, tmp_path, stream):
+    times = [(1, 0), (1, 0), (1, 1), (1, 2), (2, 5), (3, 12), (2, 20), (3, 49), (4, 55), (2, 70)]
+    comments = [comment(number, *event) for number, event in enumerate(times)]
+    data_dir, out_dir = write_forum(tmp_path / "in", postcomments=comments), f"{tmp_path}/out"
+
+    def window(folder, start, end):
+        bounds = {"start": day(start), "end": day(end)}
+        return scoring.score_window(spark, data_dir, folder, **bounds, calendar="window")
+
+    window(out_dir, 0, 10)
+    with pytest.raises(ValueError, match="aren't scored yet"):
+        stream(spark, data_dir, out_dir, start=day(9), end=day(50))
+    stream(spark, data_dir, out_dir, start=day(10), end=day(50))
+    window(out_dir, 50, 80)
+    stored = ScoreStore(Store(spark, out_dir)).rows()
+    assert bag(stored.drop("rwn")) == bag(window(None, 0, 80).drop("rwn"))
+
+
+def test_only_months_with_a_revision_are_joined_when_read(spark, tmp_path):
+    data_dir = write_forum(tmp_path / "in", postcomments=[comment(1, 1, 0), comment(2, 2, 40)])
+    streams.stream_scores(spark, data_dir, f"{tmp_path}/out")
+    deliver(Path(data_dir), "postcomments", arrow_table("postcomments", [comment(3, 1, 35)]))
+    streams.stream_scores(spark, data_dir, f"{tmp_path}/out")
+
+    scores = ScoreStore(Store(spark, f"{tmp_path}/out"))
+    assert not any("revisions" in path for path in scores.rows(day(0), day(30)).inputFiles())
+    tail = bag(scores.tail(day(41)), "user_id", "tot", "tot_idle_score")
+    assert set(tail) == {(1, 2, -5), (2, 2, 0)}
 
 
 def test_live_scores_resume_from_batch_scores(spark, tmp_path):
@@ -206,10 +249,15 @@ def test_a_streamed_layout_serves_the_batch_reader(spark, awkward_dir, tmp_path)
 def test_streamed_children_join_a_built_archive(spark, tmp_path):
     posts = [{"id": 1, "posttypeid": 1, "creationdate": day(0), "lastactivitydate": day(0)}]
     tables = {"posts": posts, "users": [{"id": 1}]}
-    built = write_forum(tmp_path / "built", postcomments=[comment(1, 1, 0)], **tables)
-    arriving = write_forum(tmp_path / "arriving", postcomments=[comment(2, 1, 0)], **tables)
+    comments = [comment(1, 1, 0), {"id": 3, "postid": 404}, comment(2, 1, 0), comment(2, 1, 0)]
+    built = write_forum(tmp_path / "built", postcomments=comments[:2], **tables)
+    arriving = write_forum(tmp_path / "arriving", postcomments=comments, **tables)
 
     archive.archive_build(spark, built, f"{tmp_path}/out")
-    streams.stream_archive_children(spark, arriving, f"{tmp_path}/out")
-    stored = Store(spark, f"{tmp_path}/out").read("postcomments")
+    outcomes = streams.stream_archive_children(spark, arriving, f"{tmp_path}/out")
+    statuses = sorted(bag(outcomes, "id", "status").elements())
+    assert statuses == [(1, "archived"), (2, "archived"), (3, "no_post")]
+    store = Store(spark, f"{tmp_path}/out")
+    assert ("postcomments", "2020to2025", 2, 2, day(0)) in bag(store.read("summary"))
+    stored = store.read("postcomments")
     assert bag(stored, "id", "era") == {(1, "2020to2025"): 1, (2, "2020to2025"): 1}
