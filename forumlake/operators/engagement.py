@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.posts import is_question
 from forumlake.functions.times import timestamp, years_before
 from forumlake.operators.frames import Tables
+from forumlake.operators.joins import possibly_among
 from forumlake.operators.percentiles import Tiers, assign_tiers
 from forumlake.sources.scratch import stage
 
@@ -46,9 +47,7 @@ SEGMENT_TIERS = {
 
 def cohort_answers(posts: DataFrame, as_of: datetime, lookback_years: int = 1) -> DataFrame:
     """The distinct ``answerid`` accepted by questions created in the lookback, ends included."""
-    latest = timestamp(as_of)
-    asked_then = F.col("creationdate").between(years_before(latest, lookback_years), latest)
-    return _acceptances(posts.where(asked_then)).select("answerid").distinct()
+    return _cohort_acceptances(posts, as_of, lookback_years).distinct()
 
 
 def reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
@@ -66,16 +65,21 @@ def reactions(votes: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def engagement_counts(answers: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``votes_cnt`` and ``comments_cnt``. Counting before the join flattens hot posts."""
+    """Add ``votes_cnt`` and ``comments_cnt`` to distinct rows of ``answers``, a part of a table.
+
+    Reactions to other posts are dropped as they are read, and counting before the join flattens
+    hot posts.
+    """
     names = ["votes_cnt", "comments_cnt"]
     singles = reactions(tables["votes"], tables["postcomments"])
+    singles = possibly_among(singles, "answerid", answers.select("answerid"))
     counts = singles.groupBy("answerid").agg(*(F.sum(n).alias(n) for n in names))
-    return answers.join(counts, "answerid", "left").fillna(0, names)
+    return answers.distinct().join(counts, "answerid", "left").fillna(0, names)
 
 
 def tiered_cohort(tables: Tables, as_of: datetime) -> DataFrame:
     """The answers accepted for the year up to ``as_of``, with their counts and their two tiers."""
-    counts = stage(engagement_counts(cohort_answers(tables["posts"], as_of), tables))
+    counts = stage(engagement_counts(_cohort_acceptances(tables["posts"], as_of), tables))
     return assign_tiers(counts, [VOTE_TIERS, COMMENT_TIERS])
 
 
@@ -87,7 +91,7 @@ def tier_totals_by_year(tables: Tables) -> DataFrame:
         replace(VOTE_TIERS, name="vote_tier", labels=Tiers.labels),
         replace(COMMENT_TIERS, name="comment_tier", labels=Tiers.labels),
     ]
-    counts = stage(engagement_counts(answers.distinct(), tables))
+    counts = stage(engagement_counts(answers, tables))
     return (
         assign_tiers(counts, tiers, by=["cohort_year"])
         .groupBy("cohort_year", "vote_tier", "comment_tier")
@@ -111,6 +115,12 @@ def engagement_segments() -> dict[str, Column]:
     }
 
 
+def _cohort_acceptances(posts: DataFrame, as_of: datetime, lookback_years: int = 1) -> DataFrame:
+    latest = timestamp(as_of)
+    asked_then = F.col("creationdate").between(years_before(latest, lookback_years), latest)
+    return _acceptances(posts.where(asked_then)).select("answerid")
+
+
 def _acceptances(posts: DataFrame) -> DataFrame:
     accepting = posts.where(is_question() & (F.col("acceptedanswerid") > 0))
     return accepting.select(F.col("acceptedanswerid").alias("answerid"), "creationdate")

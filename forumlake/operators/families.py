@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import CREATION_TYPES, family_key, has_history_type
-from forumlake.operators.joins import join_hot_keys
+from forumlake.operators.joins import join_hot_keys, possibly_among
 from forumlake.operators.ordering import dense_rank
 from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
@@ -36,12 +36,13 @@ def family_events(history: DataFrame, members: DataFrame) -> DataFrame:
 def families_with_event(history: DataFrame, members: DataFrame, types: Sequence[int]) -> DataFrame:
     """All ``family_events`` of the families in which any post has a history row of ``types``.
 
-    The families are found first, so for a rare type the log is joined to only a few posts.
+    The families are found first, so for a rare type only a small part of the log is joined.
     """
     matching = family_events(history.where(has_history_type(*types)), members)
     families = stage(matching.select("parentid").distinct())
     wanted = join_hot_keys(members, families, ["parentid"], "left_semi", unique_by=["postid"])
-    return family_events(history, stage(wanted))
+    wanted = stage(wanted)
+    return family_events(possibly_among(history, "postid", wanted.select("postid")), wanted)
 
 
 def number_instants(events: DataFrame, name: str) -> DataFrame:

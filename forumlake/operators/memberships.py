@@ -7,8 +7,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.joins import join_hot_keys
 from forumlake.operators.segments import PAIR
 from forumlake.session import shuffle_partitions
+from forumlake.sources.scratch import stage
 
 # A sketch keeps 2**14 hashes: exact up to that many members, within about 1% beyond.
 SKETCH_PRECISION = 14
@@ -19,11 +21,13 @@ def overlapping_segments(members: DataFrame, segments: Column) -> DataFrame:
 
     ``members`` has one row per member; ``segments`` is its short, sorted array of distinct names.
     """
-    combinations = _combinations(members, segments)
-    sizes = _sizes(combinations)
-    pairs = _shared_members(combinations).where(F.col("segment_a") != F.col("segment_b"))
+    combinations = stage(_combinations(members, segments))
+    sizes = stage(_sizes(combinations))
+    shared = stage(_shared_members(combinations).where(F.col("segment_a") != F.col("segment_b")))
+    pairs = shared
     for side in "ab":
-        pairs = pairs.join(_as_side(sizes, side), f"segment_{side}")
+        lookup, key = _as_side(sizes, side), [f"segment_{side}"]
+        pairs = join_hot_keys(pairs, lookup, key, "inner", unique_by=PAIR, source=shared)
     return _set_counts(pairs)
 
 

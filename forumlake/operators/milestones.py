@@ -14,8 +14,8 @@ from forumlake.functions.posts import (
     has_history_type,
     is_question,
 )
-from forumlake.operators.joins import join_hot_keys
-from forumlake.sources.scratch import ROW_ID, stage_with_ids
+from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
 GAP_DAYS = 90
 
@@ -64,7 +64,7 @@ def describe_milestones(
     """``milestones`` with their post's texts and both type names, dropping unlisted types.
 
     Equal rows appear once, except among those that start a family. They are ordered by family,
-    time, post type and history type.
+    time, post type and history type. Only the texts of posts with a milestone are shuffled.
     """
     columns = ["parentid", "creationdate", "postid", "posthistorytypeid", "posttypeid", "reason"]
     copy_to_keep = F.when(F.col("reason") == "start", F.col(ROW_ID)).alias("copy")
@@ -74,7 +74,7 @@ def describe_milestones(
     lookups = {
         "posthistorytypeid": history_types.select("id", F.col("type").alias("posthistorytype")),
         "posttypeid": post_types.select("id", F.col("type").alias("posttype")),
-        "postid": posts.select("id", *texts),
+        "postid": stage(possibly_among(posts.select("id", *texts), "id", shown.select("postid"))),
     }
     for column, lookup in lookups.items():
         on = {"id": F.col(column)}

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import aggregate_lines, literal_rows, stacked
+from forumlake.operators.frames import aggregate_lines, constant, literal_rows, stacked
 from forumlake.operators.joins import join_lookup
 from forumlake.operators.ordering import running
 from forumlake.sources.scratch import stage
@@ -81,7 +81,7 @@ def assign_tiers(rows: DataFrame, tiers: Sequence[Tiers], by: Sequence[str] = ()
     if by:
         rows = join_lookup(rows, stage(cuts), by, "left", nulls_equal=True)
     else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
+        rows = rows.withColumn("_cuts", constant(cuts))
     return rows.withColumns({tier.name: _label(tier) for tier in tiers}).drop("_cuts")
 
 

@@ -13,11 +13,11 @@ from forumlake.functions.text import tag_set
 from forumlake.functions.times import micros_between
 from forumlake.operators import engagement, memberships, percentiles
 from forumlake.operators import segments as sets
-from forumlake.operators.frames import union_labelled
+from forumlake.operators.frames import held, union_labelled
 from forumlake.plans.defaults import COHORT_AS_OF
 from forumlake.session import run_concurrently
 from forumlake.sources.forum import ACTIVITY_TABLES
-from forumlake.sources.scratch import stage
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
 
@@ -126,15 +126,16 @@ def _post_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts").withColumn("lifetime_us", lifetime)
 
 
+@short_lived_scratch()
 def _checked_pairs(
     spark: SparkSession, data_dir: str, as_of: datetime, segments: sets.Segments | None
 ) -> tuple[DataFrame, DataFrame]:
     segments = segments or engagement.engagement_segments()
-    answers = stage(engagement_tiers(spark, data_dir, as_of=as_of))
+    answers = engagement_tiers(spark, data_dir, as_of=as_of)
     pairs, sizes = run_concurrently(
         spark,
-        lambda: stage(sets.segment_pairs(answers, "answerid", segments)),
-        lambda: stage(sets.segment_sizes(answers, "answerid", segments)),
+        lambda: held(sets.segment_pairs(answers, "answerid", segments)),
+        lambda: held(sets.segment_sizes(answers, "answerid", segments)),
     )
     sets.require_set_identities(pairs, sizes)
     return pairs, sizes

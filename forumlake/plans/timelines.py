@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.functions.posts import REOPEN_TYPE
 from forumlake.operators import batches, cycles, families
 from forumlake.operators.milestones import GAP_DAYS, describe_milestones, milestones
+from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.store import Store
 from forumlake.sources.tables import read_table, read_tables
 
@@ -23,6 +26,7 @@ def reopened_family_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.rank_family_events(reopened_family_history(spark, data_dir))
 
 
+@short_lived_scratch()
 def reopened_timeline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, gap_days: int = GAP_DAYS
 ) -> DataFrame:
@@ -37,11 +41,14 @@ def family_milestones_latest(
     spark: SparkSession, data_dir: str, *, gap_days: int = GAP_DAYS
 ) -> DataFrame:
     """Thin every family's history to milestones, measuring gaps from the latest one only."""
-    history, posts = _history_and_posts(spark, data_dir)
-    dated = history.dropna(subset="creationdate")
-    events = families.family_events(dated, families.family_members(posts))
-    columns = ["history_id", "parentid", "creationdate", "postid", "posthistorytypeid", "reason"]
-    return milestones(events, gap_days, ties="latest").select(columns).distinct()
+    return _all_milestones(spark, data_dir, gap_days, "latest")
+
+
+def family_milestones_forked(
+    spark: SparkSession, data_dir: str, *, gap_days: int = GAP_DAYS
+) -> DataFrame:
+    """Thin every family's history to milestones; a row beside a reset keeps older gaps running."""
+    return _all_milestones(spark, data_dir, gap_days, "fork")
 
 
 def close_reopen_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,12 @@ def largest_family_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.list_batches(largest).drop("batch_no")
 
 
+def largest_family_batch_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the largest batch of each size as one row per family, which works at any size."""
+    largest = batches.largest_batches(family_batch_members(spark, data_dir))
+    return largest.select("batch_label", "parentid")
+
+
 def batch_ranked_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -76,5 +89,15 @@ def batch_ranked_history(
     return batches.ranked_history_for(history, posts, largest)
 
 
+def _all_milestones(
+    spark: SparkSession, data_dir: str, gap_days: int, ties: Literal["fork", "latest"]
+) -> DataFrame:
+    history, posts = _history_and_posts(spark, data_dir)
+    dated = history.dropna(subset="creationdate")
+    events = families.family_events(dated, families.family_members(posts))
+    columns = ["history_id", "parentid", "creationdate", "postid", "posthistorytypeid", "reason"]
+    return milestones(events, gap_days, ties).select(columns).distinct()
+
+
 def _history_and_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "posthistory"), read_table(spark, data_dir, "posts")

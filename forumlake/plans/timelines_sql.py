@@ -67,6 +67,21 @@ SELECT history_id, parentid, creationdate, postid, posthistorytypeid,
 FROM events LEFT JOIN passed_on USING (parentid, grp) WHERE reason IS NOT NULL
 """
 
+FORKED_MILESTONES = f"""
+WITH RECURSIVE events AS MATERIALIZED (
+    SELECT *, {_FLAGS} FROM ({_started_and_ranked(_family_events(_DATED_HISTORY))})
+), passed_on AS (
+    SELECT DISTINCT parentid, grp + 1 AS grp, day AS since FROM events WHERE grp = 1
+    UNION
+    SELECT parentid, grp + 1, CASE WHEN resets OR day - since >= 90 THEN day ELSE since END
+    FROM passed_on JOIN events USING (parentid, grp)
+)
+SELECT DISTINCT history_id, parentid, creationdate, postid, posthistorytypeid,
+    CASE WHEN grp = 1 AND starts THEN 'start' WHEN grp > 1 AND resets THEN 'reset'
+        WHEN day - since >= 90 THEN 'gap' END AS reason
+FROM events LEFT JOIN passed_on USING (parentid, grp) WHERE reason IS NOT NULL
+"""
+
 CLOSED_SPELLS = f"""
 WITH entries AS (
     SELECT postid, h.creationdate, posthistorytypeid AS kind,
@@ -110,6 +125,8 @@ SELECT batch_label, parent_count, parents FROM ({FAMILY_BATCHES})
 QUALIFY row_number() OVER (PARTITION BY batch_label ORDER BY parent_count DESC, batch_no) = 1
 """
 
+LARGEST_BATCH_MEMBERS = f"SELECT batch_label, unnest(parents) AS parentid FROM ({LARGEST_BATCHES})"
+
 RANKED_BATCH_HISTORY = f"""
 SELECT batch_label, b.parentid, h.id AS history_id, h.creationdate, posthistorytypeid, posttypeid,
     title, body,

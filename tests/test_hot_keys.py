@@ -3,15 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forumlake.operators import integrity
+from forumlake.operators import integrity, joins
 from forumlake.operators.archive import place
 from forumlake.operators.cascade import Cascade
 from forumlake.operators.families import family_events, family_members, rank_family_events
-from forumlake.operators.joins import join_hot_keys, join_lookup
+from forumlake.operators.joins import hot_keys, join_hot_keys, join_lookup, split_by_keys
 from forumlake.operators.milestones import milestones
 from forumlake.operators.repair import mark_broken_rows
+from forumlake.operators.score_store import ScoreStore
+from forumlake.plans.timelines import reopened_timeline
 from forumlake.sources.forum import FOREIGN_KEYS
-from tests.support import bag, frame, settings
+from tests.support import bag, day, frame, ids, settings, shuffles_of, written_plans
 
 KEYS = [key for key in FOREIGN_KEYS if key.table in ("posts", "votes")]
 
@@ -85,3 +87,39 @@ def test_salting_changes_no_result(spark, how, nulls_equal):
     lookup = frame(spark, "key int, note string", [(1, "a"), (1, "b"), (None, "c"), (7, "d")])
     salted = join_hot_keys(rows, lookup, ["key"], how, nulls_equal=nulls_equal)
     assert bag(salted) == bag(join_lookup(rows, lookup, ["key"], how, nulls_equal=nulls_equal))
+
+
+def test_a_rerun_spreads_the_busiest_users_new_score_rows(tables, store):
+    in_january = F.expr("TIMESTAMP_NTZ '2022-01-02' + make_dt_interval(0, 0, id)")
+    votes = tables["votes"].withColumn("creationdate", in_january).where("userid = 1")
+    posts = tables["posts"].limit(0).withColumn("acceptedanswerid", F.lit(0))
+    scores = ScoreStore(store)
+    scores.update({"posts": posts, "votes": votes}, day(0), day(2))
+    scores.update({"posts": posts, "votes": votes}, day(0), day(30))
+
+    per_file = bag(scores.rows().select(F.input_file_name().alias("file")))
+    assert per_file.total() == votes.count() and max(per_file.values()) < per_file.total() / 3
+
+
+def test_every_hot_key_gets_salts_in_proportion_to_its_rows(spark):
+    key = F.when(F.col("id") < 3_000, F.col("id") % 150).otherwise(-1).alias("key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        hot = hot_keys(spark.range(4_000).select(key), ["key"])
+    assert {salts: len(keys) for salts, keys in hot.items()} == {8: 150, 512: 1}
+
+
+@pytest.mark.parametrize(("most_words", "most_passing"), [(1 << 22, 700), (1, 5_001)])
+def test_a_key_filter_never_loses_a_key(spark, monkeypatch, most_words, most_passing):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", most_words)
+    rows = frame(spark, "id bigint", [(None,), *zip(range(5_000))])
+    keys = frame(spark, "key int", [(None,), *zip(range(0, 5_000, 10))])
+    possibly, others = split_by_keys(rows, "id", keys)
+    assert bag(possibly) + bag(others) == bag(rows) and possibly.count() <= most_passing
+    assert all(one % 10 for one in ids(others))
+
+
+def test_the_timeline_never_shuffles_the_bodies_of_all_posts(spark, awkward_dir):
+    with written_plans() as plans:
+        reopened_timeline(spark, awkward_dir)
+    assert shuffles_of("body", plans) > 0
+    assert shuffles_of("body", [plan for plan in plans if "posts.parquet" in plan]) == 0

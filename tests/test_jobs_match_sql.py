@@ -43,9 +43,11 @@ STATEMENTS = {
     erasure.erasure_leftover_references: erasure_sql.LEFTOVER_REFERENCES,
     erasure.erasure_thread_closure: erasure_sql.ERASED_THREADS,
     erasure.erasure_declared_graph: erasure_sql.REGION_ERASURE_STEPS,
+    erasure.erasure_owner_filter: erasure_sql.OWNER_FILTER_OUTCOMES,
     archive.era_counts: archive_sql.ERA_COUNTS,
     archive.archive_build: archive_sql.ARCHIVE_SUMMARY,
     archive.archive_append_unique: archive_sql.APPENDED_LOADS,
+    archive.archive_roll_forward: archive_sql.ROLLED_ARCHIVE,
     archive.archive_merge_feed: archive_sql.MOVED_ROWS,
     archive.archive_erase_users: archive_sql.ARCHIVE_ERASURE_COUNTS,
     archive.archive_offload_era: archive_sql.OFFLOAD_COUNTS,
@@ -78,18 +80,22 @@ STATEMENTS = {
     timelines.reopened_family_events: timelines_sql.RANKED_REOPENED_EVENTS,
     timelines.reopened_timeline: timelines_sql.REOPENED_TIMELINE,
     timelines.family_milestones_latest: timelines_sql.LATEST_MILESTONES,
+    timelines.family_milestones_forked: timelines_sql.FORKED_MILESTONES,
     timelines.close_reopen_cycles: timelines_sql.CLOSED_SPELLS,
     timelines.family_batch_members: timelines_sql.BATCH_MEMBERS,
     timelines.family_batches: timelines_sql.FAMILY_BATCHES,
     timelines.largest_family_batches: timelines_sql.LARGEST_BATCHES,
+    timelines.largest_family_batch_members: timelines_sql.LARGEST_BATCH_MEMBERS,
     timelines.batch_ranked_history: timelines_sql.RANKED_BATCH_HISTORY,
     plan_logs.plan_nodes: plan_logs_sql.PLAN_NODES,
     plan_logs.sort_size_report: plan_logs_sql.SORT_SIZES,
     plan_logs.sort_outcome_report: plan_logs_sql.SORT_OUTCOMES,
     plan_logs.spill_boundary_per_run: plan_logs_sql.SPILL_BOUNDARIES,
+    plan_logs.plan_shape_changes: plan_logs_sql.SHAPE_CHANGES,
     scoring.activity_events: scoring_sql.WEIGHTED_EVENTS,
     scoring.score_window: scoring_sql.YEAR_SCORE_ROWS,
     scoring.scores_incremental: scoring_sql.INCREMENTAL_SCORE_ROWS,
+    scoring.scores_window_calendar: scoring_sql.HALF_YEAR_SCORE_ROWS,
     scoring.score_tail: scoring_sql.LAST_STORED_ROWS,
     scoring.scores_daily_snapshot: scoring_sql.DAILY_SCORES,
     scoring.scores_all_time: scoring_sql.ALL_TIME_STANDINGS,
@@ -127,6 +133,7 @@ MAIN_JOBS = [
 EMPTY_INPUT_JOBS = [
     archive.archive_build,
     archive.archive_append_unique,
+    archive.archive_roll_forward,
     erasure.erase_user,
     layouts.history_layout_build,
     layouts.history_major_minor_counts,
