@@ -151,6 +151,7 @@ def erase_from_archive(
     lines = [
         (*place, before[place].row_count, losses[place], after.row_count)
         for place, after in archive.summary().items()
+        if NO_ERA not in place
     ]
     return literal_rows(archive.store.spark, lines, _ERASURE_COLUMNS)
 
