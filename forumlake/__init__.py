@@ -1,3 +1,3 @@
 """Analytics and data-lifecycle jobs for the tables of a question-and-answer forum, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
