@@ -133,8 +133,8 @@ def erase_from_archive(
 ) -> DataFrame:
     """Erase the subjects and all archived rows that depend on them, in every era.
 
-    Their set-aside and quarantined rows go too, but are not counted. Returns per table and era:
-    ``rows_before``, ``removed`` and, as stored, ``rows_after``.
+    Set-aside and quarantined rows that depend on them go too, but are not counted. Returns per
+    table and era: ``rows_before``, ``removed`` and, as stored, ``rows_after``.
     """
     before = archive.summary()
     cascade = Cascade(archive.read_all(), keys, root, subjects, carry=["era"])
@@ -200,6 +200,8 @@ def _load_report(rows: DataFrame, usable: Column, refused: DataFrame, load: str)
 
 def _erase_from_side_tables(archive: Archive, cascade: Cascade) -> dict[str, Table]:
     """Those of the archive's side tables that lose rows, written without them."""
+    if of_posts := [side for side, name in archive.side_tables.items() if name == "posts"]:
+        cascade = cascade.including("posts", union_all(map(archive.store.read, of_posts)))
 
     def erase(side: str) -> Table | None:
         marked = cascade.mark(archive.side_tables[side], archive.store.read(side))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cache
 
@@ -120,6 +121,14 @@ class Cascade:
         """Add the step that removes each row, or null, to rows shaped like a dependent table."""
         return self._mark(table, rows, self._one_sample(table, rows))
 
+    def including(self, table: str, rows: DataFrame) -> Cascade:
+        """A copy whose ``mark`` also reaches through further ``rows`` of a dependent parent."""
+        known = self._removed_keys[table]
+        more = self.mark(table, rows).where(F.col(REMOVED_BY).isNotNull()).select(known.columns)
+        wider = copy(self)
+        wider._removed_keys = {**self._removed_keys, table: stage(known.union(more).distinct())}
+        return wider
+
     def survivors(self, table: str) -> DataFrame:
         if table not in self._staged:
             return self.marked[table].where(F.col(REMOVED_BY).isNull()).drop(REMOVED_BY)

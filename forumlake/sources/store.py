@@ -193,6 +193,8 @@ class Store:
         _written_in_this_run.add(self.files.uri(folder))
         rows.write.partitionBy(*partition_by).parquet(self.files.url(folder))
         folders = self.files.matching("/".join([folder, *(f"{c}=*" for c in partition_by)]))
+        if not folders:
+            self._delete_own([folder])
         return Table(rows.schema, tuple(partition_by), (tuple(folders),))
 
     def write_all(

@@ -121,7 +121,7 @@ def test_a_large_erasure_joins_each_key_once_and_shuffles_texts_once(spark, two_
     with no_broadcasts, sampling as sampled, written_plans() as plans:
         report = erasure.erase_user(spark, two_users, user_id=1)
     assert sum(removals(report).values()) == 6
-    assert sum(len(re.findall(r"Join LeftOuter", plan)) for plan in plans) == len(FOREIGN_KEYS)
+    assert len(re.findall("Join (LeftOuter|Inner)", "".join(plans))) == len(FOREIGN_KEYS)
     assert shuffles_of("text", plans) == shuffles_of("body", plans) == 1
     assert sampled.call_count == len(CORE_TABLES) - 1
 
