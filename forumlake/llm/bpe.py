@@ -38,7 +38,7 @@ class Tokenizer:
     ``ranks`` maps each token's bytes to its id, which is also its merge priority. It must hold
     all 256 single bytes, and is broadcast: its size is that of the vocabulary, not of the data.
     There are no special tokens. Rows don't affect each other, so repeated rows get equal results
-    and an empty table stays empty.
+    and an empty table stays empty. Only the given column is read, and the caller names the result.
     """
 
     def __init__(

@@ -114,7 +114,8 @@ def identify_languages(
     Only the text is used, and all of it. It is ambiguous if its score leads the runner-up's by
     less than ``min_lead``; a tie goes to the first language in sort order. A text that is null or
     has no letter, and any text if the model has no languages, is ``und``, ambiguous, with score 0.
-    Repeated rows get equal results and an empty table stays empty.
+    Repeated rows get equal results and an empty table stays empty. Input columns named like these
+    four are replaced, and all others are kept.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 

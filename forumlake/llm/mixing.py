@@ -65,7 +65,8 @@ def mix_sources(
     A null language or source is a node of its own, of weight 1. Documents without tokens, such as
     null or empty texts, are never selected. Rows equal in id and text all count, and are selected
     together; if the quota ends in them, they share its rest, rounded up. An empty table stays
-    empty. If all leaves together fall short of the budget, each gives what it can.
+    empty. If all leaves together fall short of the budget, each gives what it can. Input columns
+    named like the four results are replaced, and all others are kept.
     """
     words = F.regexp_count(F.col(text), F.lit(r"\S+"))
     own_source = F.col(source).cast("string")

@@ -69,7 +69,8 @@ def near_duplicates(
     The component is the smallest id that links lead to, and the document of that id is kept. A
     text that is null or has no word is linked with nothing. So is a row with a null id, which has
     no component and is kept. Rows that repeat an id are one document: they share their links and
-    all appear in the result. Other columns are ignored, and an empty table gives an empty result.
+    all appear in the result. Texts of any length count whole, and a similarity exactly at the
+    threshold links. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
     texts = texts.toDF("id", "text")

@@ -40,7 +40,8 @@ def scan_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     rewritten text shows. Spans are sorted by kind, in the order of ``KINDS``, then by place.
 
     A null or empty text has no spans, and the time for a long one is linear in its length. Rows
-    don't affect each other, so repeated rows get equal spans and an empty table stays empty.
+    don't affect each other, so repeated rows get equal spans and an empty table stays empty. An
+    input column named ``pii`` is replaced, and all others are kept.
     """
     spans = map_texts(text, find_pii, _SPANS, _TRIGGER)
     return with_fields(documents, F.struct(spans.alias("pii")))

@@ -61,7 +61,8 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     Spans are sorted by start; on a tie the patterns come first, in their order.
 
     A null or empty text has no spans, and the time for a long one is linear in its length. Rows
-    don't affect each other, so repeated rows get equal spans and an empty table stays empty.
+    don't affect each other, so repeated rows get equal spans and an empty table stays empty. An
+    input column named ``secrets`` is replaced, and all others are kept.
     """
     spans = map_texts(text, find_secrets, span_list_type("confirmed"), _TRIGGER)
     return with_fields(documents, F.struct(spans.alias("secrets")))

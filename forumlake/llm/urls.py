@@ -55,7 +55,8 @@ def filter_urls(
     page is blocked if its host's bad share exceeds ``max_bad_share`` even at the lower bound.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged like any other
-    host. Repeated rows all stay, with equal verdicts, and an empty table stays empty.
+    host. Repeated rows all stay, with equal verdicts, and an empty table stays empty. Input columns
+    named like the results are replaced, and all others are kept.
     """
     parsed = pack(pages, host=url_host(url), path=url_path(url))
     labelled = outcomes.select(url_host("url").alias("host"), F.col("bad").cast("boolean"))
