@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of ``documents``; an empty table passes through every one of them.
+last return the columns of ``documents``. Every stage reads whole texts of any length, ignores
+further columns whatever their names, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -73,8 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = staged_result(step, spark, docs, sf_dir)
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet for the next stage to read, and removed when that is done.
+    """
+
+    def through(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, step = STAGES[count - 1]
+        return staged_result(lambda: step(spark, through(count - 1), sf_dir))
+
+    return through(len(STAGES))
