@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.families import family_events, family_members, number_instants
 from forumlake.operators.frames import stacked
-from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.joins import join_few_matches, join_hot_keys
 from forumlake.operators.ordering import number_rows
 from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
@@ -45,10 +45,8 @@ def ranked_history_for(history: DataFrame, posts: DataFrame, dealt: DataFrame) -
     """
     labels = stage(dealt.groupBy("parentid").agg(F.collect_list("batch_label").alias("labels")))
     members = family_members(posts, ["posttypeid", "title", "body"])
-    members = possibly_among(members, "parentid", labels.select("parentid"))
-    members = stage(join_hot_keys(members, labels, ["parentid"], "inner", unique_by=["postid"]))
-    history = possibly_among(history, "postid", members.select("postid"))
-    events = stage_with_ids(family_events(history, members.select("parentid", "postid")))
+    members = stage(join_few_matches(members, labels, ["parentid"], "inner", unique_by=["postid"]))
+    events = stage_with_ids(family_events(history, members.select("parentid", "postid"), few=True))
     ranked, texts = number_instants(events, "rwn"), members.drop("parentid")
     rows = join_hot_keys(ranked, texts, ["postid"], "inner", unique_by=[ROW_ID], source=events)
     return rows.select(

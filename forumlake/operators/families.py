@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import CREATION_TYPES, family_key, has_history_type
-from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.joins import join_few_matches, join_hot_keys
 from forumlake.operators.ordering import dense_rank
 from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
@@ -23,13 +23,17 @@ def distinct_families(posts: DataFrame) -> DataFrame:
     return posts.select(family_key().alias("parentid")).distinct()
 
 
-def family_events(history: DataFrame, members: DataFrame) -> DataFrame:
-    """The history rows of ``members``, without their texts, with the columns of their post."""
+def family_events(history: DataFrame, members: DataFrame, few: bool = False) -> DataFrame:
+    """The history rows of ``members``, without their texts, with the columns of their post.
+
+    If the members are a stored table of ``few`` of all posts, the others' history is not shuffled.
+    """
     entries = history.select(
         F.col("id").alias("history_id"), "creationdate", "postid", "posthistorytypeid"
     )
     of_post = [column for column in members.columns if column not in ("parentid", "postid")]
-    events = join_hot_keys(entries, members, ["postid"], "inner", unique_by=())
+    join = join_few_matches if few else join_hot_keys
+    events = join(entries, members, ["postid"], "inner", unique_by=(), source=entries)
     return events.select("parentid", *entries.columns, *of_post)
 
 
@@ -41,8 +45,7 @@ def families_with_event(history: DataFrame, members: DataFrame, types: Sequence[
     matching = family_events(history.where(has_history_type(*types)), members)
     families = stage(matching.select("parentid").distinct())
     wanted = join_hot_keys(members, families, ["parentid"], "left_semi", unique_by=["postid"])
-    wanted = stage(wanted)
-    return family_events(possibly_among(history, "postid", wanted.select("postid")), wanted)
+    return family_events(history, stage(wanted), few=True)
 
 
 def number_instants(events: DataFrame, name: str) -> DataFrame:

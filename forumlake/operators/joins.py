@@ -98,14 +98,15 @@ def join_hot_keys(
 def join_few_matches(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, **options: Any
 ) -> DataFrame:
-    """A left or anti ``join_hot_keys`` of wide rows, most of which match nothing in a stored table.
+    """``join_hot_keys`` for rows of which most match nothing in ``lookup``, a stored table.
 
     Rows whose first key column the lookup certainly lacks bypass the join, and are not shuffled.
     """
     if fits_broadcast(lookup):
         return join_hot_keys(rows, lookup, on, how, **options)
     possibly, unmatched = split_by_keys(rows, on[0], lookup.select(on[0]))
-    return union_all([join_hot_keys(possibly, lookup, on, how, **options), unmatched])
+    joined = join_hot_keys(possibly, lookup, on, how, **options)
+    return union_all([joined, unmatched]) if how.endswith(("left", "anti")) else joined
 
 
 def hot_keys(rows: DataFrame, *keys: JoinKeys) -> HotKeys:

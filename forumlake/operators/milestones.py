@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from forumlake.functions.posts import (
     has_history_type,
     is_question,
 )
-from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.joins import hot_keys, join_hot_keys, possibly_among
 from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids
 
 GAP_DAYS = 90
@@ -76,9 +77,10 @@ def describe_milestones(
         "posttypeid": post_types.select("id", F.col("type").alias("posttype")),
         "postid": stage(possibly_among(posts.select("id", *texts), "id", shown.select("postid"))),
     }
+    find_hot = cache(lambda: hot_keys(shown, *([column] for column in lookups)))
     for column, lookup in lookups.items():
         on = {"id": F.col(column)}
-        rows = join_hot_keys(rows, lookup, on, "inner", unique_by=unique_by, source=shown)
+        rows = join_hot_keys(rows, lookup, on, "inner", unique_by=unique_by, find_hot=find_hot)
     types = ["posthistorytypeid", "posttypeid", "posthistorytype", "posttype"]
     return rows.select("parentid", "creationdate", "postid", *texts, *types).orderBy(
         "parentid", F.asc_nulls_last("creationdate"), "posttypeid", "posthistorytypeid"

@@ -20,7 +20,7 @@ from forumlake.sources.forum import CORE_TABLES, FOREIGN_KEYS, HISTORY_LINKS, UN
 from forumlake.sources.scratch import short_lived_scratch
 from forumlake.sources.specs import ForeignKey
 from forumlake.sources.store import Store
-from forumlake.sources.tables import current_tables, read_tables
+from forumlake.sources.tables import current_tables, read_table, read_tables
 
 # An order book, whose chains of keys are longer than the forum's and meet again in one table.
 ORDER_BOOK_KEYS = (
@@ -196,12 +196,12 @@ def erasure_declared_graph(
 ) -> DataFrame:
     """Erase from any schema, given its foreign keys, and report the rows removed at each step.
 
-    ``subjects`` holds key values of table ``root``; by default the lowest of its first column.
+    ``subjects`` holds key values of table ``root``; by default the input's lowest first column.
     """
     store = Store.open(spark, out_dir, "erased")
     tables = current_tables(store, data_dir, {root, *(key.table for key in keys)})
     if subjects is None:
         first_column = tables[root].columns[0]
-        subjects = tables[root].agg(F.min(first_column).alias(first_column))
+        subjects = read_table(spark, data_dir, root).agg(F.min(first_column).alias(first_column))
     cascade = Cascade(tables, keys, root, subjects, via=",".join(subjects.columns))
     return cascade.apply(store)

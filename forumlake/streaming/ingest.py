@@ -50,7 +50,7 @@ class ArchiveIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> Changes:
         stored_in = (self.name + suffix for suffix in ("", QUARANTINE_SUFFIX, SET_ASIDE_SUFFIX))
-        rows = stage(self.first_arrivals(batch, "id", *stored_in))
+        rows = stage(self.first_arrivals(batch.dropDuplicates(["id"]), "id", *stored_in))
         written = self.store.write(self.name, self._checked(rows), ["era"])
         sound = written.without("era", NO_ERA).select(*batch.columns, POST_TIME, "era")
         rejected = written.only("era", NO_ERA).select(*batch.columns, "status", "era")

@@ -86,8 +86,8 @@ class StreamJob(ABC):
         return self.store.read(writes)
 
     def first_arrivals(self, batch: DataFrame, key: str, *seen_in: str) -> DataFrame:
-        """One row for each ``key`` that is in none of the tables ``seen_in``."""
-        rows = batch.dropDuplicates([key])
+        """The distinct rows whose ``key`` is null or in none of the tables ``seen_in``."""
+        rows = batch.distinct()
         if known := [name for name in seen_in if name in self.store.tables]:
             rows = stage(rows)
             seen = union_all(self.store.read(name).select(key) for name in known)
