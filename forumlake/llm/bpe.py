@@ -13,10 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from forumlake.llm.columns import whole_text
+from forumlake.llm.columns import text_udf, whole_text
 from forumlake.llm.rank_queue import RankQueue, merge_bytes
 
 # The published pattern that cuts a text into pre-tokens for these vocabularies.
@@ -76,7 +74,7 @@ class Tokenizer:
                     raise ValueError("ids decode to another text; the pattern skips characters")
                 yield lists
 
-        return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
+        return text_udf(encode_batches, pa.list_(pa.int32()))(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; null if it is null or holds a null or unknown id."""
@@ -86,7 +84,7 @@ class Tokenizer:
             tokens = _tokens_by_id(ranks.value)
             return (_decode_all(lists, tokens) for lists in batches)
 
-        return F.arrow_udf(decode_batches, "binary")(ids)
+        return text_udf(decode_batches, pa.binary())(ids)
 
     def digests(self, ids: Column | str) -> Column:
         """Decode ids and give ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` as a struct.
@@ -100,7 +98,7 @@ class Tokenizer:
             tokens = _tokens_by_id(ranks.value)
             return (pa.array(_digest_all(lists, tokens), _DIGESTS) for lists in batches)
 
-        return F.arrow_udf(digest_batches, from_arrow_type(_DIGESTS))(ids)
+        return text_udf(digest_batches, _DIGESTS)(ids)
 
 
 class _Encoder:

@@ -8,18 +8,33 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 ROW = "input_row"
 
+TEXT_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def text_udf(compute: Callable, result_type: pa.DataType) -> Callable[..., Column]:
+    """An Arrow UDF over texts. Unless the session limits the bytes of a batch, this sets a limit.
+
+    Spark's default batch is tens of megabytes of text, which is held several times over outside
+    the heap. Smaller batches are as fast, and change no result.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
+    return F.arrow_udf(compute, from_arrow_type(result_type))
+
+
 def map_texts(
     text: Column | str,
     compute: Callable[[str], Any],
@@ -38,7 +53,7 @@ def map_texts(
         results = [compute(one.as_py()) if needed else blank for one, needed in zip(texts, wanted)]
         return pa.array(results, result_type)
 
-    return F.arrow_udf(compute_batch, from_arrow_type(result_type))(whole_text(text))
+    return text_udf(compute_batch, result_type)(whole_text(text))
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:

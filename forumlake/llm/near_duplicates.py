@@ -22,10 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from forumlake.llm.chosen_path import leaf_members, trees_for_recall
-from forumlake.llm.columns import ROW, pack, unpack
+from forumlake.llm.columns import ROW, pack, text_udf, unpack
 from forumlake.llm.components import connected_components
 from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
 from forumlake.operators.frames import union_all
@@ -120,7 +119,7 @@ def _sketch(width: int) -> Column:
     def describe_batch(texts: pa.Array) -> pa.Array:
         return pa.array([describe(text.as_py()) for text in texts], _SKETCH)
 
-    return F.arrow_udf(describe_batch, from_arrow_type(_SKETCH))("text")
+    return text_udf(describe_batch, _SKETCH)("text")
 
 
 def _links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,7 +170,7 @@ def _test_against_anchors(candidates: DataFrame, similarity: Similarity) -> Data
     anchors = candidates.where(F.array_contains("hubs", F.col("id"))).select("id", "text")
     paired = join_hot_keys(candidates, anchors.toDF("anchor", "anchor_text"), ["anchor"], "left")
     other_text = F.when(F.col("anchor") != F.col("id"), F.col("anchor_text"))
-    tested = F.arrow_udf(test_batch, from_arrow_type(result_type))("text", other_text)
+    tested = text_udf(test_batch, result_type)("text", other_text)
     group = F.when(F.col("similar"), F.col("anchor")).otherwise(F.col("id"))
     results = paired.select("id", "hubs", "anchor", F.inline(F.array(tested)))
     return results.select("id", "hubs", "weight", group.alias("group"))
