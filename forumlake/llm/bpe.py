@@ -20,6 +20,21 @@ from forumlake.llm.rank_queue import RankQueue, merge_bytes
 # The published pattern that cuts a text into pre-tokens for these vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits assigned after Unicode 16.0. The regex module knows them, whereas to
+# tiktoken they are neither, and so split like symbols.
+NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # A worker remembers the ids of this many short pre-tokens, in about 150 MB.
 REMEMBERED_PIECES = 1_000_000
 REMEMBERED_PIECE_BYTES = 40
@@ -113,12 +128,20 @@ class _Encoder:
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         known, encode_piece = self.remembered.get, self.encode_piece
         ids, offsets = bytearray(), [0]
-        for text in texts:
-            pieces = self.pattern.findall(text.as_py(), concurrent=False)
+        has_newer = pc.match_substring_regex(texts, NEWER_CHARACTERS).to_pylist()
+        for text, masked in zip(texts, has_newer, strict=True):
+            pieces = self.split(text.as_py(), masked)
             ids += b"".join([known(piece) or encode_piece(piece) for piece in pieces])
             offsets.append(len(ids) // 4)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(ids, "<i4"))
 
+    def split(self, text: str, masked: bool) -> list[str]:
+        """The pre-tokens. If ``masked``, they are cut as if ``NEWER_CHARACTERS`` were symbols."""
+        if not masked:
+            return self.pattern.findall(text, concurrent=False)
+        matches = self.pattern.finditer(regex.sub(NEWER_CHARACTERS, "\ufffd", text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def encode_piece(self, piece: str) -> bytes:
         raw = piece.encode()
         whole = self.ranks.get(raw)

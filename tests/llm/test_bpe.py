@@ -1,6 +1,8 @@
 """Byte-level BPE against tiktoken, against a plain merge loop, and as a round trip."""
 
 import os
+import sys
+import unicodedata
 from base64 import b64decode
 from hashlib import sha256
 from itertools import pairwise
@@ -8,6 +10,7 @@ from random import Random
 from struct import pack
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +79,15 @@ def test_odd_and_long_texts_equal_tiktoken_and_decode_to_themselves(spark, token
         assert (ids, back) == (expected(text or ""), (text or "").encode())
 
 
+def test_recently_assigned_characters_split_as_in_tiktoken(spark, tokenizer, expected):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.findall(r"[\p{L}\p{N}]", everything)
+    # An apostrophe starts a new pre-token after a letter or digit, but joins a symbol.
+    text = "".join(f"{one}'s " for one in known if unicodedata.category(one) == "Cn")
+    ids = frame(spark, "text string", [(text,)]).select(tokenizer.encode("text", verify=True))
+    assert ids.first()[0] == expected(text)
+
+
 def test_forgetting_pieces_changes_nothing(spark, expected, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 3)
     text = prose(Random(1), 500)
