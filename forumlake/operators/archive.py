@@ -133,12 +133,18 @@ class Archive:
         return {name: self.store.read(table) for name, table in tables.items()}
 
     def publish(
-        self, tables: Mapping[str, Table], properties: Mapping[str, Any] | None = None
+        self,
+        tables: Mapping[str, Table],
+        properties: Mapping[str, Any] | None = None,
+        measured: Mapping[str, Measure] | None = None,
     ) -> None:
-        """Replace these tables in one step, recording the eras and the counts with them."""
+        """Replace these tables in one step, recording the eras and the counts with them.
+
+        New folders are read to count their rows, except those that are already ``measured``.
+        """
         with self._publishing:
             stored = {**self.store.tables, **tables}
-            by_folder = self._measure_folders(stored)
+            by_folder = self._measure_folders(stored, measured)
             summary = self._add_up(stored, by_folder)
             lines = [(*place, *measure) for place, measure in summary.items()]
             next_ids = {name: self.total(name, summary).next_id for name, _ in summary}
@@ -161,8 +167,9 @@ class Archive:
 
     def load(self, tables: Tables) -> None:
         """Replace these tables. Rows that get no era go to ``<table>_set_aside``."""
-        archived, set_aside = self._write(tables)
-        self.publish(archived | set_aside)
+        written = self._write(tables)
+        archived, set_aside = _split_off_set_aside(written)
+        self.publish(archived | set_aside, measured=self._measure_folders(written))
 
     def rebuild(self, tables: Tables) -> DataFrame:
         """``load`` with an audit; returns the rows per table and era.
@@ -170,16 +177,18 @@ class Archive:
         Repeated ids and misplaced children raise ``IntegrityError`` and leave the old archive.
         The rows whose user does not exist are published as ``missing_users``.
         """
-        archived, set_aside = self._write(tables)
+        written = self._write(tables)
+        archived, set_aside = _split_off_set_aside(written)
         stored = {name: self.store.read(table) for name, table in archived.items()}
         user_keys = [key for key in KEYS_TO_USERS if key.table in stored]
-        orphans, *_ = run_concurrently(
+        measured, orphans, *_ = run_concurrently(
             self.store.spark,
+            lambda: self._measure_folders(written),
             lambda: self.store.write_all({"missing_users": orphan_rows(stored, user_keys)}),
             lambda: require_unique_keys(stored),
             lambda: require_children_with_posts(stored),
         )
-        self.publish(archived | set_aside | orphans)
+        self.publish(archived | set_aside | orphans, measured=measured)
         return self.store.read("summary")
 
     def contents(self) -> DataFrame:
@@ -191,7 +200,7 @@ class Archive:
         columns = ["id", "era", "activity_time"]
         return union_labelled({name: rows.toDF(*columns) for name, rows in parts.items()})
 
-    def _write(self, tables: Tables) -> tuple[dict[str, Table], dict[str, Table]]:
+    def _write(self, tables: Tables) -> dict[str, Table]:
         placed = place(tables, self.eras)
 
         def write(name: str) -> Table:
@@ -199,14 +208,13 @@ class Archive:
                 return self.store.write(name, tables[name])
             return self.store.write(name, placed[name].fillna(NO_ERA, "era"), ["era"])
 
-        written = map_concurrently(self.store.spark, write, tables)
-        archived = written | {name: written[name].without("era", NO_ERA) for name in placed}
-        set_aside = {name + SET_ASIDE_SUFFIX: written[name].only("era", NO_ERA) for name in placed}
-        return archived, set_aside
+        return map_concurrently(self.store.spark, write, tables)
 
-    def _measure_folders(self, stored: Mapping[str, Table]) -> dict[str, Measure]:
-        """The recorded measures of the folders in use, and in one job those of the new ones."""
-        recorded = self.store.properties.get("folder_measures", {})
+    def _measure_folders(
+        self, stored: Mapping[str, Table], measured: Mapping[str, Measure] | None = None
+    ) -> dict[str, Measure]:
+        """The known measures of the folders in use, and in one job those of the new ones."""
+        recorded = {**self.store.properties.get("folder_measures", {}), **(measured or {})}
         known = {folder: Measure(*measure) for folder, measure in recorded.items()}
         unmeasured = [
             self._rows_to_measure(name, replace(table, writes=(write,)))
@@ -216,8 +224,8 @@ class Archive:
         ]
         if unmeasured:
             measures = F.count("*"), F.max("id"), F.max("placed_at").cast("string")
-            measured = union_all(unmeasured).groupBy("folder").agg(*measures).collect()
-            known |= {folder: Measure(*measure) for folder, *measure in measured}
+            lines = union_all(unmeasured).groupBy("folder").agg(*measures).collect()
+            known |= {folder: Measure(*measure) for folder, *measure in lines}
         in_use = (folder for _, table in _counted_tables(stored) for folder in table.folders)
         return {folder: known.get(folder, Measure()) for folder in in_use}
 
@@ -242,6 +250,14 @@ class Archive:
         return summary
 
 
+def _split_off_set_aside(written: dict[str, Table]) -> tuple[dict[str, Table], dict[str, Table]]:
+    """The tables without their rows that got no era, and those rows as tables of their own."""
+    divided = [name for name in DIVIDED_TABLES if name in written]
+    archived = written | {name: written[name].without("era", NO_ERA) for name in divided}
+    set_aside = {name + SET_ASIDE_SUFFIX: written[name].only("era", NO_ERA) for name in divided}
+    return archived, set_aside
+
+
 def _counted_tables(stored: Mapping[str, Table]) -> Iterator[tuple[str, Table]]:
     """The archived tables and their set-aside rows, both under the archived table's name."""
     for name in CORE_TABLES:
