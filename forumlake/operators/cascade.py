@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,14 +154,21 @@ class Cascade:
         return literal_rows(self._spark, self._report_lines(), _REPORT_COLUMNS)
 
     def write_survivors(self, store: Store) -> dict[str, Table]:
-        """Write, children before parents, and check the surviving tables, ready to publish."""
+        """Write, children before parents, and check the surviving tables, ready to publish.
+
+        Each level is checked while the level above it is written.
+        """
+
+        def write(level: Sequence[str]) -> dict[str, Table]:
+            return map_concurrently(self._spark, lambda n: store.write(n, self.survivors(n)), level)
+
         written: dict[str, Table] = {}
+        unchecked: dict[str, Table] = {}
         for level in reversed(self._levels):
-            written |= store.write_all({name: self.survivors(name) for name in level})
-        exempt = self._owners if self._spared_may_dangle else {}
-        if keys := [key for key in self._keys if key.via == exempt.get(key.table, key).via]:
-            stored = {name: store.read(table) for name, table in written.items()}
-            require_unreferenced(stored, keys, self._removed_keys)
+            check = partial(self._check_written, store, unchecked)
+            unchecked, _ = run_concurrently(self._spark, partial(write, level), check)
+            written |= unchecked
+        self._check_written(store, unchecked)
         return written
 
     def apply(self, store: Store, beside: Mapping[str, Table] | None = None) -> DataFrame:
@@ -176,6 +183,13 @@ class Cascade:
         store.finish_removal()
         return store.read(REPORT)
 
+    def _check_written(self, store: Store, written: Mapping[str, Table]) -> None:
+        exempt = self._owners if self._spared_may_dangle else {}
+        binding = (key for key in self._keys if key.via == exempt.get(key.table, key).via)
+        if keys := [key for key in binding if key.table in written]:
+            stored = {name: store.read(table) for name, table in written.items()}
+            require_unreferenced(stored, keys, self._removed_keys)
+
     def _follow_keys(self, table: str) -> None:
         rows = self._tables[table]
         self._find_hot[table] = self._one_sample(table, rows)
