@@ -117,17 +117,18 @@ def _member_masks(rows: DataFrame, member: str, segments: Segments) -> DataFrame
         bits = ([F.when(c == outcome, 1 << i).otherwise(0) for i, c in enumerate(w)] for w in words)
         return F.array(*(sum(word, F.lit(0).cast("bigint")) for word in bits))
 
-    def merged(column: str, on_rows: Column) -> Column:
-        kept = (F.when(on_rows, F.col(column)[w]).otherwise(0) for w in range(len(words)))
-        return F.array(*map(F.bit_or, kept))
+    def merged(column: str, on_rows: str) -> Column:
+        kept = (f"bit_or(if({on_rows}, {column}[{word}], 0))" for word in range(len(words)))
+        return F.expr(f"array({', '.join(kept)})")
 
-    is_true = [_has_bit(F.col("holds"), F.lit(a)) for a in range(len(conditions))]
+    places = (divmod(a, _WORD_BITS) for a in range(len(conditions)))
+    is_true = [f"getbit(holds[{word}], {bit}) = 1" for word, bit in places]
     return (
         rows.where(F.col(member).isNotNull())
         .select(member, mask(True).alias("holds"), mask(False).alias("fails"))
         .groupBy(member)
         .agg(
-            merged("holds", F.lit(True)).alias("anywhere"),
+            merged("holds", "true").alias("anywhere"),
             F.array(*(merged("holds", a) for a in is_true)).alias("with"),
             F.array(*(merged("fails", a) for a in is_true)).alias("without"),
         )
