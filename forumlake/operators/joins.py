@@ -115,18 +115,17 @@ def hot_keys(rows: DataFrame, *keys: JoinKeys) -> HotKeys:
     A key has at most two such values for each partition. Each gets salts in proportion to its
     rows, so all of them together add a bounded number of rows to a lookup.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
     hashes = F.array(*(F.xxhash64(*_expressions(key).values()) for key in keys)).alias("keys")
     sample = rows.select(hashes).sample(SAMPLE_FRACTION, seed=0)
     counted = sample.select(F.explode("keys").alias("key")).rollup("key").count()
-    counts = dict(counted.orderBy(F.desc("count"), "key").take(2 * partitions * len(keys) + 1))
-    per_partition = counts.pop(None, 0) / len(keys) / partitions
-    hot: dict[int, list[int]] = {}
-    for key, count in counts.items():
-        if count >= max(per_partition / 2, 2):
-            salts = 2 ** ceil(log2(count / per_partition * SALTS_PER_PARTITION))
-            hot.setdefault(salts, []).append(key)
-    return hot
+    return _deal_salts(counted, len(keys))
+
+
+def counted_hot_keys(counts: DataFrame, on: JoinKeys, count: str) -> HotKeys:
+    """``hot_keys`` without a sample or a shuffle, from a stored table of each key's ``count``."""
+    each = counts.select(F.xxhash64(*_expressions(on).values()), count).toDF("key", "count")
+    total = each.agg(F.zeroifnull(F.sum("count")).alias("count"))
+    return _deal_salts(union_all([each, total]), 1)
 
 
 def possibly_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -165,6 +164,20 @@ def _expressions(on: JoinKeys) -> Mapping[str, Column]:
     return on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
 
 
+def _deal_salts(counted: DataFrame, keys_per_row: int) -> HotKeys:
+    """``counted`` has the ``count`` of each hashed ``key``, and under a null key their total."""
+    partitions = shuffle_partitions(counted.sparkSession)
+    largest = counted.orderBy(F.desc("count"), "key").take(2 * partitions * keys_per_row + 1)
+    counts = dict(largest)
+    per_partition = counts.pop(None, 0) / keys_per_row / partitions
+    hot: dict[int, list[int]] = {}
+    for key, count in counts.items():
+        if count >= max(per_partition / 2, 2):
+            salts = 2 ** ceil(log2(count / per_partition * SALTS_PER_PARTITION))
+            hot.setdefault(salts, []).append(key)
+    return hot
+
+
 def _filter_place(key: Column, words: int) -> tuple[Column, Column]:
     """A key's word in the Bloom filter, and the three bits that it sets there."""
     draw = F.xxhash64(key)

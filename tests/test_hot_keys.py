@@ -7,7 +7,13 @@ from forumlake.operators import integrity, joins
 from forumlake.operators.archive import place
 from forumlake.operators.cascade import Cascade
 from forumlake.operators.families import family_events, family_members, rank_family_events
-from forumlake.operators.joins import hot_keys, join_hot_keys, join_lookup, split_by_keys
+from forumlake.operators.joins import (
+    counted_hot_keys,
+    hot_keys,
+    join_hot_keys,
+    join_lookup,
+    split_by_keys,
+)
 from forumlake.operators.milestones import milestones
 from forumlake.operators.repair import mark_broken_rows
 from forumlake.operators.score_store import ScoreStore
@@ -108,6 +114,12 @@ def test_every_hot_key_gets_salts_in_proportion_to_its_rows(spark):
     assert {salts: len(keys) for salts, keys in hot.items()} == {8: 150, 512: 1}
 
 
+def test_stored_counts_give_the_hot_keys_of_a_full_sample(tables):
+    counts = tables["votes"].groupBy("postid").count()
+    assert counted_hot_keys(counts, ["postid"], "count") == hot_keys(tables["votes"], ["postid"])
+    assert counted_hot_keys(counts.limit(0), ["postid"], "count") == {}
+
+
 @pytest.mark.parametrize(("most_words", "most_passing"), [(1 << 22, 700), (1, 5_001)])
 def test_a_key_filter_never_loses_a_key(spark, monkeypatch, most_words, most_passing):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", most_words)
