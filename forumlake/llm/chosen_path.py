@@ -9,6 +9,7 @@ them. Independent trees are grown until a pair at the threshold meets in a leaf
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 from math import comb
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_hot_keys, possibly_among
+from forumlake.operators.joins import counted_hot_keys, join_few_matches
 from forumlake.sources.scratch import stage
 
 # Nodes near the root are large in any corpus, so this many levels are walked without counting.
@@ -44,8 +45,9 @@ def leaf_members(sketches: DataFrame, trees: int, small_node: int, seed: int) ->
         is_dense = F.coalesce(size * BRANCHES > F.col("parent_size"), F.lit(False))
         is_leaf = (size <= small_node) | is_dense
         nodes = stage(counted.where(size > 1).select("node", size, is_leaf.alias("is_leaf")))
-        shared = stage(possibly_among(children.select("id", "node"), "node", nodes.select("node")))
-        members = stage(join_hot_keys(shared, nodes, ["node"], "inner"))
+        large = partial(counted_hot_keys, nodes, ["node"], "size")
+        placed = children.select("id", "node")
+        members = stage(join_few_matches(placed, nodes, ["node"], "inner", find_hot=large))
         leaves.append(members.where("is_leaf").drop("is_leaf"))
         if not nodes.where(~F.col("is_leaf")).count():
             return union_all(leaves)

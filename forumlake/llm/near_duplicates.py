@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,12 @@ from forumlake.llm.columns import ROW, pack, text_udf, unpack
 from forumlake.llm.components import connected_components
 from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import join_few_matches, join_hot_keys, possibly_among
+from forumlake.operators.joins import (
+    counted_hot_keys,
+    join_few_matches,
+    join_hot_keys,
+    possibly_among,
+)
 from forumlake.sources.scratch import stage, staged_result
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set", pa.binary()), ("sketch", pa.binary())])
@@ -129,26 +134,31 @@ def _links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> Dat
         linkable.groupBy("set", "sketch").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     )
     originals = sets.where(F.col("rows") > 1).select("set", F.col("id").alias("other"))
-    copies = join_hot_keys(linkable.select("id", "set"), originals, ["set"], "inner").drop("set")
+    large = partial(counted_hot_keys, sets, ["set"], "rows")
+    copies = join_hot_keys(linkable, originals, ["set"], "inner", find_hot=large)
 
     trees = trees_for_recall(similarity.threshold, similarity.recall)
     sketches = sets.select("id", "sketch")
     members = leaf_members(sketches, trees, similarity.small_node, similarity.seed)
     hubs = stage(_hubs(members))
-    wanted = possibly_among(texts, "id", hubs.select("id"))
-    candidates = stage(join_hot_keys(wanted, hubs, ["id"], "inner", unique_by=(), source=sketched))
+    wanted = join_few_matches(texts, hubs, ["id"], "inner", unique_by=(), source=sketched)
+    candidates = stage(wanted)
     grouped = stage(_test_against_anchors(candidates, similarity))
     anchored = grouped.select("id", F.col("group").alias("other"))
-    return union_all([copies, anchored, _compare_tiles(grouped, candidates, similarity)])
+    compared = _compare_tiles(grouped, candidates, similarity)
+    return union_all([copies.select("id", "other"), anchored, compared])
 
 
 def _hubs(members: DataFrame) -> DataFrame:
     """For each ``id`` the ``hubs`` of its leaves, and the most central of them, its ``anchor``."""
     centrality = F.sum(F.col("size") - 1).over(Window.partitionBy("id"))
     ranked = members.select("node", F.struct((-centrality).alias("rank"), "id").alias("member"))
-    node_hubs = stage(ranked.groupBy("node").agg(F.min("member").alias("hub")))
+    node_hubs = stage(
+        ranked.groupBy("node").agg(F.min("member").alias("hub"), F.count("*").alias("size"))
+    )
+    large = partial(counted_hot_keys, node_hubs, ["node"], "size")
     return (
-        join_hot_keys(members.select("id", "node"), node_hubs, ["node"], "inner")
+        join_hot_keys(members.select("id", "node"), node_hubs, ["node"], "inner", find_hot=large)
         .groupBy("id")
         .agg(F.collect_set("hub.id").alias("hubs"), F.min("hub")["id"].alias("anchor"))
     )
