@@ -3,8 +3,13 @@
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A node's
 own hash selects a position of the sketch, and its members branch by their minwise token there. Two
 sets take the same branch as often as their Jaccard similarity, so similar sets stay together while
-the others scatter. Nodes branch until they are small, or so dense that branching no longer splits
-them. Independent trees are grown until a pair at the threshold meets in a leaf often enough.
+the others scatter. Independent trees are grown until a pair at the threshold meets in a leaf often
+enough.
+
+A node stays large if its members have much in common, as near copies or as pages with one
+boilerplate. Its *centre* is their most common token at each position. Members near the centre have
+a high average similarity and form a leaf, the *core*. Further branches select only among the tokens
+in which a member differs from the centre, so a common passage holds nothing together.
 """
 
 from __future__ import annotations
@@ -14,69 +19,131 @@ from itertools import count
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from forumlake.operators.frames import union_all
-from forumlake.operators.joins import counted_hot_keys, join_few_matches
+from forumlake.operators.joins import counted_hot_keys, join_few_matches, join_hot_keys
 from forumlake.sources.scratch import stage
 
 # Nodes near the root are large in any corpus, so this many levels are walked without counting.
 ROOT_STEPS = 4
-# A large node sends its members down several short paths, so that similar pairs survive any depth.
-BRANCHES, BRANCH_STEPS = 3, 2
+# A large node sends its members down several branches, so that similar pairs survive any depth.
+BRANCHES = 6
+# About this many members elect a centre. Its choice affects the cost, but never the recall.
+VOTERS = 32
 
 
-def leaf_members(sketches: DataFrame, trees: int, small_node: int, seed: int) -> DataFrame:
-    """``id``, ``node`` and the node's ``size``, for the leaves that hold more than one sketch.
+def leaf_members(
+    sketches: DataFrame, threshold: float, recall: float, small_node: int, seed: int
+) -> DataFrame:
+    """``id``, ``node`` and the node's ``size``, for small nodes and for the cores of large ones.
 
-    ``sketches`` is a stored table of ``id`` and ``sketch``. A child with over 1/BRANCHES of its
-    parent is dense, and a leaf. Sizes thus fall geometrically, and no level outgrows the last.
+    ``sketches`` is a stored table of ``id`` and ``sketch``. A node is left out if it has no pair
+    to offer: if it has one member, or only members of its parent's core.
     """
-    children = _descend(sketches.withColumn("node", F.lit(seed)), trees, ROOT_STEPS)
-    children = children.withColumn("parent_size", F.lit(None).cast("long"))
-    leaves = []
+    children = _roots(sketches, trees_for_recall(threshold, recall), seed)
+    is_small, leaves = F.col("size") <= small_node, []
     while True:
         counted = children.groupBy("node").agg(
-            F.count("*").alias("size"), F.max("parent_size").alias("parent_size")
+            F.count("*").alias("size"), F.every("in_core").alias("covered")
         )
-        size = F.col("size")
-        is_dense = F.coalesce(size * BRANCHES > F.col("parent_size"), F.lit(False))
-        is_leaf = (size <= small_node) | is_dense
-        nodes = stage(counted.where(size > 1).select("node", size, is_leaf.alias("is_leaf")))
-        large = partial(counted_hot_keys, nodes, ["node"], "size")
+        nodes = stage(counted.where((F.col("size") > 1) & ~F.col("covered")).drop("covered"))
+        hot = partial(counted_hot_keys, nodes, ["node"], "size")
         placed = children.select("id", "node")
-        members = stage(join_few_matches(placed, nodes, ["node"], "inner", find_hot=large))
-        leaves.append(members.where("is_leaf").drop("is_leaf"))
-        if not nodes.where(~F.col("is_leaf")).count():
+        members = stage(join_few_matches(placed, nodes, ["node"], "inner", find_hot=hot))
+        leaves.append(members.where(is_small))
+        if not nodes.where(~is_small).count():
             return union_all(leaves)
-        parents = members.where(~F.col("is_leaf")).withColumnRenamed("size", "parent_size")
-        children = stage(_descend(parents.join(sketches, "id"), BRANCHES, BRANCH_STEPS))
 
+        parents = members.where(~is_small).join(sketches, "id")
+        centred = join_hot_keys(parents, stage(_centres(parents)), ["node"], "left", find_hot=hot)
+        branched = stage(_branch(centred, core_radius(threshold, recall)))
+        leaves.append(branched.where("in_core").select("id", "node", "size"))
+        children = branched.select("id", "in_core", F.explode("children").alias("node"))
 
-def trees_for_recall(threshold: float, recall: float) -> int:
-    """The fewest trees in which two sets at the threshold share a leaf with that probability."""
+
+def core_radius(threshold: float, recall: float) -> int:
+    """A core's members differ from its centre in fewer tokens than this.
+
+    Further out, a set has so many tokens of its own that a similar one shares more than 1/BRANCHES
+    of them, but for a tenth of the misses that ``recall`` allows.
+    """
     if not (0.6 <= threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be from 0.6 to 1, and the recall between 0 and 1")
-    agreeing = np.arange(SKETCH_TOKENS + 1)
-    ways = np.array([float(comb(SKETCH_TOKENS, number)) for number in agreeing])
-    chance = ways * threshold**agreeing * (1 - threshold) ** (SKETCH_TOKENS - agreeing)
-    step = agreeing / SKETCH_TOKENS
-    # The pair must stay together in some branch at every level; 3 ** 20 members need 20 levels.
-    survives = np.ones_like(step)
-    for _ in range(20):
-        survives = 1 - (1 - step**BRANCH_STEPS * survives) ** BRANCHES
-    missed = 1 - step**ROOT_STEPS * survives
+    rarely_exceeded = np.searchsorted(_differences(threshold).cumsum(), 1 - (1 - recall) / 10)
+    return int(rarely_exceeded) * BRANCHES // (BRANCHES - 1) + 1
+
+
+def trees_for_recall(threshold: float, recall: float) -> int:
+    """The fewest trees in which two sets at the threshold share a leaf with that probability."""
+    differing = np.arange(SKETCH_TOKENS + 1)
+    same_branch = (1 - differing / core_radius(threshold, recall)).clip(min=0)
+    # At worst the pair lies just outside the core at every level; 2 ** 40 members need 40 levels.
+    survives = np.ones_like(same_branch)
+    for _ in range(40):
+        survives = 1 - (1 - same_branch * survives) ** BRANCHES
+    missed = 1 - (1 - differing / SKETCH_TOKENS) ** ROOT_STEPS * survives
+    chance = _differences(threshold)
     return next(trees for trees in count(1) if chance @ missed**trees <= 1 - recall)
 
 
-def _descend(members: DataFrame, paths: int, steps: int) -> DataFrame:
-    """Send each member down several paths from its ``node``. Its own sketch alone decides where."""
-    path = F.explode(F.sequence(F.lit(1), F.lit(paths)))
-    members = members.withColumn("path", path).withColumn("node", F.xxhash64("node", "path"))
-    for _ in range(steps):
+def _differences(similarity: float) -> np.ndarray:
+    """For each number of positions, the chance that sketches of such sets differ in that many."""
+    differing = np.arange(SKETCH_TOKENS + 1)
+    ways = np.array([float(comb(SKETCH_TOKENS, number)) for number in differing])
+    return ways * (1 - similarity) ** differing * similarity ** (SKETCH_TOKENS - differing)
+
+
+def _roots(sketches: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Each sketch's ``node`` in each tree after the first steps, which it alone decides."""
+    members = sketches.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    members = members.withColumn("node", F.xxhash64(F.lit(seed), "tree"))
+    for _ in range(ROOT_STEPS):
         position = F.pmod("node", SKETCH_TOKENS).cast("int")
-        token = F.substring("sketch", position * TOKEN_BYTES + 1, F.lit(TOKEN_BYTES))
-        members = members.withColumn("node", F.xxhash64("node", token))
-    return members.drop("path", "sketch")
+        members = members.withColumn("node", F.xxhash64("node", _token("sketch", position)))
+    return members.select("id", "node", F.lit(False).alias("in_core"))
+
+
+def _centres(parents: DataFrame) -> DataFrame:
+    """For each ``node`` a sketch, its ``centre``, of the tokens that most of its voters have."""
+
+    def elect(voters: pa.Table) -> pa.Table:
+        sketches = b"".join(voters.sort_by("id")["sketch"].to_pylist())
+        tokens = np.frombuffer(sketches, f"<u{TOKEN_BYTES}").reshape(-1, SKETCH_TOKENS)
+        winners = (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)
+        centre = tokens[winners, np.arange(SKETCH_TOKENS)].tobytes()
+        return pa.table({"node": voters["node"][:1], "centre": [centre]})
+
+    voters = parents.where(F.pmod(F.xxhash64("node", "id"), "size") < VOTERS)
+    return voters.groupBy("node").applyInArrow(elect, "node long, centre binary")
+
+
+def _branch(centred: DataFrame, radius: int) -> DataFrame:
+    """Whether a member is ``in_core``, and the ``children`` that its own tokens lead it to.
+
+    Each branch orders the positions afresh, and takes the first at which the member differs from
+    the centre. A node that had no voters has no centre, and there all positions count.
+    """
+
+    def differs(position: Column) -> Column:
+        return ~_token("sketch", position).eqNullSafe(_token("centre", position))
+
+    def child(branch: Column) -> Column:
+        order = F.transform("own", lambda at: F.struct(F.hash("node", branch, at), at.alias("at")))
+        first = F.array_min(order)["at"]
+        return F.xxhash64("node", branch, first, _token("sketch", first))
+
+    positions = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
+    children = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), child)
+    return centred.withColumn("own", F.filter(positions, differs)).select(
+        *("id", "node", "size"),
+        (F.size("own") < radius).alias("in_core"),
+        F.when(F.size("own") > 0, children).alias("children"),
+    )
+
+
+def _token(sketch: str, position: Column) -> Column:
+    return F.substring(sketch, position * TOKEN_BYTES + 1, F.lit(TOKEN_BYTES))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.llm.chosen_path import leaf_members, trees_for_recall
+from forumlake.llm.chosen_path import leaf_members
 from forumlake.llm.columns import ROW, pack, text_udf, unpack
 from forumlake.llm.components import connected_components
 from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
@@ -137,9 +137,10 @@ def _links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> Dat
     large = partial(counted_hot_keys, sets, ["set"], "rows")
     copies = join_hot_keys(linkable, originals, ["set"], "inner", find_hot=large)
 
-    trees = trees_for_recall(similarity.threshold, similarity.recall)
     sketches = sets.select("id", "sketch")
-    members = leaf_members(sketches, trees, similarity.small_node, similarity.seed)
+    members = leaf_members(
+        sketches, similarity.threshold, similarity.recall, similarity.small_node, similarity.seed
+    )
     hubs = stage(_hubs(members))
     wanted = join_few_matches(texts, hubs, ["id"], "inner", unique_by=(), source=sketched)
     candidates = stage(wanted)

@@ -70,12 +70,23 @@ def test_deep_trees_small_tiles_and_salted_joins_lose_no_link(spark, corpus, as_
 def test_trees_reach_their_recall_at_the_threshold_and_scatter_a_common_passage(spark):
     common = numbered("all", 40)
     pairs = [f"{common} {numbered(n // 2, 40)} {numbered(f'own{n}', 10)}" for n in range(2_000)]
-    members = leaf_members(sketches_of(spark, pairs), trees_for_recall(0.8, 0.9), 8, seed=0)
+    members = leaf_members(sketches_of(spark, pairs), 0.8, 0.9, 8, seed=0)
     together = members.groupBy("node", F.expr("id div 2").alias("pair")).count().where("count > 1")
     assert together.select("pair").distinct().count() >= 880
     assert members.agg(F.sum(F.col("size") - 1)).first()[0] < 20 * len(pairs)
 
 
+def test_a_passage_that_is_half_of_every_text_makes_no_large_leaf(spark):
+    texts = [f"{numbered('all', 90)} {numbered(n, 100)}" for n in range(3_000)]
+    members = leaf_members(sketches_of(spark, texts), 0.8, 0.9999, 32, seed=0)
+    assert max(bag(members, "node").values()) <= 32
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.7, 0.8, 0.9, 1.0])
+def test_every_allowed_threshold_needs_few_trees(threshold):
+    assert 1 <= trees_for_recall(threshold, 0.9999) < 150
+
+
 def test_a_large_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
     random, plan_seats, seats = Random(1), module._seats, []
     base = prose(random, 300)
