@@ -6,7 +6,8 @@
    of a leaf is its *hub*, and leaves with one hub are compared together, once for all trees.
 4. Each set is tested against the most central of its hubs. That settles a group of near copies
    with one comparison for each member, however large it is.
-5. Around each hub, all pairs that are not yet connected are compared, in tiles of bounded size.
+5. Where many sets remain around a hub, those go that have too many shingles to themselves.
+6. Around each hub, all pairs that are not yet connected are compared, in tiles of bounded size.
    A tile emits only the links that join two groups.
 
 Every link is confirmed on the full sets, and no leaf is capped or dropped.
@@ -26,7 +27,14 @@ from pyspark.sql import functions as F
 from forumlake.llm.chosen_path import leaf_members
 from forumlake.llm.columns import ROW, pack, text_udf, unpack
 from forumlake.llm.components import connected_components
-from forumlake.llm.shingles import are_similar, fingerprint, joining_links, minhash, shingle_set
+from forumlake.llm.shingles import (
+    are_similar,
+    fingerprint,
+    joining_links,
+    minhash,
+    reaches,
+    shingle_set,
+)
 from forumlake.operators.frames import union_all
 from forumlake.operators.joins import (
     counted_hot_keys,
@@ -34,11 +42,13 @@ from forumlake.operators.joins import (
     join_hot_keys,
     possibly_among,
 )
-from forumlake.sources.scratch import stage, staged_result
+from forumlake.sources.scratch import ROW_ID, stage, stage_with_ids, staged_result
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set", pa.binary()), ("sketch", pa.binary())])
 # Besides its shingles, a member weighs this much in a block, which bounds a block's members.
 _MEMBER_WEIGHT = 1_024
+# Beyond this many unsettled blocks, counting a hub's shingles moves less data than its tiles do.
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -143,7 +153,7 @@ def _links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> Dat
     )
     hubs = stage(_hubs(members))
     wanted = join_few_matches(texts, hubs, ["id"], "inner", unique_by=(), source=sketched)
-    candidates = stage(wanted)
+    candidates = stage_with_ids(wanted.distinct())
     grouped = stage(_test_against_anchors(candidates, similarity))
     anchored = grouped.select("id", F.col("group").alias("other"))
     compared = _compare_tiles(grouped, candidates, similarity)
@@ -166,7 +176,7 @@ def _hubs(members: DataFrame) -> DataFrame:
 
 
 def _test_against_anchors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id``, ``hubs``, ``weight`` and ``group``: the anchor if it is similar, or else the id."""
+    """A ``weight`` in place of each text, and its ``group``: a similar anchor, or else the id."""
     width, threshold = similarity.shingle_words, similarity.exact_threshold
     result_type = pa.struct([("weight", pa.int64()), ("similar", pa.bool_())])
 
@@ -183,8 +193,8 @@ def _test_against_anchors(candidates: DataFrame, similarity: Similarity) -> Data
     other_text = F.when(F.col("anchor") != F.col("id"), F.col("anchor_text"))
     tested = text_udf(test_batch, result_type)("text", other_text)
     group = F.when(F.col("similar"), F.col("anchor")).otherwise(F.col("id"))
-    results = paired.select("id", "hubs", "anchor", F.inline(F.array(tested)))
-    return results.select("id", "hubs", "weight", group.alias("group"))
+    results = paired.select(ROW_ID, "id", "hubs", "anchor", F.inline(F.array(tested)))
+    return results.select(ROW_ID, "id", "hubs", "weight", group.alias("group"))
 
 
 def _compare_tiles(grouped: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,7 +211,7 @@ def _compare_tiles(grouped: DataFrame, candidates: DataFrame, similarity: Simila
         ends = ids[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"id": ends[:, 0], "other": ends[:, 1]})
 
-    seats = _seats(grouped, similarity.block_shingles).join(candidates.select("id", "text"), "id")
+    seats = _seats(grouped, candidates, similarity).join(candidates.select(ROW_ID, "text"), ROW_ID)
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     tiles = seats.withColumn("partner", partner).select(
         *("hub", "block", "id", "group", "text"),
@@ -211,27 +221,63 @@ def _compare_tiles(grouped: DataFrame, candidates: DataFrame, similarity: Simila
     return tiles.groupBy("hub", "low", "high").applyInArrow(compare, "id long, other long")
 
 
-def _seats(grouped: DataFrame, block_weight: int) -> DataFrame:
+def _seats(grouped: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member's ``block`` around each unsettled ``hub``, and how many ``partners`` that meets.
 
     The heaviest group is the core, and its blocks come last. They meet only the blocks of the
     rest, while those meet every block.
     """
-    around = grouped.select("id", "group", "weight", F.explode("hubs").alias("hub"))
-    by_group = around.groupBy("hub", "group").agg(F.sum("weight").alias("weight"))
-    rest_weight = F.sum("weight") - F.max("weight")
-    layout = by_group.groupBy("hub").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("core"),
-        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
-        F.ceil(rest_weight / block_weight).alias("rest_blocks"),
-    )
-    unsettled = stage(layout.where(F.col("rest_blocks") > 0))
+    around = grouped.withColumn("hub", F.explode("hubs")).drop("hubs")
+    unsettled = _unsettled(around, similarity.block_shingles)
+    crowded = unsettled.where(F.col("rest_blocks") > _CROWDED_BLOCKS)
+    if crowded.count():
+        around = stage(_without_loners(around, crowded, candidates, similarity))
+        unsettled = _unsettled(around, similarity.block_shingles)
 
     in_core, draw = F.col("group") == F.col("core"), F.xxhash64("id")
     core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
     block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks))
     return join_hot_keys(around, unsettled, ["hub"], "inner").select(
-        *("id", "group", "hub"),
+        *(ROW_ID, "id", "group", "hub"),
         block.otherwise(F.pmod(draw, rest_blocks)).alias("block"),
         F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks).alias("partners"),
     )
+
+
+def _unsettled(around: DataFrame, block_weight: int) -> DataFrame:
+    """Each ``hub`` of several groups: its ``core`` group, and the blocks of that and the rest."""
+    by_group = around.groupBy("hub", "group").agg(F.sum("weight").alias("weight"))
+    rest_weight = F.sum("weight") - F.max("weight")
+    layout = by_group.groupBy("hub").agg(
+        F.max(F.struct("weight", "group"))["group"].alias("core"),
+        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
+        F.ceil(rest_weight / block_weight).alias("rest_blocks"),
+    )
+    return stage(layout.where(F.col("rest_blocks") > 0))
+
+
+def _without_loners(
+    around: DataFrame, crowded: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take from the ``crowded`` hubs each set that can't be similar to another of their sets.
+
+    At best it meets a set of just the shingles that it shares with any of them. Pages that have
+    only their boilerplate in common thus cost one count of their shingles, and no comparison.
+    """
+    width, hashes = similarity.shingle_words, pa.list_(pa.int64())
+
+    def shingle_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), width).view(np.int64) for text in texts], hashes)
+
+    flags = crowded.select("hub", F.lit(True).alias("crowded"))
+    flagged = stage(join_hot_keys(around, flags, ["hub"], "left"))
+    crowd = candidates.join(flagged.where("crowded"), ROW_ID, "semi")
+    shingle = F.explode(text_udf(shingle_batch, hashes)("text")).alias("shingle")
+    held = crowd.select(ROW_ID, shingle)
+    holders = held.groupBy("shingle").agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("sets"))
+    own = holders.where(F.col("sets") == 1).groupBy(ROW_ID).agg(F.count("*").alias("own"))
+
+    size = F.col("weight") - _MEMBER_WEIGHT
+    shared = size - F.zeroifnull("own")
+    stays = F.col("crowded").isNull() | reaches(similarity.exact_threshold, shared, size, shared)
+    return flagged.join(own, ROW_ID, "left").where(stays).select(around.columns)

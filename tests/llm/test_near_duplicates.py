@@ -56,6 +56,20 @@ def corpus():
     return list(zip(random.sample(range(-100, 2**40), len(texts)), texts, strict=True))
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """The seats in tiles that are planned during a test."""
+    plan_seats, recorded = module._seats, []
+
+    def recording(*arguments):
+        planned = plan_seats(*arguments)
+        recorded.extend(planned.collect())
+        return planned
+
+    monkeypatch.setattr(module, "_seats", recording)
+    return recorded
+
+
 def test_components_equal_those_of_all_pairs(spark, corpus):
     found = near_duplicates(frame(spark, DOCUMENTS, corpus))
     assert bag(found) == by_all_pairs(corpus, 5)
@@ -87,23 +101,35 @@ def test_every_allowed_threshold_needs_few_trees(threshold):
     assert 1 <= trees_for_recall(threshold, 0.9999) < 150
 
 
-def test_a_large_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
-    random, plan_seats, seats = Random(1), module._seats, []
+def test_a_large_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, seats):
+    random = Random(1)
     base = prose(random, 300)
     rows = [(n, edited(random, base, 2 if n % 500 else 12)) for n in range(3_000)]
-
-    def recording(*arguments):
-        planned = plan_seats(*arguments)
-        seats.extend(planned.collect())
-        return planned
-
-    monkeypatch.setattr(module, "_seats", recording)
     found = near_duplicates(frame(spark, DOCUMENTS, rows), Similarity(block_shingles=50_000))
     assert found.where("kept").count() == 7
     assert sum(seat.partners for seat in seats) < 3 * len(rows)
     assert max(Counter((seat.hub, seat.block) for seat in seats).values()) < 150
 
 
+def test_pages_that_share_only_their_boilerplate_are_not_compared(spark, seats):
+    def page(number, own_words):
+        return f"{numbered('all', 60)} {numbered(number, own_words)}"
+
+    rows = [(n, page(n, 25)) for n in range(2_000)]
+    rows += [(-1, page("at", 20)), (-2, page("at", 40)), (-3, page("low", 19))]
+    rows += [(-4, page("low", 40)), (-5, page(7, 24))]
+    found = near_duplicates(frame(spark, DOCUMENTS, rows), Similarity(1, block_shingles=20_000))
+    assert bag(found.where(~F.col("kept")), "doc_id", "component_id") == {(-1, -2): 1, (7, -5): 1}
+    assert sum(seat.partners for seat in seats) < len(rows)
+
+
+def test_a_repeated_row_takes_one_seat(spark, seats):
+    rows = [(1, numbered("a", 103))] * 500 + [(2, numbered("a", 82))] * 500
+    found = near_duplicates(frame(spark, DOCUMENTS, rows))
+    assert bag(found, "doc_id", "component_id") == {(1, 1): 500, (2, 2): 500}
+    assert sorted(seat.id for seat in seats) == [1, 2]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [*[(None, "a"), (1, "a")] * 2, (2, "a"), (2, "b"), (3, "b"), (4, "d"), (4, "c")]
     documents = frame(spark, DOCUMENTS, [*rows, (5, None), (6, None)])
