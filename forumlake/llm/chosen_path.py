@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
+from forumlake.llm.vectors import as_lists
 from forumlake.operators.frames import union_all
 from forumlake.operators.joins import counted_hot_keys, join_few_matches, join_hot_keys
 from forumlake.sources.scratch import stage
@@ -111,8 +112,7 @@ def _centres(parents: DataFrame) -> DataFrame:
     """For each ``node`` a sketch, its ``centre``, of the tokens that most of its voters have."""
 
     def elect(voters: pa.Table) -> pa.Table:
-        sketches = b"".join(voters.sort_by("id")["sketch"].to_pylist())
-        tokens = np.frombuffer(sketches, f"<u{TOKEN_BYTES}").reshape(-1, SKETCH_TOKENS)
+        tokens = _token_rows(voters.sort_by("id")["sketch"])
         winners = (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)
         centre = tokens[winners, np.arange(SKETCH_TOKENS)].tobytes()
         return pa.table({"node": voters["node"][:1], "centre": [centre]})
@@ -125,25 +125,34 @@ def _branch(centred: DataFrame, radius: int) -> DataFrame:
     """Whether a member is ``in_core``, and the ``children`` that its own tokens lead it to.
 
     Each branch orders the positions afresh, and takes the first at which the member differs from
-    the centre. A node that had no voters has no centre, and there all positions count.
+    the centre. Any sketch will do as the centre of a node that had no voters.
     """
-
-    def differs(position: Column) -> Column:
-        return ~_token("sketch", position).eqNullSafe(_token("centre", position))
-
-    def child(branch: Column) -> Column:
-        order = F.transform("own", lambda at: F.struct(F.hash("node", branch, at), at.alias("at")))
-        first = F.array_min(order)["at"]
-        return F.xxhash64("node", branch, first, _token("sketch", first))
-
-    positions = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-    children = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), child)
-    return centred.withColumn("own", F.filter(positions, differs)).select(
+    positions = np.tile(np.arange(SKETCH_TOKENS, dtype=np.uint8), (BRANCHES, 1))
+
+    def choose(nodes: pa.Array, sketches: pa.Array, centres: pa.Array) -> pa.Array:
+        own = _token_rows(sketches) != _token_rows(centres)
+        seeds, which = np.unique(nodes.to_numpy().view(np.uint64), return_inverse=True)
+        places = np.array([np.random.default_rng(s).permuted(positions, axis=1) for s in seeds])
+        firsts = np.where(own[:, None], places[which], SKETCH_TOKENS).argmin(axis=2)
+        fields = [own.sum(axis=1), as_lists(firsts.astype(np.int32))]
+        return pa.StructArray.from_arrays(fields, ["own", "firsts"])
+
+    def child(position: Column, branch: Column) -> Column:
+        return F.xxhash64("node", branch, position, _token("sketch", position))
+
+    centre = F.coalesce("centre", F.lit(bytes(SKETCH_TOKENS * TOKEN_BYTES)))
+    chosen = F.arrow_udf(choose, "own long, firsts array<int>")("node", "sketch", centre)
+    return centred.select("*", F.inline(F.array(chosen))).select(
         *("id", "node", "size"),
-        (F.size("own") < radius).alias("in_core"),
-        F.when(F.size("own") > 0, children).alias("children"),
+        (F.col("own") < radius).alias("in_core"),
+        F.when(F.col("own") > 0, F.transform("firsts", child)).alias("children"),
     )
 
 
+def _token_rows(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    tokens = np.frombuffer(b"".join(sketches.to_pylist()), f"<u{TOKEN_BYTES}")
+    return tokens.reshape(-1, SKETCH_TOKENS)
+
+
 def _token(sketch: str, position: Column) -> Column:
     return F.substring(sketch, position * TOKEN_BYTES + 1, F.lit(TOKEN_BYTES))
