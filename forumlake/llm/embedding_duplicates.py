@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, by a self-join through a product-quantised inverted index.
 
-Every distinct vector is indexed in one list and probes the few nearest to it. In each probed list,
-table lookups give its distance to every code. A member's true distance differs from that by at most
-the member's stored coding error, so the lookups discard no link. What remains is judged by its
-exact cosine. Long lists are cut into blocks, which report counts and a spanning set of links.
+Every distinct vector is indexed in one list and probes all lists whose border is near enough, so
+that every linked pair meets. In each probed list, table lookups give its distance to every code. A
+member's true distance differs from that by at most the member's stored coding error, so the lookups
+discard no link. What remains is judged by its exact cosine. Long lists are cut into blocks, which
+report counts and a spanning set of links.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ _FOUND = f"{ROW_ID} long, id long, partners long, other long"
 class CosineIndex:
     """Vectors are linked if their cosine reaches ``threshold``.
 
-    Enough lists are probed to find ``recall`` of the pairs exactly at the threshold; closer pairs
-    are found more surely. The index is fitted to about ``sample_components`` numbers (32,768
-    vectors of 64 dimensions), which also bounds its size. It has sqrt(n) lists as far as the sample
-    supports them. A task holds two blocks of about ``block_components`` numbers.
+    All links are found, which meets any ``recall`` that is asked for; the other settings affect
+    only the cost. The index is fitted to about ``sample_components`` numbers (32,768 vectors of 64
+    dimensions), which also bounds its size. It has sqrt(n) lists as far as the sample supports
+    them. A task holds two blocks of about ``block_components`` numbers.
     """
 
     threshold: float = 0.95
@@ -100,10 +101,9 @@ def _search(distinct: DataFrame, index: CosineIndex) -> DataFrame:
     sample = _sample(distinct, count, dimensions, index)
     lists = max(min(isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
     quantiser = ProductQuantiser.fit(sample, lists, index.seed)
-    probes = quantiser.probes_for_recall(sample, index.threshold, index.recall, index.seed)
     shared = distinct.sparkSession.sparkContext.broadcast(vars(quantiser))
 
-    indexed = stage(_encode(distinct, shared, dimensions, probes))
+    indexed = stage(_encode(distinct, shared, dimensions, _link_radius(index.threshold)))
     asking, listed = _cells(indexed, max(index.block_components // dimensions, 1))
 
     def scan(key: tuple, queries: pa.Table, members: pa.Table) -> pa.Table:
@@ -114,6 +114,11 @@ def _search(distinct: DataFrame, index: CosineIndex) -> DataFrame:
     return asking.groupBy(*cell).cogroup(listed.groupBy(*cell)).applyInArrow(scan, _FOUND)
 
 
+def _link_radius(threshold: float) -> float:
+    """The distance between unit vectors whose cosine is ``threshold``."""
+    return np.sqrt(2 - 2 * threshold)
+
+
 def _sample(distinct: DataFrame, count: int, dimensions: int, index: CosineIndex) -> np.ndarray:
     """Unit vectors chosen and ordered by a hash, so that the rows' layout doesn't matter."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(index.seed), "vector"), 11) / 2**53
@@ -122,22 +127,27 @@ def _sample(distinct: DataFrame, count: int, dimensions: int, index: CosineIndex
     return unit_rows(as_matrix(drawn.sort_by("draw")["vector"], dimensions))
 
 
-def _encode(distinct: DataFrame, shared: Broadcast, dimensions: int, probes: int) -> DataFrame:
+def _encode(distinct: DataFrame, shared: Broadcast, dimensions: int, radius: float) -> DataFrame:
     def encode_batch(vectors: pa.Array) -> pa.Array:
         units = unit_rows(as_matrix(vectors, dimensions))
-        lists, codes, errors = ProductQuantiser(**shared.value).encode(units, probes)
-        fields = [as_lists(lists), as_lists(codes), errors]
-        return pa.StructArray.from_arrays(fields, ["probes", "code", "error"])
-
-    encoded = F.arrow_udf(encode_batch, "probes array<int>, code array<tinyint>, error double")
+        quantiser = ProductQuantiser(**shared.value)
+        nearest, codes, errors = quantiser.encode(units, probes=1)
+        homes = nearest[:, 0]
+        counts, lists = quantiser.probes(units, homes, radius)
+        probes = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), lists)
+        fields = [homes, probes, as_lists(codes), errors]
+        return pa.StructArray.from_arrays(fields, ["home", "probes", "code", "error"])
+
+    encoded = F.arrow_udf(
+        encode_batch, "home int, probes array<int>, code array<tinyint>, error double"
+    )
     return distinct.select("*", F.inline(F.array(encoded("vector"))))
 
 
 def _cells(indexed: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Probing vectors and members, placed so that each pair of one list meets in just one cell."""
-    home = F.col("probes")[0]
     probing = indexed.select(
-        ROW_ID, "id", "rows", "vector", home.alias("home"), F.explode("probes").alias("list")
+        ROW_ID, "id", "rows", "vector", "home", F.explode("probes").alias("list")
     )
     # One row for each list, of which the fitted sample bounds the number.
     blocks = stage(
@@ -154,7 +164,7 @@ def _cells(indexed: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
         # Fresh names keep apart the two sides of a cogroup that come from one table.
         return dealt.toDF(*dealt.columns)
 
-    members = indexed.withColumn("list", home)
+    members = indexed.withColumnRenamed("home", "list")
     asking = deal(probing, "query_block", "member_block")
     return asking, deal(members, "member_block", "query_block")
 
@@ -183,15 +193,15 @@ def _linked_pairs(
     """Batches of (query, member) positions. A pair that meets in two lists counts in only one."""
     if not (len(queries) and len(members)):
         return
-    dimensions = quantiser.centroids.shape[1]
+    lists, dimensions = quantiser.centroids.shape
     asking, listed = (unit_rows(as_matrix(s["vector"], dimensions)) for s in (queries, members))
-    codes, probes = (
-        members[name].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-        for name in ("code", "probes")
-    )
+    codes, probes = (members[name].combine_chunks() for name in ("code", "probes"))
+    codes = codes.flatten().to_numpy().reshape(len(members), -1)
+    # One number for each member and list that it probes.
+    probed = probes.value_parent_indices().to_numpy() * lists + probes.flatten().to_numpy()
     query_rows, member_rows = queries[ROW_ID].to_numpy(), members[ROW_ID].to_numpy()
     homes = queries["home"].to_numpy()
-    reach = np.square(np.sqrt(2 - 2 * threshold) + members["error"].to_numpy()) + _TABLE_TOLERANCE
+    reach = np.square(_link_radius(threshold) + members["error"].to_numpy()) + _TABLE_TOLERANCE
 
     step = _PAIRS_AT_ONCE // len(members) + 1
     for start in range(0, len(queries), step):
@@ -200,6 +210,6 @@ def _linked_pairs(
         cosines = listed[some_members] @ asking[start + some_queries].T
         member, query = np.nonzero(near[some_members][:, some_queries] & (cosines >= threshold))
         member, query = some_members[member], start + some_queries[query]
-        met_elsewhere = (probes[member] == homes[query, None]).any(axis=1)
+        met_elsewhere = np.isin(member * lists + homes[query], probed)
         counts_here = ~met_elsewhere | (query_rows[query] < member_rows[member])
         yield query[counts_here], member[counts_here]

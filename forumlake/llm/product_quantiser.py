@@ -10,14 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from forumlake.llm.vectors import unit_rows
-
 SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 32
 
 _KMEANS_PASSES = 8
 _DISTANCES_AT_ONCE = 1 << 21
-_CALIBRATION_PAIRS = 4_000
+# Covers the rounding of distances, also between centroids that nearly coincide.
+_BORDER_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,19 +35,25 @@ class ProductQuantiser:
         codebooks = [_kmeans(part, CODEWORDS, random) for part in _subspaces(residuals)]
         return cls(centroids, np.array(codebooks))
 
-    def probes_for_recall(self, sample: np.ndarray, cosine: float, recall: float, seed: int) -> int:
-        """How many lists each vector must probe to meet that share of partners at ``cosine``.
+    def probes(
+        self, vectors: np.ndarray, homes: np.ndarray, radius: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How many lists each vector must probe, and those lists, one vector after the other.
 
-        Sampled vectors get a partner at exactly that angle, turned towards another sampled vector
-        so that it varies as the data do. They meet if either one probes the other's list.
+        Of two vectors at most ``radius`` apart, one is at most half as far from the plane midway
+        between their lists' centroids. A vector probes its home and every list whose plane is that
+        near, so at least one of the two probes the other's list, wherever the centroids lie.
         """
-        random = np.random.default_rng(seed)
-        vectors, others = sample[random.integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
-        others = others + random.normal(scale=1e-6, size=others.shape)
-        sideways = unit_rows(others - vectors * np.sum(others * vectors, axis=1, keepdims=True))
-        partners = cosine * vectors + np.sqrt(1 - cosine**2) * sideways
-        needed = np.minimum(self._place(vectors, partners), self._place(partners, vectors))
-        return int(np.quantile(needed, recall, method="higher"))
+        centroids = self.centroids.astype(np.float64)
+        probed = np.empty((len(vectors), len(centroids)), bool)
+        for rows in _chunks(len(vectors), len(centroids)):
+            distances = _squared_distances(vectors[rows], centroids)
+            excess = distances - np.take_along_axis(distances, homes[rows, None], axis=1)
+            gaps = np.sqrt(_squared_distances(centroids[homes[rows]], centroids).clip(min=0))
+            # The plane is excess / (2 * gap) away.
+            probed[rows] = excess <= radius * gaps + _BORDER_TOLERANCE
+        lists = np.broadcast_to(np.arange(len(centroids), dtype=np.int32), probed.shape)
+        return probed.sum(axis=1), lists[probed]
 
     def encode(self, vectors: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each vector its nearest lists, its own first; its code; and that code's error."""
@@ -70,14 +75,6 @@ class ProductQuantiser:
             total += _squared_distances(codebook, part).take(column, axis=0)
         return total
 
-    def _place(self, vectors: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """Where each partner's own list stands, from 1, among the lists nearest to the vector."""
-        homes, places = _nearest(partners, self.centroids), []
-        for rows in _chunks(len(vectors), len(self.centroids)):
-            distances = _squared_distances(vectors[rows], self.centroids)
-            places.append((distances < np.take_along_axis(distances, homes[rows], 1)).sum(axis=1))
-        return np.concatenate(places) + 1
-
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(len(vectors), -1, SUBSPACE_DIMENSIONS).swapaxes(0, 1)

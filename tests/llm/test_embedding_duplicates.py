@@ -64,6 +64,28 @@ def test_large_groups_are_counted_exactly_across_small_blocks(spark, as_if_large
     assert bag(found) == Counter((i, links[i].sum(), root, root == i) for i, root in roots.items())
 
 
+def test_a_group_cut_over_many_lists_keeps_all_its_links(spark):
+    random = np.random.default_rng(3)
+    others = unit_rows(random.normal(size=(4_500, 64)))
+    group = at_cosine(random, others[[0] * 800], np.sqrt(0.97))
+    vectors = random.permutation(np.vstack([others, group]))
+    found = embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())))
+    counts = np.array([row.n_links for row in sorted(found.collect())])
+    np.testing.assert_array_equal(counts, all_links(vectors).sum(axis=1))
+
+
+def test_one_of_a_pair_that_crosses_a_border_squarely_probes_the_other_list():
+    angles = np.linspace(-0.5, 0.5, 101) + np.arccos(0.95) * np.array([[-0.5], [0.5]])
+    vectors = np.column_stack([np.cos(angles.ravel()), np.sin(angles.ravel())])
+    homes = (vectors[:, 1] > 0).astype(int)
+    quantiser = ProductQuantiser(np.array([[0.5, -0.5], [0.5, 0.5], [-1.0, 0.0]]), np.empty(0))
+    counts, lists = quantiser.probes(vectors, homes, np.sqrt(0.1))
+    probes = np.split(lists, counts.cumsum()[:-1])
+    for one, other in np.arange(len(vectors)).reshape(2, -1).T:
+        assert homes[other] in probes[one] or homes[one] in probes[other]
+    assert counts.min() == 1 and 2 not in lists
+
+
 def test_odd_vectors_and_ids(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
     alike = [(1, [1.0, 0.0])] * 2 + [(2, [1e300, 1e298]), (3, [1e-300]), (4, [2.0, -0.0, 0.0])]
