@@ -176,12 +176,12 @@ class Cascade:
 
         The files of the tables that they replace are then deleted. Returns ``removal_report``.
         """
-        written, lines = run_concurrently(
-            self._spark, lambda: self.write_survivors(store), self._report_lines
+        written, report = run_concurrently(
+            self._spark, lambda: self.write_survivors(store), self.report
         )
-        store.publish({**written, **(beside or {}), REPORT: Table.report(_REPORT_COLUMNS, lines)})
+        store.publish({**written, **(beside or {}), REPORT: store.write(REPORT, report)})
         store.finish_removal()
-        return store.read(REPORT)
+        return report
 
     def _check_written(self, store: Store, written: Mapping[str, Table]) -> None:
         exempt = self._owners if self._spared_may_dangle else {}

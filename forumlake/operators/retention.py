@@ -13,7 +13,7 @@ from forumlake.functions.eras import Era, Eras
 from forumlake.functions.times import within
 from forumlake.operators.archive import Archive, place
 from forumlake.operators.cascade import REMOVED_BY, Cascade
-from forumlake.operators.frames import Tables, union_all, union_labelled
+from forumlake.operators.frames import Tables, held, union_all, union_labelled
 from forumlake.operators.integrity import references, require_none
 from forumlake.operators.joins import join_hot_keys
 from forumlake.sources.forum import KEYS_TO_POSTS
@@ -73,11 +73,10 @@ def offload_era(archive: Archive, live: Store, tables: Tables, era: Era) -> Data
         )
         for name, table in survivors.items()
     )
-    stored_report = Table.report(report.schema.simpleString(), report.collect())
-    report = live.read(stored_report)
+    report = held(report)
     explained = F.col("archived") + F.col("deleted_unarchived")
     require_none(report.where(F.col("deleted") != explained), "tables that don't reconcile")
-    live.publish({**survivors, "offload_report": stored_report})
+    live.publish({**survivors, "offload_report": live.write("offload_report", report)})
     live.finish_removal()
     return report
 

@@ -261,6 +261,13 @@ def test_an_offload_archives_first_and_can_be_repeated(spark, data_dir, tmp_path
     assert ids_on_disk(live, "posts") == [3, 4, 5]
 
 
+def test_an_offload_stores_its_report_as_parquet(spark, data_dir, tmp_path):
+    report = jobs.archive_offload_era(spark, data_dir, str(tmp_path))
+    live = Store(spark, f"{tmp_path}/live")
+    (folder,) = live.tables["offload_report"].folders
+    assert bag(spark.read.parquet(live.files.url(folder))) == bag(report)
+
+
 def test_a_retention_dry_run_writes_nothing(spark, data_dir, tmp_path):
     report = jobs.retention_delete_era(spark, data_dir, str(tmp_path), dry_run=True)
     assert sum(ids(report, "removed")) == 3

@@ -115,6 +115,18 @@ def test_a_second_erasure_continues_from_the_first_and_leaves_no_file(spark, two
     assert ids_on_disk(tmp_path, "posts") == [13]
 
 
+def test_the_report_is_stored_as_parquet_and_outlives_its_replacement(spark, store):
+    users = {"users": frame(spark, "id bigint", [(1,), (2,)])}
+    votes = {"votes": frame(spark, "id bigint, userid bigint", [(7, 1), (8, 1), (9, 2)])}
+    keys = [ForeignKey("votes", ("userid",), "users", ("id",))]
+    first, second = (
+        Cascade(users | votes, keys, "users", F.col("id") == user).apply(store) for user in (1, 2)
+    )
+    (folder,) = store.tables["removal_report"].folders
+    assert bag(spark.read.parquet(store.files.url(folder))) == bag(second)
+    assert removals(first) == {("votes", "userid"): 2, ("users", "id"): 1}
+
+
 def test_a_large_erasure_joins_each_key_once_and_shuffles_texts_once(spark, two_users, as_if_large):
     sampling = patch("forumlake.operators.cascade.hot_keys", wraps=hot_keys)
     no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
